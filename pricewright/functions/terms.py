@@ -1,0 +1,37 @@
+"""From text to tokens and from tokens to terms, the phrases that text features are made of.
+
+The array arguments are used many times over, so pass columns rather than long expressions.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_TOKEN = r"[\p{L}\p{N}_]{2,}+"
+
+
+def tokens(text: Column, stop_words: Sequence[str]) -> Column:
+    """Runs of two or more letters, numbers or underscores that are not stop words."""
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
+    return F.filter(found, lambda token: ~token.isin(list(stop_words))) if stop_words else found
+
+
+def terms(token_list: Column, max_words: int) -> Column:
+    """Every run of one to ``max_words`` neighbouring tokens, joined by spaces."""
+
+    def phrases(length: int) -> Column:
+        last_tokens = F.slice(token_list, length, F.size(token_list))
+        return F.transform(
+            last_tokens,
+            lambda last, start: F.concat_ws(
+                " ", *(token_list[start + offset] for offset in range(length - 1)), last
+            ),
+        )
+
+    return F.concat(token_list, *(phrases(length) for length in range(2, max_words + 1)))
+
+
+def term_length(term: Column) -> Column:
+    """The number of tokens in a term."""
+    return F.octet_length(term) - F.octet_length(F.replace(term, F.lit(" "))) + 1

@@ -1,0 +1,135 @@
+"""Matrices in tasks: numpy views of Arrow columns, and sums of fixed-size arrays across tasks."""
+
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+Batches = Iterator[pa.RecordBatch]
+ArrowColumn = pa.Array | pa.ChunkedArray
+
+_SLICES = "start bigint, values binary"
+_SLICE_LENGTH = 2**16
+_ROWS_IN_CPU_CACHE = 512
+
+
+def _contiguous(column: ArrowColumn) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
+def to_matrix(vectors: ArrowColumn, width: int) -> np.ndarray:
+    """A column of non-null arrays of one length as a matrix with a row per array."""
+    return _contiguous(vectors).flatten().to_numpy().reshape(len(vectors), width)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, np.ravel(matrix))
+
+
+class SparseRows(NamedTuple):
+    """A batch of sparse vectors: row i is the stretch from ``starts[i]`` to ``starts[i + 1]``."""
+
+    starts: np.ndarray
+    indices: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: ArrowColumn) -> Self:
+        """A view of a column of structs of indices and weights."""
+        indices, weights = _contiguous(vectors).flatten()
+        starts = np.concatenate([[0], np.cumsum(indices.value_lengths().to_numpy())])
+        return cls(starts, indices.flatten().to_numpy(), weights.flatten().to_numpy())
+
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return len(self.starts) - 1
+
+    def row_numbers(self) -> np.ndarray:
+        """The row of every stored weight."""
+        return np.repeat(np.arange(self.size), np.diff(self.starts))
+
+    def transposed(self, width: int) -> Self:
+        """The same matrix with a row for each of its ``width`` columns."""
+        order = np.argsort(self.indices, kind="stable")
+        starts = np.searchsorted(self.indices[order], np.arange(width + 1))
+        return type(self)(starts, self.row_numbers()[order], self.weights[order])
+
+    def times(self, dense: np.ndarray, dtype: type) -> np.ndarray:
+        """The product with a dense matrix. Rows of equal length are multiplied together."""
+        result = np.zeros((self.size, dense.shape[1]), dtype)
+        lengths = np.diff(self.starts)
+        for length in np.unique(lengths[lengths > 0]):
+            rows = np.flatnonzero(lengths == length)
+            cells = self.starts[rows, None] + np.arange(length)
+            weights, indices = self.weights[cells].astype(dtype)[:, None], self.indices[cells]
+            step = max(1, _ROWS_IN_CPU_CACHE // length)
+            for first in range(0, len(rows), step):
+                part = slice(first, first + step)
+                result[rows[part]] = (weights[part] @ dense[indices[part]])[:, 0]
+        return result
+
+
+def _slice(start: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"start": [start], "values": [values.tobytes()]})
+
+
+def _slice_up(array: np.ndarray) -> Batches:
+    flat = np.ravel(array)
+    for start in range(0, max(len(flat), 1), _SLICE_LENGTH):
+        yield _slice(start, flat[start : start + _SLICE_LENGTH])
+
+
+def _read_slices(batches: Iterable[pa.RecordBatch], dtype: type) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for start, values in zip(batch["start"], batch["values"]):
+            yield start.as_py(), np.frombuffer(values.as_buffer(), dtype)
+
+
+def _piece_together(slices: DataFrame, shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    result = np.zeros(int(np.prod(shape)), dtype)
+    for start, values in _read_slices(slices.toArrow().to_batches(), dtype):
+        result[start : start + len(values)] = values
+    return result.reshape(shape)
+
+
+def sum_over_partitions(
+    rows: DataFrame,
+    summarize: Callable[[Batches], np.ndarray],
+    shape: tuple[int, ...],
+    dtype: type = np.float64,
+) -> np.ndarray:
+    """Add up the arrays of one fixed shape that ``summarize`` makes of each partition.
+
+    The arrays are shuffled in slices and added by many tasks, so exactly one array is collected
+    however many partitions there are.
+    """
+
+    def summarize_in_slices(batches: Batches) -> Batches:
+        yield from _slice_up(summarize(batches).astype(dtype, copy=False))
+
+    def add_slices(batches: Batches) -> Batches:
+        sums: dict[int, np.ndarray] = {}
+        for start, values in _read_slices(batches, dtype):
+            sums[start] = sums[start] + values if start in sums else values
+        for start, values in sums.items():
+            yield _slice(start, values)
+
+    partial = rows.mapInArrow(summarize_in_slices, _SLICES)
+    sums = partial.repartition("start").mapInArrow(add_slices, _SLICES)
+    return _piece_together(sums, shape, dtype)
+
+
+def save_array(spark: SparkSession, array: np.ndarray, path: str) -> None:
+    """Write an array as a Parquet table of slices."""
+    slices = spark.createDataFrame(pa.Table.from_batches(_slice_up(array)), _SLICES)
+    slices.write.parquet(path, compression="none")
+
+
+def load_array(spark: SparkSession, path: str, shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """Read what ``save_array`` wrote."""
+    return _piece_together(spark.read.schema(_SLICES).parquet(path), shape, dtype)

@@ -1,0 +1,110 @@
+"""Judging and combining two learners by their out-of-fold predictions.
+
+The input has the true price and the labels that the learners predicted, as pred_a and pred_b.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from pricewright.functions.prices import blend, smape, to_price
+from pricewright.settings import DIAGNOSTIC_WEIGHT
+
+MODELS = ("a", "b", "blend")
+WEIGHT_STEPS = 20
+# Scores that agree to this many decimals are tied, so that rounding noise never picks a winner.
+TIE_DECIMALS = 9
+
+_STACKED = ("pred_a", "pred_b", "label")
+
+
+class WeightTrial(NamedTuple):
+    """One weight of the search for the best blend."""
+
+    step: int
+    weight_a: float
+    smape: float | None
+    is_best: bool
+
+
+class Stack(NamedTuple):
+    """The linear model of the label that stacks the two learners."""
+
+    intercept: float
+    coef_a: float
+    coef_b: float
+
+
+def by_model(predictions: DataFrame, weight_a: float) -> DataFrame:
+    """Three rows per product, with the ``model`` (a, b or blend) and its ``predicted`` price."""
+    labels: Sequence[Column] = (F.col("pred_a"), F.col("pred_b"), blend(weight_a))
+    models = (
+        F.struct(F.lit(name).alias("model"), to_price(label).alias("predicted"))
+        for name, label in zip(MODELS, labels)
+    )
+    return predictions.select("*", F.inline(F.array(*models)))
+
+
+def fold_smapes(predictions: DataFrame, *split_by: str) -> DataFrame:
+    """n_rows and smape per fold and model."""
+    return (
+        by_model(predictions, DIAGNOSTIC_WEIGHT)
+        .groupBy(*split_by, "fold", "model")
+        .agg(F.count("*").alias("n_rows"), smape(F.col("predicted"), F.col("price")).alias("smape"))
+    )
+
+
+def search_weights(predictions: DataFrame) -> list[WeightTrial]:
+    """Score every weight in one pass. Ties go to the smallest; without rows the even blend wins."""
+    weights = [step / WEIGHT_STEPS for step in range(WEIGHT_STEPS + 1)]
+    step = F.explode(F.sequence(F.lit(0), F.lit(WEIGHT_STEPS))).alias("step")
+    scores = dict(
+        predictions.select("price", "pred_a", "pred_b", step)
+        .groupBy("step")
+        .agg(smape(to_price(blend(F.col("step") / WEIGHT_STEPS)), F.col("price")))
+        .collect()
+    )
+    best = min(
+        sorted(scores), key=lambda at: round(scores[at], TIE_DECIMALS), default=WEIGHT_STEPS // 2
+    )
+    return [WeightTrial(at, weight, scores.get(at), at == best) for at, weight in enumerate(weights)]
+
+
+def best_weight(predictions: DataFrame) -> WeightTrial:
+    """The winner of ``search_weights``."""
+    return next(trial for trial in search_weights(predictions) if trial.is_best)
+
+
+def _solve_stack(folds: Sequence[Row]) -> Stack | None:
+    """Least squares from the folds' pooled means and covariances; None unless it is unique."""
+    if not folds:
+        return None
+    sizes = [fold.n_rows for fold in folds]
+    means = np.array([fold.means for fold in folds])
+    centre = np.average(means, axis=0, weights=sizes)
+    within = np.reshape([fold.covariances for fold in folds], (-1, 3, 3))
+    between = np.einsum("fi,fj->fij", means - centre, means - centre)
+    pooled = np.average(within + between, axis=0, weights=sizes)
+
+    scale = np.trace(pooled[:2, :2]) + centre[:2] @ centre[:2]
+    if np.linalg.eigvalsh(pooled[:2, :2])[0] <= 1e-15 * scale:
+        return None
+    slopes = np.linalg.solve(pooled[:2, :2], pooled[:2, 2])
+    return Stack(float(centre[2] - slopes @ centre[:2]), *slopes.tolist())
+
+
+def stacks_by_fold(predictions: DataFrame) -> dict[int, Stack | None]:
+    """For each fold, the stack fitted on all other folds, from one pass over the predictions."""
+    folds = (
+        predictions.groupBy("fold")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.array(*map(F.avg, _STACKED)).alias("means"),
+            F.array(*(F.covar_pop(x, y) for x in _STACKED for y in _STACKED)).alias("covariances"),
+        )
+        .collect()
+    )
+    return {own.fold: _solve_stack([fold for fold in folds if fold is not own]) for own in folds}

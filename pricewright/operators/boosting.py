@@ -1,0 +1,91 @@
+"""Spark ML's boosted trees, with early stopping that waits out a run of bad rounds."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+
+from pricewright.settings import Learner
+from pricewright.sources import storage
+
+_BUDGET_GROWTH = 4
+_ROUNDS_PER_CHECKPOINT = 25
+
+
+def rounds_to_keep(errors: Sequence[float], patience: int) -> tuple[int, int]:
+    """The earliest best round and the last round, from 1, of a learner with these errors."""
+    best = 1
+    for number, error in enumerate(errors, 1):
+        if error < errors[best - 1]:
+            best = number
+        if number == best + patience:
+            return best, number
+    return best, len(errors)
+
+
+def _estimator(learner: Learner, rounds: int, seed: int) -> GBTRegressor:
+    return GBTRegressor(
+        weightCol="weight",
+        lossType="squared",
+        maxIter=rounds,
+        # Spark fits each tree to twice the residual.
+        stepSize=learner.learning_rate / 2,
+        maxDepth=learner.max_depth,
+        minInstancesPerNode=learner.min_leaf_rows,
+        subsamplingRate=learner.row_share,
+        featureSubsetStrategy=str(float(learner.feature_share)),
+        maxBins=learner.bins,
+        checkpointInterval=_ROUNDS_PER_CHECKPOINT,
+        seed=seed,
+    )
+
+
+def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The model as it was after ``count`` rounds. Only the JVM offers this constructor."""
+    whole = model._java_obj
+    construct = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    return GBTRegressionModel(construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count]))
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """A model as of its best round, and the validation error of every round up to the stop."""
+
+    model: GBTRegressionModel
+    best_round: int
+    errors: Sequence[float]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, validation: DataFrame | None, learner: Learner, seed: int) -> Self:
+        """Fit rows of features, label and weight by squared error.
+
+        With validation rows, the learner stops once their mean absolute error has not fallen for
+        ``patience`` rounds. Spark would stop at the first such round, and cannot extend a model, so
+        the budget starts small and is multiplied for as long as the stop is not in sight.
+        """
+        if validation is None:
+            model = _estimator(learner, learner.max_rounds, seed).fit(rows)
+            return cls(model, learner.max_rounds, [])
+
+        rounds = min(2 * learner.patience, learner.max_rounds)
+        while True:
+            model = _estimator(learner, rounds, seed).fit(rows)
+            errors = list(model.evaluateEachIteration(validation, "absolute"))
+            best, last = rounds_to_keep(errors, learner.patience)
+            if last in (best + learner.patience, learner.max_rounds):
+                return cls(_first_trees(rows.sparkSession, model, best), best, errors[:last])
+            rounds = min(_BUDGET_GROWTH * rounds, learner.max_rounds)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees in Spark ML's format and the learning curve as JSON."""
+        self.model.save(f"{path}/trees")
+        curve = {"best_round": self.best_round, "errors": self.errors}
+        storage.write_json(spark, f"{path}/curve.json", curve)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        curve = storage.read_json(spark, f"{path}/curve.json")
+        return cls(GBTRegressionModel.load(f"{path}/trees"), **curve)

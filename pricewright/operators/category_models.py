@@ -1,0 +1,106 @@
+"""A linear price model for every large category, however many there are, and a general one."""
+
+import math
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricewright.functions.vectors import constant_vector
+from pricewright.operators.arrays import Batches, to_matrix
+from pricewright.operators.joins import Lookup
+from pricewright.operators.linear import Ridge, moments_by_part, moments_of, tempered
+from pricewright.sources import storage
+from pricewright.sources.scratch import materialize
+
+FEWEST_CATEGORY_ROWS = 200
+
+_FEWEST_ROWS_PER_SHARE = 10_000
+_SHARES_PER_SUM = 64
+_MOMENTS = "category string, share bigint, moments binary"
+
+
+def _category_moments(rows: DataFrame, width: int) -> DataFrame:
+    """One row of moments per category, from rows that carry their category's size as n_fit.
+
+    A large category is dealt to as many shares as there are cores. The shares are summed as their
+    rows stream by, and then added up a few at a time.
+    """
+    shares = rows.sparkSession.sparkContext.defaultParallelism
+
+    def as_row(key: tuple[pa.Scalar, ...], moments: np.ndarray) -> pa.RecordBatch:
+        values = [key[0].as_py()], [key[1].as_py() // _SHARES_PER_SUM], [moments.tobytes()]
+        return pa.record_batch(list(values), ["category", "share", "moments"])
+
+    def summarize(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        yield as_row(key, sum(moments_of(batch, width) for batch in batches))
+
+    def add(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        blobs = (blob for batch in batches for blob in batch["moments"])
+        yield as_row(key, sum(np.frombuffer(blob.as_buffer()) for blob in blobs))
+
+    own_shares = F.least(F.ceil(F.col("n_fit") / _FEWEST_ROWS_PER_SHARE), F.lit(shares))
+    share = F.pmod(F.xxhash64("sample_id"), own_shares).alias("share")
+    dealt = rows.select("category", share, "features", "label")
+    sums = dealt.groupBy("category", "share").applyInArrow(summarize, _MOMENTS)
+    while shares > 1:
+        sums = sums.groupBy("category", "share").applyInArrow(add, _MOMENTS)
+        shares = math.ceil(shares / _SHARES_PER_SUM)
+    return sums
+
+
+@dataclass(frozen=True)
+class CategoryModels:
+    """A table of category, n_fit, intercept and coefficients, and the model for everything else."""
+
+    own: DataFrame
+    general: Ridge
+    n_general: int
+
+    @classmethod
+    def fit(cls, rows: DataFrame, width: int, fewest_rows: int = FEWEST_CATEGORY_ROWS) -> Self:
+        """Fit on stored rows of sample_id, category, features and label."""
+        (everything,) = moments_by_part(rows.withColumn("part", F.lit(0)), 1, width)
+        if everything[0, 0] == 0:
+            raise ValueError("There are too few labelled products to train on")
+
+        sizes = rows.groupBy("category").agg(F.count("category").alias("n_fit"))
+        large = Lookup(materialize(sizes.where(F.col("n_fit") >= fewest_rows)), "category")
+        members = large.attach(rows).where(F.col("n_fit").isNotNull())
+
+        @F.arrow_udf("n_fit bigint, intercept double, coefficients array<double>")
+        def solve(blobs: pa.Array) -> pa.Array:
+            sums = (np.frombuffer(blob.as_buffer()).reshape(width + 2, -1) for blob in blobs)
+            return pa.array({"n_fit": int(one[0, 0]), **Ridge.solve(one)._asdict()} for one in sums)
+
+        solved = _category_moments(members, width).withColumn("model", solve("moments"))
+        own = materialize(solved.select("category", "model.*"))
+        return cls(own, Ridge.solve(everything), int(everything[0, 0]))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add pred, own_model, and n_fit of the model that predicted."""
+        width = len(self.general.coefficients)
+
+        @F.arrow_udf("double")
+        def weighted_sum(features: pa.Array, coefficients: pa.Array) -> pa.Array:
+            terms = tempered(to_matrix(features, width)) * to_matrix(coefficients, width)
+            return pa.array(terms.sum(axis=1))
+
+        coefficients = F.coalesce("coefficients", constant_vector(self.general.coefficients))
+        intercept = F.coalesce("intercept", F.lit(self.general.intercept))
+        columns = {
+            "pred": intercept + weighted_sum("features", coefficients),
+            "own_model": F.col("n_fit").isNotNull(),
+            "n_fit": F.coalesce("n_fit", F.lit(self.n_general)),
+        }
+        attached = Lookup(self.own, "category").attach(rows)
+        return attached.withColumns(columns).drop("intercept", "coefficients")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the categories' models as Parquet and the general one as JSON."""
+        self.own.write.parquet(f"{path}/categories")
+        general = {"n_fit": self.n_general, **self.general._asdict()}
+        storage.write_json(spark, f"{path}/general.json", general)

@@ -1,0 +1,19 @@
+"""Submitting independent Spark jobs side by side, so that the short stages of one leave no idle cores."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+CONCURRENCY_SETTING = "spark.pricewright.concurrentJobs"
+_DEFAULT_CONCURRENCY = 10
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
+    """The results of the steps, in order. They inherit the caller's job group and pool."""
+    workers = int(spark.conf.get(CONCURRENCY_SETTING, str(_DEFAULT_CONCURRENCY)))
+    with ThreadPoolExecutor(workers) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]

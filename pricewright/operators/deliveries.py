@@ -1,0 +1,84 @@
+"""Delivered CSV files as typed records, each accepted or rejected for a stated reason."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions import csv_records
+from pricewright.functions.numbers import finite_or_null, parse_decimal, parse_integer
+from pricewright.operators.ordering import greatest_per_key
+from pricewright.sources.tables import TRAIN
+
+REASONS = ("field_count", "bad_id", "bad_price")
+PRODUCT_KEY = ("dataset", "sample_id")
+PRODUCT_VALUES = ("catalog_content", "image_link", "price")
+
+# The newest export wins. The rest only makes the choice among its records independent of order.
+_PRECEDENCE = ("exported_at", "file_id", "price", "catalog_content", "image_link")
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per record of csv_text, with the file's other columns.
+
+    Adds the typed fields and ``reason``, which is null for an accepted record. A rejected record
+    keeps its text as ``record``.
+    """
+    is_train = F.col("dataset") == TRAIN
+    records = (
+        files.select("*", F.explode(csv_records.records(F.col("csv_text"))).alias("record"))
+        .drop("csv_text")
+        .withColumn("_fields", csv_records.raw_fields(F.col("record")))
+    )
+    texts = records.withColumns(
+        {
+            name: csv_records.unquote(F.get("_fields", place))
+            for place, name in enumerate(("_id", "catalog_content", "image_link", "_price"))
+        }
+    )
+    typed = texts.withColumns(
+        {
+            "sample_id": parse_integer(F.col("_id")),
+            "price": finite_or_null(parse_decimal(F.col("_price"))),
+        }
+    )
+    reason = (
+        F.when(F.size("_fields") != F.when(is_train, 4).otherwise(3), "field_count")
+        .when(F.col("sample_id").isNull(), "bad_id")
+        .when(F.col("_price").isNotNull() & F.col("price").isNull(), "bad_price")
+    )
+    return (
+        typed.withColumn("reason", reason)
+        .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+        .drop("_fields", "_id", "_price")
+    )
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The records that passed every check."""
+    return records.where(F.col("reason").isNull()).drop("reason", "record")
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """The records that failed a check, as file_id, dataset, reason and record."""
+    failed = records.where(F.col("reason").isNotNull())
+    return failed.select("file_id", "dataset", "reason", "record")
+
+
+def latest_versions(records: DataFrame) -> DataFrame:
+    """The one accepted record that stands for each product."""
+    return greatest_per_key(records, PRODUCT_KEY, _PRECEDENCE)
+
+
+def merge_into(catalog: DataFrame, latest: DataFrame) -> DataFrame:
+    """The catalog with the latest records in place of its rows, plus outcome and file_id."""
+    values = F.struct(*PRODUCT_VALUES)
+    stored, delivered = F.col("_stored"), F.col("_delivered")
+    both = catalog.select(*PRODUCT_KEY, values.alias("_stored")).join(
+        latest.select(*PRODUCT_KEY, values.alias("_delivered"), "file_id"), list(PRODUCT_KEY), "full"
+    )
+    outcome = (
+        F.when(stored.isNull(), "inserted")
+        .when(delivered.isNull() | delivered.eqNullSafe(stored), "unchanged")
+        .otherwise("updated")
+    )
+    merged = both.withColumns({"_merged": F.coalesce(delivered, stored), "outcome": outcome})
+    return merged.select(*PRODUCT_KEY, "_merged.*", "outcome", "file_id")

@@ -1,0 +1,39 @@
+"""One stored embedding per product id, kept current without embedding a photo twice."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.operators.images import embed_photos, listing, only_paths, used_photos
+from pricewright.operators.networks import ImageNetwork
+from pricewright.sources.merged_table import MergedTable
+from pricewright.sources.outputs import Output
+from pricewright.sources.scratch import materialize
+from pricewright.sources.stage_cache import cache_key
+
+_SCHEMA = "dataset string, sample_id bigint, file_path string, embedding array<double>"
+
+
+def embedding_store(output: Output, name: str, network: ImageNetwork) -> MergedTable:
+    """A named store for one network. Each id's greatest path wins, whenever it came.
+
+    Image folders are taken to only ever gain files: a new photo comes under a new name.
+    """
+    folder = output.path(f"{name}-{cache_key({'network': network.key})}")
+    return MergedTable(output.spark, folder, _SCHEMA, used_photos)
+
+
+def refresh(store: MergedTable, photos: DataFrame, network: ImageNetwork) -> DataFrame:
+    """Embed the listed photos that the store lacks; returns the listing with each id's outcome."""
+    identity = ["dataset", "sample_id"]
+    stored = store.read().select(*identity, F.col("file_path").alias("stored_path"))
+    outcome = (
+        F.when(F.col("stored_path").isNull(), "added")
+        .when(F.col("stored_path") == F.col("file_path"), "kept")
+        .otherwise("replaced")
+    )
+    compared = listing(photos).join(stored, identity, "left")
+    outcomes = materialize(compared.select(*identity, "file_path", outcome.alias("outcome")))
+    changed = outcomes.where(F.col("outcome") != "kept")
+    if not changed.isEmpty():
+        store.upsert(embed_photos(only_paths(photos, changed), network))
+    return outcomes

@@ -1,0 +1,189 @@
+"""The model input: text components, category indicators, an image vector and scaled numbers."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricewright.functions.prices import to_label
+from pricewright.operators.concurrency import side_by_side
+from pricewright.operators.imputation import VECTOR_WIDTH, fill_vectors, mean_vectors, with_vectors
+from pricewright.operators.one_hot import OneHotSlots
+from pricewright.operators.parsing import with_fields, with_numeric_features
+from pricewright.operators.preparation import takes_part
+from pricewright.operators.scaling import RobustScaler
+from pricewright.operators.target_encoding import TargetEncoding
+from pricewright.operators.text_components import TextModel
+from pricewright.settings import Settings
+from pricewright.sources import storage
+from pricewright.sources.scratch import materialize
+from pricewright.sources.tables import TRAIN
+
+# The scaled numbers, in the order in which they end the feature vector.
+SCALED_FEATURES = (
+    "value",
+    "text_length",
+    "word_count",
+    "num_bullets",
+    "has_value",
+    "avg_word_length",
+    "has_numbers",
+    "has_image",
+    "value_x_has_value",
+    "text_density",
+    "unit_enc",
+    "brand_enc",
+)
+_ENCODINGS = 2
+
+
+def described(products: DataFrame) -> DataFrame:
+    """Raw products with their text replaced by the fields and numbers that features need."""
+    parsed = with_numeric_features(with_fields(products))
+    return parsed.drop("catalog_content", "image_link", "item_name", "bullet_points")
+
+
+def modelling_rows(catalogs: DataFrame, image_vectors: DataFrame) -> DataFrame:
+    """Store the products that take part in training: described, labelled and with vectors."""
+    kept = with_vectors(described(catalogs), image_vectors).where(takes_part())
+    return materialize(kept).withColumn("label", to_label(F.col("price")))
+
+
+def training_table(assembled: DataFrame, *keep: str) -> DataFrame:
+    """Store the features with each product's identity and price, and give it its label."""
+    stored = materialize(assembled.select("dataset", "sample_id", "price", *keep, "features"))
+    return stored.withColumn("label", to_label(F.col("price")))
+
+
+@dataclass(frozen=True)
+class TabularModel:
+    """What is fitted on categories and numbers."""
+
+    slots: OneHotSlots
+    encoding: TargetEncoding
+    scaler: RobustScaler
+
+    @classmethod
+    def fit(cls, train: DataFrame, settings: Settings) -> Self:
+        """Fit on described train products. A null label keeps a price out of the encodings."""
+        scaled = [name for name in SCALED_FEATURES if settings.use_images or name != "has_image"]
+
+        def encode_and_scale() -> tuple[TargetEncoding, RobustScaler]:
+            encoding = TargetEncoding.fit(train)
+            encoded = encoding.transform(train)
+            return encoding, RobustScaler.fit(encoded, scaled, settings.approximate_quantiles)
+
+        slots, (encoding, scaler) = side_by_side(
+            train.sparkSession, [lambda: OneHotSlots.fit(train), encode_and_scale]
+        )
+        return cls(slots, encoding, scaler)
+
+    def assemble(self, products: DataFrame) -> DataFrame:
+        """Add ``features`` to described products that have components and perhaps an embedding."""
+        image = ["embedding"] if "has_image" in self.scaler.columns else []
+        numbers = F.array(*self.scaler.scaled())
+        features = F.concat("components", self.slots.indicators(), *image, numbers)
+        return products.withColumn("features", features)
+
+    def transform(self, products: DataFrame) -> DataFrame:
+        """Add the slots and encodings that ``assemble`` needs."""
+        return self.encoding.transform(self.slots.transform(products))
+
+    def layout(self, text_width: int, image_width: int) -> dict[str, range]:
+        """The positions of each group of features in the vector."""
+        widths = {
+            "text": text_width,
+            "indicators": sum(self.slots.widths.values()),
+            "image": image_width,
+            "numbers": len(self.scaler.columns) - _ENCODINGS,
+            "encodings": _ENCODINGS,
+        }
+        positions, start = {}, 0
+        for group, width in widths.items():
+            positions[group] = range(start, start + width)
+            start += width
+        return positions
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write each part to a folder of its own."""
+        self.slots.save(spark, f"{path}/slots")
+        self.encoding.save(spark, f"{path}/encoding")
+        self.scaler.save(spark, f"{path}/scaler")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        return cls(
+            OneHotSlots.load(spark, f"{path}/slots"),
+            TargetEncoding.load(spark, f"{path}/encoding"),
+            RobustScaler.load(spark, f"{path}/scaler"),
+        )
+
+
+@dataclass(frozen=True)
+class FeatureModel:
+    """Everything needed to turn a described product and its image vector into features."""
+
+    text: TextModel
+    tabular: TabularModel
+    stand_in_vectors: Mapping[str, Sequence[float]]
+
+    @classmethod
+    def fit(cls, products: DataFrame, stop_words: Sequence[str], settings: Settings) -> Self:
+        """Fit on the train rows of stored, described products with a label and an embedding.
+
+        Test rows enter nothing but the mean vector of their own dataset.
+        """
+        train = products.where(F.col("dataset") == TRAIN)
+        text, tabular, means = side_by_side(
+            products.sparkSession,
+            [
+                lambda: TextModel.fit(train, stop_words, settings.text, settings.seed),
+                lambda: TabularModel.fit(train, settings),
+                lambda: mean_vectors(products, VECTOR_WIDTH),
+            ],
+        )
+        return cls(text, tabular, {dataset: mean.values for dataset, mean in means.items()})
+
+    @property
+    def layout(self) -> dict[str, range]:
+        """The positions of each group of features in the vector."""
+        return self.tabular.layout(self.text.width, len(self.stand_in_vectors[TRAIN]))
+
+    @property
+    def width(self) -> int:
+        """The length of the feature vector."""
+        return sum(map(len, self.layout.values()))
+
+    def transform(self, products: DataFrame) -> DataFrame:
+        """Add ``features``. Any joins come first, while the rows are still narrow."""
+        products = self.tabular.transform(products)
+        if "embedding" in products.columns:
+            products = fill_vectors(products, self.stand_in_vectors)
+        return self.tabular.assemble(self.text.transform(products))
+
+    def table(self, products: DataFrame, *keep: str) -> DataFrame:
+        """The stored input of the learners: dataset, sample_id, price, label and features."""
+        return training_table(self.transform(products), *keep)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write each part to a folder of its own."""
+        side_by_side(
+            spark,
+            [
+                lambda: self.text.save(spark, f"{path}/text"),
+                lambda: self.tabular.save(spark, f"{path}/tabular"),
+            ],
+        )
+        storage.write_json(spark, f"{path}/stand_in_vectors.json", self.stand_in_vectors)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        return cls(
+            TextModel.load(spark, f"{path}/text"),
+            TabularModel.load(spark, f"{path}/tabular"),
+            storage.read_json(spark, f"{path}/stand_in_vectors.json"),
+        )

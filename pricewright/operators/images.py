@@ -1,0 +1,159 @@
+"""Work on photo files.
+
+Photos are decoded in the task that scans them, and only what is learned from them is shuffled.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions.paths import image_id, top_folder
+from pricewright.operators.arrays import to_vectors
+from pricewright.operators.imputation import fill_with_means
+from pricewright.operators.joins import broadcast_if_small
+from pricewright.operators.networks import ImageNetwork
+from pricewright.operators.ordering import greatest_per_key
+from pricewright.sources.image_codec import decode, encode_png
+from pricewright.sources.scratch import materialize
+from pricewright.sources.tables import DATASETS
+
+_QUALITY = pa.struct(
+    {"width": pa.int32(), "height": pa.int32(), "brightness": pa.float64(), "contrast": pa.float64()}
+)
+
+
+def in_folders(files: DataFrame, *datasets: str) -> DataFrame:
+    """The files under the datasets' folders, with dataset and the sample_id in their name, if any."""
+    path = F.col("file_path")
+    inside = F.lit(False)
+    for dataset in datasets or DATASETS:
+        inside |= path.startswith(f"{dataset}/")
+    return files.where(inside).withColumns({"dataset": top_folder(path), "sample_id": image_id(path)})
+
+
+def product_photos(files: DataFrame, *datasets: str) -> DataFrame:
+    """The files that are named after a product id, with dataset and sample_id."""
+    return in_folders(files, *datasets).where(F.col("sample_id").isNotNull())
+
+
+def listing(files: DataFrame) -> DataFrame:
+    """Per dataset and id, the greatest file_path, which is the one used, and n_files."""
+    return (
+        product_photos(files)
+        .groupBy("dataset", "sample_id")
+        .agg(F.max("file_path").alias("file_path"), F.count("*").alias("n_files"))
+    )
+
+
+def used_photos(photos: DataFrame) -> DataFrame:
+    """Of each id's photos, the row that ``listing`` picks."""
+    return greatest_per_key(photos, ["dataset", "sample_id"], ["file_path"])
+
+
+def only_paths(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The files whose file_path is in a stored table. If that is small, no photo is shuffled."""
+    return files.join(broadcast_if_small(wanted.select("file_path")), "file_path", "left_semi")
+
+
+def _once_per_content(contents: pa.Array, compute: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+    """Apply ``compute`` to the distinct contents of a batch, so a placeholder is read only once."""
+    encoded = contents.dictionary_encode()
+    return compute(encoded.dictionary.to_pylist()).take(encoded.indices)
+
+
+def _resized(pixels: np.ndarray, side: int) -> np.ndarray:
+    """A square copy in which each pixel is the one under its centre."""
+    centres = 2 * np.arange(side) + 1
+    rows, columns = (centres * length // (2 * side) for length in pixels.shape[:2])
+    return pixels.take(rows, axis=0).take(columns, axis=1)
+
+
+def embedding(content: Column, network: ImageNetwork) -> Column:
+    """The network's vector for a photo; null if the content is unreadable."""
+
+    @F.arrow_udf("array<double>")
+    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forward = network.start()
+
+        def compute(contents: list[bytes]) -> pa.Array:
+            vectors = np.zeros((len(contents), network.width))
+            unreadable = np.ones(len(contents), bool)
+            readable = (
+                (place, _resized(pixels, network.side))
+                for place, pixels in enumerate(map(network.read_pixels, contents))
+                if pixels is not None
+            )
+            for group in batched(readable, network.batch_size):
+                places, photos = map(list, zip(*group))
+                vectors[places], unreadable[places] = forward(np.stack(photos)), False
+            return to_vectors(vectors).take(pa.array(np.arange(len(contents)), mask=unreadable))
+
+        for contents in batches:
+            yield _once_per_content(contents, compute)
+
+    return embed(content)
+
+
+def embed_photos(photos: DataFrame, network: ImageNetwork) -> DataFrame:
+    """dataset, sample_id, file_path and embedding for each of the ``product_photos``."""
+    vector = embedding(F.col("content"), network).alias("embedding")
+    return photos.select("dataset", "sample_id", "file_path", vector)
+
+
+def embed_products(products: DataFrame, photos: DataFrame, network: ImageNetwork) -> DataFrame:
+    """Every product's embedding and ``imputed``, true where it is its dataset's mean instead."""
+    identity = ["dataset", "sample_id"]
+    embedded = used_photos(embed_photos(photos, network)).drop("file_path")
+    found = materialize(products.select(identity).join(embedded, identity, "left"))
+    return fill_with_means(found, network.width)
+
+
+def _measure(content: bytes) -> tuple[int, int, float, float] | None:
+    pixels = decode(content)
+    if pixels is None:
+        return None
+    grey = pixels.reshape(-1, 3) @ np.ones(3) / 3
+    brightness = grey.sum() / len(grey)
+    gaps = grey - brightness
+    return pixels.shape[1], pixels.shape[0], brightness, (gaps @ gaps / len(grey)) ** 0.5
+
+
+def quality(content: Column) -> Column:
+    """A photo's width, height, and the mean and deviation of its grey level; null if unreadable."""
+
+    @F.arrow_udf("struct<width: int, height: int, brightness: double, contrast: double>")
+    def measure(contents: pa.Array) -> pa.Array:
+        return _once_per_content(contents, lambda found: pa.array(map(_measure, found), _QUALITY))
+
+    return measure(content)
+
+
+def _vary(pixels: np.ndarray, angle: float, brightness: float, contrast: float) -> np.ndarray:
+    """Turn anticlockwise by degrees, repeating the edge in the corners, then relight."""
+    height, width, _ = pixels.shape
+    cos, sin = np.cos(np.radians(angle)), np.sin(np.radians(angle))
+    down, across = np.arange(height)[:, None] - (height - 1) / 2, np.arange(width) - (width - 1) / 2
+    rows = np.rint(cos * down + sin * across + (height - 1) / 2).clip(0, height - 1)
+    columns = np.rint(cos * across - sin * down + (width - 1) / 2).clip(0, width - 1)
+    turned = pixels[rows.astype(int), columns.astype(int)]
+    grey = turned.mean()
+    return np.rint(((turned - grey) * contrast + grey) * brightness).clip(0, 255).astype(np.uint8)
+
+
+def variations(content: Column, changes: Column) -> Column:
+    """A PNG for each struct of angle, brightness and contrast factor; null if unreadable."""
+
+    def copies(photo: bytes | None, wanted: list[dict[str, float]]) -> list[bytes] | None:
+        pixels = decode(photo)
+        return None if pixels is None else [encode_png(_vary(pixels, **one)) for one in wanted]
+
+    @F.arrow_udf("array<binary>")
+    def vary(contents: pa.Array, wanted: pa.Array) -> pa.Array:
+        varied = map(copies, contents.to_pylist(), wanted.to_pylist())
+        return pa.array(varied, pa.list_(pa.binary()))
+
+    return vary(content, changes)

@@ -1,0 +1,65 @@
+"""Image vectors for every product, with a stand-in where the real one is missing or faulty."""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions.vectors import constant_vector, is_usable_vector
+from pricewright.sources.tables import DATASETS
+
+# The number of elements in a supplied image vector.
+VECTOR_WIDTH = 64
+
+
+class MeanVector(NamedTuple):
+    """An element-wise mean and the number of vectors behind it."""
+
+    values: tuple[float, ...]
+    n_vectors: int
+
+
+def with_vectors(products: DataFrame, vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+    """Add has_image, for having a row in ``vectors``, and the embedding if it is usable."""
+    embedding = F.col("embedding").cast("array<double>")
+    supplied = vectors.select("sample_id", "embedding", F.lit(1).alias("has_image"))
+    return products.join(supplied, "sample_id", "left").withColumns(
+        {
+            "embedding": F.when(is_usable_vector(embedding, width), embedding),
+            "has_image": F.coalesce("has_image", F.lit(0)),
+        }
+    )
+
+
+def mean_vectors(products: DataFrame, width: int) -> dict[str, MeanVector]:
+    """Each dataset's mean over the embeddings that are not null; zeros if it has none."""
+    found = (
+        products.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0))
+        .groupBy("dataset")
+        .agg(Summarizer.mean(array_to_vector(F.col("embedding"))), F.count("*"))
+        .collect()
+    )
+    means = {dataset: MeanVector((0.0,) * width, 0) for dataset in DATASETS}
+    return means | {
+        dataset: MeanVector(tuple(mean.toArray().tolist()), count) for dataset, mean, count in found
+    }
+
+
+def fill_vectors(products: DataFrame, stand_ins: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Replace null embeddings with their dataset's stand-in, and add the flag ``imputed``."""
+    own = (
+        F.when(F.col("dataset") == dataset, constant_vector(values))
+        for dataset, values in stand_ins.items()
+    )
+    return products.withColumns(
+        {"imputed": F.col("embedding").isNull(), "embedding": F.coalesce("embedding", *own)}
+    )
+
+
+def fill_with_means(products: DataFrame, width: int) -> DataFrame:
+    """Replace null embeddings with the mean of their own dataset. Reads the products twice."""
+    means = mean_vectors(products, width)
+    return fill_vectors(products, {dataset: mean.values for dataset, mean in means.items()})

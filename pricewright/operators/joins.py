@@ -1,0 +1,82 @@
+"""Joins that hold up when one key has a large share of the rows."""
+
+from collections.abc import Mapping, Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+
+from pricewright.sources.scratch import materialize
+from pricewright.sources.tables import small_table
+
+BROADCAST_SETTING = "spark.pricewright.broadcastBytes"
+GROUP_SETTING = "spark.pricewright.rowsPerGroup"
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
+_DEFAULT_ROWS_PER_GROUP = 1_000_000
+_FIELD_BYTES = 16
+
+
+def _variable_bytes(field: StructField) -> Column | None:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.octet_length(field.name)
+    if isinstance(field.dataType, ArrayType):
+        return 8 * F.array_size(field.name)
+    return None
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of scalars and numeric arrays is small enough to broadcast, by measurement."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    sizes = [F.sum(size) for size in map(_variable_bytes, table.schema) if size is not None]
+    measured = table.agg(F.count("*") * _FIELD_BYTES * len(table.columns), *sizes).first()
+    return sum(size or 0 for size in measured) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast only if it is measured to be small."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def rows_per_group(rows: DataFrame) -> int:
+    """How many rows of one key a single task should be given."""
+    return int(rows.sparkSession.conf.get(GROUP_SETTING, str(_DEFAULT_ROWS_PER_GROUP)))
+
+
+class Lookup:
+    """A stored table with one row per key, to be attached to rows that may share keys heavily."""
+
+    def __init__(self, table: DataFrame, *keys: str) -> None:
+        self.table = table
+        self.keys = list(keys)
+        self.is_small = fits_broadcast(table)
+
+    def attach(self, rows: DataFrame, identity: Sequence[str] = ("sample_id",)) -> DataFrame:
+        """Left-join the table to the rows.
+
+        A small table is broadcast. Otherwise each key with too many rows is split, by a hash of
+        the ``identity`` columns, into as many parts as its size calls for, and only the table rows
+        of such keys are copied to their parts.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, "left")
+
+        key_hash = F.xxhash64(*self.keys).alias("_key")
+        parts = F.ceil(F.count("*") / rows_per_group(rows)).alias("_parts")
+        hot = broadcast_if_small(materialize(rows.groupBy(key_hash).agg(parts).where("_parts > 1")))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            sized = side.select("*", key_hash).join(hot, "_key", "left").fillna({"_parts": 1})
+            return sized.withColumn("_salt", salt).drop("_key", "_parts")
+
+        split = salted(rows, F.pmod(F.xxhash64(*identity), "_parts"))
+        copied = salted(self.table, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        return split.join(copied, [*self.keys, "_salt"], "left").drop("_salt")
+
+
+def with_every_key(report: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One report row for each combination of the keys; where it had none, counts are zero."""
+    schema = ", ".join(f"{name} string" for name in keys)
+    expected = small_table(report.sparkSession, product(*keys.values()), schema)
+    counts = [name for name, kind in report.dtypes if kind == "bigint"]
+    return expected.join(report, list(keys), "left").fillna(0, counts)

@@ -1,0 +1,117 @@
+"""Ridge regression from moments.
+
+The moments of a set of rows are the sums of products of 1, the features and the label. They add up
+across tasks and across sets, so one pass over the products serves every fold, subset of features
+or category that a job wants a model for.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.operators.arrays import Batches, sum_over_partitions, to_matrix, to_vectors
+
+# The penalty on standardized features that suits a model explaining about 2/3 of the variance.
+_PENALTY_PER_FEATURE = 0.5
+
+
+def tempered(features: np.ndarray) -> np.ndarray:
+    """Features that grow only logarithmically beyond ±1, so that no outlier steers a linear fit."""
+    result = features.astype(np.float64)
+    is_large = np.abs(result) > 1
+    large = result[is_large]
+    result[is_large] = np.copysign(1 + np.log(np.abs(large)), large)
+    return result
+
+
+def moments_of(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
+    """The moments of a batch with the columns features and label."""
+    features = tempered(to_matrix(rows["features"], width))
+    extended = np.column_stack([np.ones(len(rows)), features, rows["label"].to_numpy()])
+    return extended.T @ extended
+
+
+def moments_by_part(rows: DataFrame, parts: int, width: int) -> np.ndarray:
+    """The moments of each ``part``, numbered from 0. Rows whose part is null are left out."""
+    shape = (parts, width + 2, width + 2)
+
+    def summarize(batches: Batches) -> np.ndarray:
+        sums = np.zeros(shape)
+        for batch in batches:
+            numbers = batch["part"].to_numpy()
+            for part in np.unique(numbers):
+                sums[part] += moments_of(batch.filter(numbers == part), width)
+        return sums
+
+    used = rows.where(F.col("part").isNotNull()).select("part", "features", "label")
+    return sum_over_partitions(used, summarize, shape)
+
+
+class Standardized(NamedTuple):
+    """The moments of some features as if each had mean 0 and variance 1; constant ones are 0."""
+
+    means: np.ndarray
+    scales: np.ndarray
+    gram: np.ndarray
+    with_label: np.ndarray
+    label_mean: float
+
+    @classmethod
+    def of(cls, moments: np.ndarray, columns: Sequence[int]) -> Self:
+        """Standardize the given positions of the feature vector."""
+        at, n_rows = np.asarray(columns, int) + 1, moments[0, 0]
+        means, label_mean = moments[0, at] / n_rows, moments[0, -1] / n_rows
+        gram = moments[np.ix_(at, at)] - n_rows * np.outer(means, means)
+        varies = gram.diagonal() > 1e-10 * moments.diagonal()[at]
+        scales = np.zeros(len(at))
+        scales[varies] = np.sqrt(n_rows / gram.diagonal()[varies])
+        with_label = (moments[at, -1] - n_rows * means * label_mean) * scales
+        return cls(means, scales, gram * np.outer(scales, scales), with_label, label_mean)
+
+
+class Ridge(NamedTuple):
+    """A linear model of the label on tempered features."""
+
+    intercept: float
+    coefficients: Sequence[float]
+
+    @classmethod
+    def solve(
+        cls, moments: np.ndarray, columns: Sequence[int] | None = None, caution: float = 1.0
+    ) -> Self:
+        """Fit on some positions, by default all; the rest get 0. ``caution`` scales the penalty."""
+        coefficients = np.zeros(len(moments) - 2)
+        columns = list(range(len(coefficients)) if columns is None else columns)
+        found = Standardized.of(moments, columns)
+        penalty = caution * _PENALTY_PER_FEATURE * len(columns) * np.eye(len(columns))
+        slopes = np.linalg.solve(found.gram + penalty, found.with_label) * found.scales
+        coefficients[columns] = slopes
+        return cls(float(found.label_mean - slopes @ found.means), coefficients.tolist())
+
+
+def strongest(moments: np.ndarray, columns: Sequence[int], count: int) -> list[int]:
+    """The ``count`` positions that correlate most with the label, in ascending order."""
+    strength = np.abs(Standardized.of(moments, columns).with_label)
+    return sorted(columns[place] for place in np.argsort(-strength, kind="stable")[:count])
+
+
+def apply_all(models: Sequence[Ridge], features: np.ndarray) -> np.ndarray:
+    """A column of estimates per model. No row's result depends on the rest of its batch."""
+    coefficients = np.array([model.coefficients for model in models]).T
+    products = (tempered(features)[:, None] @ coefficients)[:, 0]
+    return products + [model.intercept for model in models]
+
+
+def estimates(models: Sequence[Ridge]) -> Column:
+    """Each model's estimate from the column ``features``, as an array."""
+    width = len(models[0].coefficients)
+
+    @F.arrow_udf("array<double>")
+    def estimate(features: pa.Array) -> pa.Array:
+        return to_vectors(apply_all(models, to_matrix(features, width)))
+
+    return estimate("features")

@@ -1,0 +1,198 @@
+"""Many boosted-tree models from one feature table: each learner on each split of its rows.
+
+Rows carry a ``part`` number, such as their fold. A split says which parts a model is fitted on,
+with what weight, which part validates it and which features it may use. Cross-validation, weighted
+training, ablations and searches differ only in their splits and learners.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import batched, groupby
+from typing import Any, NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricewright.operators.arrays import to_matrix, to_vectors
+from pricewright.operators.boosting import BoostedTrees
+from pricewright.operators.concurrency import side_by_side
+from pricewright.operators.linear import Ridge, apply_all, moments_by_part, strongest
+from pricewright.settings import Learner, Settings
+from pricewright.sources import storage
+from pricewright.sources.scratch import materialize
+
+# Trees start a task per partition for every level, which only pays for enough rows.
+_FEWEST_ROWS_PER_TASK = 50_000
+
+
+class Split(NamedTuple):
+    """The weight of each part that is fitted, the part that validates, and the usable positions."""
+
+    weights: Mapping[int, float]
+    validation: int | None = None
+    columns: Sequence[int] | None = None
+
+
+class TreeInputs(NamedTuple):
+    """What the trees of one split see: some features, perhaps after a linear summary of more."""
+
+    columns: Sequence[int]
+    summary: Ridge | None = None
+
+
+def _choose_inputs(
+    rows: DataFrame, width: int, parts: int, splits: Sequence[Split], count: int | None
+) -> list[TreeInputs]:
+    """Each split's inputs, chosen on the rows that it fits and on no others."""
+    allowed = [range(width) if split.columns is None else split.columns for split in splits]
+    if count is None:
+        return [TreeInputs(list(columns)) for columns in allowed]
+    by_part = moments_by_part(rows, parts, width)
+    chosen = []
+    for split, columns in zip(splits, allowed):
+        moments = sum(weight * by_part[part] for part, weight in split.weights.items())
+        kept = strongest(moments, columns, count - 1)
+        chosen.append(TreeInputs(kept, Ridge.solve(moments, columns)))
+    return chosen
+
+
+def _picked(columns: Sequence[int]) -> Column:
+    """Some positions of ``features``, cut out in runs of neighbours."""
+    runs = (list(run) for _, run in groupby(enumerate(columns), lambda pair: pair[1] - pair[0]))
+    return F.concat(*(F.slice("features", run[0][1] + 1, len(run)) for run in runs))
+
+
+def _with_inputs(rows: DataFrame, inputs: Sequence[TreeInputs]) -> DataFrame:
+    """Replace ``features`` with the inputs of each split, as _inputs0, _inputs1 and so on."""
+    names = [f"_inputs{number}" for number in range(len(inputs))]
+    if inputs[0].summary is None:
+        picked = {name: _picked(one.columns) for name, one in zip(names, inputs)}
+        return rows.withColumns(picked).drop("features")
+
+    summaries = [one.summary for one in inputs]
+
+    @F.arrow_udf(", ".join(f"{name} array<float>" for name in names))
+    def condense(vectors: pa.Array) -> pa.Array:
+        features = to_matrix(vectors, len(summaries[0].coefficients))
+        condensed = (
+            np.column_stack([estimate, features[:, one.columns]]).astype(np.float32)
+            for estimate, one in zip(apply_all(summaries, features).T, inputs)
+        )
+        return pa.StructArray.from_arrays(list(map(to_vectors, condensed)), names)
+
+    condensed = rows.withColumn("_condensed", condense("features"))
+    return condensed.select("*", "_condensed.*").drop("features", "_condensed")
+
+
+def _training_rows(rows: DataFrame, number: int, weights: Mapping[int, float], size: int) -> DataFrame:
+    weight = F.coalesce(*(F.when(F.col("part") == at, float(value)) for at, value in weights.items()))
+    used = rows.where(F.col("part").isin(list(weights)))
+    return used.select(
+        array_to_vector(F.col(f"_inputs{number}")).alias("features"), "label", weight.alias("weight")
+    ).coalesce(math.ceil(size / _FEWEST_ROWS_PER_TASK))
+
+
+@dataclass(frozen=True)
+class ModelSet:
+    """The inputs of every split, and for each learner its trees in the order of the splits."""
+
+    inputs: Sequence[TreeInputs]
+    trees: Mapping[str, Sequence[BoostedTrees]]
+
+    @classmethod
+    def fit_and_predict(
+        cls,
+        rows: DataFrame,
+        width: int,
+        splits: Sequence[Split],
+        learners: Mapping[str, Learner],
+        settings: Settings,
+    ) -> tuple[Self, DataFrame]:
+        """Fit on stored rows of features, label and part, and ``transform`` all of those rows.
+
+        A row whose part is null is only predicted. Every fit is a distributed job of its own.
+        """
+        named = {part for split in splits for part in (*split.weights, split.validation or 0)}
+        in_use = rows.where(F.col("part").isin(sorted(named)))
+        inputs = _choose_inputs(in_use, width, max(named) + 1, splits, settings.tree_inputs)
+        rows = _with_inputs(rows, inputs)
+        if settings.tree_inputs is not None:
+            rows = materialize(rows)
+        sizes = dict(rows.groupBy("part").count().collect())
+
+        def fit(learner: Learner, number: int) -> BoostedTrees:
+            weights, held_out, _ = splits[number]
+            size = sum(sizes.get(part, 0) for part in weights)
+            if size == 0:
+                raise ValueError("There are too few labelled products to train on")
+            validation = None
+            if held_out is not None and held_out in sizes:
+                validation = _training_rows(rows, number, {held_out: 1}, sizes[held_out])
+            training = _training_rows(rows, number, weights, size)
+            return BoostedTrees.fit(training, validation, learner, settings.seed)
+
+        trees = _for_every_model(
+            rows.sparkSession, learners, len(splits), lambda name, at: fit(learners[name], at)
+        )
+        models = cls(inputs, trees)
+        return models, models._predict(rows)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Replace ``features`` with by_split_<learner>: the predicted labels, one per split."""
+        return self._predict(_with_inputs(rows, self.inputs))
+
+    def _predict(self, rows: DataFrame) -> DataFrame:
+        numbers = range(len(self.inputs))
+        kept = rows.drop(*(f"_inputs{number}" for number in numbers)).columns
+        for number in numbers:
+            rows = rows.withColumn("features", array_to_vector(F.col(f"_inputs{number}")))
+            for name, trees in self.trees.items():
+                predicted = trees[number].model.transform(rows)
+                rows = predicted.withColumnRenamed("prediction", f"_{name}_{number}")
+        by_split = (
+            F.array(*(f"_{name}_{number}" for number in numbers)).alias(f"by_split_{name}")
+            for name in self.trees
+        )
+        return rows.select(*kept, *by_split)
+
+    def only(self, learner: str) -> Self:
+        """The models of one learner."""
+        return type(self)(self.inputs, {learner: self.trees[learner]})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one model per learner and split, and what each split's trees take as input."""
+
+        def save_one(name: str, number: int) -> None:
+            self.trees[name][number].save(spark, f"{path}/learner={name}/split={number}")
+
+        _for_every_model(spark, self.trees, len(self.inputs), save_one)
+        contents = {"learners": list(self.trees), "inputs": self.inputs}
+        storage.write_json(spark, f"{path}/contents.json", contents)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+
+        def load_one(name: str, number: int) -> BoostedTrees:
+            return BoostedTrees.load(spark, f"{path}/learner={name}/split={number}")
+
+        contents = storage.read_json(spark, f"{path}/contents.json")
+        inputs = [
+            TreeInputs(columns, summary and Ridge(*summary))
+            for columns, summary in contents["inputs"]
+        ]
+        return cls(inputs, _for_every_model(spark, contents["learners"], len(inputs), load_one))
+
+
+def _for_every_model(
+    spark: SparkSession, learners: Iterable[str], splits: int, step: Callable[[str, int], Any]
+) -> dict[str, list]:
+    """The results of a step that is run for all learners and splits side by side."""
+    names = list(learners)
+    steps = [partial(step, name, number) for name in names for number in range(splits)]
+    return dict(zip(names, map(list, batched(side_by_side(spark, steps), splits))))

@@ -1,0 +1,101 @@
+"""Indicators for brands and units, with one shared slot for the long tail of rare ones."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricewright.functions.catalog import UNKNOWN
+from pricewright.operators.joins import Lookup
+from pricewright.operators.target_encoding import by_category
+from pricewright.sources import storage
+from pricewright.sources.scratch import materialize
+from pricewright.sources.tables import small_table
+
+# The most slots that each feature may take, in the order of the indicators.
+MOST_SLOTS = {"unit": 50, "brand": 100}
+
+_SLOTS = "feature string, category string, slot int"
+
+
+@dataclass(frozen=True)
+class OneHotSlots:
+    """The slot of every category seen in training, and each feature's number of slots."""
+
+    slots: DataFrame
+    widths: Mapping[str, int]
+
+    @classmethod
+    def fit(cls, parsed: DataFrame, most_slots: Mapping[str, int] = MOST_SLOTS) -> Self:
+        """Give the most frequent categories a slot each, in code-point order.
+
+        Ties go to the greater category, and a null category counts as ``unknown``.
+        """
+        counts = materialize(
+            by_category(parsed).fillna(UNKNOWN).groupBy("feature", "category").count()
+        )
+        leaders = reduce(
+            DataFrame.union,
+            (
+                counts.where(F.col("feature") == name)
+                .orderBy(F.desc("count"), F.desc("category"))
+                .limit(most)
+                for name, most in most_slots.items()
+            ),
+        ).collect()
+
+        own_slots, widths, shared_slot = [], {}, F.lit(None)
+        for name, most in most_slots.items():
+            ranked = sorted((row["count"], row.category) for row in leaders if row.feature == name)
+            frequent = sorted(category for _, category in ranked[::-1][: most - 1])
+            own_slots += [(name, category, slot) for slot, category in enumerate(frequent)]
+            widths[name] = len(ranked)
+            shared_slot = F.when(F.col("feature") == name, most - 1).otherwise(shared_slot)
+
+        own = F.broadcast(small_table(parsed.sparkSession, own_slots, _SLOTS))
+        slots = counts.join(own, ["feature", "category"], "left").select(
+            "feature", "category", F.coalesce("slot", shared_slot).alias("slot")
+        )
+        return cls(slots, widths)
+
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup(self.slots, "feature", "category")
+
+    def transform(self, parsed: DataFrame) -> DataFrame:
+        """Add unit_slot and brand_slot, which are null for a category not seen in training."""
+        for name in MOST_SLOTS:
+            keyed = parsed.withColumns(
+                {"feature": F.lit(name), "category": F.coalesce(name, F.lit(UNKNOWN))}
+            )
+            found = self._lookup.attach(keyed).withColumnRenamed("slot", f"{name}_slot")
+            parsed = found.drop("feature", "category")
+        return parsed
+
+    def indicators(self) -> Column:
+        """The slots that ``transform`` added as one array of zeros and ones, units first."""
+
+        def spelled_out(name: str) -> Column:
+            slot, width, zero = F.col(f"{name}_slot"), self.widths[name], F.lit(0.0)
+            marked = F.concat(
+                F.array_repeat(zero, slot),
+                F.array(F.lit(1.0)),
+                F.array_repeat(zero, width - slot - 1),
+            )
+            return F.coalesce(marked, F.array_repeat(zero, width))
+
+        return F.concat(*map(spelled_out, MOST_SLOTS))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the slots as Parquet and the widths as JSON."""
+        self.slots.write.parquet(f"{path}/slots")
+        storage.write_json(spark, f"{path}/widths.json", self.widths)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        slots = spark.read.schema(_SLOTS).parquet(f"{path}/slots")
+        return cls(slots, storage.read_json(spark, f"{path}/widths.json"))

@@ -1,0 +1,83 @@
+"""Order statistics over groups of any size, without sorting a whole group in one task."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pricewright.sources.scratch import materialize
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Add ``<amount>_through`` (up to and including the row) and ``<amount>_total`` per key.
+
+    The rows are cut into sorted ranges of similar size, so a large group spans many tasks. Each
+    range is summed by itself and offset by the ranges before it. Keys must not be null, and the
+    order must tell the rows of a key apart.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    )
+    cell = [*keys, "_range"]
+    whole_key = Window.partitionBy(*keys)
+    earlier_ranges = whole_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    within_range = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    sums = ranged.groupBy(*cell).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    offsets = sums.select(
+        *cell,
+        *(F.sum(amount).over(earlier_ranges).alias(f"_{amount}_before") for amount in amounts),
+        *(F.sum(amount).over(whole_key).alias(f"{amount}_total") for amount in amounts),
+    )
+    through = {
+        f"{amount}_through": F.coalesce(f"_{amount}_before", F.lit(0))
+        + F.sum(amount).over(within_range)
+        for amount in amounts
+    }
+    helpers = ["_range", *(f"_{amount}_before" for amount in amounts)]
+    return ranged.join(offsets, cell).withColumns(through).drop(*helpers)
+
+
+def _interpolated(share: float) -> Column:
+    """Aggregate over a group's distinct values: the quantile at position share * (n - 1)."""
+    position = share * (F.col("n_total") - 1)
+    below = F.min(F.when(F.col("n_through") > F.floor(position), F.col("_value")))
+    above = F.min(F.when(F.col("n_through") > F.ceil(position), F.col("_value")))
+    return below + (above - below) * F.max(position - F.floor(position))
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """One row per key with n_values and a linearly interpolated quantile for each named share.
+
+    Equal values are counted before anything is shuffled, so only distinct values are sorted.
+    """
+    counts = (
+        rows.groupBy(*keys, F.col(value).cast("double").alias("_value"))
+        .agg(F.count(value).alias("n"))
+        .where(F.col("n") > 0)
+    )
+    return (
+        running_totals(counts, keys, ["_value"], ["n"])
+        .groupBy(*keys)
+        .agg(
+            F.sum("n").alias("n_values"),
+            *(_interpolated(share).alias(name) for name, share in shares.items()),
+        )
+    )
+
+
+def lowest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each key in the given order, however large the count is."""
+    ranked = running_totals(rows.withColumn("_row", F.lit(1)), keys, order, ["_row"])
+    return ranked.where(F.col("_row_through") <= count).select(rows.columns)
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row in the given order, nulls lowest. Every task sends one row per key."""
+    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_winner"))
+    return winners.select(*keys, "_winner.*").select(rows.columns)

@@ -1,0 +1,74 @@
+"""From raw catalog text to fields and numbers. All of it is projection: nothing is shuffled."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions import catalog
+from pricewright.functions.prices import is_usable_price
+
+NUMERIC_FEATURES = (
+    "value",
+    "text_length",
+    "word_count",
+    "num_bullets",
+    "has_value",
+    "avg_word_length",
+    "has_numbers",
+    "value_x_has_value",
+    "text_density",
+)
+
+
+def with_fields(products: DataFrame) -> DataFrame:
+    """Add item_name, bullet_points, num_bullets, full_text, unit, value and brand.
+
+    All are null for null content. Spark prunes the ones that a job does not go on to use.
+    """
+    content = F.col("catalog_content")
+    found = products.withColumns(
+        {
+            "item_name": catalog.item_name(content),
+            "unit": catalog.unit(content),
+            "_bullets": catalog.bullets(content),
+            "_value": catalog.value_text(content),
+        }
+    )
+    bullet_points = F.array_join("_bullets", " ")
+    return found.withColumns(
+        {
+            "bullet_points": bullet_points,
+            "num_bullets": F.array_size("_bullets"),
+            "full_text": F.lower(F.concat("item_name", F.lit(" "), bullet_points)),
+            "value": catalog.quantity(F.col("_value")),
+            "brand": catalog.brand(F.col("item_name")),
+        }
+    ).drop("_bullets", "_value")
+
+
+def with_numeric_features(parsed: DataFrame) -> DataFrame:
+    """Add the ``NUMERIC_FEATURES`` to parsed products, with zero for every missing number."""
+    text = F.col("full_text")
+    counted = parsed.withColumns(
+        {
+            "_words": catalog.words(text),
+            "text_length": F.length(text),
+            "has_value": F.col("value").isNotNull().cast("int"),
+            "has_numbers": catalog.has_digit(text).cast("int"),
+        }
+    )
+    word_count = F.array_size("_words")
+    derived = counted.withColumns(
+        {
+            "word_count": word_count,
+            "avg_word_length": F.try_divide(F.length(F.array_join("_words", "")), word_count),
+            "value_x_has_value": F.col("value") * F.col("has_value"),
+            "text_density": word_count / (F.col("text_length") + 1),
+        }
+    )
+    filled = {name: F.coalesce(name, F.lit(0)) for name in NUMERIC_FEATURES}
+    return derived.withColumns(filled).drop("_words")
+
+
+def labelled(products: DataFrame) -> DataFrame:
+    """The products with a finite price above zero, with label = ln(1 + price)."""
+    return products.where(is_usable_price(F.col("price"))).withColumn("label", F.log1p("price"))

@@ -1,0 +1,58 @@
+"""The first stage of training: which products take part, and with which photo."""
+
+import logging
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pricewright.functions.prices import is_usable_price, to_label
+from pricewright.operators.images import listing
+from pricewright.sources.scratch import materialize
+from pricewright.sources.tables import TRAIN
+
+log = logging.getLogger(__name__)
+
+PREPARED = (
+    "dataset string, sample_id bigint, catalog_content string, image_link string, "
+    "local_path string, has_image int, price double, label double"
+)
+
+
+def with_photo_path(products: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add local_path, the product's file in an image listing if it has one, and has_image."""
+    paths = listed.select("dataset", "sample_id", F.col("file_path").alias("local_path"))
+    found = products.join(paths, ["dataset", "sample_id"], "left")
+    return found.withColumn("has_image", F.col("local_path").isNotNull().cast("int"))
+
+
+def takes_part(needs_image: bool = True) -> Column:
+    """True for every test product, and for a train product with a usable price and an image."""
+    is_fit = is_usable_price(F.col("price"))
+    if needs_image:
+        is_fit &= F.col("has_image") == 1
+    return (F.col("dataset") != TRAIN) | is_fit
+
+
+def prepare(
+    catalogs: DataFrame, files: DataFrame, needs_image: bool = True
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The products that take part, in the ``PREPARED`` shape, and each dataset's row counts."""
+    products = with_photo_path(catalogs, materialize(listing(files)))
+    counts = products.groupBy("dataset").agg(
+        F.count("*"), F.sum("has_image"), F.count_if(takes_part(needs_image))
+    )
+    figures = {}
+    for dataset, read, with_image, kept in counts.collect():
+        figures[dataset] = {
+            "rows_read": read,
+            "rows_with_image": with_image,
+            "image_percent": 100 * with_image / read,
+            "rows_kept": kept,
+        }
+        if needs_image and not with_image:
+            log.warning("The %s image folder is missing or has no product's photo", dataset)
+
+    kept = products.where(takes_part(needs_image)).withColumn("label", to_label(F.col("price")))
+    return kept.select(StructType.fromDDL(PREPARED).names), figures

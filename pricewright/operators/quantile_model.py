@@ -1,0 +1,55 @@
+"""Quantiles of the label given the features, as centre + spread * offset.
+
+One linear model gives the centre and a second the typical size of its error. The offsets are the
+quantiles of error / spread over products that the models did not see, so the share of labels below
+each estimate is right even where the linear models are not.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions import vectors
+from pricewright.operators.linear import Ridge, estimates, moments_by_part
+from pricewright.operators.ordering import exact_quantiles
+from pricewright.operators.sampling import shuffled_fold
+from pricewright.settings import Settings
+from pricewright.sources.scratch import materialize
+
+# Features say far less about the size of an error than about the label.
+_SPREAD_CAUTION = 20.0
+_NARROWEST_SHARE = 0.25
+
+
+def _cross_fitted(rows: DataFrame, width: int, folds: int, caution: float) -> tuple[Column, float]:
+    """An estimate of the label that no row's own label went into, and the mean label."""
+    by_part = moments_by_part(rows, folds, width)
+    everything = by_part.sum(axis=0)
+    if everything[0, 0] < 2:
+        raise ValueError("There are too few labelled products to train on")
+    by_fold = estimates([Ridge.solve(everything - own, caution=caution) for own in by_part])
+    estimate = F.coalesce(by_fold[F.col("part")], vectors.mean(by_fold))
+    return estimate, float(everything[0, -1] / everything[0, 0])
+
+
+def predict_quantiles(
+    rows: DataFrame, width: int, shares: Mapping[str, float], settings: Settings
+) -> DataFrame:
+    """Fit on the labelled train rows of a stored table, and give every row a label per share."""
+    has_label = F.col("label").isNotNull()
+    fold = shuffled_fold(rows.where(has_label), settings.folds, settings.seed)
+    rows = rows.withColumn("part", F.when(has_label, fold))
+
+    centre, _ = _cross_fitted(rows, width, settings.folds, 1.0)
+    errors = rows.withColumn("label", F.abs(F.col("label") - centre))
+    spread, mean_error = _cross_fitted(errors, width, settings.folds, _SPREAD_CAUTION)
+    spread = F.greatest(spread, F.lit(_NARROWEST_SHARE * mean_error or 1.0))
+    located = materialize(rows.withColumns({"centre": centre, "spread": spread}).drop("features"))
+
+    scaled_errors = located.select(
+        "dataset", ((F.col("label") - F.col("centre")) / F.col("spread")).alias("offset")
+    )
+    offsets = exact_quantiles(scaled_errors, ["dataset"], "offset", shares).first()
+    quantiles = {name: F.col("centre") + F.col("spread") * offsets[name] for name in shares}
+    return located.withColumns(quantiles).drop("part", "centre", "spread")

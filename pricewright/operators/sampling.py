@@ -1,0 +1,78 @@
+"""Random draws and folds of exact size, as plain row filters.
+
+Every row has a hashed shuffle key. Taking the first k rows of that order only needs the k-th
+smallest key, which a few counting passes find without sorting or moving any row.
+"""
+
+from bisect import bisect_left
+from collections.abc import Sequence
+from fractions import Fraction
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions.hashing import shuffle_key
+
+_BITS_PER_PASS = 10
+_KEYS_READ_AT_ONCE = 4096
+
+
+class ShuffledOrder:
+    """The rows of a table in the order of a bigint key that differs from row to row."""
+
+    def __init__(self, rows: DataFrame, key: Column) -> None:
+        self.key = key
+        self._keys = rows.select(key.alias("key"))
+        self._top_counts = self._count(self._keys, 64 - _BITS_PER_PASS)
+        self.size = sum(self._top_counts.values())
+
+    @staticmethod
+    def _count(keys: DataFrame, shift: int) -> dict[int, int]:
+        """The number of keys with each value of their leading bits, in ascending order."""
+        return dict(sorted(keys.groupBy(F.shiftright("key", shift)).count().collect()))
+
+    def _keys_at(self, ranks: Sequence[int]) -> list[int]:
+        """The keys at ranks from 1. Each pass splits only the buckets that hold one of them."""
+        counts, shift = self._top_counts, 64 - _BITS_PER_PASS
+        while True:
+            buckets, through = list(counts), list(accumulate(counts.values()))
+            places = [bisect_left(through, rank) for rank in ranks]
+            if shift == 0:
+                return [buckets[place] for place in places]
+            kept = sorted(set(places))
+            sizes = [counts[buckets[place]] for place in kept]
+            kept_through = dict(zip(kept, accumulate(sizes)))
+            ranks = [rank - through[at] + kept_through[at] for rank, at in zip(ranks, places)]
+            inside = F.shiftright("key", shift).isin([buckets[place] for place in kept])
+            shift = 0 if max(sizes) <= _KEYS_READ_AT_ONCE else max(shift - _BITS_PER_PASS, 0)
+            counts = self._count(self._keys.where(inside), shift)
+
+    def among_first(self, count: int) -> Column:
+        """A condition that exactly ``count`` of the rows meet, or all if there are fewer."""
+        if count <= 0 or count >= self.size:
+            return F.lit(count > 0)
+        return self.key <= self._keys_at([count])[0]
+
+    def fold(self, folds: int) -> Column:
+        """A fold from 0 for every row. Sizes differ by at most one, the larger folds first."""
+        size, larger = divmod(self.size, folds)
+        ends = accumulate(size + (fold < larger) for fold in range(folds - 1))
+        last_keys = self._keys_at(list(ends)) if self.size and folds > 1 else []
+        return sum(((self.key > last).cast("int") for last in last_keys), F.lit(0))
+
+
+def share_of(count: int, share: float) -> int:
+    """floor(share * count), free of binary rounding: 0.29 of 100 is 29."""
+    return int(Fraction(str(share)) * count)
+
+
+def draw(products: DataFrame, count: int, seed: int) -> DataFrame:
+    """Exactly ``count`` products of one catalog, or all if fewer, with their order as draw_key."""
+    order = ShuffledOrder(products, shuffle_key("draw", seed, "sample_id"))
+    return products.where(order.among_first(count)).withColumn("draw_key", order.key)
+
+
+def shuffled_fold(products: DataFrame, folds: int, seed: int) -> Column:
+    """The fold of each of these products after a seeded shuffle into folds of equal size."""
+    return ShuffledOrder(products, shuffle_key("fold", seed, "dataset", "sample_id")).fold(folds)

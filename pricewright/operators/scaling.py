@@ -1,0 +1,82 @@
+"""Scaling by median and interquartile range, which a few absurd values cannot distort."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricewright.operators.ordering import exact_quantiles
+from pricewright.sources import storage
+
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+# The share of the rows by which an approximate quartile's rank may be off.
+RANK_ERROR = 0.0002
+
+
+class Quartiles(NamedTuple):
+    """The three quartiles of a column."""
+
+    q25: float
+    q50: float
+    q75: float
+
+    @property
+    def divisor(self) -> float:
+        """The interquartile range, or 1 where it is zero, so that rare flags stay visible."""
+        return (self.q75 - self.q25) or 1.0
+
+
+def by_feature(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
+    """One row per input row and numeric column, as feature and amount."""
+    pairs = (
+        F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("amount"))
+        for name in features
+    )
+    return rows.select(*keep, F.inline(F.array(*pairs)))
+
+
+def quartiles(
+    rows: DataFrame, features: Sequence[str], approximate: bool = False
+) -> dict[str, Quartiles]:
+    """The quartiles of each column that has values: exact, or from one pass of sketches."""
+    if approximate:
+        found = rows.approxQuantile(list(features), list(QUARTILES.values()), RANK_ERROR)
+        return {name: Quartiles(*values) for name, values in zip(features, found) if values}
+    exact = exact_quantiles(by_feature(rows, features), ["feature"], "amount", QUARTILES)
+    return {row.feature: Quartiles(row.q25, row.q50, row.q75) for row in exact.collect()}
+
+
+@dataclass(frozen=True)
+class RobustScaler:
+    """The train quartiles of some numeric columns, in the order of those columns."""
+
+    columns: Mapping[str, Quartiles]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], approximate: bool = False) -> Self:
+        """Fit on the rows. Without any, the scaler leaves values as they are."""
+        found = quartiles(rows, features, approximate)
+        return cls({name: found.get(name, Quartiles(0.0, 0.0, 0.0)) for name in features})
+
+    def scaled(self) -> list[Column]:
+        """Each column as (x - median) / divisor, under its own name."""
+        return [
+            ((F.col(name) - found.q50) / found.divisor).alias(name)
+            for name, found in self.columns.items()
+        ]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the quartiles and divisors as JSON."""
+        entries = [
+            {"feature": name, **found._asdict(), "divisor": found.divisor}
+            for name, found in self.columns.items()
+        ]
+        storage.write_json(spark, f"{path}/quartiles.json", entries)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        entries = storage.read_json(spark, f"{path}/quartiles.json")
+        return cls({entry["feature"]: Quartiles(*map(entry.get, QUARTILES)) for entry in entries})

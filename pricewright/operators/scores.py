@@ -1,0 +1,85 @@
+"""The current predictions in a scoring log, where products are scored again and rows repeat.
+
+The latest score is a maximum, not a window, so every task sends one row per product and a product
+that fills much of the log costs no more than any other.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions import vectors
+from pricewright.functions.numbers import is_finite
+from pricewright.functions.prices import blend
+from pricewright.operators.parsing import labelled
+from pricewright.settings import FOLDS, LEARNERS
+
+
+def is_usable_score() -> Column:
+    """Whether a log row has a known learner and fold, and a finite estimate."""
+    known = F.col("learner").isin(*LEARNERS) & F.col("fold").between(0, FOLDS - 1)
+    return known & is_finite(F.col("pred"))
+
+
+def _latest(condition: Column, *tie_breaks: str) -> Column:
+    score = F.struct("scored_at", F.col("pred").cast("double").alias("pred"), *tie_breaks)
+    return F.max(F.when(condition, score))
+
+
+def out_of_fold_scores(train: DataFrame, log: DataFrame) -> DataFrame:
+    """The priced products that both learners scored, with label, pred_a, pred_b and a's fold."""
+    latest = (
+        log.where(is_usable_score())
+        .groupBy("sample_id")
+        .agg(*(_latest(F.col("learner") == name, "fold").alias(name) for name in LEARNERS))
+        .dropna()
+    )
+    predictions = (F.col(f"{name}.pred").alias(f"pred_{name}") for name in LEARNERS)
+    return labelled(train).join(latest.select("sample_id", "a.fold", *predictions), "sample_id")
+
+
+def scores_by_fold(log: DataFrame) -> DataFrame:
+    """Per product, by_fold_a and by_fold_b: each fold model's latest score, or null in its place.
+
+    The log may be a stream.
+    """
+    slots = {
+        f"{name}{fold}": (F.col("learner") == name) & (F.col("fold") == fold)
+        for name in LEARNERS
+        for fold in range(FOLDS)
+    }
+    latest = (
+        log.where(is_usable_score())
+        .groupBy("sample_id")
+        .agg(*(_latest(condition).alias(slot) for slot, condition in slots.items()))
+    )
+    by_fold = (
+        F.array(*(f"{name}{fold}.pred" for fold in range(FOLDS))).alias(f"by_fold_{name}")
+        for name in LEARNERS
+    )
+    return latest.select("sample_id", *by_fold)
+
+
+def with_fold_means(by_fold: DataFrame) -> DataFrame:
+    """Add pred_a and pred_b, the means over the folds present, and folds_a and folds_b."""
+    columns = {}
+    for name in LEARNERS:
+        present = F.array_compact(f"by_fold_{name}")
+        columns[f"pred_{name}"] = vectors.mean(present)
+        columns[f"folds_{name}"] = F.coalesce(F.array_size(present), F.lit(0))
+    return by_fold.withColumns(columns)
+
+
+def has_all_folds() -> Column:
+    """Whether every fold model of both learners has scored a row of ``with_fold_means``."""
+    return (F.col("folds_a") == FOLDS) & (F.col("folds_b") == FOLDS)
+
+
+def fold_averages(products: DataFrame, log: DataFrame) -> DataFrame:
+    """Every product with its scores by fold and their means, which are null if it has none."""
+    return with_fold_means(products.join(scores_by_fold(log), "sample_id", "left"))
+
+
+def blended_scores(products: DataFrame, log: DataFrame, weight_a: float) -> DataFrame:
+    """The products that both learners scored, with the blend of their fold means as pred."""
+    blended = fold_averages(products, log).withColumn("pred", blend(weight_a))
+    return blended.where((F.col("folds_a") > 0) & (F.col("folds_b") > 0))

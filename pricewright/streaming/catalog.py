@@ -1,0 +1,101 @@
+"""Streams that keep products, their encodings and their image embeddings current."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricewright.operators.deliveries import accepted, latest_versions, rejected, split_records
+from pricewright.operators.embedding_store import embedding_store
+from pricewright.operators.images import embed_photos, product_photos, used_photos
+from pricewright.operators.networks import ImageNetwork
+from pricewright.operators.ordering import greatest_per_key
+from pricewright.operators.parsing import labelled, with_fields
+from pricewright.operators.target_encoding import CATEGORIES, LABEL_SUMS, TargetEncoding, label_sums
+from pricewright.plans.inputs import read_network
+from pricewright.sources.merged_table import MergedTable
+from pricewright.sources.outputs import Output
+from pricewright.sources.tables import across_cores
+from pricewright.streaming.runner import CATCH_UP, Pace, held, run, stream_table, summed_by
+
+
+def product_table(output: Output) -> MergedTable:
+    """The parsed products. A file arrives whole, so across batches its time and id decide."""
+    return MergedTable(
+        output.spark,
+        output.path("products"),
+        "dataset string, sample_id bigint, exported_at timestamp_ntz, file_id bigint, "
+        "item_name string, brand string, unit string, value double, "
+        "image_link string, price double",
+        lambda rows: greatest_per_key(rows, ["dataset", "sample_id"], ["exported_at", "file_id"]),
+    )
+
+
+def quarantine_table(output: Output) -> MergedTable:
+    """The rejected records, with their file and reason."""
+    schema = "file_id bigint, dataset string, reason string, record string"
+    return MergedTable(output.spark, output.path("rejected_records"), schema)
+
+
+def stream_catalog_upsert(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep every delivered product parsed and at its latest version, whatever the arrival order."""
+    output = Output.at(spark, output_dir)
+    products, quarantine = product_table(output), quarantine_table(output)
+
+    def apply_batch(records: DataFrame, number: int) -> None:
+        with held(records):
+            quarantine.upsert(rejected(records), number)
+            products.upsert(with_fields(latest_versions(accepted(records))), number)
+
+    files = stream_table(spark, data_dir, "catalog_files", pace)
+    run(split_records(files), apply_batch, products, pace)
+    return products.read().drop("exported_at")
+
+
+def _label_sums_table(output: Output) -> MergedTable:
+    merge = summed_by("feature", "category")
+    return MergedTable(output.spark, output.path("label_sums"), LABEL_SUMS, merge)
+
+
+def current_encoding(output: Output) -> TargetEncoding:
+    """The encodings as of the last batch of ``stream_target_encoding``, which may be running."""
+    return TargetEncoding.from_sums(_label_sums_table(output).read())
+
+
+def stream_target_encoding(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep brand and unit encodings current as labelled products arrive.
+
+    Only counts and sums are stored. Every product moves the global mean and with it all encodings,
+    so these are worked out when they are read.
+    """
+    output = Output.at(spark, output_dir)
+    sums = _label_sums_table(output)
+
+    def apply_batch(products: DataFrame, number: int) -> None:
+        sums.upsert(label_sums(products), number)
+
+    arrivals = with_fields(labelled(stream_table(spark, data_dir, "train_products", pace)))
+    run(arrivals.select("label", *CATEGORIES), apply_batch, sums, pace)
+    return current_encoding(output).table().select("feature", "category", "n_rows", "encoding")
+
+
+def stream_image_embed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    network: ImageNetwork | None = None,
+) -> DataFrame:
+    """Embed photos as they land, keeping for each id the embedding of its greatest path."""
+    network = network or read_network(spark, data_dir)
+    store = embedding_store(Output.at(spark, output_dir), "streamed_embeddings", network)
+
+    def apply_batch(photos: DataFrame, number: int) -> None:
+        embedded = embed_photos(across_cores(photos, "file_path"), network)
+        store.upsert(used_photos(embedded), number)
+
+    files = stream_table(spark, data_dir, "image_files", pace)
+    run(product_photos(files), apply_batch, store, pace)
+    return store.read()

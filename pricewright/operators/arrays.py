@@ -30,6 +30,13 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.ravel(matrix))
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1 in double precision. A row of zeros stays as it is."""
+    rows = matrix.astype(np.float64)
+    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
+    return np.divide(rows, lengths, out=rows, where=lengths > 0)
+
+
 class SparseRows(NamedTuple):
     """A batch of sparse vectors: row i is the stretch from ``starts[i]`` to ``starts[i + 1]``."""
 

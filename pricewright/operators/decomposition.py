@@ -1,0 +1,154 @@
+"""The truncated singular value decomposition of a tall, sparse matrix with a bounded width.
+
+It uses subspace iteration (Halko, Martinsson and Tropp, 2011), which reads the rows about three
+times; Spark's own solver would read them once for each of its hundreds of steps. What is broadcast
+and collected has one row per column of the matrix, however many rows the matrix has.
+"""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricewright.operators.arrays import (
+    Batches,
+    SparseRows,
+    sum_over_partitions,
+    to_vectors,
+    unit_rows,
+)
+
+# Extra directions that are carried along, so that the wanted ones converge in few passes.
+_SPARE_SHARE = 1 / 3
+_FEWEST_SPARE = 10
+# The iteration ends with the first pass that adds less than this share to the captured weight.
+_SETTLED_GAIN = 0.06
+_MOST_PASSES = 8
+# Every task sends a whole column-by-direction matrix, which only pays for enough rows.
+_FEWEST_ROWS_PER_TASK = 8_000
+
+
+class Decomposition(NamedTuple):
+    """Unit directions as the columns of an array, strongest first, and how much each explains."""
+
+    directions: np.ndarray
+    singular_values: list[float]
+    variance_ratios: list[float]
+
+
+def _starting_directions(column_weights: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """Columns dealt to the directions with random signs, so that each begins with a heavy one."""
+    order = np.argsort(-column_weights, kind="stable")
+    size = np.minimum(column_weights[order] / column_weights[order[width - 1]], 1)
+    signs = np.random.default_rng(seed).choice([-1, 1], len(order))
+    directions = np.zeros((len(order), width), np.float32)
+    directions[order, np.arange(len(order)) % width] = size * signs
+    return directions
+
+
+def _orthonormal(directions: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the directions, without those that only rounding tells apart."""
+    basis = directions.astype(np.float64)
+    for _ in range(2):
+        sizes, rotation = np.linalg.eigh(basis.T @ basis)
+        kept = sizes > sizes[-1] * 1e-12
+        basis = basis @ (rotation[:, kept] / np.sqrt(sizes[kept]))
+        if np.all(sizes[kept] > sizes[-1] * 1e-6):
+            break
+    return basis.astype(np.float32)
+
+
+def _iterate(vectors: DataFrame, directions: np.ndarray) -> np.ndarray:
+    """X'X times the directions, for the matrix X."""
+    shared = vectors.sparkSession.sparkContext.broadcast(directions)
+
+    def summarize(batches: Batches) -> np.ndarray:
+        total = np.zeros_like(shared.value)
+        for batch in batches:
+            rows = SparseRows.of(batch["term_vector"])
+            projected = rows.times(shared.value, np.float32)
+            total += rows.transposed(len(total)).times(projected, np.float32)
+        return total
+
+    try:
+        return sum_over_partitions(vectors, summarize, directions.shape, np.float32)
+    finally:
+        shared.destroy()
+
+
+def _measure(vectors: DataFrame, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The Gram matrix of X times the basis, the column sums of X, and its sum of squares."""
+    n_columns, width = basis.shape
+    shared = vectors.sparkSession.sparkContext.broadcast(basis)
+
+    def summarize(batches: Batches) -> np.ndarray:
+        gram, column_sums, squares = np.zeros((width, width)), np.zeros(n_columns), 0.0
+        for batch in batches:
+            rows = SparseRows.of(batch["term_vector"])
+            projected = rows.times(shared.value, np.float64)
+            gram += projected.T @ projected
+            column_sums += np.bincount(rows.indices, rows.weights, n_columns)
+            squares += rows.weights @ rows.weights
+        return np.concatenate([gram.ravel(), column_sums, [squares]])
+
+    try:
+        sums = sum_over_partitions(vectors, summarize, (width**2 + n_columns + 1,))
+    finally:
+        shared.destroy()
+    return sums[: width**2].reshape(width, width), sums[width**2 : -1], sums[-1]
+
+
+def decompose(
+    vectors: DataFrame, n_rows: int, column_weights: np.ndarray, components: int, seed: int
+) -> Decomposition:
+    """Decompose the uncentred matrix whose rows are the stored column term_vector.
+
+    ``column_weights`` are rough, positive sums of squares of the columns, from which the iteration
+    starts. There are no more components than rows or columns; those beyond the rank are zero.
+    """
+    n_columns = len(column_weights)
+    wanted = min(components, n_rows, n_columns)
+    zeros = [0.0] * wanted
+    nothing = Decomposition(np.zeros((n_columns, wanted), np.float32), zeros, zeros)
+    if wanted == 0:
+        return nothing
+
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    bundled = vectors.coalesce(min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)))
+    width = min(wanted + max(round(wanted * _SPARE_SHARE), _FEWEST_SPARE), n_columns)
+    basis = _orthonormal(_iterate(bundled, _starting_directions(column_weights, width, seed)))
+    if basis.size == 0:
+        return nothing
+    for _ in range(_MOST_PASSES):
+        stretched = _iterate(bundled, basis)
+        captured_before = np.einsum("ij,ij->", basis, stretched, dtype=np.float64)
+        basis = _orthonormal(stretched)
+        gram, column_sums, squares = _measure(vectors, basis)
+        if np.trace(gram) <= captured_before * (1 + _SETTLED_GAIN):
+            break
+
+    energies, rotation = np.linalg.eigh(gram)
+    missing = max(wanted - len(energies), 0)
+    energies = np.pad(np.maximum(energies[::-1][:wanted], 0), (0, missing))
+    directions = basis @ np.pad(rotation[:, ::-1][:, :wanted], ((0, 0), (0, missing)))
+
+    spread = np.maximum(energies - (column_sums @ directions) ** 2 / n_rows, 0)
+    total_spread = squares - column_sums @ column_sums / n_rows
+    has_spread = total_spread > squares * 1e-12
+    ratios = spread / max(total_spread, spread.sum()) if has_spread else np.zeros(wanted)
+    return Decomposition(directions.astype(np.float32), np.sqrt(energies).tolist(), ratios.tolist())
+
+
+def projection(directions: np.ndarray, to_unit_length: bool = False) -> Column:
+    """The column term_vector times a matrix that has a row for each of its indices."""
+    shared = SparkSession.active().sparkContext.broadcast(directions)
+
+    @F.arrow_udf("array<double>")
+    def project(term_vectors: pa.Array) -> pa.Array:
+        projected = SparseRows.of(term_vectors).times(shared.value, np.float64)
+        return to_vectors(unit_rows(projected) if to_unit_length else projected)
+
+    return project("term_vector")

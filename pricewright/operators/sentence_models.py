@@ -1,0 +1,138 @@
+"""Sentence embeddings: from a pretrained ONNX model, or from word vectors learned on a catalog."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions.terms import tokens
+from pricewright.operators.arrays import to_matrix, to_vectors, unit_rows
+from pricewright.operators.decomposition import decompose, projection
+from pricewright.operators.networks import start_onnx_session
+from pricewright.operators.tfidf import Vocabulary
+from pricewright.settings import SEED, TextSettings
+from pricewright.sources import storage
+from pricewright.sources.scratch import materialize
+
+WORDS = TextSettings(max_words=1, components=128)
+
+_CONTEXT_WORDS = 3
+_WINDOW_TOKENS = 256
+_WINDOWS_PER_CALL = 32
+
+
+def with_onnx_embedding(parsed: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``embedding``: the model's token vectors, averaged over the whole of full_text.
+
+    A text that is too long for the model is fed to it in windows, none of which is dropped.
+    """
+    spark = parsed.sparkSession
+    files = (f"{model_dir}/{name}" for name in ("model.onnx", "tokenizer.json"))
+    shared = spark.sparkContext.broadcast([storage.read_bytes(spark, path) for path in files])
+
+    @F.arrow_udf("array<double>")
+    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from tokenizers import Tokenizer
+
+        session = start_onnx_session(shared.value[0])
+        tokenizer = Tokenizer.from_buffer(shared.value[1])
+        tokenizer.no_padding()
+        tokenizer.enable_truncation(_WINDOW_TOKENS)
+
+        def token_sums(windows: Sequence[list[int]]) -> np.ndarray:
+            lengths = np.array([len(window) for window in windows])
+            mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
+            ids = np.zeros(mask.shape, np.int64)
+            ids[mask] = np.concatenate(windows)
+            known = {"input_ids": ids, "attention_mask": mask.astype(np.int64)}
+            feed = {one.name: known.get(one.name, 0 * ids) for one in session.get_inputs()}
+            return (session.run(None, feed)[0] * mask[:, :, None]).sum(axis=1, dtype=np.float64)
+
+        for texts in batches:
+            encoded = tokenizer.encode_batch(texts.fill_null("").to_pylist())
+            windows = (part.ids for text in encoded for part in (text, *text.overflowing))
+            sums = np.vstack([token_sums(some) for some in batched(windows, _WINDOWS_PER_CALL)])
+            firsts = np.cumsum([0, *(1 + len(text.overflowing) for text in encoded[:-1])])
+            yield to_vectors(unit_rows(np.add.reduceat(sums, firsts)))
+
+    return parsed.withColumn("embedding", embed("full_text"))
+
+
+def _neighbour_counts(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """How often each vocabulary word stands near each other one, by their indices, both ways."""
+    words = F.col("words")
+
+    def at_distance(distance: int) -> Column:
+        later = F.slice(words, distance + 1, F.size(words))
+        return F.arrays_zip(words.alias("first"), later.alias("second"))
+
+    def numbered(side: str) -> DataFrame:
+        known = vocabulary.table(parsed.sparkSession).select("term", "term_index")
+        return F.broadcast(known.toDF(side, f"{side}_index"))
+
+    counts = (
+        parsed.select(tokens(F.col("full_text"), vocabulary.stop_words).alias("words"))
+        .select(F.inline(F.concat(*map(at_distance, range(1, _CONTEXT_WORDS + 1)))))
+        .join(numbered("first"), "first")
+        .join(numbered("second"), "second")
+    )
+    both_ways = (
+        F.struct(F.col(f"{one}_index").alias("word"), F.col(f"{other}_index").alias("context"))
+        for one, other in (("first", "second"), ("second", "first"))
+    )
+    return counts.select(F.inline(F.array(*both_ways))).groupBy("word", "context").count()
+
+
+def _associations(counts: DataFrame) -> DataFrame:
+    """Per word, a term_vector of how much more often than by chance it meets each other word."""
+    totals = materialize(counts.groupBy("word").agg(F.sum("count").alias("word_total")))
+    everything = totals.agg(F.sum("word_total")).first()[0] or 0
+    strength = F.log(F.col("count") / F.col("word_total") * everything / F.col("context_total"))
+    entries = F.sort_array(F.collect_list(F.struct("context", strength.alias("strength"))))
+    vector = F.struct(entries["context"].alias("indices"), entries["strength"].alias("weights"))
+    # The totals and each word's list have at most one entry per word of the capped vocabulary.
+    return (
+        counts.join(F.broadcast(totals), "word")
+        .join(F.broadcast(totals.toDF("context", "context_total")), "context")
+        .where(strength > 0)
+        .groupBy("word")
+        .agg(vector.alias("term_vector"))
+    )
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """A vector per word, such that words which keep the same company lie close together.
+
+    They are the leading components of positive pointwise mutual information (Levy and Goldberg,
+    2014), which needs only counting and so scales where sequential training would not.
+    """
+
+    vocabulary: Vocabulary
+    vectors: np.ndarray
+
+    @classmethod
+    def fit(
+        cls, parsed: DataFrame, stop_words: Sequence[str], settings: TextSettings = WORDS
+    ) -> Self:
+        """Learn from the full_text of some products."""
+        vocabulary = Vocabulary.fit(parsed, stop_words, settings)
+        rows = materialize(_associations(materialize(_neighbour_counts(parsed, vocabulary))))
+        size = len(vocabulary)
+        found = decompose(rows, size, vocabulary.term_weights(), settings.components, SEED)
+        reduced = rows.select("word", projection(found.directions, True).alias("vector")).toArrow()
+        width = found.directions.shape[1]
+        vectors = np.zeros((size, settings.components), np.float32)
+        vectors[reduced["word"].to_numpy(), :width] = to_matrix(reduced["vector"], width)
+        return cls(vocabulary, vectors)
+
+    def transform(self, parsed: DataFrame) -> DataFrame:
+        """Add ``embedding``: the words' vectors summed by TF-IDF weight, at unit length."""
+        weighted = self.vocabulary.transform(parsed)
+        embedding = projection(self.vectors, to_unit_length=True)
+        return weighted.withColumn("embedding", embedding).drop("term_vector")

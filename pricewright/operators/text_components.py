@@ -1,118 +1,20 @@
-"""Dense text features: a truncated singular value decomposition of the term weights.
+"""Dense text features: term weights projected on their leading singular directions."""
 
-The directions come from subspace iteration (Halko, Martinsson and Tropp, 2011), which reads the
-products about three times; Spark's own solver would read them once for each of its hundreds of
-steps. What is broadcast and collected has one row per vocabulary term, whatever the catalog's size.
-"""
-
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pricewright.operators.arrays import (
-    Batches,
-    SparseRows,
-    load_array,
-    save_array,
-    sum_over_partitions,
-    to_vectors,
-)
+from pricewright.operators.arrays import load_array, save_array
+from pricewright.operators.decomposition import decompose, projection
 from pricewright.operators.tfidf import Vocabulary
 from pricewright.settings import SEED, TextSettings
 from pricewright.sources import storage
 from pricewright.sources.scratch import materialize
 
-# Extra directions that are carried along, so that the wanted ones converge in few passes.
-_SPARE_SHARE = 1 / 3
-_FEWEST_SPARE = 10
-# The iteration ends with the first pass that adds less than this share to the captured weight.
-_SETTLED_GAIN = 0.06
-_MOST_PASSES = 8
-# Every task sends a whole term-by-direction matrix, which only pays for enough products.
-_FEWEST_PRODUCTS_PER_TASK = 8_000
-
-
-def _starting_directions(vocabulary: Vocabulary, width: int, seed: int) -> np.ndarray:
-    """Terms dealt to the directions with random signs, so that each begins with one heavy term."""
-    entries = vocabulary.entries
-    energy = entries["doc_count"].to_numpy() * entries["idf"].to_numpy() ** 2
-    order = np.argsort(-energy, kind="stable")
-    size = np.minimum(energy[order] / energy[order[width - 1]], 1)
-    signs = np.random.default_rng(seed).choice([-1, 1], len(order))
-    directions = np.zeros((len(order), width), np.float32)
-    directions[order, np.arange(len(order)) % width] = size * signs
-    return directions
-
-
-def _orthonormal(directions: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns, without those that only rounding tells apart."""
-    basis = directions.astype(np.float64)
-    for _ in range(2):
-        sizes, rotation = np.linalg.eigh(basis.T @ basis)
-        kept = sizes > sizes[-1] * 1e-12
-        basis = basis @ (rotation[:, kept] / np.sqrt(sizes[kept]))
-        if sizes[kept][0] > sizes[-1] * 1e-6:
-            break
-    return basis.astype(np.float32)
-
-
-def _iterate(vectors: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """X'X times the directions, for the product-by-term matrix X."""
-    shared = vectors.sparkSession.sparkContext.broadcast(directions)
-
-    def summarize(batches: Batches) -> np.ndarray:
-        total = np.zeros_like(shared.value)
-        for batch in batches:
-            rows = SparseRows.of(batch["term_vector"])
-            projected = rows.times(shared.value, np.float32)
-            total += rows.transposed(len(total)).times(projected, np.float32)
-        return total
-
-    try:
-        return sum_over_partitions(vectors, summarize, directions.shape, np.float32)
-    finally:
-        shared.destroy()
-
-
-def _measure(vectors: DataFrame, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """The Gram matrix of X times the basis, the column sums of X, and its sum of squares."""
-    n_terms, width = basis.shape
-    shared = vectors.sparkSession.sparkContext.broadcast(basis)
-
-    def summarize(batches: Batches) -> np.ndarray:
-        gram, column_sums, squares = np.zeros((width, width)), np.zeros(n_terms), 0.0
-        for batch in batches:
-            rows = SparseRows.of(batch["term_vector"])
-            projected = rows.times(shared.value, np.float64)
-            gram += projected.T @ projected
-            column_sums += np.bincount(rows.indices, rows.weights, n_terms)
-            squares += rows.weights @ rows.weights
-        return np.concatenate([gram.ravel(), column_sums, [squares]])
-
-    try:
-        sums = sum_over_partitions(vectors, summarize, (width**2 + n_terms + 1,))
-    finally:
-        shared.destroy()
-    return sums[: width**2].reshape(width, width), sums[width**2 : -1], sums[-1]
-
-
-def projection(by_term: np.ndarray) -> Column:
-    """The column term_vector times a matrix that has a row per vocabulary term."""
-    shared = SparkSession.active().sparkContext.broadcast(by_term)
-
-    @F.arrow_udf("array<double>")
-    def project(term_vectors: pa.Array) -> pa.Array:
-        return to_vectors(SparseRows.of(term_vectors).times(shared.value, np.float64))
-
-    return project("term_vector")
-
 
 @dataclass(frozen=True)
 class TextModel:
@@ -120,8 +22,8 @@ class TextModel:
 
     vocabulary: Vocabulary
     directions: np.ndarray
-    singular_values: tuple[float, ...]
-    variance_ratios: tuple[float, ...]
+    singular_values: Sequence[float]
+    variance_ratios: Sequence[float]
 
     @property
     def width(self) -> int:
@@ -132,48 +34,20 @@ class TextModel:
     def fit(
         cls, parsed: DataFrame, stop_words: Sequence[str], settings: TextSettings, seed: int = SEED
     ) -> Self:
-        """Fit on the full_text of train products. Directions beyond the matrix's rank are zero."""
+        """Fit on the full_text of train products."""
         vocabulary = Vocabulary.fit(parsed, stop_words, settings)
-        n_products, n_terms = vocabulary.n_products, len(vocabulary)
-        wanted = min(settings.components, n_products, n_terms)
-        if wanted == 0:
-            return cls(vocabulary, np.zeros((n_terms, 0), np.float32), (), ())
-
         vectors = materialize(vocabulary.transform(parsed).select("term_vector"))
-        cores = parsed.sparkSession.sparkContext.defaultParallelism
-        bundled = vectors.coalesce(min(cores, math.ceil(n_products / _FEWEST_PRODUCTS_PER_TASK)))
-        width = min(wanted + max(round(wanted * _SPARE_SHARE), _FEWEST_SPARE), n_terms)
-        basis = _orthonormal(_iterate(bundled, _starting_directions(vocabulary, width, seed)))
-        for _ in range(_MOST_PASSES):
-            stretched = _iterate(bundled, basis)
-            captured_before = np.einsum("ij,ij->", basis, stretched, dtype=np.float64)
-            basis = _orthonormal(stretched)
-            gram, column_sums, squares = _measure(vectors, basis)
-            if np.trace(gram) <= captured_before * (1 + _SETTLED_GAIN):
-                break
-
-        energies, rotation = np.linalg.eigh(gram)
-        missing = max(wanted - len(energies), 0)
-        energies = np.pad(np.maximum(energies[::-1][:wanted], 0), (0, missing))
-        directions = np.pad(basis @ rotation[:, ::-1][:, :wanted], ((0, 0), (0, missing)))
-
-        spread = np.maximum(energies - (column_sums @ directions) ** 2 / n_products, 0)
-        total_spread = squares - column_sums @ column_sums / n_products
-        has_spread = total_spread > squares * 1e-12
-        ratios = spread / max(total_spread, spread.sum()) if has_spread else np.zeros(wanted)
-        return cls(
-            vocabulary,
-            directions.astype(np.float32),
-            tuple(np.sqrt(energies).tolist()),
-            tuple(ratios.tolist()),
+        found = decompose(
+            vectors, vocabulary.n_products, vocabulary.term_weights(), settings.components, seed
         )
+        return cls(vocabulary, *found)
 
     @cached_property
     def _components(self) -> Column:
         return projection(self.directions)
 
     def transform(self, parsed: DataFrame) -> DataFrame:
-        """Add ``components``: the product's term weights projected on the directions."""
+        """Add ``components``, which are zeros for a product without vocabulary terms."""
         weighted = self.vocabulary.transform(parsed)
         return weighted.withColumn("components", self._components).drop("term_vector")
 
@@ -198,7 +72,6 @@ class TextModel:
         """Read what ``save`` wrote."""
         vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
         spectrum = storage.read_json(spark, f"{path}/spectrum.json")
-        values, ratios = tuple(spectrum["singular_values"]), tuple(spectrum["ratios"])
-        shape = (len(vocabulary), len(values))
+        shape = (len(vocabulary), len(spectrum["ratios"]))
         directions = load_array(spark, f"{path}/directions", shape, np.float32)
-        return cls(vocabulary, directions, values, ratios)
+        return cls(vocabulary, directions, spectrum["singular_values"], spectrum["ratios"])

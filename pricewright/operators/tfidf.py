@@ -105,6 +105,10 @@ class Vocabulary:
         entries = entries.append_column("idf", [idf])
         return cls(entries, tuple(stop_words), settings.max_words, n_products)
 
+    def term_weights(self) -> np.ndarray:
+        """Roughly how much each term weighs in the train catalog, as a sum of squares."""
+        return self.entries["doc_count"].to_numpy() * self.entries["idf"].to_numpy() ** 2
+
     def table(self, spark: SparkSession) -> DataFrame:
         """The entries as a table, whose size the cap on the vocabulary bounds."""
         return spark.createDataFrame(self.entries, VOCABULARY_SCHEMA)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.terms import term_length
+from pricewright.operators.sentence_models import WordVectors, with_onnx_embedding
 from pricewright.operators.text_components import TextModel
 from pricewright.operators.tfidf import most_frequent, term_counts, term_frequencies, with_terms
 from pricewright.plans.inputs import fit_vocabulary, parsed_for_text
@@ -111,3 +112,20 @@ def svd_explained_variance(
         zip(count(1), model.singular_values, model.variance_ratios, running),
         "component int, singular_value double, variance_ratio double, cumulative_ratio double",
     )
+
+
+def sentence_embed(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """Each product's name and bullets as one unit vector, in which related words lie close.
+
+    ``model_dir`` holds a pretrained sentence model as ``model.onnx`` and ``tokenizer.json``. None
+    comes with the library, so by default word vectors are first trained on the train catalog.
+    """
+    parsed = parsed_for_text(spark, data_dir)
+    if model_dir:
+        embedded = with_onnx_embedding(parsed, model_dir)
+    else:
+        train = parsed_for_text(spark, data_dir, TRAIN)
+        embedded = WordVectors.fit(train, read_stop_words(spark, data_dir)).transform(parsed)
+    return embedded.select("dataset", "sample_id", "embedding")

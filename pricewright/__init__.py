@@ -7,5 +7,3 @@ from pyspark import cloudpickle
 # The few functions that run inside tasks travel with their jobs, so executors need numpy, pandas
 # and pyarrow but no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-__version__ = "0.1.0"

@@ -21,8 +21,9 @@ _NON_SPACE = r"\P{IsWhite_Space}"
 
 
 def _field_pattern(label: str) -> str:
-    """Matches a label whose line ends in a line feed; group 1 is the stripped rest of that line."""
-    return rf"{label}(?=[^\n]*+\n)[{_SPACE}&&[^\n]]*+((?:[^\n]*{_NON_SPACE})?)"
+    """Matches a label whose line ends in a line feed; group 1 is the rest of it, stripped."""
+    # (?d) lets the dot match everything but a line feed.
+    return rf"(?d){label}(?>[{_SPACE}&&[^\n]]*((?:.*{_NON_SPACE})?).*)\n"
 
 
 def item_name(content: Column) -> Column:
@@ -63,7 +64,13 @@ def brand(name: Column, skip_article: bool = False) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of text between Unicode white space."""
-    return F.regexp_extract_all(text, F.lit(f"{_NON_SPACE}++"), 0)
+    plain_spaces = F.regexp_replace(text, f"[{_SPACE}&&[^ ]]", " ")
+    return F.array_remove(F.split(plain_spaces, " "), "")
+
+
+def tokens(text: Column) -> Column:
+    """The runs of two or more letters, numbers or underscores; none for null text."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
 
 
 def has_digit(text: Column) -> Column:

@@ -2,14 +2,14 @@
 
 Spark's CSV reader rewrites line ends inside quotes and cannot say why it found a record malformed.
 Deliveries are audited record by record and kept verbatim, so they are split by pattern instead.
-All repetition is possessive, which keeps the matching linear and off the stack.
+Groups repeat possessively, which keeps the matching linear and off the stack.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_UNQUOTED = r"(?:[^,\r\n]+|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
 _HEADER = r"\A[^\n]*+\n?+"
 _RECORD = rf"(?:{_HEADER})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own casts also accept padding and Java suffixes such as "1.5f", so the form is checked first.
+# Spark's casts also accept padding and suffixes such as "1.5f", so the form is checked first.
 _INTEGER = r"^[+-]?[0-9]++\z"
 _DECIMAL = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 

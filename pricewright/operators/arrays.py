@@ -30,6 +30,22 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.ravel(matrix))
 
 
+def pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Stretches of numbers as a binary column, which Spark moves much faster than arrays."""
+    offsets = (starts * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
+
+
+def unpack(packed: ArrowColumn, dtype: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a column that ``pack`` made, and how many each row has."""
+    packed = _contiguous(packed).cast(pa.binary())
+    _, offsets, data = packed.buffers()
+    ends = np.frombuffer(offsets, np.int32, len(packed) + 1, 4 * packed.offset)
+    values = np.frombuffer(data[ends[0] : ends[-1]], dtype)
+    return values, np.diff(ends) // values.itemsize
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1 in double precision. A row of zeros stays as it is."""
     rows = matrix.astype(np.float64)
@@ -91,7 +107,9 @@ def _slice_up(array: np.ndarray) -> Batches:
         yield _slice(start, flat[start : start + _SLICE_LENGTH])
 
 
-def _read_slices(batches: Iterable[pa.RecordBatch], dtype: type) -> Iterator[tuple[int, np.ndarray]]:
+def _read_slices(
+    batches: Iterable[pa.RecordBatch], dtype: type
+) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for start, values in zip(batch["start"], batch["values"]):
             yield start.as_py(), np.frombuffer(values.as_buffer(), dtype)

@@ -59,7 +59,6 @@ def fold_smapes(predictions: DataFrame, *split_by: str) -> DataFrame:
 
 def search_weights(predictions: DataFrame) -> list[WeightTrial]:
     """Score every weight in one pass. Ties go to the smallest; without rows the even blend wins."""
-    weights = [step / WEIGHT_STEPS for step in range(WEIGHT_STEPS + 1)]
     step = F.explode(F.sequence(F.lit(0), F.lit(WEIGHT_STEPS))).alias("step")
     scores = dict(
         predictions.select("price", "pred_a", "pred_b", step)
@@ -70,7 +69,8 @@ def search_weights(predictions: DataFrame) -> list[WeightTrial]:
     best = min(
         sorted(scores), key=lambda at: round(scores[at], TIE_DECIMALS), default=WEIGHT_STEPS // 2
     )
-    return [WeightTrial(at, weight, scores.get(at), at == best) for at, weight in enumerate(weights)]
+    steps = range(WEIGHT_STEPS + 1)
+    return [WeightTrial(at, at / WEIGHT_STEPS, scores.get(at), at == best) for at in steps]
 
 
 def best_weight(predictions: DataFrame) -> WeightTrial:

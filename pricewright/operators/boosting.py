@@ -44,9 +44,11 @@ def _estimator(learner: Learner, rounds: int, seed: int) -> GBTRegressor:
 
 def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
     """The model as it was after ``count`` rounds. Only the JVM offers this constructor."""
-    whole = model._java_obj
+    if count == model.getNumTrees:
+        return model
+    trees, weights = model._java_obj.trees()[:count], model._java_obj.treeWeights()[:count]
     construct = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    return GBTRegressionModel(construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count]))
+    return GBTRegressionModel(construct(model.uid, trees, weights))
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,9 @@ class BoostedTrees:
     errors: Sequence[float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, validation: DataFrame | None, learner: Learner, seed: int) -> Self:
+    def fit(
+        cls, rows: DataFrame, validation: DataFrame | None, learner: Learner, seed: int
+    ) -> Self:
         """Fit rows of features, label and weight by squared error.
 
         With validation rows, the learner stops once their mean absolute error has not fallen for

@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that the short stages of one leave no idle cores."""
+"""Running independent Spark jobs side by side, so that short stages leave no cores idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor

@@ -142,8 +142,8 @@ def decompose(
     return Decomposition(directions.astype(np.float32), np.sqrt(energies).tolist(), ratios.tolist())
 
 
-def projection(directions: np.ndarray, to_unit_length: bool = False) -> Column:
-    """The column term_vector times a matrix that has a row for each of its indices."""
+def projection(term_vector: Column, directions: np.ndarray, to_unit_length: bool = False) -> Column:
+    """A sparse vector times a matrix that has a row for each of its indices."""
     shared = SparkSession.active().sparkContext.broadcast(directions)
 
     @F.arrow_udf("array<double>")
@@ -151,4 +151,4 @@ def projection(directions: np.ndarray, to_unit_length: bool = False) -> Column:
         projected = SparseRows.of(term_vectors).times(shared.value, np.float64)
         return to_vectors(unit_rows(projected) if to_unit_length else projected)
 
-    return project("term_vector")
+    return project(term_vector)

@@ -72,9 +72,9 @@ def merge_into(catalog: DataFrame, latest: DataFrame) -> DataFrame:
     """The catalog with the latest records in place of its rows, plus outcome and file_id."""
     values = F.struct(*PRODUCT_VALUES)
     stored, delivered = F.col("_stored"), F.col("_delivered")
-    both = catalog.select(*PRODUCT_KEY, values.alias("_stored")).join(
-        latest.select(*PRODUCT_KEY, values.alias("_delivered"), "file_id"), list(PRODUCT_KEY), "full"
-    )
+    old = catalog.select(*PRODUCT_KEY, values.alias("_stored"))
+    new = latest.select(*PRODUCT_KEY, values.alias("_delivered"), "file_id")
+    both = old.join(new, list(PRODUCT_KEY), "full")
     outcome = (
         F.when(stored.isNull(), "inserted")
         .when(delivered.isNull() | delivered.eqNullSafe(stored), "unchanged")

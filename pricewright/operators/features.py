@@ -18,7 +18,7 @@ from pricewright.operators.target_encoding import TargetEncoding
 from pricewright.operators.text_components import TextModel
 from pricewright.settings import Settings
 from pricewright.sources import storage
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import checkpoint, materialize
 from pricewright.sources.tables import TRAIN
 
 # The scaled numbers, in the order in which they end the feature vector.
@@ -53,7 +53,8 @@ def modelling_rows(catalogs: DataFrame, image_vectors: DataFrame) -> DataFrame:
 
 def training_table(assembled: DataFrame, *keep: str) -> DataFrame:
     """Store the features with each product's identity and price, and give it its label."""
-    stored = materialize(assembled.select("dataset", "sample_id", "price", *keep, "features"))
+    features = F.col("features").cast("array<float>")
+    stored = checkpoint(assembled.select("dataset", "sample_id", "price", *keep, features))
     return stored.withColumn("label", to_label(F.col("price")))
 
 

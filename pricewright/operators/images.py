@@ -22,17 +22,23 @@ from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import DATASETS
 
 _QUALITY = pa.struct(
-    {"width": pa.int32(), "height": pa.int32(), "brightness": pa.float64(), "contrast": pa.float64()}
+    {
+        "width": pa.int32(),
+        "height": pa.int32(),
+        "brightness": pa.float64(),
+        "contrast": pa.float64(),
+    }
 )
 
 
 def in_folders(files: DataFrame, *datasets: str) -> DataFrame:
-    """The files under the datasets' folders, with dataset and the sample_id in their name, if any."""
+    """The files under the datasets' folders, with dataset and any sample_id in their name."""
     path = F.col("file_path")
     inside = F.lit(False)
     for dataset in datasets or DATASETS:
         inside |= path.startswith(f"{dataset}/")
-    return files.where(inside).withColumns({"dataset": top_folder(path), "sample_id": image_id(path)})
+    identity = {"dataset": top_folder(path), "sample_id": image_id(path)}
+    return files.where(inside).withColumns(identity)
 
 
 def product_photos(files: DataFrame, *datasets: str) -> DataFrame:
@@ -69,7 +75,7 @@ def _resized(pixels: np.ndarray, side: int) -> np.ndarray:
     """A square copy in which each pixel is the one under its centre."""
     centres = 2 * np.arange(side) + 1
     rows, columns = (centres * length // (2 * side) for length in pixels.shape[:2])
-    return pixels.take(rows, axis=0).take(columns, axis=1)
+    return pixels.take(columns, axis=1).take(rows, axis=0)
 
 
 def embedding(content: Column, network: ImageNetwork) -> Column:

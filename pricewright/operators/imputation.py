@@ -24,11 +24,11 @@ class MeanVector(NamedTuple):
 
 def with_vectors(products: DataFrame, vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """Add has_image, for having a row in ``vectors``, and the embedding if it is usable."""
-    embedding = F.col("embedding").cast("array<double>")
-    supplied = vectors.select("sample_id", "embedding", F.lit(1).alias("has_image"))
+    usable = F.when(is_usable_vector(F.col("embedding"), width), F.col("embedding"))
+    supplied = vectors.select("sample_id", usable.alias("embedding"), F.lit(1).alias("has_image"))
     return products.join(supplied, "sample_id", "left").withColumns(
         {
-            "embedding": F.when(is_usable_vector(embedding, width), embedding),
+            "embedding": F.col("embedding").cast("array<double>"),
             "has_image": F.coalesce("has_image", F.lit(0)),
         }
     )

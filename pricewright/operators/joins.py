@@ -26,7 +26,7 @@ def _variable_bytes(field: StructField) -> Column | None:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of scalars and numeric arrays is small enough to broadcast, by measurement."""
+    """Whether a table of scalars and numeric arrays measures small enough to broadcast."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     sizes = [F.sum(size) for size in map(_variable_bytes, table.schema) if size is not None]
     measured = table.agg(F.count("*") * _FIELD_BYTES * len(table.columns), *sizes).first()

@@ -28,6 +28,7 @@ from pricewright.sources.scratch import materialize
 
 # Trees start a task per partition for every level, which only pays for enough rows.
 _FEWEST_ROWS_PER_TASK = 50_000
+_COARSE_STEPS = 64
 
 
 class Split(NamedTuple):
@@ -67,6 +68,13 @@ def _picked(columns: Sequence[int]) -> Column:
     return F.concat(*(F.slice("features", run[0][1] + 1, len(run)) for run in runs))
 
 
+def _coarse(values: np.ndarray) -> np.ndarray:
+    """Values to about two digits. Spark bins them anyway, and first counts each distinct one."""
+    fractions, exponents = np.frexp(values)
+    rounded = np.rint(fractions * _COARSE_STEPS) / _COARSE_STEPS
+    return np.ldexp(rounded, exponents).astype(np.float32)
+
+
 def _with_inputs(rows: DataFrame, inputs: Sequence[TreeInputs]) -> DataFrame:
     """Replace ``features`` with the inputs of each split, as _inputs0, _inputs1 and so on."""
     names = [f"_inputs{number}" for number in range(len(inputs))]
@@ -80,7 +88,7 @@ def _with_inputs(rows: DataFrame, inputs: Sequence[TreeInputs]) -> DataFrame:
     def condense(vectors: pa.Array) -> pa.Array:
         features = to_matrix(vectors, len(summaries[0].coefficients))
         condensed = (
-            np.column_stack([estimate, features[:, one.columns]]).astype(np.float32)
+            _coarse(np.column_stack([estimate, features[:, one.columns]]))
             for estimate, one in zip(apply_all(summaries, features).T, inputs)
         )
         return pa.StructArray.from_arrays(list(map(to_vectors, condensed)), names)
@@ -89,12 +97,20 @@ def _with_inputs(rows: DataFrame, inputs: Sequence[TreeInputs]) -> DataFrame:
     return condensed.select("*", "_condensed.*").drop("features", "_condensed")
 
 
-def _training_rows(rows: DataFrame, number: int, weights: Mapping[int, float], size: int) -> DataFrame:
-    weight = F.coalesce(*(F.when(F.col("part") == at, float(value)) for at, value in weights.items()))
-    used = rows.where(F.col("part").isin(list(weights)))
-    return used.select(
-        array_to_vector(F.col(f"_inputs{number}")).alias("features"), "label", weight.alias("weight")
-    ).coalesce(math.ceil(size / _FEWEST_ROWS_PER_TASK))
+def _inputs_of(number: int) -> Column:
+    return array_to_vector(F.col(f"_inputs{number}")).alias("features")
+
+
+def _training_rows(
+    rows: DataFrame, number: int, weights: Mapping[int, float], size: int
+) -> DataFrame:
+    part = F.col("part")
+    weight = F.coalesce(*(F.when(part == at, float(value)) for at, value in weights.items()))
+    return (
+        rows.where(part.isin(list(weights)))
+        .select(_inputs_of(number), "label", weight.alias("weight"))
+        .coalesce(math.ceil(size / _FEWEST_ROWS_PER_TASK))
+    )
 
 
 @dataclass(frozen=True)
@@ -150,7 +166,7 @@ class ModelSet:
         numbers = range(len(self.inputs))
         kept = rows.drop(*(f"_inputs{number}" for number in numbers)).columns
         for number in numbers:
-            rows = rows.withColumn("features", array_to_vector(F.col(f"_inputs{number}")))
+            rows = rows.withColumn("features", _inputs_of(number))
             for name, trees in self.trees.items():
                 predicted = trees[number].model.transform(rows)
                 rows = predicted.withColumnRenamed("prediction", f"_{name}_{number}")

@@ -2,42 +2,58 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from pricewright.operators.arrays import Batches
 from pricewright.sources.scratch import materialize
 
 
+def _with_partition_sums(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Add ``<amount>_through``: the running sum from the start of the row's partition."""
+
+    def accumulate(batches: Batches) -> Batches:
+        so_far = dict.fromkeys(amounts, 0)
+        for batch in batches:
+            for amount in amounts:
+                values = batch[amount].to_numpy().astype(np.int64)
+                batch = batch.append_column(f"{amount}_through", so_far[amount] + values.cumsum())
+                so_far[amount] += values.sum()
+            yield batch
+
+    sums = (StructField(f"{amount}_through", LongType()) for amount in amounts)
+    return rows.mapInArrow(accumulate, StructType([*rows.schema, *sums]))
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_through`` (up to and including the row) and ``<amount>_total`` per key.
 
-    The rows are cut into sorted ranges of similar size, so a large group spans many tasks. Each
-    range is summed by itself and offset by the ranges before it. Keys must not be null, and the
-    order must tell the rows of a key apart.
+    One range shuffle cuts the rows into sorted ranges of similar size, so a large group spans many
+    tasks. Each range is summed by itself and then offset by the ranges before it. Keys must not be
+    null, amounts are counts, and the order must tell the rows of a key apart.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    summed = _with_partition_sums(ordered.withColumn("_range", F.spark_partition_id()), amounts)
+    ranged = materialize(summed)
+
     cell = [*keys, "_range"]
     whole_key = Window.partitionBy(*keys)
-    earlier_ranges = whole_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    within_range = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    sums = ranged.groupBy(*cell).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    offsets = sums.select(
-        *cell,
-        *(F.sum(amount).over(earlier_ranges).alias(f"_{amount}_before") for amount in amounts),
-        *(F.sum(amount).over(whole_key).alias(f"{amount}_total") for amount in amounts),
-    )
-    through = {
-        f"{amount}_through": F.coalesce(f"_{amount}_before", F.lit(0))
-        + F.sum(amount).over(within_range)
-        for amount in amounts
-    }
-    helpers = ["_range", *(f"_{amount}_before" for amount in amounts)]
-    return ranged.join(offsets, cell).withColumns(through).drop(*helpers)
+    sums, offsets, through = [], [], {}
+    for amount in amounts:
+        running, shift = F.col(f"{amount}_through"), f"_{amount}_shift"
+        sums += [F.sum(amount).alias(amount), F.max(running).alias(f"{amount}_through")]
+        offsets += [
+            (F.sum(amount).over(whole_key.orderBy("_range")) - running).alias(shift),
+            F.sum(amount).over(whole_key).alias(f"{amount}_total"),
+        ]
+        through[f"{amount}_through"] = running + F.col(shift)
+    per_cell = ranged.groupBy(cell).agg(*sums).select(*cell, *offsets)
+    helpers = ["_range", *(f"_{amount}_shift" for amount in amounts)]
+    return ranged.join(per_cell, cell).withColumns(through).drop(*helpers)
 
 
 def _interpolated(share: float) -> Column:

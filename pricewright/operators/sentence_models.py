@@ -1,27 +1,27 @@
 """Sentence embeddings: from a pretrained ONNX model, or from word vectors learned on a catalog."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import batched
+from dataclasses import dataclass, replace
+from itertools import batched, permutations
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.terms import tokens
 from pricewright.operators.arrays import to_matrix, to_vectors, unit_rows
 from pricewright.operators.decomposition import decompose, projection
 from pricewright.operators.networks import start_onnx_session
-from pricewright.operators.tfidf import Vocabulary
+from pricewright.operators.terms import TermRules
+from pricewright.operators.tfidf import Vocabulary, most_frequent
 from pricewright.settings import SEED, TextSettings
 from pricewright.sources import storage
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import checkpoint, materialize
 
-WORDS = TextSettings(max_words=1, components=128)
+# Words keep each other company if they fit in a phrase of max_words.
+WORDS = TextSettings(max_words=3, components=128)
 
-_CONTEXT_WORDS = 3
 _WINDOW_TOKENS = 256
 _WINDOWS_PER_CALL = 32
 
@@ -63,29 +63,22 @@ def with_onnx_embedding(parsed: DataFrame, model_dir: str) -> DataFrame:
     return parsed.withColumn("embedding", embed("full_text"))
 
 
-def _neighbour_counts(parsed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """How often each vocabulary word stands near each other one, by their indices, both ways."""
-    words = F.col("words")
-
-    def at_distance(distance: int) -> Column:
-        later = F.slice(words, distance + 1, F.size(words))
-        return F.arrays_zip(words.alias("first"), later.alias("second"))
-
-    def numbered(side: str) -> DataFrame:
-        known = vocabulary.table(parsed.sparkSession).select("term", "term_index")
-        return F.broadcast(known.toDF(side, f"{side}_index"))
-
-    counts = (
-        parsed.select(tokens(F.col("full_text"), vocabulary.stop_words).alias("words"))
-        .select(F.inline(F.concat(*map(at_distance, range(1, _CONTEXT_WORDS + 1)))))
-        .join(numbered("first"), "first")
-        .join(numbered("second"), "second")
-    )
+def _neighbour_counts(frequencies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """How often two vocabulary words are the two ends of a phrase, by their indices, both ways."""
+    known = vocabulary.table(frequencies.sparkSession).select("term", "term_index")
+    ends = {"first": F.substring_index("term", " ", 1), "last": F.substring_index("term", " ", -1)}
+    phrases = frequencies.where(F.col("term").contains(" ")).withColumns(ends)
+    for end in ends:
+        phrases = phrases.join(F.broadcast(known.toDF(end, f"{end}_index")), end)
     both_ways = (
         F.struct(F.col(f"{one}_index").alias("word"), F.col(f"{other}_index").alias("context"))
-        for one, other in (("first", "second"), ("second", "first"))
+        for one, other in permutations(ends)
+    )
+    return (
+        phrases.select("total_count", F.inline(F.array(*both_ways)))
+        .groupBy("word", "context")
+        .agg(F.sum("total_count").alias("count"))
     )
-    return counts.select(F.inline(F.array(*both_ways))).groupBy("word", "context").count()
 
 
 def _associations(counts: DataFrame) -> DataFrame:
@@ -121,11 +114,16 @@ class WordVectors:
         cls, parsed: DataFrame, stop_words: Sequence[str], settings: TextSettings = WORDS
     ) -> Self:
         """Learn from the full_text of some products."""
-        vocabulary = Vocabulary.fit(parsed, stop_words, settings)
-        rows = materialize(_associations(materialize(_neighbour_counts(parsed, vocabulary))))
+        rules = TermRules(tuple(stop_words), settings.max_words)
+        frequencies = materialize(rules.frequencies(parsed))
+        words = most_frequent(frequencies.where(~F.col("term").contains(" ")), settings)
+        vocabulary = Vocabulary.of(words, replace(rules, max_words=1), parsed.count())
+        rows = checkpoint(_associations(materialize(_neighbour_counts(frequencies, vocabulary))))
+
         size = len(vocabulary)
         found = decompose(rows, size, vocabulary.term_weights(), settings.components, SEED)
-        reduced = rows.select("word", projection(found.directions, True).alias("vector")).toArrow()
+        vector = projection(rows.term_vector, found.directions, to_unit_length=True)
+        reduced = rows.select("word", vector.alias("vector")).toArrow()
         width = found.directions.shape[1]
         vectors = np.zeros((size, settings.components), np.float32)
         vectors[reduced["word"].to_numpy(), :width] = to_matrix(reduced["vector"], width)
@@ -133,6 +131,5 @@ class WordVectors:
 
     def transform(self, parsed: DataFrame) -> DataFrame:
         """Add ``embedding``: the words' vectors summed by TF-IDF weight, at unit length."""
-        weighted = self.vocabulary.transform(parsed)
-        embedding = projection(self.vectors, to_unit_length=True)
-        return weighted.withColumn("embedding", embedding).drop("term_vector")
+        embedding = projection(self.vocabulary.term_vector, self.vectors, to_unit_length=True)
+        return parsed.withColumn("embedding", embedding)

@@ -1,0 +1,111 @@
+"""Terms: the phrases of a few neighbouring tokens that text features are made of.
+
+Spark cuts the text into tokens. The phrases are formed per Arrow batch, on token numbers, and each
+distinct one is spelled out once; Spark's array functions would build a string for every occurrence,
+at several times the cost. A product's terms never leave its task before they are counted.
+"""
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions import catalog
+from pricewright.operators.arrays import Batches
+
+
+class Occurrences(NamedTuple):
+    """The terms of a batch, and for every occurrence its row and its place among those terms."""
+
+    terms: pa.Array
+    rows: np.ndarray
+    numbers: np.ndarray
+
+
+def tally(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of row and number in ascending order, and how often each occurs."""
+    pairs, counts = np.unique(rows.astype(np.int64) << 32 | numbers, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def full_text_tokens() -> Column:
+    """The tokens of the column full_text."""
+    return catalog.tokens(F.col("full_text")).alias("tokens")
+
+
+def n_words(term: Column) -> Column:
+    """The number of tokens in a term."""
+    return F.octet_length(term) - F.octet_length(F.replace(term, F.lit(" "))) + 1
+
+
+@dataclass(frozen=True)
+class TermRules:
+    """Stop words are dropped first; a term is then one to ``max_words`` neighbouring tokens."""
+
+    stop_words: tuple[str, ...]
+    max_words: int
+
+    def find(self, token_lists: pa.Array) -> Occurrences:
+        """Every occurrence of a term in a batch of products."""
+        encoded = token_lists.flatten().dictionary_encode()
+        words, tokens = encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
+        rows = np.repeat(np.arange(len(token_lists)), token_lists.value_lengths().to_numpy())
+        is_stop_word = pc.is_in(words, pa.array(self.stop_words, pa.string()))
+        kept = ~is_stop_word.to_numpy(zero_copy_only=False)[tokens]
+        tokens, rows = tokens[kept], rows[kept]
+
+        # A phrase is a shorter one, known by its number and its last place, and the next token.
+        has_next = np.append(rows[1:] == rows[:-1], False)
+        last = np.arange(len(tokens))
+        by_length = [Occurrences(words, rows, tokens)]
+        for _ in range(1, self.max_words):
+            shorter, grows = by_length[-1], has_next[last]
+            last = last[grows] + 1
+            pairs = shorter.numbers[grows].astype(np.int64) << 32 | tokens[last]
+            encoded = pa.array(pairs).dictionary_encode()
+            heads, tails = np.divmod(encoded.dictionary.to_numpy(), 2**32)
+            spelled = pc.binary_join_element_wise(shorter.terms.take(heads), words.take(tails), " ")
+            by_length.append(Occurrences(spelled, rows[last], encoded.indices.to_numpy()))
+
+        firsts = np.cumsum([0, *(len(found.terms) for found in by_length)])
+        return Occurrences(
+            pa.concat_arrays([found.terms for found in by_length]),
+            np.concatenate([found.rows for found in by_length]),
+            np.concatenate([found.numbers + first for found, first in zip(by_length, firsts)]),
+        )
+
+    def counts(self, parsed: DataFrame) -> DataFrame:
+        """sample_id, term and tf for every product and distinct term. Nothing is shuffled."""
+
+        def count(batches: Batches) -> Batches:
+            for batch in batches:
+                found = self.find(batch["tokens"])
+                rows, numbers, counts = tally(found.rows, found.numbers)
+                columns = [batch["sample_id"].take(rows), found.terms.take(numbers), counts]
+                yield pa.record_batch(columns, ["sample_id", "term", "tf"])
+
+        tokenized = parsed.select("sample_id", full_text_tokens())
+        return tokenized.mapInArrow(count, "sample_id bigint, term string, tf bigint")
+
+    def batch_frequencies(self, parsed: DataFrame) -> DataFrame:
+        """``frequencies`` within each batch of products, so a term comes once per batch."""
+
+        def count(batches: Batches) -> Batches:
+            for batch in batches:
+                terms, rows, numbers = self.find(batch["tokens"])
+                holders = np.bincount(tally(rows, numbers)[1], minlength=len(terms))
+                columns = [terms, holders, np.bincount(numbers, minlength=len(terms))]
+                counted = pa.record_batch(columns, ["term", "doc_count", "total_count"])
+                yield counted.filter(holders > 0)
+
+        tokenized = parsed.select(full_text_tokens())
+        return tokenized.mapInArrow(count, "term string, doc_count bigint, total_count bigint")
+
+    def frequencies(self, parsed: DataFrame) -> DataFrame:
+        """Per term, doc_count, the products that hold it, and total_count, its occurrences."""
+        sums = (F.sum(name).alias(name) for name in ("doc_count", "total_count"))
+        return self.batch_frequencies(parsed).groupBy("term").agg(*sums)

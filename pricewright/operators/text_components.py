@@ -13,7 +13,7 @@ from pricewright.operators.decomposition import decompose, projection
 from pricewright.operators.tfidf import Vocabulary
 from pricewright.settings import SEED, TextSettings
 from pricewright.sources import storage
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class TextModel:
     ) -> Self:
         """Fit on the full_text of train products."""
         vocabulary = Vocabulary.fit(parsed, stop_words, settings)
-        vectors = materialize(vocabulary.transform(parsed).select("term_vector"))
+        vectors = checkpoint(parsed.select(vocabulary.term_vector))
         found = decompose(
             vectors, vocabulary.n_products, vocabulary.term_weights(), settings.components, seed
         )
@@ -44,12 +44,11 @@ class TextModel:
 
     @cached_property
     def _components(self) -> Column:
-        return projection(self.directions)
+        return projection(self.vocabulary.term_vector, self.directions)
 
     def transform(self, parsed: DataFrame) -> DataFrame:
         """Add ``components``, which are zeros for a product without vocabulary terms."""
-        weighted = self.vocabulary.transform(parsed)
-        return weighted.withColumn("components", self._components).drop("term_vector")
+        return parsed.withColumn("components", self._components)
 
     def summary(self) -> dict[str, Any]:
         """The shape of the train matrix and the share of its variance that is explained."""

@@ -1,11 +1,11 @@
-"""Terms and their TF-IDF weights.
+"""A capped vocabulary of terms, and products as TF-IDF weights over it.
 
-Fitting shuffles one pre-counted row per task and term. Everything per product is done within its
-row, so applying a vocabulary shuffles nothing and works on streams as it does on tables.
+The cap bounds what is collected and broadcast. Applying a vocabulary works within each row, so it
+shuffles nothing and suits streams as well as tables.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Self
 
@@ -15,48 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.terms import terms, tokens
+from pricewright.operators.arrays import ArrowColumn, SparseRows, pack, unpack
+from pricewright.operators.terms import TermRules, full_text_tokens, tally
 from pricewright.settings import TextSettings
 from pricewright.sources import storage
 
 VOCABULARY_SCHEMA = "term string, term_index int, doc_count bigint, total_count bigint, idf double"
-TERM_VECTOR = "struct<indices: array<int>, weights: array<double>>"
-
-
-def with_terms(parsed: DataFrame, stop_words: Sequence[str], max_words: int) -> DataFrame:
-    """Add ``terms``: every phrase of full_text, once for each time that it occurs."""
-    tokenized = parsed.withColumn("_tokens", tokens(F.col("full_text"), stop_words))
-    return tokenized.withColumn("terms", terms(F.col("_tokens"), max_words)).drop("_tokens")
-
-
-def term_counts(products: DataFrame, *keep: str) -> DataFrame:
-    """One row per product and distinct element of ``terms``: the kept columns, term and tf.
-
-    Sorting a product's terms puts equal ones in a run, so they are counted without a shuffle.
-    """
-    ordered, ends = F.col("_ordered"), F.col("_ends")
-
-    def run_end(term: Column, place: Column) -> Column:
-        return F.when(term == F.get(ordered, place + 1), -1).otherwise(place)
-
-    def run(end: Column, number: Column) -> Column:
-        length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
-        return F.struct(ordered[end].alias("term"), length.cast("bigint").alias("tf"))
-
-    return (
-        products.select(*keep, F.sort_array("terms").alias("_ordered"))
-        .withColumn("_ends", F.array_remove(F.transform(ordered, run_end), -1))
-        .select(*keep, F.inline(F.transform(ends, run)))
-    )
-
-
-def term_frequencies(products: DataFrame, *keys: str) -> DataFrame:
-    """Per term, doc_count, the products that hold it, and total_count, its occurrences."""
-    return (
-        term_counts(products, *keys)
-        .groupBy(*keys, "term")
-        .agg(F.count("*").alias("doc_count"), F.sum("tf").alias("total_count"))
-    )
 
 
 def most_frequent(frequencies: DataFrame, settings: TextSettings) -> DataFrame:
@@ -68,18 +32,13 @@ def most_frequent(frequencies: DataFrame, settings: TextSettings) -> DataFrame:
     )
 
 
-def _weigh(term_lists: pa.Array, known: pa.Array, idf: np.ndarray) -> pa.Array:
-    """Unit-length vectors of (1 + ln tf) * idf over the known terms, by ascending term index."""
-    width = max(len(known), 1)
-    found = pc.index_in(term_lists.flatten(), known).fill_null(-1).to_numpy()
-    owners = np.repeat(np.arange(len(term_lists)), term_lists.value_lengths().to_numpy())
-    cells, counts = np.unique((owners * width + found)[found >= 0], return_counts=True)
-    owners, indices = np.divmod(cells, width)
+def weigh(term_bags: ArrowColumn, idf: np.ndarray) -> SparseRows:
+    """Term bags as unit-length vectors of (1 + ln tf) * idf, by ascending term index."""
+    found, sizes = unpack(term_bags, np.min_scalar_type(len(idf)))
+    rows, indices, counts = tally(np.repeat(np.arange(len(sizes)), sizes), found)
     weights = (1 + np.log(counts)) * idf[indices]
-    weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-    starts = np.searchsorted(owners, np.arange(len(term_lists) + 1)).astype(np.int32)
-    columns = [pa.ListArray.from_arrays(starts, v) for v in (indices.astype(np.int32), weights)]
-    return pa.StructArray.from_arrays(columns, ["indices", "weights"])
+    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+    return SparseRows(np.searchsorted(rows, np.arange(len(sizes) + 1)), indices, weights)
 
 
 @dataclass(frozen=True)
@@ -87,8 +46,7 @@ class Vocabulary:
     """The kept terms in code-point order, and the rules by which they were cut from the text."""
 
     entries: pa.Table
-    stop_words: tuple[str, ...]
-    max_words: int
+    rules: TermRules
     n_products: int
 
     def __len__(self) -> int:
@@ -97,57 +55,70 @@ class Vocabulary:
     @classmethod
     def fit(cls, parsed: DataFrame, stop_words: Sequence[str], settings: TextSettings) -> Self:
         """Fit on the full_text of train products, counting those without any text too."""
-        n_products = parsed.count()
-        frequencies = term_frequencies(with_terms(parsed, stop_words, settings.max_words))
-        kept = most_frequent(frequencies, settings).toArrow().sort_by("term")
-        idf = np.log((1 + n_products) / (1 + kept["doc_count"].to_numpy())) + 1
-        entries = kept.add_column(1, "term_index", [np.arange(len(kept), dtype=np.int32)])
-        entries = entries.append_column("idf", [idf])
-        return cls(entries, tuple(stop_words), settings.max_words, n_products)
+        rules = TermRules(tuple(stop_words), settings.max_words)
+        return cls.of(most_frequent(rules.frequencies(parsed), settings), rules, parsed.count())
+
+    @classmethod
+    def of(cls, kept: DataFrame, rules: TermRules, n_products: int) -> Self:
+        """The vocabulary of a result of ``most_frequent``."""
+        terms = kept.toArrow().sort_by("term")
+        idf = np.log((1 + n_products) / (1 + terms["doc_count"].to_numpy())) + 1
+        numbered = terms.add_column(1, "term_index", [np.arange(len(terms), dtype=np.int32)])
+        return cls(numbered.append_column("idf", [idf]), rules, n_products)
+
+    @property
+    def idf(self) -> np.ndarray:
+        """The inverse document frequencies, by term index."""
+        return self.entries["idf"].to_numpy()
 
     def term_weights(self) -> np.ndarray:
         """Roughly how much each term weighs in the train catalog, as a sum of squares."""
-        return self.entries["doc_count"].to_numpy() * self.entries["idf"].to_numpy() ** 2
+        return self.entries["doc_count"].to_numpy() * self.idf**2
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """The entries as a table, whose size the cap on the vocabulary bounds."""
+        """The entries as a table."""
         return spark.createDataFrame(self.entries, VOCABULARY_SCHEMA)
 
     @cached_property
-    def _term_vector(self) -> Column:
-        shared = SparkSession.active().sparkContext.broadcast(
-            (self.entries["term"].combine_chunks(), self.entries["idf"].to_numpy())
-        )
+    def term_bag(self) -> Column:
+        """The term indices of full_text, sorted, repeats kept and packed: its most compact form."""
+        shared = SparkSession.active().sparkContext.broadcast(self.entries["term"].combine_chunks())
+        rules, index_type = self.rules, np.min_scalar_type(len(self))
+
+        @F.arrow_udf("binary")
+        def encode(token_lists: pa.Array) -> pa.Array:
+            terms, rows, numbers = rules.find(token_lists)
+            indices = pc.index_in(terms, shared.value).fill_null(-1).to_numpy()[numbers]
+            pairs = np.sort((rows << 32 | indices)[indices >= 0])
+            starts = np.searchsorted(pairs, np.arange(len(token_lists) + 1) << 32)
+            return pack(pairs.astype(index_type), starts)
 
-        @F.arrow_udf(TERM_VECTOR)
-        def weigh(term_lists: pa.Array) -> pa.Array:
-            return _weigh(term_lists, *shared.value)
+        return encode(full_text_tokens())
+
+    @cached_property
+    def term_vector(self) -> Column:
+        """The TF-IDF vector of full_text, as a struct of ascending indices and their weights."""
+        idf = self.idf
 
-        return weigh("terms")
+        @F.arrow_udf("indices array<int>, weights array<double>")
+        def spell_out(term_bags: pa.Array) -> pa.Array:
+            starts, indices, weights = weigh(term_bags, idf)
+            columns = (indices.astype(np.int32), weights)
+            lists = [pa.ListArray.from_arrays(starts.astype(np.int32), one) for one in columns]
+            return pa.StructArray.from_arrays(lists, ["indices", "weights"])
 
-    def transform(self, parsed: DataFrame) -> DataFrame:
-        """Add term_vector: the product's vocabulary terms as indices, and their weights."""
-        listed = with_terms(parsed, self.stop_words, self.max_words)
-        return listed.withColumn("term_vector", self._term_vector).drop("terms")
+        return spell_out(self.term_bag).alias("term_vector")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the entries as Parquet and the rules as JSON."""
-        self.table(spark).coalesce(1).write.parquet(f"{path}/terms")
-        rules = {
-            "stop_words": self.stop_words,
-            "max_words": self.max_words,
-            "n_products": self.n_products,
-        }
-        storage.write_json(spark, f"{path}/rules.json", rules)
+        self.table(spark).write.parquet(f"{path}/terms")
+        about = {**asdict(self.rules), "n_products": self.n_products}
+        storage.write_json(spark, f"{path}/rules.json", about)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``save`` wrote."""
-        rules = storage.read_json(spark, f"{path}/rules.json")
+        about = storage.read_json(spark, f"{path}/rules.json")
         entries = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/terms").toArrow()
-        return cls(
-            entries.sort_by("term_index"),
-            tuple(rules["stop_words"]),
-            rules["max_words"],
-            rules["n_products"],
-        )
+        rules = TermRules(tuple(about["stop_words"]), about["max_words"])
+        return cls(entries.sort_by("term_index"), rules, about["n_products"])

@@ -16,8 +16,7 @@ from pricewright.operators.target_encoding import (
     TargetEncoding,
     by_category,
 )
-from pricewright.operators.tfidf import with_terms
-from pricewright.plans.inputs import parsed_for_text
+from pricewright.plans.inputs import per_dataset, term_rules
 from pricewright.settings import FOLDS, TEXT, TextSettings
 from pricewright.sources.outputs import Output
 from pricewright.sources.scratch import materialize
@@ -27,7 +26,6 @@ from pricewright.sources.tables import (
     TRAIN,
     read_catalog,
     read_catalogs,
-    read_stop_words,
     small_table,
 )
 
@@ -74,18 +72,15 @@ def category_cardinality_approx(
 
     Only fixed-size sketches are shuffled, which makes this a cheap way to size later stages.
     """
-    parsed = parsed_for_text(spark, data_dir)
-    products = with_terms(parsed, read_stop_words(spark, data_dir), text.max_words)
-    values = {name: F.array(name) for name in (*CATEGORIES, "image_link")}
-    values["term"] = F.col("terms")
-    lists = (
-        F.struct(F.lit(name).alias("feature"), found.alias("values"))
-        for name, found in values.items()
-    )
+    rules, fields = term_rules(spark, data_dir, text), [*CATEGORIES, "image_link"]
+
+    def values(parsed: DataFrame) -> DataFrame:
+        terms = rules.batch_frequencies(parsed).select(F.lit("term"), "term")
+        return parsed.unpivot([], fields, "feature", "value").union(terms)
+
     # Values are hashed first because the sketches would skip the empty string.
     sketches = (
-        products.select("dataset", F.inline(F.array(*lists)))
-        .select("dataset", "feature", F.explode("values").alias("value"))
+        per_dataset(spark, data_dir, values)
         .where(F.col("value").isNotNull())
         .groupBy("dataset", "feature")
         .agg(F.hll_sketch_agg(F.xxhash64("value"), _SKETCH_BITS).alias("sketch"))
@@ -95,7 +90,7 @@ def category_cardinality_approx(
         .groupBy("dataset", "feature")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"))
     )
-    return with_every_key(report, {"dataset": (*DATASETS, "all"), "feature": list(values)})
+    return with_every_key(report, {"dataset": (*DATASETS, "all"), "feature": [*fields, "term"]})
 
 
 def target_encoding_fit(

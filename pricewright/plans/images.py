@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,8 +135,8 @@ def image_embed_pretrained(
     else:
         filters = read_parameters(spark, data_dir, "encoder_weights")
         bands = min(max(PRETRAINED_WIDTH // len(filters), 1), PRETRAINED_SIDE - 2)
-        stand_in = convolution_network(filters, PRETRAINED_SIDE, bands)
-        network = replace(stand_in, read_pixels=decode_any, batch_size=1)
+        stand_in = convolution_network(filters, PRETRAINED_SIDE, bands, np.float32)
+        network = replace(stand_in, read_pixels=decode_any)
     return image_embed(spark, data_dir, output_dir=output_dir, network=network)
 
 

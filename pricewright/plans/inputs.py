@@ -1,5 +1,7 @@
 """Inputs that several groups of jobs start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from pricewright.operators.networks import ImageNetwork, convolution_network
 from pricewright.operators.parsing import with_fields
 from pricewright.operators.price_model import PriceModel
 from pricewright.operators.scores import blended_scores, out_of_fold_scores
+from pricewright.operators.terms import TermRules
 from pricewright.operators.tfidf import Vocabulary
 from pricewright.settings import FOLDS, STANDING_WEIGHT, Settings, TextSettings
 from pricewright.sources.image_folders import read_images
@@ -31,6 +34,22 @@ def parsed_for_text(spark: SparkSession, data_dir: str, *datasets: str) -> DataF
     return with_fields(across_cores(read_catalogs(spark, data_dir, *datasets), "sample_id"))
 
 
+def per_dataset(
+    spark: SparkSession, data_dir: str, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A summary of each catalog's parsed products, as one table with the column dataset."""
+    train, test = (
+        summarize(parsed_for_text(spark, data_dir, dataset)).withColumn("dataset", F.lit(dataset))
+        for dataset in (TRAIN, TEST)
+    )
+    return train.union(test)
+
+
+def term_rules(spark: SparkSession, data_dir: str, text: TextSettings) -> TermRules:
+    """How text is cut into terms, with the data folder's stop list."""
+    return TermRules(read_stop_words(spark, data_dir), text.max_words)
+
+
 def fit_vocabulary(spark: SparkSession, data_dir: str, text: TextSettings) -> Vocabulary:
     """The vocabulary of the whole train catalog."""
     train = parsed_for_text(spark, data_dir, TRAIN)

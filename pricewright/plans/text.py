@@ -5,11 +5,11 @@ from itertools import accumulate, count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.terms import term_length
 from pricewright.operators.sentence_models import WordVectors, with_onnx_embedding
+from pricewright.operators.terms import n_words
 from pricewright.operators.text_components import TextModel
-from pricewright.operators.tfidf import most_frequent, term_counts, term_frequencies, with_terms
-from pricewright.plans.inputs import fit_vocabulary, parsed_for_text
+from pricewright.operators.tfidf import most_frequent
+from pricewright.plans.inputs import fit_vocabulary, parsed_for_text, per_dataset, term_rules
 from pricewright.settings import TEXT, TextSettings
 from pricewright.sources.outputs import Output
 from pricewright.sources.scratch import materialize
@@ -21,16 +21,12 @@ def _fit_text_model(spark: SparkSession, data_dir: str, text: TextSettings) -> T
     return TextModel.fit(train, read_stop_words(spark, data_dir), text)
 
 
-def _terms(spark: SparkSession, data_dir: str, text: TextSettings, *datasets: str) -> DataFrame:
-    parsed = parsed_for_text(spark, data_dir, *datasets)
-    return with_terms(parsed, read_stop_words(spark, data_dir), text.max_words)
-
-
 def _weights(spark: SparkSession, data_dir: str, text: TextSettings, dataset: str) -> DataFrame:
     vocabulary = fit_vocabulary(spark, data_dir, text)
     pairs = F.arrays_zip("term_vector.indices", "term_vector.weights")
     return (
-        vocabulary.transform(parsed_for_text(spark, data_dir, dataset))
+        parsed_for_text(spark, data_dir, dataset)
+        .select("sample_id", vocabulary.term_vector)
         .select("sample_id", F.inline(pairs).alias("term_index", "weight"))
         .join(F.broadcast(vocabulary.table(spark)), "term_index")
         .select("sample_id", "term", "weight")
@@ -39,8 +35,8 @@ def _weights(spark: SparkSession, data_dir: str, text: TextSettings, dataset: st
 
 def ngram_counts(spark: SparkSession, data_dir: str, *, text: TextSettings = TEXT) -> DataFrame:
     """How often each train product holds each phrase, after stop words are dropped."""
-    counts = term_counts(_terms(spark, data_dir, text, TRAIN), "sample_id")
-    return counts.select("sample_id", "term", term_length(F.col("term")).alias("n_words"), "tf")
+    counts = term_rules(spark, data_dir, text).counts(parsed_for_text(spark, data_dir, TRAIN))
+    return counts.select("sample_id", "term", n_words(F.col("term")).alias("n_words"), "tf")
 
 
 def tfidf_vocabulary(
@@ -70,12 +66,13 @@ def vocabulary_coverage(
     spark: SparkSession, data_dir: str, *, text: TextSettings = TEXT
 ) -> DataFrame:
     """How much text the capped vocabulary keeps, per catalog and phrase length."""
-    frequencies = materialize(term_frequencies(_terms(spark, data_dir, text), "dataset"))
+    rules = term_rules(spark, data_dir, text)
+    frequencies = materialize(per_dataset(spark, data_dir, rules.frequencies))
     vocabulary = most_frequent(frequencies.where(F.col("dataset") == TRAIN), text)
     kept = F.broadcast(vocabulary.select("term", F.lit(True).alias("is_kept")))
     return (
         frequencies.join(kept, "term", "left")
-        .groupBy("dataset", term_length(F.col("term")).alias("n_words"))
+        .groupBy("dataset", n_words(F.col("term")).alias("n_words"))
         .agg(
             F.sum("total_count").alias("n_occurrences"),
             F.sum(F.when(F.col("is_kept"), F.col("total_count")).otherwise(0)).alias("n_covered"),

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV files, image folders, outputs, caches and scratch space."""
+"""Reading and writing: tables, CSV files, image folders, outputs, caches and scratch space."""

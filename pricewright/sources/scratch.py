@@ -38,3 +38,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     storage.make_session_folder(spark, folder)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize`` for rows that are always read whole. Long arrays cost much less so."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

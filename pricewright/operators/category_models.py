@@ -15,21 +15,22 @@ from pricewright.operators.joins import Lookup
 from pricewright.operators.linear import Ridge, moments_by_part, moments_of, tempered
 from pricewright.sources import storage
 from pricewright.sources.scratch import materialize
+from pricewright.sources.tables import task_count
 
 FEWEST_CATEGORY_ROWS = 200
 
 _FEWEST_ROWS_PER_SHARE = 10_000
+_MOST_ROWS_PER_SHARE = 500_000
 _SHARES_PER_SUM = 64
 _MOMENTS = "category string, share bigint, moments binary"
 
 
-def _category_moments(rows: DataFrame, width: int) -> DataFrame:
+def _category_moments(rows: DataFrame, width: int, shares: int) -> DataFrame:
     """One row of moments per category, from rows that carry their category's size as n_fit.
 
-    A large category is dealt to as many shares as there are cores. The shares are summed as their
-    rows stream by, and then added up a few at a time.
+    A large category is dealt to as many as ``shares`` tasks. The shares are summed as their rows
+    stream by, and then added up a few at a time.
     """
-    shares = rows.sparkSession.sparkContext.defaultParallelism
 
     def as_row(key: tuple[pa.Scalar, ...], moments: np.ndarray) -> pa.RecordBatch:
         values = [key[0].as_py()], [key[1].as_py() // _SHARES_PER_SUM], [moments.tobytes()]
@@ -64,7 +65,8 @@ class CategoryModels:
     def fit(cls, rows: DataFrame, width: int, fewest_rows: int = FEWEST_CATEGORY_ROWS) -> Self:
         """Fit on stored rows of sample_id, category, features and label."""
         (everything,) = moments_by_part(rows.withColumn("part", F.lit(0)), 1, width)
-        if everything[0, 0] == 0:
+        n_rows = int(everything[0, 0])
+        if n_rows == 0:
             raise ValueError("There are too few labelled products to train on")
 
         sizes = rows.groupBy("category").agg(F.count("category").alias("n_fit"))
@@ -76,9 +78,10 @@ class CategoryModels:
             sums = (np.frombuffer(blob.as_buffer()).reshape(width + 2, -1) for blob in blobs)
             return pa.array({"n_fit": int(one[0, 0]), **Ridge.solve(one)._asdict()} for one in sums)
 
-        solved = _category_moments(members, width).withColumn("model", solve("moments"))
+        shares = task_count(rows.sparkSession, n_rows, _FEWEST_ROWS_PER_SHARE, _MOST_ROWS_PER_SHARE)
+        solved = _category_moments(members, width, shares).withColumn("model", solve("moments"))
         own = materialize(solved.select("category", "model.*"))
-        return cls(own, Ridge.solve(everything), int(everything[0, 0]))
+        return cls(own, Ridge.solve(everything), n_rows)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add pred, own_model, and n_fit of the model that predicted."""

@@ -5,7 +5,6 @@ times; Spark's own solver would read them once for each of its hundreds of steps
 and collected has one row per column of the matrix, however many rows the matrix has.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +19,7 @@ from pricewright.operators.arrays import (
     to_vectors,
     unit_rows,
 )
+from pricewright.sources.tables import task_count
 
 # Extra directions that are carried along, so that the wanted ones converge in few passes.
 _SPARE_SHARE = 1 / 3
@@ -28,7 +28,7 @@ _FEWEST_SPARE = 10
 _SETTLED_GAIN = 0.06
 _MOST_PASSES = 8
 # Every task sends a whole column-by-direction matrix, which only pays for enough rows.
-_FEWEST_ROWS_PER_TASK = 8_000
+_ROWS_PER_TASK = (8_000, 2_000_000)
 
 
 class Decomposition(NamedTuple):
@@ -116,8 +116,7 @@ def decompose(
     if wanted == 0:
         return nothing
 
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    bundled = vectors.coalesce(min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)))
+    bundled = vectors.coalesce(task_count(vectors.sparkSession, n_rows, *_ROWS_PER_TASK))
     width = min(wanted + max(round(wanted * _SPARE_SHARE), _FEWEST_SPARE), n_columns)
     basis = _orthonormal(_iterate(bundled, _starting_directions(column_weights, width, seed)))
     if basis.size == 0:

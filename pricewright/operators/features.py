@@ -7,16 +7,17 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions.hashing import id_bucket
 from pricewright.functions.prices import to_label
 from pricewright.operators.concurrency import side_by_side
-from pricewright.operators.imputation import VECTOR_WIDTH, fill_vectors, mean_vectors, with_vectors
+from pricewright.operators.imputation import VECTOR_WIDTH, fill_vectors, mean_values, with_vectors
 from pricewright.operators.one_hot import OneHotSlots
 from pricewright.operators.parsing import with_fields, with_numeric_features
 from pricewright.operators.preparation import takes_part
 from pricewright.operators.scaling import RobustScaler
-from pricewright.operators.target_encoding import TargetEncoding
+from pricewright.operators.target_encoding import FoldEncodings, TargetEncoding
 from pricewright.operators.text_components import TextModel
-from pricewright.settings import Settings
+from pricewright.settings import FOLDS, Settings
 from pricewright.sources import storage
 from pricewright.sources.scratch import checkpoint, materialize
 from pricewright.sources.tables import TRAIN
@@ -45,9 +46,9 @@ def described(products: DataFrame) -> DataFrame:
     return parsed.drop("catalog_content", "image_link", "item_name", "bullet_points")
 
 
-def modelling_rows(catalogs: DataFrame, image_vectors: DataFrame) -> DataFrame:
+def modelling_rows(catalogs: DataFrame, image_vectors: DataFrame, settings: Settings) -> DataFrame:
     """Store the products that take part in training: described, labelled and with vectors."""
-    kept = with_vectors(described(catalogs), image_vectors).where(takes_part())
+    kept = with_vectors(described(catalogs), image_vectors).where(takes_part(settings.use_images))
     return materialize(kept).withColumn("label", to_label(F.col("price")))
 
 
@@ -58,46 +59,71 @@ def training_table(assembled: DataFrame, *keep: str) -> DataFrame:
     return stored.withColumn("label", to_label(F.col("price")))
 
 
+def _with_hashed_fold(products: DataFrame) -> DataFrame:
+    labelled = products.where(F.col("label").isNotNull())
+    return labelled.withColumn("fold", id_bucket(F.col("sample_id"), FOLDS))
+
+
+def _encoded(
+    products: DataFrame, encoding: TargetEncoding, by_fold: FoldEncodings | None
+) -> DataFrame:
+    """Add the encodings. With ``by_fold``, products that have a label get out-of-fold ones."""
+    if by_fold is None or "label" not in products.columns:
+        return encoding.transform(products)
+    labelled = by_fold.transform(_with_hashed_fold(products)).drop("fold")
+    return labelled.unionByName(encoding.transform(products.where(F.col("label").isNull())))
+
+
 @dataclass(frozen=True)
 class TabularModel:
-    """What is fitted on categories and numbers."""
+    """What is fitted on categories and numbers. ``by_fold`` serves training and is not saved."""
 
     slots: OneHotSlots
     encoding: TargetEncoding
     scaler: RobustScaler
+    by_fold: FoldEncodings | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, settings: Settings) -> Self:
         """Fit on described train products. A null label keeps a price out of the encodings."""
         scaled = [name for name in SCALED_FEATURES if settings.use_images or name != "has_image"]
 
-        def encode_and_scale() -> tuple[TargetEncoding, RobustScaler]:
-            encoding = TargetEncoding.fit(train)
-            encoded = encoding.transform(train)
-            return encoding, RobustScaler.fit(encoded, scaled, settings.approximate_quantiles)
+        def encode_and_scale() -> tuple[TargetEncoding, RobustScaler, FoldEncodings | None]:
+            encoding, by_fold = TargetEncoding.fit(train, settings.smoothing), None
+            if settings.out_of_fold_encodings:
+                by_fold = FoldEncodings.fit(_with_hashed_fold(train), FOLDS, settings.smoothing)
+            encoded = _encoded(train, encoding, by_fold)
+            scaler = RobustScaler.fit(encoded, scaled, settings.approximate_quantiles)
+            return encoding, scaler, by_fold
 
-        slots, (encoding, scaler) = side_by_side(
+        slots, rest = side_by_side(
             train.sparkSession, [lambda: OneHotSlots.fit(train), encode_and_scale]
         )
-        return cls(slots, encoding, scaler)
+        return cls(slots, *rest)
 
-    def assemble(self, products: DataFrame) -> DataFrame:
-        """Add ``features`` to described products that have components and perhaps an embedding."""
-        image = ["embedding"] if "has_image" in self.scaler.columns else []
-        numbers = F.array(*self.scaler.scaled())
-        features = F.concat("components", self.slots.indicators(), *image, numbers)
-        return products.withColumn("features", features)
+    @property
+    def uses_images(self) -> bool:
+        """Whether the features hold an image vector and the flag has_image."""
+        return "has_image" in self.scaler.columns
 
     def transform(self, products: DataFrame) -> DataFrame:
         """Add the slots and encodings that ``assemble`` needs."""
-        return self.encoding.transform(self.slots.transform(products))
+        return _encoded(self.slots.transform(products), self.encoding, self.by_fold)
+
+    def assemble(self, products: DataFrame) -> DataFrame:
+        """Add ``features`` to transformed products that have components and any embedding."""
+        image = ["embedding"] if self.uses_images else []
+        # An encoding is null only if there was no label to fit it on.
+        numbers = F.array(*(F.coalesce(number, F.lit(0.0)) for number in self.scaler.scaled()))
+        features = F.concat("components", self.slots.indicators(), *image, numbers)
+        return products.withColumn("features", features)
 
     def layout(self, text_width: int, image_width: int) -> dict[str, range]:
         """The positions of each group of features in the vector."""
         widths = {
             "text": text_width,
             "indicators": sum(self.slots.widths.values()),
-            "image": image_width,
+            "image": image_width if self.uses_images else 0,
             "numbers": len(self.scaler.columns) - _ENCODINGS,
             "encodings": _ENCODINGS,
         }
@@ -143,10 +169,10 @@ class FeatureModel:
             [
                 lambda: TextModel.fit(train, stop_words, settings.text, settings.seed),
                 lambda: TabularModel.fit(train, settings),
-                lambda: mean_vectors(products, VECTOR_WIDTH),
+                lambda: mean_values(products, VECTOR_WIDTH),
             ],
         )
-        return cls(text, tabular, {dataset: mean.values for dataset, mean in means.items()})
+        return cls(text, tabular, means)
 
     @property
     def layout(self) -> dict[str, range]:
@@ -161,7 +187,7 @@ class FeatureModel:
     def transform(self, products: DataFrame) -> DataFrame:
         """Add ``features``. Any joins come first, while the rows are still narrow."""
         products = self.tabular.transform(products)
-        if "embedding" in products.columns:
+        if self.tabular.uses_images:
             products = fill_vectors(products, self.stand_in_vectors)
         return self.tabular.assemble(self.text.transform(products))
 

@@ -104,10 +104,10 @@ def embedding(content: Column, network: ImageNetwork) -> Column:
     return embed(content)
 
 
-def embed_photos(photos: DataFrame, network: ImageNetwork) -> DataFrame:
+def embed_photos(photos: DataFrame, network: ImageNetwork, *keep: str) -> DataFrame:
     """dataset, sample_id, file_path and embedding for each of the ``product_photos``."""
     vector = embedding(F.col("content"), network).alias("embedding")
-    return photos.select("dataset", "sample_id", "file_path", vector)
+    return photos.select("dataset", "sample_id", "file_path", *keep, vector)
 
 
 def embed_products(products: DataFrame, photos: DataFrame, network: ImageNetwork) -> DataFrame:

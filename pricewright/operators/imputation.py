@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.vectors import constant_vector, is_usable_vector
@@ -48,18 +48,26 @@ def mean_vectors(products: DataFrame, width: int) -> dict[str, MeanVector]:
     }
 
 
-def fill_vectors(products: DataFrame, stand_ins: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Replace null embeddings with their dataset's stand-in, and add the flag ``imputed``."""
+def mean_values(products: DataFrame, width: int) -> dict[str, tuple[float, ...]]:
+    """``mean_vectors`` without their counts."""
+    return {dataset: mean.values for dataset, mean in mean_vectors(products, width).items()}
+
+
+def stand_in(by_dataset: Mapping[str, Sequence[float]]) -> Column:
+    """The vector that stands in for those of the row's dataset."""
     own = (
         F.when(F.col("dataset") == dataset, constant_vector(values))
-        for dataset, values in stand_ins.items()
-    )
-    return products.withColumns(
-        {"imputed": F.col("embedding").isNull(), "embedding": F.coalesce("embedding", *own)}
+        for dataset, values in by_dataset.items()
     )
+    return F.coalesce(*own)
+
+
+def fill_vectors(products: DataFrame, by_dataset: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Replace null embeddings with their dataset's stand-in, and add the flag ``imputed``."""
+    filled = F.coalesce("embedding", stand_in(by_dataset))
+    return products.withColumns({"imputed": F.col("embedding").isNull(), "embedding": filled})
 
 
 def fill_with_means(products: DataFrame, width: int) -> DataFrame:
     """Replace null embeddings with the mean of their own dataset. Reads the products twice."""
-    means = mean_vectors(products, width)
-    return fill_vectors(products, {dataset: mean.values for dataset, mean in means.items()})
+    return fill_vectors(products, mean_values(products, width))

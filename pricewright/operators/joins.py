@@ -15,6 +15,8 @@ GROUP_SETTING = "spark.pricewright.rowsPerGroup"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _DEFAULT_ROWS_PER_GROUP = 1_000_000
 _FIELD_BYTES = 16
+# Bounds the list of split keys. Any further key has under 0.001% of the rows and is joined whole.
+_MOST_SPLIT_KEYS = 100_000
 
 
 def _variable_bytes(field: StructField) -> Column | None:
@@ -38,7 +40,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def rows_per_group(rows: DataFrame) -> int:
+def _rows_per_group(rows: DataFrame) -> int:
     """How many rows of one key a single task should be given."""
     return int(rows.sparkSession.conf.get(GROUP_SETTING, str(_DEFAULT_ROWS_PER_GROUP)))
 
@@ -62,8 +64,9 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, "left")
 
         key_hash = F.xxhash64(*self.keys).alias("_key")
-        parts = F.ceil(F.count("*") / rows_per_group(rows)).alias("_parts")
-        hot = broadcast_if_small(materialize(rows.groupBy(key_hash).agg(parts).where("_parts > 1")))
+        parts = F.ceil(F.count("*") / _rows_per_group(rows)).alias("_parts")
+        crowded = rows.groupBy(key_hash).agg(parts).where("_parts > 1")
+        hot = F.broadcast(materialize(crowded.orderBy(F.desc("_parts")).limit(_MOST_SPLIT_KEYS)))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             sized = side.select("*", key_hash).join(hot, "_key", "left").fillna({"_parts": 1})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.catalog import UNKNOWN
 from pricewright.operators.joins import Lookup
-from pricewright.operators.target_encoding import by_category
+from pricewright.operators.target_encoding import by_category, look_up_category
 from pricewright.sources import storage
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import small_table
@@ -68,11 +68,8 @@ class OneHotSlots:
     def transform(self, parsed: DataFrame) -> DataFrame:
         """Add unit_slot and brand_slot, which are null for a category not seen in training."""
         for name in MOST_SLOTS:
-            keyed = parsed.withColumns(
-                {"feature": F.lit(name), "category": F.coalesce(name, F.lit(UNKNOWN))}
-            )
-            found = self._lookup.attach(keyed).withColumnRenamed("slot", f"{name}_slot")
-            parsed = found.drop("feature", "category")
+            found = look_up_category(parsed, self._lookup, name, F.coalesce(name, F.lit(UNKNOWN)))
+            parsed = found.withColumnRenamed("slot", f"{name}_slot")
         return parsed
 
     def indicators(self) -> Column:

@@ -28,13 +28,20 @@ def _with_partition_sums(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Sequence[str],
+    fixed_keys: bool = True,
 ) -> DataFrame:
     """Add ``<amount>_through`` (up to and including the row) and ``<amount>_total`` per key.
 
     One range shuffle cuts the rows into sorted ranges of similar size, so a large group spans many
     tasks. Each range is summed by itself and then offset by the ranges before it. Keys must not be
     null, amounts are counts, and the order must tell the rows of a key apart.
+
+    There is an offset per key and per range. They are broadcast for ``fixed_keys``, such as the
+    names of features, and joined if the data decides how many keys there are.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     summed = _with_partition_sums(ordered.withColumn("_range", F.spark_partition_id()), amounts)
@@ -52,6 +59,8 @@ def running_totals(
         ]
         through[f"{amount}_through"] = running + F.col(shift)
     per_cell = ranged.groupBy(cell).agg(*sums).select(*cell, *offsets)
+    if fixed_keys:
+        per_cell = F.broadcast(per_cell)
     helpers = ["_range", *(f"_{amount}_shift" for amount in amounts)]
     return ranged.join(per_cell, cell).withColumns(through).drop(*helpers)
 
@@ -65,7 +74,11 @@ def _interpolated(share: float) -> Column:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    fixed_keys: bool = True,
 ) -> DataFrame:
     """One row per key with n_values and a linearly interpolated quantile for each named share.
 
@@ -77,7 +90,7 @@ def exact_quantiles(
         .where(F.col("n") > 0)
     )
     return (
-        running_totals(counts, keys, ["_value"], ["n"])
+        running_totals(counts, keys, ["_value"], ["n"], fixed_keys)
         .groupBy(*keys)
         .agg(
             F.sum("n").alias("n_values"),

@@ -30,11 +30,7 @@ class Quartiles(NamedTuple):
 
 def by_feature(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """One row per input row and numeric column, as feature and amount."""
-    pairs = (
-        F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("amount"))
-        for name in features
-    )
-    return rows.select(*keep, F.inline(F.array(*pairs)))
+    return rows.unpivot(list(keep), list(features), "feature", "amount")
 
 
 def quartiles(

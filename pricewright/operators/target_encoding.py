@@ -1,10 +1,9 @@
 """Categories as numbers: the mean label of a brand or unit, drawn towards the overall mean.
 
 A category with few products says little about the next one, so its own labels are mixed with
-``SMOOTHING`` imaginary products of average price.
+``smoothing`` imaginary products of average price.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -12,21 +11,25 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions import vectors
 from pricewright.operators.joins import Lookup
+from pricewright.settings import SMOOTHING
 from pricewright.sources import storage
 from pricewright.sources.scratch import materialize
 
 CATEGORIES = ("brand", "unit")
-SMOOTHING = 10
 LABEL_SUMS = "feature string, category string, n_rows bigint, label_sum double"
 
 
-def by_category(parsed: DataFrame, *keep: str | Column) -> DataFrame:
+def by_category(parsed: DataFrame, *keep: str) -> DataFrame:
     """Two rows per product, with feature ``brand`` or ``unit`` and its value as category."""
-    pairs = (
-        F.struct(F.lit(name).alias("feature"), F.col(name).alias("category")) for name in CATEGORIES
-    )
-    return parsed.select(*keep, F.inline(F.array(*pairs)))
+    return parsed.unpivot(list(keep), list(CATEGORIES), "feature", "category")
+
+
+def look_up_category(rows: DataFrame, table: Lookup, feature: str, category: Column) -> DataFrame:
+    """Attach to each row what a table keyed by feature and category holds about its category."""
+    keyed = rows.withColumns({"feature": F.lit(feature), "category": category})
+    return table.attach(keyed).drop("feature", "category")
 
 
 def label_sums(labelled: DataFrame) -> DataFrame:
@@ -38,21 +41,13 @@ def label_sums(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _smoothed(label_sum: Column, n_rows: Column, overall: Column) -> Column:
-    return (label_sum + SMOOTHING * overall) / (n_rows + SMOOTHING)
+def _smoothed(label_sum: Column, n_rows: Column, overall: Column, weight: float | Column) -> Column:
+    """The encoding; the overall mean where a category has no labels or no sums at all."""
+    return F.coalesce(F.try_divide(label_sum + weight * overall, n_rows + weight), overall)
 
 
-def _lookups(table: DataFrame) -> dict[str, Lookup]:
-    """Per feature, the table's rows keyed by a column of that feature's name."""
-    return {
-        name: Lookup(
-            table.where(F.col("feature") == name)
-            .drop("feature")
-            .withColumnRenamed("category", name),
-            name,
-        )
-        for name in CATEGORIES
-    }
+def _once_per_product(sums: DataFrame) -> DataFrame:
+    return sums.where(F.col("feature") == CATEGORIES[0])
 
 
 @dataclass(frozen=True)
@@ -61,71 +56,76 @@ class TargetEncoding:
 
     sums: DataFrame
     global_mean: float | None
+    smoothing: float = SMOOTHING
 
     @classmethod
-    def fit(cls, parsed: DataFrame) -> Self:
+    def fit(cls, parsed: DataFrame, smoothing: float = SMOOTHING) -> Self:
         """Fit on the products whose label is not null."""
-        return cls.from_sums(materialize(label_sums(parsed.where(F.col("label").isNotNull()))))
+        sums = materialize(label_sums(parsed.where(F.col("label").isNotNull())))
+        return cls.from_sums(sums, smoothing)
 
     @classmethod
-    def from_sums(cls, sums: DataFrame) -> Self:
+    def from_sums(cls, sums: DataFrame, smoothing: float = SMOOTHING) -> Self:
         """The encoding that a stored result of ``label_sums`` amounts to."""
-        every_product = sums.where(F.col("feature") == CATEGORIES[0])
-        return cls(sums, every_product.agg(F.sum("label_sum") / F.sum("n_rows")).first()[0])
+        (mean,) = _once_per_product(sums).agg(F.sum("label_sum") / F.sum("n_rows")).first()
+        return cls(sums, mean, smoothing)
 
     @property
     def _overall(self) -> Column:
         return F.lit(self.global_mean).cast("double")
 
+    @property
+    def _encoding(self) -> Column:
+        return _smoothed(F.col("label_sum"), F.col("n_rows"), self._overall, self.smoothing)
+
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup(self.sums, "feature", "category")
+
     def table(self) -> DataFrame:
         """feature, category, n_rows, mean_label, global_mean and encoding per known category."""
-        label_sum, n_rows = F.col("label_sum"), F.col("n_rows")
         return self.sums.where(F.col("category").isNotNull()).select(
             "feature",
             "category",
-            n_rows,
-            (label_sum / n_rows).alias("mean_label"),
+            "n_rows",
+            (F.col("label_sum") / F.col("n_rows")).alias("mean_label"),
             self._overall.alias("global_mean"),
-            _smoothed(label_sum, n_rows, self._overall).alias("encoding"),
+            self._encoding.alias("encoding"),
         )
 
-    @cached_property
-    def _encodings(self) -> dict[str, Lookup]:
-        return _lookups(self.table().select("feature", "category", "encoding"))
-
-    def _with_known(self, parsed: DataFrame) -> DataFrame:
-        for name, lookup in self._encodings.items():
-            parsed = lookup.attach(parsed).withColumnRenamed("encoding", f"{name}_enc")
+    def _encoded(self, parsed: DataFrame, encoding: Column) -> DataFrame:
+        for name in CATEGORIES:
+            found = look_up_category(parsed, self._lookup, name, F.col(name))
+            parsed = found.withColumn(f"{name}_enc", encoding).drop("n_rows", "label_sum")
         return parsed
 
     def transform(self, parsed: DataFrame) -> DataFrame:
         """Add brand_enc and unit_enc; a null or unseen category gets the global mean."""
-        filled = {f"{name}_enc": F.coalesce(f"{name}_enc", self._overall) for name in CATEGORIES}
-        return self._with_known(parsed).withColumns(filled)
+        return self._encoded(parsed, self._encoding)
 
     def most_specific(self, parsed: DataFrame) -> DataFrame:
         """Add the encoding of the brand, else of the unit, else the global mean, and its source."""
+        known = self._encoded(parsed, F.when(F.col("n_rows") > 0, self._encoding))
         source = (
             F.when(F.col("brand_enc").isNotNull(), "brand")
             .when(F.col("unit_enc").isNotNull(), "unit")
             .otherwise("global")
         )
-        encoding = F.coalesce("brand_enc", "unit_enc", self._overall)
-        chosen = self._with_known(parsed).withColumns({"source": source, "encoding": encoding})
-        return chosen.drop("brand_enc", "unit_enc")
+        chosen = {"source": source, "encoding": F.coalesce("brand_enc", "unit_enc", self._overall)}
+        return known.withColumns(chosen).drop("brand_enc", "unit_enc")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the encodings, with the sums behind them, and the global mean."""
-        encoding = _smoothed(F.col("label_sum"), F.col("n_rows"), self._overall)
         known = self.sums.where(F.col("category").isNotNull())
-        known.withColumn("encoding", encoding).write.parquet(f"{path}/encodings")
-        storage.write_json(spark, f"{path}/global_mean.json", self.global_mean)
+        known.withColumn("encoding", self._encoding).write.parquet(f"{path}/encodings")
+        prior = {"global_mean": self.global_mean, "smoothing": self.smoothing}
+        storage.write_json(spark, f"{path}/prior.json", prior)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``save`` wrote."""
         sums = spark.read.schema(LABEL_SUMS).parquet(f"{path}/encodings")
-        return cls(sums, storage.read_json(spark, f"{path}/global_mean.json"))
+        return cls(sums, **storage.read_json(spark, f"{path}/prior.json"))
 
 
 @dataclass(frozen=True)
@@ -134,9 +134,10 @@ class FoldEncodings:
 
     sums: DataFrame
     global_means: tuple[float | None, ...]
+    smoothing: float = SMOOTHING
 
     @classmethod
-    def fit(cls, labelled: DataFrame, folds: int) -> Self:
+    def fit(cls, labelled: DataFrame, folds: int, smoothing: float = SMOOTHING) -> Self:
         """Fit on parsed products with a label and a fold from 0."""
         outside = [F.when(F.col("fold") != fold, F.col("label")) for fold in range(folds)]
         sums = materialize(
@@ -145,40 +146,36 @@ class FoldEncodings:
             .agg(
                 F.count("label").alias("n_rows"),
                 F.sum("label").alias("label_sum"),
-                F.array(*(F.count(label) for label in outside)).alias("n_outside"),
-                F.array(*(F.sum(label) for label in outside)).alias("sum_outside"),
+                F.array(*map(F.count, outside)).alias("n_outside"),
+                F.array(*map(F.sum, outside)).alias("sum_outside"),
             )
         )
         means = (
-            F.try_divide(F.sum(F.col("sum_outside")[fold]), F.sum(F.col("n_outside")[fold]))
+            F.try_divide(F.sum(F.get("sum_outside", fold)), F.sum(F.get("n_outside", fold)))
             for fold in range(folds)
         )
-        return cls(sums, tuple(sums.where(F.col("feature") == CATEGORIES[0]).agg(*means).first()))
+        return cls(sums, tuple(_once_per_product(sums).agg(*means).first()), smoothing)
 
     def in_sample(self) -> TargetEncoding:
         """The encodings fitted on all folds together."""
-        return TargetEncoding.from_sums(self.sums.drop("n_outside", "sum_outside"))
-
-    @property
-    def _overall(self) -> Column:
-        return F.array(*(F.lit(mean).cast("double") for mean in self.global_means))
+        return TargetEncoding.from_sums(self.sums.drop("n_outside", "sum_outside"), self.smoothing)
 
     @cached_property
-    def _encodings(self) -> Mapping[str, Lookup]:
-        def without(fold: int) -> Column:
-            overall = F.lit(self.global_means[fold]).cast("double")
-            smoothed = _smoothed(F.col("sum_outside")[fold], F.col("n_outside")[fold], overall)
-            return F.coalesce(smoothed, overall)
+    def lookup(self) -> Lookup:
+        """By feature and category, the sums that ``without`` needs."""
+        return Lookup(self.sums.drop("n_rows", "label_sum"), "feature", "category")
 
-        by_fold = F.array(*map(without, range(len(self.global_means))))
-        return _lookups(self.sums.select("feature", "category", by_fold.alias("_by_fold")))
+    def without(self, fold: Column, smoothing: float | Column) -> Column:
+        """For a row with the ``lookup`` attached, its encoding when a fold is left out."""
+        overall = F.lit(list(self.global_means)).cast("array<double>")[fold]
+        return _smoothed(F.col("sum_outside")[fold], F.col("n_outside")[fold], overall, smoothing)
 
     def transform(self, parsed: DataFrame) -> DataFrame:
         """Add brand_enc and unit_enc: fitted without the row's fold, or all folds' mean if null."""
-        folds = len(self.global_means)
-        by_fold = F.coalesce("_by_fold", self._overall)
-        mean = sum(by_fold[fold] for fold in range(folds)) / folds
-        encoding = F.when(F.col("fold").isNull(), mean).otherwise(by_fold[F.col("fold")])
-        for name, lookup in self._encodings.items():
-            parsed = lookup.attach(parsed).withColumn(f"{name}_enc", encoding).drop("_by_fold")
+        own, folds = F.col("fold"), F.lit(list(range(len(self.global_means))))
+        mean = vectors.mean(F.transform(folds, lambda fold: self.without(fold, self.smoothing)))
+        encoding = F.when(own.isNull(), mean).otherwise(self.without(own, self.smoothing))
+        for name in CATEGORIES:
+            found = look_up_category(parsed, self.lookup, name, F.col(name))
+            parsed = found.withColumn(f"{name}_enc", encoding).drop("n_outside", "sum_outside")
         return parsed

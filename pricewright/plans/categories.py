@@ -1,11 +1,14 @@
 """Jobs on brands and units: how many there are, and how they become model inputs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.hashing import id_bucket
 from pricewright.functions.prices import blend, smape, to_clipped_price, to_label, to_price
-from pricewright.operators.blending import best_weight
+from pricewright.functions.vectors import constant_vector
+from pricewright.operators.blending import TIE_DECIMALS, best_weight
 from pricewright.operators.joins import with_every_key
 from pricewright.operators.one_hot import MOST_SLOTS, OneHotSlots
 from pricewright.operators.parsing import labelled, with_fields
@@ -148,6 +151,29 @@ def encoding_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encoding_smoothing_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    smoothings: Sequence[float] = (0.0, 1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0),
+) -> DataFrame:
+    """The out-of-fold SMAPE of brand and unit encodings under each smoothing, from one fit.
+
+    Too little smoothing trusts the few prices of a rare brand; too much forgets the brand.
+    """
+    train = _categories(_priced_train(spark, data_dir))
+    by_fold = FoldEncodings.fit(train, FOLDS)
+    predicted = to_price(by_fold.without(F.col("fold"), F.col("smoothing")))
+    best_first = Window.partitionBy("feature").orderBy(F.round("smape", TIE_DECIMALS), "smoothing")
+    return (
+        by_fold.lookup.attach(by_category(train, "sample_id", "fold", "price"))
+        .withColumn("smoothing", F.explode(constant_vector(smoothings)))
+        .groupBy("feature", "smoothing")
+        .agg(smape(predicted, F.col("price")).alias("smape"))
+        .withColumn("is_best", F.row_number().over(best_first) == 1)
+    )
+
+
 def onehot_capped(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

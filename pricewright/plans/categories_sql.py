@@ -81,6 +81,23 @@ LEFT JOIN (SELECT * FROM encoded WHERE label IS NOT NULL) USING (feature)
 GROUP BY feature
 """
 
+ENCODING_SMOOTHING_SEARCH = f"""
+WITH {_ENCODED}, tried AS (
+    SELECT feature, price, n_rows, mean_label, overall.global_mean,
+           unnest([0, 1, 2, 5, 10, 20, 50, 100])::DOUBLE AS smoothing
+    FROM (SELECT *, fold AS left_out FROM cells WHERE label IS NOT NULL)
+    LEFT JOIN fits USING (left_out, feature, category)
+    LEFT JOIN overall USING (left_out)
+), predicted AS (
+    SELECT *, global_mean + coalesce((mean_label - global_mean) * n_rows / (n_rows + smoothing), 0)
+              AS pred
+    FROM tried
+)
+SELECT feature, smoothing, {smape_of("pred")} AS smape,
+       row_number() OVER (PARTITION BY feature ORDER BY round(smape, 9), smoothing) = 1 AS is_best
+FROM predicted GROUP BY feature, smoothing
+"""
+
 ONEHOT_CAPPED = f"""
 WITH {_CELLS}, filled AS (
     SELECT dataset, sample_id, feature, coalesce(category, 'unknown') AS category FROM cells

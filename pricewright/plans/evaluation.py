@@ -14,10 +14,10 @@ from pricewright.operators.blending import (
 )
 from pricewright.operators.joins import Lookup, with_every_key
 from pricewright.operators.ordering import exact_quantiles
+from pricewright.operators.scaling import quartiles
 from pricewright.operators.scores import fold_averages, is_usable_score
-from pricewright.operators.target_encoding import SMOOTHING
 from pricewright.plans.inputs import logged_out_of_fold, logged_test_blend
-from pricewright.settings import FOLDS, LEARNERS, STANDING_WEIGHT
+from pricewright.settings import FOLDS, LEARNERS, SMOOTHING, STANDING_WEIGHT
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import (
     DATASETS,
@@ -221,8 +221,9 @@ def price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(residual.alias("residual"), F.inline(pools))
         .where(F.col("unit").isNotNull())
     )
+    shares = {"low": 0.1, "high": 0.9}
     bounds = materialize(
-        exact_quantiles(residuals, ["source", "unit"], "residual", {"low": 0.1, "high": 0.9})
+        exact_quantiles(residuals, ["source", "unit"], "residual", shares, fixed_keys=False)
     )
     overall = bounds.where(F.col("source") == "global").first()
     own = bounds.where((F.col("source") == "unit") & (F.col("n_values") >= FEWEST_RESIDUALS))
@@ -242,3 +243,24 @@ def price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("source", F.lit("global")).alias("source"),
         )
     )
+
+
+def suspect_price_report(spark: SparkSession, data_dir: str, *, reach: float = 3.0) -> DataFrame:
+    """Train products whose price is far from what models that never saw it expect.
+
+    These are likely typing errors, such as cents entered as dollars, to correct before training. A
+    residual is far if it lies more than ``reach`` interquartile ranges beyond the quartiles.
+    """
+    expected, residual = blend(STANDING_WEIGHT), F.col("residual")
+    products = materialize(
+        oof_align(spark, data_dir).select(
+            "sample_id",
+            "price",
+            to_clipped_price(expected).alias("expected_price"),
+            (F.col("label") - expected).alias("residual"),
+        )
+    )
+    low, _, high = quartiles(products, ["residual"]).get("residual", (0.0, 0.0, 0.0))
+    is_usual = residual.between(low - reach * (high - low), high + reach * (high - low))
+    finding = F.when(residual > high, "too_high").otherwise("too_low")
+    return products.where(~is_usual).withColumn("finding", finding)

@@ -156,3 +156,15 @@ SELECT sample_id, greatest(0, exp(pred) - 1) AS price,
        if(own IS NULL, 'global', 'unit') AS source
 FROM blended
 """
+
+SUSPECT_PRICE_REPORT = f"""
+WITH residuals AS (
+    SELECT *, label - {STANDING_BLEND} AS residual,
+           quantile_cont(residual, 0.25) OVER () AS low,
+           quantile_cont(residual, 0.75) OVER () AS high
+    FROM ({OOF_ALIGN})
+)
+SELECT sample_id, price, greatest(0, exp({STANDING_BLEND}) - 1) AS expected_price, residual,
+       if(residual > high, 'too_high', 'too_low') AS finding
+FROM residuals WHERE greatest(residual - high, low - residual) > 3 * (high - low)
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.hashing import shuffle_key, uniform
 from pricewright.operators import images
 from pricewright.operators.embedding_store import embedding_store, refresh
+from pricewright.operators.imputation import mean_values, stand_in
 from pricewright.operators.joins import with_every_key
 from pricewright.operators.networks import (
     PRETRAINED_SIDE,
@@ -134,12 +135,45 @@ def image_embed_pretrained(
         network = onnx_network(spark, model_path)
     else:
         filters = read_parameters(spark, data_dir, "encoder_weights")
-        bands = min(max(PRETRAINED_WIDTH // len(filters), 1), PRETRAINED_SIDE - 2)
+        bands = min(max(PRETRAINED_WIDTH // max(len(filters), 1), 1), PRETRAINED_SIDE - 2)
         stand_in = convolution_network(filters, PRETRAINED_SIDE, bands, np.float32)
         network = replace(stand_in, read_pixels=decode_any)
     return image_embed(spark, data_dir, output_dir=output_dir, network=network)
 
 
+def image_embed_quality_weighted(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    network: ImageNetwork | None = None,
+    dark_below: float = 64.0,
+    flat_below: float = 8.0,
+) -> DataFrame:
+    """``image_embed``, with the vectors of poor photos drawn towards their catalog's mean.
+
+    The weight of a product's own vector falls from 1 as its photo gets smaller than the network's
+    input, darker than ``dark_below`` or flatter than ``flat_below``. Without a photo it is 0.
+    """
+    network, identity = network or read_network(spark, data_dir), ["dataset", "sample_id"]
+    quality = images.quality(F.col("content"))
+    size, light, contrast = (
+        F.least(share, F.lit(1.0))
+        for share in (
+            F.least(quality.width, quality.height) / network.side,
+            quality.brightness / dark_below,
+            quality.contrast / flat_below,
+        )
+    )
+    weighed = read_photos(spark, data_dir).withColumn("weight", size * light * contrast)
+    embedded = images.used_photos(images.embed_photos(weighed, network, "weight"))
+    products = read_catalogs(spark, data_dir).select(identity).join(embedded, identity, "left")
+    products = materialize(products).fillna({"weight": 0.0})
+
+    usual, weight = stand_in(mean_values(products, network.width)), F.col("weight")
+    drawn = F.zip_with("embedding", usual, lambda own, mean: weight * own + (1 - weight) * mean)
+    return products.select(*identity, weight, F.coalesce(drawn, usual).alias("embedding"))
+
+
 def image_embed_refresh(
     spark: SparkSession,
     data_dir: str,

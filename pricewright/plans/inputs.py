@@ -89,13 +89,13 @@ def fit_features(
 ) -> tuple[DataFrame, FeatureModel]:
     """The stored, described products of some catalogs, and the features fitted on them.
 
-    ``hold_out`` keeps the held-out products' prices out of the encodings.
+    ``hold_out`` blanks the held-out products' labels, which keeps them out of the encodings.
     """
     catalogs = across_cores(read_catalogs(spark, data_dir, *datasets), "sample_id")
-    products = known = modelling_rows(catalogs, read_table(spark, data_dir, "image_vectors"))
+    products = modelling_rows(catalogs, read_table(spark, data_dir, "image_vectors"), settings)
     if hold_out:
-        known = products.withColumn("label", F.when(~is_held_out(), F.col("label")))
-    return products, FeatureModel.fit(known, read_stop_words(spark, data_dir), settings)
+        products = products.withColumn("label", F.when(~is_held_out(), F.col("label")))
+    return products, FeatureModel.fit(products, read_stop_words(spark, data_dir), settings)
 
 
 def fit_without_held_out(spark: SparkSession, data_dir: str, settings: Settings) -> PriceModel:

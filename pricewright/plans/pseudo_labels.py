@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions import vectors
 from pricewright.functions.prices import blend
+from pricewright.operators.blending import TIE_DECIMALS
 from pricewright.operators.parsing import labelled
 from pricewright.operators.pseudo_labels import label_counts, steadiest, with_band, with_selection
 from pricewright.operators.sampling import share_of
@@ -55,4 +56,4 @@ def pseudo_select_by_spread(
         .withColumn("spread", vectors.deviation(F.col("blends"), F.col("label")))
         .select("dataset", "sample_id", "label", "spread")
     )
-    return steadiest(candidates, share_of(test.count(), share)).drop("dataset")
+    return steadiest(candidates, share_of(test.count(), share), TIE_DECIMALS).drop("dataset")

@@ -9,7 +9,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python line behind every column triples the time spent on building plans.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column slows the building of plans a great deal.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The monitors remember every row that they have seen, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (

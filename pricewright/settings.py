@@ -7,6 +7,7 @@ FOLDS = 5
 LEARNERS = ("a", "b")
 DEBUG_PRODUCTS = 1_000
 PSEUDO_SHARE = 0.2
+SMOOTHING = 10.0
 
 # Learner a's weight in the blend shown beside each fold's scores, and in the blend that reports
 # use when they do not tune one.
@@ -43,7 +44,10 @@ class Learner:
 
 @dataclass(frozen=True)
 class Settings:
-    """The settings of the training jobs. The defaults are for a full run, which takes hours.
+    """The settings of the training jobs. The defaults are for a full run, which takes long.
+
+    With ``out_of_fold_encodings``, a train product's own price is kept out of its brand and unit
+    encodings, where it would otherwise flatter the cross-validation.
 
     With ``tree_inputs`` set, the trees see that many inputs instead of every feature: a linear
     summary of all features, and the single features that say most about the label.
@@ -56,6 +60,8 @@ class Settings:
     use_pseudo_labels: bool = True
     pseudo_share: float = PSEUDO_SHARE
     approximate_quantiles: bool = False
+    smoothing: float = SMOOTHING
+    out_of_fold_encodings: bool = False
     text: TextSettings = TEXT
     learner_a: Learner = Learner(max_rounds=3_000, learning_rate=0.015, min_leaf_rows=25)
     learner_b: Learner = Learner(max_rounds=2_500, learning_rate=0.02, min_leaf_rows=3)

@@ -54,6 +54,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name, which must be free."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def folder_size(spark: SparkSession, folder: str) -> dict[str, int]:
     """The number of files under a folder and their total length."""
     file_system, location = _locate(spark, folder)

@@ -1,5 +1,6 @@
 """The input tables: ``<name>.parquet`` files or folders, always read with a fixed schema."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -82,6 +83,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def task_count(spark: SparkSession, n_rows: int, fewest: int, most: int) -> int:
+    """One task per core, as far as that gives each between ``fewest`` and ``most`` of the rows."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(n_rows / fewest)), math.ceil(n_rows / most), 1)
+
+
 def across_cores(scan: DataFrame, key: str) -> DataFrame:
     """Deal out a scan with too few splits ahead of costly work; a large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -95,6 +95,20 @@ def test_embeddings_equal_the_plain_convolution_or_their_mean(spark, odd_dir):
     assert found["train", 1]["embedding"] == found["train", -4]["embedding"]
 
 
+def test_poor_photos_are_drawn_towards_the_mean(spark, odd_dir):
+    plain = by_key(images.image_embed(spark, odd_dir), "dataset", "sample_id")
+    means = {key[0]: np.array(row["embedding"]) for key, row in plain.items() if row["imputed"]}
+    found = by_key(images.image_embed_quality_weighted(spark, odd_dir), "dataset", "sample_id")
+    assert found.keys() == plain.keys()
+    assert (found["train", 2]["weight"], found["train", 1]["weight"]) == (1, 7 / 16)
+    dark = PHOTOS["test/3.jpg"].mean(axis=2)
+    assert found["test", 3]["weight"] == pytest.approx(7 / 16 * dark.mean() / 64 * dark.std() / 8)
+    for key, row in found.items():
+        assert (row["weight"] == 0) == plain[key]["imputed"]
+        expected = means[key[0]] + row["weight"] * (plain[key]["embedding"] - means[key[0]])
+        np.testing.assert_allclose(row["embedding"], expected, atol=1e-12)
+
+
 def test_a_callers_network_is_fed_bounded_batches(spark, small_dir):
     def batch_size(photos):
         return np.full((len(photos), 1), len(photos))

@@ -1,12 +1,14 @@
 """The physical plans have the shapes that large inputs need."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
 
 from pricewright.jobs import all_jobs
+from pricewright.operators.joins import Lookup
 from pricewright.sources.tables import across_cores
 
 JOBS = all_jobs()
@@ -47,6 +49,13 @@ def test_no_job_pairs_every_row_with_every_other(spark, tiny_dir, name):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_a_large_lookup_never_shuffles_on_its_unsalted_key(spark, as_on_a_cluster):
+    rows = spark.range(500).selectExpr("id AS sample_id", "id % 2 AS key")
+    plan = plan_of(Lookup(spark.range(9).toDF("key"), "key").attach(rows))
+    shuffles = re.findall(r"hashpartitioning\(.*", plan)
+    assert len(shuffles) == 2 and all("_salt" in shuffle for shuffle in shuffles)
+
+
 def test_a_scan_with_enough_splits_is_left_alone(spark):
     scan = spark.range(0, 1_000, 1, spark.sparkContext.defaultParallelism)
     assert across_cores(scan, "id") is scan

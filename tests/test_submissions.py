@@ -41,6 +41,7 @@ def test_a_rerun_replaces_the_submission(spark, odd_dir, tmp_path):
     expected = {row[0]: len(row[1] or row[2]) + 0.5 for row in ODD_TABLES["test_products"]}
     assert dict(read_submission(Output.at(spark, str(tmp_path))).collect()) == expected
     (file,) = Path(current_path(spark, f"{tmp_path}/submission")).glob("*.csv")
+    assert file.name == "prices.csv"
     assert file.read_text().splitlines()[0] == "sample_id,price"
     assert price_file_check(spark, odd_dir, price_file=str(file)).first().accepted
 

@@ -1,11 +1,13 @@
 """The feature matrix against pandas, and trained models against true prices."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pricewright.operators.features import SCALED_FEATURES
 from pricewright.operators.price_model import IncompleteModel, PriceModel
@@ -70,6 +72,21 @@ def test_held_out_prices_enter_no_feature(spark, odd_dir, tmp_path):
     assert_same_rows(after.tabular.encoding.table(), before.tabular.encoding.table())
 
 
+def test_out_of_fold_encodings_replace_only_those_of_labelled_products(spark, odd_dir):
+    settings = replace(QUICK, use_images=False, out_of_fold_encodings=True)
+    products, model = fit_features(spark, odd_dir, settings)
+    found = model.transform(products)
+    assert found.select(F.size("features")).distinct().collect() == [(model.width,)]
+    statements = {
+        "train": categories_sql.TARGET_ENCODING_OUT_OF_FOLD,
+        "test": f"FROM ({categories_sql.TARGET_ENCODING_APPLY}) WHERE dataset = 'test'",
+    }
+    columns = ["sample_id", "brand_enc", "unit_enc"]
+    for dataset, statement in statements.items():
+        own = found.where(found.dataset == dataset)
+        assert_same_rows(own.select(columns), sql_rows(statement, odd_dir).select(columns))
+
+
 def test_cross_validated_learners_beat_the_median(spark, small_dir, tmp_path):
     found = training.cv_ensemble_train(spark, small_dir, output_dir=str(tmp_path)).toPandas()
     assert np.isfinite(found.pred).all()

@@ -1,17 +1,31 @@
-"""Spark ML's boosted trees, with early stopping that waits out a run of bad rounds."""
+"""Boosting with Spark ML's trees, and early stopping that waits out a run of bad rounds."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple, Self
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.util import JavaMLWritable
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright.settings import Learner
 from pricewright.sources import storage
+from pricewright.sources.scratch import checkpoint
 
-_BUDGET_GROWTH = 4
-_ROUNDS_PER_CHECKPOINT = 25
+_ROUNDS_PER_CHECKPOINT = 100
+
+
+class TreeSum(JavaModel, JavaMLWritable):
+    """A GBTRegressionModel without PySpark's wrapper per tree, which is slow to make."""
+
+
+class _Step(NamedTuple):
+    """One fitted tree in the JVM, and its weight in the sum."""
+
+    tree: Any
+    weight: float
 
 
 def rounds_to_keep(errors: Sequence[float], patience: int) -> tuple[int, int]:
@@ -25,37 +39,79 @@ def rounds_to_keep(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(errors)
 
 
-def _estimator(learner: Learner, rounds: int, seed: int) -> GBTRegressor:
+def _fit(rows: DataFrame, learner: Learner, rounds: int, seed: int) -> GBTRegressionModel:
     return GBTRegressor(
         weightCol="weight",
         lossType="squared",
         maxIter=rounds,
-        # Spark fits each tree to twice the residual.
+        # Spark fits each further tree to twice the residual.
         stepSize=learner.learning_rate / 2,
         maxDepth=learner.max_depth,
         minInstancesPerNode=learner.min_leaf_rows,
         subsamplingRate=learner.row_share,
         featureSubsetStrategy=str(float(learner.feature_share)),
         maxBins=learner.bins,
-        checkpointInterval=_ROUNDS_PER_CHECKPOINT,
         seed=seed,
-    )
-
-
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model as it was after ``count`` rounds. Only the JVM offers this constructor."""
-    if count == model.getNumTrees:
-        return model
-    trees, weights = model._java_obj.trees()[:count], model._java_obj.treeWeights()[:count]
-    construct = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    return GBTRegressionModel(construct(model.uid, trees, weights))
+    ).fit(rows)
+
+
+def _steps_of(model: GBTRegressionModel) -> list[_Step]:
+    return list(map(_Step, model._java_obj.trees(), model.treeWeights))
+
+
+def _summed(spark: SparkSession, steps: Sequence[_Step]) -> TreeSum:
+    """The model that adds up some trees. PySpark does not expose this public constructor."""
+    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(steps))
+    weights = gateway.new_array(gateway.jvm.double, len(steps))
+    for place, step in enumerate(steps):
+        trees[place], weights[place] = step
+    return TreeSum(regression.GBTRegressionModel("boosted_trees", trees, weights))
+
+
+def _residuals(rows: DataFrame, steps: Sequence[_Step]) -> DataFrame:
+    """The rows with what these trees leave unexplained as their label."""
+    if not steps:
+        return rows
+    predicted = _summed(rows.sparkSession, steps).transform(rows)
+    return predicted.withColumn("label", F.col("label") - F.col("prediction")).drop("prediction")
+
+
+def _grow_at_once(
+    rows: DataFrame, validation: DataFrame | None, learner: Learner, seed: int
+) -> tuple[list[_Step], list[float]]:
+    """Spend the whole budget in one fit, which bins the features once and is therefore cheap."""
+    model = _fit(rows, learner, learner.max_rounds, seed)
+    errors = [] if validation is None else model.evaluateEachIteration(validation, "absolute")
+    return _steps_of(model), list(errors)
+
+
+def _grow_from_mean(
+    rows: DataFrame, validation: DataFrame | None, learner: Learner, seed: int
+) -> tuple[list[_Step], list[float]]:
+    """Start at the mean label and add one shrunk tree at a time, until the stop."""
+    steps, errors = _steps_of(_fit(rows, replace(learner, max_depth=0), 1, seed)), []
+    settled = 0
+    for number in range(1, learner.max_rounds + 1):
+        (step,) = _steps_of(_fit(_residuals(rows, steps[settled:]), learner, 1, seed + number))
+        steps.append(step._replace(weight=learner.learning_rate))
+        if validation is not None:
+            left_over = _residuals(validation, steps[settled:])
+            errors.append(left_over.agg(F.avg(F.abs("label"))).first()[0])
+            if number == rounds_to_keep(errors, learner.patience)[0] + learner.patience:
+                break
+        if number % _ROUNDS_PER_CHECKPOINT == 0:
+            rows = checkpoint(_residuals(rows, steps[settled:]))
+            validation = None if validation is None else checkpoint(left_over)
+            settled = len(steps)
+    return steps, errors
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """A model as of its best round, and the validation error of every round up to the stop."""
 
-    model: GBTRegressionModel
+    model: TreeSum | GBTRegressionModel
     best_round: int
     errors: Sequence[float]
 
@@ -66,21 +122,13 @@ class BoostedTrees:
         """Fit rows of features, label and weight by squared error.
 
         With validation rows, the learner stops once their mean absolute error has not fallen for
-        ``patience`` rounds. Spark would stop at the first such round, and cannot extend a model, so
-        the budget starts small and is multiplied for as long as the stop is not in sight.
+        ``patience`` rounds; Spark's own stopping would give up at the first such round.
         """
-        if validation is None:
-            model = _estimator(learner, learner.max_rounds, seed).fit(rows)
-            return cls(model, learner.max_rounds, [])
-
-        rounds = min(2 * learner.patience, learner.max_rounds)
-        while True:
-            model = _estimator(learner, rounds, seed).fit(rows)
-            errors = list(model.evaluateEachIteration(validation, "absolute"))
-            best, last = rounds_to_keep(errors, learner.patience)
-            if last in (best + learner.patience, learner.max_rounds):
-                return cls(_first_trees(rows.sparkSession, model, best), best, errors[:last])
-            rounds = min(_BUDGET_GROWTH * rounds, learner.max_rounds)
+        grow = _grow_at_once if learner.full_first_step else _grow_from_mean
+        steps, errors = grow(rows, validation, learner, seed)
+        best, last = rounds_to_keep(errors, learner.patience) if errors else (learner.max_rounds, 0)
+        kept = steps[: best if learner.full_first_step else best + 1]
+        return cls(_summed(rows.sparkSession, kept), best, errors[:last])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees in Spark ML's format and the learning curve as JSON."""

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from pricewright.functions import csv_records
 from pricewright.functions.numbers import finite_or_null, parse_decimal, parse_integer
 from pricewright.operators.ordering import greatest_per_key
-from pricewright.sources.tables import TRAIN
+from pricewright.sources.tables import PRODUCT_KEY, TRAIN
 
 REASONS = ("field_count", "bad_id", "bad_price")
-PRODUCT_KEY = ("dataset", "sample_id")
 PRODUCT_VALUES = ("catalog_content", "image_link", "price")
 
 # The newest export wins. The rest only makes the choice among its records independent of order.
@@ -74,7 +73,7 @@ def merge_into(catalog: DataFrame, latest: DataFrame) -> DataFrame:
     stored, delivered = F.col("_stored"), F.col("_delivered")
     old = catalog.select(*PRODUCT_KEY, values.alias("_stored"))
     new = latest.select(*PRODUCT_KEY, values.alias("_delivered"), "file_id")
-    both = old.join(new, list(PRODUCT_KEY), "full")
+    both = old.join(new, PRODUCT_KEY, "full")
     outcome = (
         F.when(stored.isNull(), "inserted")
         .when(delivered.isNull() | delivered.eqNullSafe(stored), "unchanged")

@@ -9,6 +9,7 @@ from pricewright.sources.merged_table import MergedTable
 from pricewright.sources.outputs import Output
 from pricewright.sources.scratch import materialize
 from pricewright.sources.stage_cache import cache_key
+from pricewright.sources.tables import PRODUCT_KEY
 
 _SCHEMA = "dataset string, sample_id bigint, file_path string, embedding array<double>"
 
@@ -24,15 +25,14 @@ def embedding_store(output: Output, name: str, network: ImageNetwork) -> MergedT
 
 def refresh(store: MergedTable, photos: DataFrame, network: ImageNetwork) -> DataFrame:
     """Embed the listed photos that the store lacks; returns the listing with each id's outcome."""
-    identity = ["dataset", "sample_id"]
-    stored = store.read().select(*identity, F.col("file_path").alias("stored_path"))
+    stored = store.read().select(*PRODUCT_KEY, F.col("file_path").alias("stored_path"))
     outcome = (
         F.when(F.col("stored_path").isNull(), "added")
         .when(F.col("stored_path") == F.col("file_path"), "kept")
         .otherwise("replaced")
     )
-    compared = listing(photos).join(stored, identity, "left")
-    outcomes = materialize(compared.select(*identity, "file_path", outcome.alias("outcome")))
+    compared = listing(photos).join(stored, PRODUCT_KEY, "left")
+    outcomes = materialize(compared.select(*PRODUCT_KEY, "file_path", outcome.alias("outcome")))
     changed = outcomes.where(F.col("outcome") != "kept")
     if not changed.isEmpty():
         store.upsert(embed_photos(only_paths(photos, changed), network))

@@ -19,7 +19,7 @@ from pricewright.operators.networks import ImageNetwork
 from pricewright.operators.ordering import greatest_per_key
 from pricewright.sources.image_codec import decode, encode_png
 from pricewright.sources.scratch import materialize
-from pricewright.sources.tables import DATASETS
+from pricewright.sources.tables import DATASETS, PRODUCT_KEY
 
 _QUALITY = pa.struct(
     {
@@ -37,8 +37,8 @@ def in_folders(files: DataFrame, *datasets: str) -> DataFrame:
     inside = F.lit(False)
     for dataset in datasets or DATASETS:
         inside |= path.startswith(f"{dataset}/")
-    identity = {"dataset": top_folder(path), "sample_id": image_id(path)}
-    return files.where(inside).withColumns(identity)
+    named = {"dataset": top_folder(path), "sample_id": image_id(path)}
+    return files.where(inside).withColumns(named)
 
 
 def product_photos(files: DataFrame, *datasets: str) -> DataFrame:
@@ -57,7 +57,7 @@ def listing(files: DataFrame) -> DataFrame:
 
 def used_photos(photos: DataFrame) -> DataFrame:
     """Of each id's photos, the row that ``listing`` picks."""
-    return greatest_per_key(photos, ["dataset", "sample_id"], ["file_path"])
+    return greatest_per_key(photos, PRODUCT_KEY, ["file_path"])
 
 
 def only_paths(files: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -112,9 +112,8 @@ def embed_photos(photos: DataFrame, network: ImageNetwork, *keep: str) -> DataFr
 
 def embed_products(products: DataFrame, photos: DataFrame, network: ImageNetwork) -> DataFrame:
     """Every product's embedding and ``imputed``, true where it is its dataset's mean instead."""
-    identity = ["dataset", "sample_id"]
     embedded = used_photos(embed_photos(photos, network)).drop("file_path")
-    found = materialize(products.select(identity).join(embedded, identity, "left"))
+    found = materialize(products.select(PRODUCT_KEY).join(embedded, PRODUCT_KEY, "left"))
     return fill_with_means(found, network.width)
 
 

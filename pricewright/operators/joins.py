@@ -53,6 +53,12 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = fits_broadcast(table)
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop rows without a match early if that needs no shuffle; otherwise keep them all."""
+        if not self.is_small:
+            return rows
+        return rows.join(F.broadcast(self.table.select(self.keys)), self.keys, "left_semi")
+
     def attach(self, rows: DataFrame, identity: Sequence[str] = ("sample_id",)) -> DataFrame:
         """Left-join the table to the rows.
 

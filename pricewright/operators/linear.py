@@ -59,18 +59,20 @@ class Standardized(NamedTuple):
     gram: np.ndarray
     with_label: np.ndarray
     label_mean: float
+    label_scale: float
 
     @classmethod
     def of(cls, moments: np.ndarray, columns: Sequence[int]) -> Self:
-        """Standardize the given positions of the feature vector."""
-        at, n_rows = np.asarray(columns, int) + 1, moments[0, 0]
-        means, label_mean = moments[0, at] / n_rows, moments[0, -1] / n_rows
-        gram = moments[np.ix_(at, at)] - n_rows * np.outer(means, means)
-        varies = gram.diagonal() > 1e-10 * moments.diagonal()[at]
-        scales = np.zeros(len(at))
-        scales[varies] = np.sqrt(n_rows / gram.diagonal()[varies])
-        with_label = (moments[at, -1] - n_rows * means * label_mean) * scales
-        return cls(means, scales, gram * np.outer(scales, scales), with_label, label_mean)
+        """Standardize the given positions of the feature vector. The label is only centred."""
+        at, n_rows = np.append(np.asarray(columns, int) + 1, -1), moments[0, 0]
+        means = moments[0, at] / n_rows
+        centred = moments[np.ix_(at, at)] - n_rows * np.outer(means, means)
+        varies = centred.diagonal() > 1e-10 * moments.diagonal()[at]
+        every_scale = np.zeros(len(at))
+        every_scale[varies] = np.sqrt(n_rows / centred.diagonal()[varies])
+        scales = every_scale[:-1]
+        gram, with_label = centred[:-1, :-1] * np.outer(scales, scales), centred[-1, :-1] * scales
+        return cls(means[:-1], scales, gram, with_label, float(means[-1]), float(every_scale[-1]))
 
 
 class Ridge(NamedTuple):
@@ -92,18 +94,9 @@ class Ridge(NamedTuple):
         coefficients[columns] = slopes
         return cls(float(found.label_mean - slopes @ found.means), coefficients.tolist())
 
-
-def strongest(moments: np.ndarray, columns: Sequence[int], count: int) -> list[int]:
-    """The ``count`` positions that correlate most with the label, in ascending order."""
-    strength = np.abs(Standardized.of(moments, columns).with_label)
-    return sorted(columns[place] for place in np.argsort(-strength, kind="stable")[:count])
-
-
-def apply_all(models: Sequence[Ridge], features: np.ndarray) -> np.ndarray:
-    """A column of estimates per model. No row's result depends on the rest of its batch."""
-    coefficients = np.array([model.coefficients for model in models]).T
-    products = (tempered(features)[:, None] @ coefficients)[:, 0]
-    return products + [model.intercept for model in models]
+    def of(self, features: np.ndarray) -> np.ndarray:
+        """The estimates for a batch of tempered features, each from its own row alone."""
+        return np.vecdot(features, np.array(self.coefficients)) + self.intercept
 
 
 def estimates(models: Sequence[Ridge]) -> Column:
@@ -111,7 +104,8 @@ def estimates(models: Sequence[Ridge]) -> Column:
     width = len(models[0].coefficients)
 
     @F.arrow_udf("array<double>")
-    def estimate(features: pa.Array) -> pa.Array:
-        return to_vectors(apply_all(models, to_matrix(features, width)))
+    def estimate(vectors: pa.Array) -> pa.Array:
+        features = tempered(to_matrix(vectors, width))
+        return to_vectors(np.column_stack([model.of(features) for model in models]))
 
     return estimate("features")

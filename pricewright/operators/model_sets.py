@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from pricewright.operators.arrays import to_matrix, to_vectors
 from pricewright.operators.boosting import BoostedTrees
 from pricewright.operators.concurrency import side_by_side
-from pricewright.operators.linear import Ridge, apply_all, moments_by_part, strongest
+from pricewright.operators.linear import moments_by_part, tempered
+from pricewright.operators.tree_inputs import TreeInputs
 from pricewright.settings import Learner, Settings
 from pricewright.sources import storage
 from pricewright.sources.scratch import materialize
 
 # Trees start a task per partition for every level, which only pays for enough rows.
 _FEWEST_ROWS_PER_TASK = 50_000
-_COARSE_STEPS = 64
 
 
 class Split(NamedTuple):
@@ -39,59 +39,27 @@ class Split(NamedTuple):
     columns: Sequence[int] | None = None
 
 
-class TreeInputs(NamedTuple):
-    """What the trees of one split see: some features, perhaps after a linear summary of more."""
-
-    columns: Sequence[int]
-    summary: Ridge | None = None
-
-
 def _choose_inputs(
-    rows: DataFrame, width: int, parts: int, splits: Sequence[Split], count: int | None
+    by_part: np.ndarray, splits: Sequence[Split], count: int | None
 ) -> list[TreeInputs]:
-    """Each split's inputs, chosen on the rows that it fits and on no others."""
-    allowed = [range(width) if split.columns is None else split.columns for split in splits]
-    if count is None:
-        return [TreeInputs(list(columns)) for columns in allowed]
-    by_part = moments_by_part(rows, parts, width)
+    """Each split's inputs, chosen on the moments of the rows that it fits and of no others."""
     chosen = []
-    for split, columns in zip(splits, allowed):
-        moments = sum(weight * by_part[part] for part, weight in split.weights.items())
-        kept = strongest(moments, columns, count - 1)
-        chosen.append(TreeInputs(kept, Ridge.solve(moments, columns)))
+    for weights, _, columns in splits:
+        moments = sum(weight * by_part[part] for part, weight in weights.items())
+        if moments[0, 0] == 0:
+            raise ValueError("There are too few labelled products to train on")
+        chosen.append(TreeInputs.choose(moments, columns, count))
     return chosen
 
 
-def _picked(columns: Sequence[int]) -> Column:
-    """Some positions of ``features``, cut out in runs of neighbours."""
-    runs = (list(run) for _, run in groupby(enumerate(columns), lambda pair: pair[1] - pair[0]))
-    return F.concat(*(F.slice("features", run[0][1] + 1, len(run)) for run in runs))
-
-
-def _coarse(values: np.ndarray) -> np.ndarray:
-    """Values to about two digits. Spark bins them anyway, and first counts each distinct one."""
-    fractions, exponents = np.frexp(values)
-    rounded = np.rint(fractions * _COARSE_STEPS) / _COARSE_STEPS
-    return np.ldexp(rounded, exponents).astype(np.float32)
-
-
 def _with_inputs(rows: DataFrame, inputs: Sequence[TreeInputs]) -> DataFrame:
     """Replace ``features`` with the inputs of each split, as _inputs0, _inputs1 and so on."""
     names = [f"_inputs{number}" for number in range(len(inputs))]
-    if inputs[0].summary is None:
-        picked = {name: _picked(one.columns) for name, one in zip(names, inputs)}
-        return rows.withColumns(picked).drop("features")
-
-    summaries = [one.summary for one in inputs]
 
-    @F.arrow_udf(", ".join(f"{name} array<float>" for name in names))
+    @F.arrow_udf(", ".join(f"{name} array<tinyint>" for name in names))
     def condense(vectors: pa.Array) -> pa.Array:
-        features = to_matrix(vectors, len(summaries[0].coefficients))
-        condensed = (
-            _coarse(np.column_stack([estimate, features[:, one.columns]]))
-            for estimate, one in zip(apply_all(summaries, features).T, inputs)
-        )
-        return pa.StructArray.from_arrays(list(map(to_vectors, condensed)), names)
+        features = tempered(to_matrix(vectors, len(vectors[0])))
+        return pa.StructArray.from_arrays([to_vectors(one.of(features)) for one in inputs], names)
 
     condensed = rows.withColumn("_condensed", condense("features"))
     return condensed.select("*", "_condensed.*").drop("features", "_condensed")
@@ -135,22 +103,18 @@ class ModelSet:
         """
         named = {part for split in splits for part in (*split.weights, split.validation or 0)}
         in_use = rows.where(F.col("part").isin(sorted(named)))
-        inputs = _choose_inputs(in_use, width, max(named) + 1, splits, settings.tree_inputs)
-        rows = _with_inputs(rows, inputs)
-        if settings.tree_inputs is not None:
-            rows = materialize(rows)
-        sizes = dict(rows.groupBy("part").count().collect())
+        by_part = moments_by_part(in_use, max(named) + 1, width)
+        inputs = _choose_inputs(by_part, splits, settings.tree_inputs)
+        rows = materialize(_with_inputs(rows, inputs))
+
+        def subset(number: int, weights: Mapping[int, float]) -> DataFrame | None:
+            size = sum(by_part[part, 0, 0] for part in weights)
+            return _training_rows(rows, number, weights, size) if size else None
 
         def fit(learner: Learner, number: int) -> BoostedTrees:
             weights, held_out, _ = splits[number]
-            size = sum(sizes.get(part, 0) for part in weights)
-            if size == 0:
-                raise ValueError("There are too few labelled products to train on")
-            validation = None
-            if held_out is not None and held_out in sizes:
-                validation = _training_rows(rows, number, {held_out: 1}, sizes[held_out])
-            training = _training_rows(rows, number, weights, size)
-            return BoostedTrees.fit(training, validation, learner, settings.seed)
+            validation = None if held_out is None else subset(number, {held_out: 1.0})
+            return BoostedTrees.fit(subset(number, weights), validation, learner, settings.seed)
 
         trees = _for_every_model(
             rows.sparkSession, learners, len(splits), lambda name, at: fit(learners[name], at)
@@ -198,10 +162,7 @@ class ModelSet:
             return BoostedTrees.load(spark, f"{path}/learner={name}/split={number}")
 
         contents = storage.read_json(spark, f"{path}/contents.json")
-        inputs = [
-            TreeInputs(columns, summary and Ridge(*summary))
-            for columns, summary in contents["inputs"]
-        ]
+        inputs = [TreeInputs.from_json(fields) for fields in contents["inputs"]]
         return cls(inputs, _for_every_model(spark, contents["learners"], len(inputs), load_one))
 
 

@@ -27,6 +27,7 @@ from pricewright.sources.outputs import Output
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import (
     DATASETS,
+    PRODUCT_KEY,
     TRAIN,
     across_cores,
     read_catalog,
@@ -56,20 +57,19 @@ def image_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file is skipped for its name, is of no product, duplicates another, is unreadable or is used.
     """
-    identity = ["dataset", "sample_id"]
     files = across_cores(images.in_folders(read_images(spark, data_dir)), "file_path")
     n_bytes = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
     readable = images.quality(F.col("content")).isNotNull()
     per_id = (
         files.withColumns({"n_bytes": n_bytes, "readable": readable})
-        .groupBy(identity)
+        .groupBy(PRODUCT_KEY)
         .agg(
             F.count("*").alias("n_files"),
             F.sum("n_bytes").alias("n_bytes"),
             F.max(F.struct("file_path", "n_bytes", "readable")).alias("picked"),
         )
     )
-    products = read_catalogs(spark, data_dir).select(*identity, F.lit(True).alias("is_product"))
+    products = read_catalogs(spark, data_dir).select(*PRODUCT_KEY, F.lit(True).alias("is_product"))
 
     def tally(status: Column, count: Column, size: Column) -> Column:
         return F.struct(status.alias("status"), count.alias("n_files"), size.alias("n_bytes"))
@@ -85,7 +85,7 @@ def image_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     ).otherwise(F.array(tally(unclaimed, all_files, all_bytes)))
     return (
-        per_id.join(products, identity, "left")
+        per_id.join(products, PRODUCT_KEY, "left")
         .select("dataset", F.inline(tallies))
         .where(F.col("n_files") > 0)
         .groupBy("dataset", "status")
@@ -154,10 +154,10 @@ def image_embed_quality_weighted(
     The weight of a product's own vector falls from 1 as its photo gets smaller than the network's
     input, darker than ``dark_below`` or flatter than ``flat_below``. Without a photo it is 0.
     """
-    network, identity = network or read_network(spark, data_dir), ["dataset", "sample_id"]
+    network = network or read_network(spark, data_dir)
     quality = images.quality(F.col("content"))
     size, light, contrast = (
-        F.least(share, F.lit(1.0))
+        F.when(share > 1, 1.0).otherwise(share)
         for share in (
             F.least(quality.width, quality.height) / network.side,
             quality.brightness / dark_below,
@@ -166,12 +166,12 @@ def image_embed_quality_weighted(
     )
     weighed = read_photos(spark, data_dir).withColumn("weight", size * light * contrast)
     embedded = images.used_photos(images.embed_photos(weighed, network, "weight"))
-    products = read_catalogs(spark, data_dir).select(identity).join(embedded, identity, "left")
-    products = materialize(products).fillna({"weight": 0.0})
+    products = read_catalogs(spark, data_dir).select(PRODUCT_KEY)
+    products = materialize(products.join(embedded, PRODUCT_KEY, "left")).fillna({"weight": 0.0})
 
     usual, weight = stand_in(mean_values(products, network.width)), F.col("weight")
     drawn = F.zip_with("embedding", usual, lambda own, mean: weight * own + (1 - weight) * mean)
-    return products.select(*identity, weight, F.coalesce(drawn, usual).alias("embedding"))
+    return products.select(*PRODUCT_KEY, weight, F.coalesce(drawn, usual).alias("embedding"))
 
 
 def image_embed_refresh(

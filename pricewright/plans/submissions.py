@@ -7,6 +7,7 @@ from pricewright.functions.hashing import id_bucket
 from pricewright.functions.predictors import Predictor, random_predictor
 from pricewright.functions.prices import blend, is_usable_price, smape, to_clipped_price
 from pricewright.operators.blending import best_weight
+from pricewright.operators.concurrency import side_by_side
 from pricewright.operators.parsing import labelled
 from pricewright.operators.submissions import (
     FAULTS,
@@ -17,6 +18,7 @@ from pricewright.operators.submissions import (
 )
 from pricewright.plans.evaluation import fold_average, oof_align
 from pricewright.settings import SEED
+from pricewright.sources.locations import Locations
 from pricewright.sources.outputs import Output
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import (
@@ -38,6 +40,7 @@ def baseline_price_run(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    test: str | None = None,
     predictor: Predictor | None = None,
     seed: int = SEED,
     single_file: bool = False,
@@ -45,7 +48,8 @@ def baseline_price_run(
     """Price the test catalog with any predictor, by default at random, and save ``submission``."""
     output, predict = Output.at(spark, output_dir), predictor or random_predictor(seed)
     price = predict(F.col("sample_id"), F.col("catalog_content"), F.col("image_link"))
-    prices = read_catalog(spark, data_dir, TEST).withColumn("price", price.cast("double"))
+    catalog = Locations.under(data_dir, test=test).catalog(spark, TEST)
+    prices = catalog.withColumn("price", price.cast("double"))
     submitted = write_submission(prices, output, single_file)
     output.report("submission", prices=submitted.count())
     return submitted
@@ -53,11 +57,17 @@ def baseline_price_run(
 
 def _logged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored price per test product: the tuned blend, else one learner, else the train mean."""
-    weight_a = best_weight(oof_align(spark, data_dir)).weight_a
-    mean_label = labelled(read_catalog(spark, data_dir, TRAIN)).agg(F.avg("label")).first()[0]
-    label = F.coalesce(blend(weight_a), "pred_a", "pred_b", F.lit(mean_label or 0.0))
-    averages = fold_average(spark, data_dir)
-    return materialize(averages.select("sample_id", to_clipped_price(label).alias("price")))
+    train = labelled(read_catalog(spark, data_dir, TRAIN))
+    best, (mean_label,), averages = side_by_side(
+        spark,
+        [
+            lambda: best_weight(oof_align(spark, data_dir)),
+            lambda: train.agg(F.avg("label")).first(),
+            lambda: materialize(fold_average(spark, data_dir)),
+        ],
+    )
+    label = F.coalesce(blend(best.weight_a), "pred_a", "pred_b", F.lit(mean_label or 0.0))
+    return averages.select("sample_id", to_clipped_price(label).alias("price"))
 
 
 def submission_write(

@@ -30,7 +30,11 @@ TEXT = TextSettings()
 
 @dataclass(frozen=True)
 class Learner:
-    """A boosted-tree learner, which stops after ``patience`` rounds without improvement."""
+    """A boosted-tree learner, which stops after ``patience`` rounds without improvement.
+
+    It starts from the mean label and shrinks every tree by the learning rate. ``full_first_step``
+    leaves the first tree unshrunk: a head start for a few shallow trees, but deep ones overfit.
+    """
 
     max_rounds: int
     learning_rate: float
@@ -39,7 +43,8 @@ class Learner:
     row_share: float = 0.85
     feature_share: float = 0.85
     patience: int = 150
-    bins: int = 64
+    bins: int = 32
+    full_first_step: bool = False
 
 
 @dataclass(frozen=True)
@@ -86,7 +91,11 @@ FULL = Settings()
 # Every level of every tree is a pass over the products. The linear summary does in one pass most
 # of what thousands of small steps would, so a few trees on top of it are enough for everyday runs.
 QUICK = Settings(
-    learner_a=Learner(max_rounds=6, learning_rate=0.3, min_leaf_rows=25, max_depth=4, bins=32),
-    learner_b=Learner(max_rounds=8, learning_rate=0.4, min_leaf_rows=3, max_depth=3, bins=32),
+    learner_a=Learner(
+        max_rounds=6, learning_rate=0.3, min_leaf_rows=25, max_depth=4, full_first_step=True
+    ),
+    learner_b=Learner(
+        max_rounds=8, learning_rate=0.4, min_leaf_rows=3, max_depth=3, full_first_step=True
+    ),
     tree_inputs=24,
 )

@@ -47,7 +47,7 @@ def make_session_folder(spark: SparkSession, path: str) -> None:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of few entries; none if the folder is missing."""
+    """The sorted names in a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []

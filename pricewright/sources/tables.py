@@ -1,18 +1,26 @@
 """The input tables: ``<name>.parquet`` files or folders, always read with a fixed schema."""
 
+import logging
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricewright.sources import storage
+
+log = logging.getLogger(__name__)
+
 TRAIN = "train"
 TEST = "test"
 DATASETS = (TRAIN, TEST)
+# An id is unique only within its catalog.
+PRODUCT_KEY = ["dataset", "sample_id"]
 
 SCHEMAS = {
     "train_products": "sample_id bigint, catalog_content string, image_link string, price double",
@@ -72,7 +80,10 @@ def read_parameters(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
-    """The stop list, sorted."""
+    """The stop list, sorted. A data folder without one gets Spark's English list."""
+    if not storage.exists(spark, f"{data_dir}/stop_words.parquet"):
+        log.warning("%s has no stop_words table; using Spark's English list", data_dir)
+        return tuple(sorted(StopWordsRemover.loadDefaultStopWords("english")))
     return tuple(sorted(row.word for row in read_parameters(spark, data_dir, "stop_words")))
 
 

@@ -12,7 +12,7 @@ from pricewright.operators.target_encoding import CATEGORIES, LABEL_SUMS, Target
 from pricewright.plans.inputs import read_network
 from pricewright.sources.merged_table import MergedTable
 from pricewright.sources.outputs import Output
-from pricewright.sources.tables import across_cores
+from pricewright.sources.tables import PRODUCT_KEY, across_cores
 from pricewright.streaming.runner import CATCH_UP, Pace, held, run, stream_table, summed_by
 
 
@@ -24,7 +24,7 @@ def product_table(output: Output) -> MergedTable:
         "dataset string, sample_id bigint, exported_at timestamp_ntz, file_id bigint, "
         "item_name string, brand string, unit string, value double, "
         "image_link string, price double",
-        lambda rows: greatest_per_key(rows, ["dataset", "sample_id"], ["exported_at", "file_id"]),
+        lambda rows: greatest_per_key(rows, PRODUCT_KEY, ["exported_at", "file_id"]),
     )
 
 

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,11 +21,29 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["odd_dir", "small_dir", "empty_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folder):
+    """The coming results of the selected jobs. Each uses few cores, so several run at once."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "results" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name])
+            for name in dict.fromkeys(selected)
+        }
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "empty_dir"])
-def test_job_equals_its_statement(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(JOBS[name](spark, folder), sql_rows(STATEMENTS[name], folder))
+def test_job_equals_its_statement(folder, results, name):
+    assert_same_rows(results[name].result(), sql_rows(STATEMENTS[name], folder))
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,7 @@ from pricewright.operators.text_components import TextModel
 from pricewright.plans.categories import category_cardinality_approx
 from pricewright.plans.inputs import parsed_for_text, per_dataset, term_rules
 from pricewright.plans.text import (
+    ngram_counts,
     sentence_embed,
     svd_explained_variance,
     text_svd_features,
@@ -75,6 +76,12 @@ def test_without_a_vocabulary_there_are_no_components(spark, tmp_path):
     assert [row["components"] for row in found] == [[], []]
 
 
+def test_a_folder_without_a_stop_list_gets_an_english_one(spark, tmp_path):
+    folder = write_tables(tmp_path, train_products=[(1, listing("Tea for the road"))])
+    terms = {row.term for row in ngram_counts(spark, folder).collect()}
+    assert terms == {"tea", "road", "tea road"}
+
+
 def test_the_cap_keeps_the_most_frequent_terms_and_then_the_smaller(spark, tmp_path):
     folder = catalog_of(tmp_path, "zz zz éé bb once", "zz éé bb")
     kept = tfidf_vocabulary(spark, folder, text=replace(TEXT, max_terms=2, max_words=1))

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.jobs import all_jobs
-from pricewright.operators.networks import onnx_network
+from pricewright.operators.images.networks import onnx_network
 from pricewright.session import start_session
 from pricewright.settings import FULL
 from pricewright.sources.outputs import Output

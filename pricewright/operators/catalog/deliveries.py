@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions import csv_records
 from pricewright.functions.numbers import finite_or_null, parse_decimal, parse_integer
-from pricewright.operators.ordering import greatest_per_key
+from pricewright.operators.common.ordering import greatest_per_key
 from pricewright.sources.tables import PRODUCT_KEY, TRAIN
 
 REASONS = ("field_count", "bad_id", "bad_price")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.functions.prices import is_usable_price, to_label
-from pricewright.operators.images import listing
+from pricewright.operators.images.photos import listing
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import TRAIN
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from pricewright.operators.arrays import Batches
+from pricewright.operators.common.arrays import Batches
 from pricewright.sources.scratch import materialize
 
 

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.hashing import id_bucket
 from pricewright.functions.prices import to_label
-from pricewright.operators.concurrency import side_by_side
-from pricewright.operators.imputation import VECTOR_WIDTH, fill_vectors, mean_values, with_vectors
-from pricewright.operators.one_hot import OneHotSlots
-from pricewright.operators.parsing import with_fields, with_numeric_features
-from pricewright.operators.preparation import takes_part
-from pricewright.operators.scaling import RobustScaler
-from pricewright.operators.target_encoding import FoldEncodings, TargetEncoding
-from pricewright.operators.text_components import TextModel
+from pricewright.operators.catalog.parsing import with_fields, with_numeric_features
+from pricewright.operators.catalog.preparation import takes_part
+from pricewright.operators.common.concurrency import side_by_side
+from pricewright.operators.features.one_hot import OneHotSlots
+from pricewright.operators.features.scaling import RobustScaler
+from pricewright.operators.features.target_encoding import FoldEncodings, TargetEncoding
+from pricewright.operators.images.imputation import (
+    VECTOR_WIDTH,
+    fill_vectors,
+    mean_values,
+    with_vectors,
+)
+from pricewright.operators.text.components import TextModel
 from pricewright.settings import FOLDS, Settings
 from pricewright.sources import storage
 from pricewright.sources.scratch import checkpoint, materialize

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.catalog import UNKNOWN
-from pricewright.operators.joins import Lookup
-from pricewright.operators.target_encoding import by_category, look_up_category
+from pricewright.operators.common.joins import Lookup
+from pricewright.operators.features.target_encoding import by_category, look_up_category
 from pricewright.sources import storage
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import small_table

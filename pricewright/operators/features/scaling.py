@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.ordering import exact_quantiles
+from pricewright.operators.common.ordering import exact_quantiles
 from pricewright.sources import storage
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions import vectors
-from pricewright.operators.joins import Lookup
+from pricewright.operators.common.joins import Lookup
 from pricewright.settings import SMOOTHING
 from pricewright.sources import storage
 from pricewright.sources.scratch import materialize

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.images import embed_photos, listing, only_paths, used_photos
-from pricewright.operators.networks import ImageNetwork
+from pricewright.operators.images.networks import ImageNetwork
+from pricewright.operators.images.photos import embed_photos, listing, only_paths, used_photos
 from pricewright.sources.merged_table import MergedTable
 from pricewright.sources.outputs import Output
 from pricewright.sources.scratch import materialize

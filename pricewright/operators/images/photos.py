@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.paths import image_id, top_folder
-from pricewright.operators.arrays import to_vectors
-from pricewright.operators.imputation import fill_with_means
-from pricewright.operators.joins import broadcast_if_small
-from pricewright.operators.networks import ImageNetwork
-from pricewright.operators.ordering import greatest_per_key
+from pricewright.operators.common.arrays import to_vectors
+from pricewright.operators.common.joins import broadcast_if_small
+from pricewright.operators.common.ordering import greatest_per_key
+from pricewright.operators.images.imputation import fill_with_means
+from pricewright.operators.images.networks import ImageNetwork
 from pricewright.sources.image_codec import decode, encode_png
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import DATASETS, PRODUCT_KEY

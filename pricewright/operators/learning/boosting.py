@@ -17,10 +17,6 @@ from pricewright.sources.scratch import checkpoint
 _ROUNDS_PER_CHECKPOINT = 100
 
 
-class TreeSum(JavaModel, JavaMLWritable):
-    """A GBTRegressionModel without PySpark's wrapper per tree, which is slow to make."""
-
-
 class _Step(NamedTuple):
     """One fitted tree in the JVM, and its weight in the sum."""
 
@@ -28,6 +24,25 @@ class _Step(NamedTuple):
     weight: float
 
 
+class TreeSum(JavaModel, JavaMLWritable):
+    """A GBTRegressionModel without PySpark's wrapper per tree, which is slow to make."""
+
+    def steps(self) -> list[_Step]:
+        """The trees in the order in which they were added."""
+        return list(map(_Step, self._java_obj.trees(), self._java_obj.treeWeights()))
+
+    def errors(self, rows: DataFrame) -> list[float]:
+        """The rows' mean absolute error after each tree."""
+        return list(self._call_java("evaluateEachIteration", rows, "absolute"))
+
+
+class _Regressor(GBTRegressor):
+    """Spark's boosted-tree estimator, returning a ``TreeSum``."""
+
+    def _create_model(self, java_model: Any) -> TreeSum:
+        return TreeSum(java_model)
+
+
 def rounds_to_keep(errors: Sequence[float], patience: int) -> tuple[int, int]:
     """The earliest best round and the last round, from 1, of a learner with these errors."""
     best = 1
@@ -39,8 +54,8 @@ def rounds_to_keep(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(errors)
 
 
-def _fit(rows: DataFrame, learner: Learner, rounds: int, seed: int) -> GBTRegressionModel:
-    return GBTRegressor(
+def _fit(rows: DataFrame, learner: Learner, rounds: int, seed: int) -> TreeSum:
+    return _Regressor(
         weightCol="weight",
         lossType="squared",
         maxIter=rounds,
@@ -55,10 +70,6 @@ def _fit(rows: DataFrame, learner: Learner, rounds: int, seed: int) -> GBTRegres
     ).fit(rows)
 
 
-def _steps_of(model: GBTRegressionModel) -> list[_Step]:
-    return list(map(_Step, model._java_obj.trees(), model.treeWeights))
-
-
 def _summed(spark: SparkSession, steps: Sequence[_Step]) -> TreeSum:
     """The model that adds up some trees. PySpark does not expose this public constructor."""
     gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
@@ -82,18 +93,17 @@ def _grow_at_once(
 ) -> tuple[list[_Step], list[float]]:
     """Spend the whole budget in one fit, which bins the features once and is therefore cheap."""
     model = _fit(rows, learner, learner.max_rounds, seed)
-    errors = [] if validation is None else model.evaluateEachIteration(validation, "absolute")
-    return _steps_of(model), list(errors)
+    return model.steps(), [] if validation is None else model.errors(validation)
 
 
 def _grow_from_mean(
     rows: DataFrame, validation: DataFrame | None, learner: Learner, seed: int
 ) -> tuple[list[_Step], list[float]]:
     """Start at the mean label and add one shrunk tree at a time, until the stop."""
-    steps, errors = _steps_of(_fit(rows, replace(learner, max_depth=0), 1, seed)), []
+    steps, errors = _fit(rows, replace(learner, max_depth=0), 1, seed).steps(), []
     settled = 0
     for number in range(1, learner.max_rounds + 1):
-        (step,) = _steps_of(_fit(_residuals(rows, steps[settled:]), learner, 1, seed + number))
+        (step,) = _fit(_residuals(rows, steps[settled:]), learner, 1, seed + number).steps()
         steps.append(step._replace(weight=learner.learning_rate))
         if validation is not None:
             left_over = _residuals(validation, steps[settled:])

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.vectors import constant_vector
-from pricewright.operators.arrays import Batches, to_matrix
-from pricewright.operators.joins import Lookup
-from pricewright.operators.linear import Ridge, moments_by_part, moments_of, tempered
+from pricewright.operators.common.arrays import Batches, to_matrix
+from pricewright.operators.common.joins import Lookup
+from pricewright.operators.learning.linear import Ridge, moments_by_part, moments_of, tempered
 from pricewright.sources import storage
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import task_count

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.arrays import Batches, sum_over_partitions, to_matrix, to_vectors
+from pricewright.operators.common.arrays import Batches, sum_over_partitions, to_matrix, to_vectors
 
 # The penalty on standardized features that suits a model explaining about 2/3 of the variance.
 _PENALTY_PER_FEATURE = 0.5

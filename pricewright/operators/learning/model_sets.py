@@ -18,11 +18,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.arrays import to_matrix, to_vectors
-from pricewright.operators.boosting import BoostedTrees
-from pricewright.operators.concurrency import side_by_side
-from pricewright.operators.linear import moments_by_part, tempered
-from pricewright.operators.tree_inputs import TreeInputs
+from pricewright.operators.common.arrays import to_matrix, to_vectors
+from pricewright.operators.common.concurrency import side_by_side
+from pricewright.operators.learning.boosting import BoostedTrees
+from pricewright.operators.learning.linear import moments_by_part, tempered
+from pricewright.operators.learning.tree_inputs import TreeInputs
 from pricewright.settings import Learner, Settings
 from pricewright.sources import storage
 from pricewright.sources.scratch import materialize

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions import vectors
-from pricewright.operators.linear import Ridge, estimates, moments_by_part
-from pricewright.operators.ordering import exact_quantiles
-from pricewright.operators.sampling import shuffled_fold
+from pricewright.operators.common.ordering import exact_quantiles
+from pricewright.operators.common.sampling import shuffled_fold
+from pricewright.operators.learning.linear import Ridge, estimates, moments_by_part
 from pricewright.settings import Settings
 from pricewright.sources.scratch import materialize
 

@@ -5,7 +5,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from pricewright.operators.linear import Ridge, Standardized
+from pricewright.operators.learning.linear import Ridge, Standardized
 
 # Spark bins every input, after counting its distinct values. Steps much finer than the bins lose
 # nothing, make that count cheap, and fit an input into one byte.

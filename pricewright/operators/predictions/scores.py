@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.functions import vectors
 from pricewright.functions.numbers import is_finite
 from pricewright.functions.prices import blend
-from pricewright.operators.parsing import labelled
+from pricewright.operators.catalog.parsing import labelled
 from pricewright.settings import FOLDS, LEARNERS
 
 

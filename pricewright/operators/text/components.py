@@ -8,9 +8,9 @@ from typing import Any, Self
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from pricewright.operators.arrays import load_array, save_array
-from pricewright.operators.decomposition import decompose, projection
-from pricewright.operators.tfidf import Vocabulary
+from pricewright.operators.common.arrays import load_array, save_array
+from pricewright.operators.text.decomposition import decompose, projection
+from pricewright.operators.text.tfidf import Vocabulary
 from pricewright.settings import SEED, TextSettings
 from pricewright.sources import storage
 from pricewright.sources.scratch import checkpoint

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.arrays import (
+from pricewright.operators.common.arrays import (
     Batches,
     SparseRows,
     sum_over_partitions,

@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.arrays import to_matrix, to_vectors, unit_rows
-from pricewright.operators.decomposition import decompose, projection
-from pricewright.operators.networks import start_onnx_session
-from pricewright.operators.terms import TermRules
-from pricewright.operators.tfidf import Vocabulary, most_frequent
+from pricewright.operators.common.arrays import to_matrix, to_vectors, unit_rows
+from pricewright.operators.images.networks import start_onnx_session
+from pricewright.operators.text.decomposition import decompose, projection
+from pricewright.operators.text.terms import TermRules
+from pricewright.operators.text.tfidf import Vocabulary, most_frequent
 from pricewright.settings import SEED, TextSettings
 from pricewright.sources import storage
 from pricewright.sources.scratch import checkpoint, materialize

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions import catalog
-from pricewright.operators.arrays import Batches
+from pricewright.operators.common.arrays import Batches
 
 
 class Occurrences(NamedTuple):

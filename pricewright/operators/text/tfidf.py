@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.arrays import ArrowColumn, SparseRows, pack, unpack
-from pricewright.operators.terms import TermRules, full_text_tokens, tally
+from pricewright.operators.common.arrays import ArrowColumn, SparseRows, pack, unpack
+from pricewright.operators.text.terms import TermRules, full_text_tokens, tally
 from pricewright.settings import TextSettings
 from pricewright.sources import storage
 

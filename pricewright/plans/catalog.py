@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from pricewright.functions import catalog
 from pricewright.functions.hashing import id_bucket
-from pricewright.operators.joins import with_every_key
-from pricewright.operators.parsing import NUMERIC_FEATURES, with_fields, with_numeric_features
-from pricewright.operators.preparation import prepare
-from pricewright.operators.sampling import draw, shuffled_fold
+from pricewright.operators.catalog.parsing import (
+    NUMERIC_FEATURES,
+    with_fields,
+    with_numeric_features,
+)
+from pricewright.operators.catalog.preparation import prepare
+from pricewright.operators.common.joins import with_every_key
+from pricewright.operators.common.sampling import draw, shuffled_fold
 from pricewright.settings import DEBUG_PRODUCTS, FOLDS, SEED
 from pricewright.sources.image_folders import read_images
 from pricewright.sources.outputs import Output

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from pricewright.functions.hashing import id_bucket
 from pricewright.functions.prices import blend, smape, to_clipped_price, to_label, to_price
 from pricewright.functions.vectors import constant_vector
-from pricewright.operators.blending import TIE_DECIMALS, best_weight
-from pricewright.operators.joins import with_every_key
-from pricewright.operators.one_hot import MOST_SLOTS, OneHotSlots
-from pricewright.operators.parsing import labelled, with_fields
-from pricewright.operators.submissions import deliver
-from pricewright.operators.target_encoding import (
+from pricewright.operators.catalog.parsing import labelled, with_fields
+from pricewright.operators.common.joins import with_every_key
+from pricewright.operators.features.one_hot import MOST_SLOTS, OneHotSlots
+from pricewright.operators.features.target_encoding import (
     CATEGORIES,
     FoldEncodings,
     TargetEncoding,
     by_category,
 )
+from pricewright.operators.predictions.blending import TIE_DECIMALS, best_weight
+from pricewright.operators.predictions.submissions import deliver
 from pricewright.plans.inputs import per_dataset, term_rules
 from pricewright.settings import FOLDS, TEXT, TextSettings
 from pricewright.sources.outputs import Output

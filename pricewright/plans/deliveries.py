@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.deliveries import (
+from pricewright.operators.catalog.deliveries import (
     REASONS,
     accepted,
     latest_versions,

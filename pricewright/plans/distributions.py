@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.prices import is_usable_price, to_label
-from pricewright.operators.joins import with_every_key
-from pricewright.operators.ordering import exact_quantiles, running_totals
-from pricewright.operators.parsing import NUMERIC_FEATURES, with_fields, with_numeric_features
-from pricewright.operators.scaling import RobustScaler, by_feature, quartiles
+from pricewright.operators.catalog.parsing import (
+    NUMERIC_FEATURES,
+    with_fields,
+    with_numeric_features,
+)
+from pricewright.operators.common.joins import with_every_key
+from pricewright.operators.common.ordering import exact_quantiles, running_totals
+from pricewright.operators.features.scaling import RobustScaler, by_feature, quartiles
 from pricewright.plans.catalog import numeric_features
 from pricewright.sources.outputs import Output
 from pricewright.sources.scratch import materialize

@@ -1,6 +1,6 @@
 """The exact results of the distribution jobs, in DuckDB's SQL."""
 
-from pricewright.operators import parsing
+from pricewright.operators.catalog import parsing
 from pricewright.plans.catalog_sql import NUMERIC_FEATURES
 from pricewright.plans.inputs_sql import IS_PRICED
 

@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.prices import blend, percentage_error, smape, to_clipped_price, to_price
-from pricewright.operators.blending import (
+from pricewright.operators.common.joins import Lookup, with_every_key
+from pricewright.operators.common.ordering import exact_quantiles
+from pricewright.operators.features.scaling import quartiles
+from pricewright.operators.predictions.blending import (
     MODELS,
     Stack,
     by_model,
@@ -12,10 +15,7 @@ from pricewright.operators.blending import (
     search_weights,
     stacks_by_fold,
 )
-from pricewright.operators.joins import Lookup, with_every_key
-from pricewright.operators.ordering import exact_quantiles
-from pricewright.operators.scaling import quartiles
-from pricewright.operators.scores import fold_averages, is_usable_score
+from pricewright.operators.predictions.scores import fold_averages, is_usable_score
 from pricewright.plans.inputs import logged_out_of_fold, logged_test_blend
 from pricewright.settings import FOLDS, LEARNERS, SMOOTHING, STANDING_WEIGHT
 from pricewright.sources.scratch import materialize

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.hashing import id_bucket
 from pricewright.functions.prices import smape, to_clipped_price
-from pricewright.operators.category_models import CategoryModels
-from pricewright.operators.cross_validation import leave_one_out
-from pricewright.operators.features import FeatureModel
-from pricewright.operators.model_sets import ModelSet, Split
-from pricewright.operators.pseudo_labels import drawn_from_band, with_band, with_pseudo_labels
-from pricewright.operators.quantile_model import predict_quantiles
+from pricewright.operators.features.matrix import FeatureModel
+from pricewright.operators.learning.category_models import CategoryModels
+from pricewright.operators.learning.cross_validation import leave_one_out
+from pricewright.operators.learning.model_sets import ModelSet, Split
+from pricewright.operators.learning.pseudo_labels import (
+    drawn_from_band,
+    with_band,
+    with_pseudo_labels,
+)
+from pricewright.operators.learning.quantile_model import predict_quantiles
 from pricewright.plans.inputs import fit_features, is_held_out
 from pricewright.settings import FOLDS, QUICK, Settings
 from pricewright.sources.outputs import Output

@@ -7,18 +7,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.hashing import shuffle_key, uniform
-from pricewright.operators import images
-from pricewright.operators.embedding_store import embedding_store, refresh
-from pricewright.operators.imputation import mean_values, stand_in
-from pricewright.operators.joins import with_every_key
-from pricewright.operators.networks import (
+from pricewright.operators.catalog.preparation import with_photo_path
+from pricewright.operators.common.joins import with_every_key
+from pricewright.operators.images.embedding_store import embedding_store, refresh
+from pricewright.operators.images.imputation import mean_values, stand_in
+from pricewright.operators.images.networks import (
     PRETRAINED_SIDE,
     PRETRAINED_WIDTH,
     ImageNetwork,
     convolution_network,
     onnx_network,
 )
-from pricewright.operators.preparation import with_photo_path
+from pricewright.operators.images.photos import (
+    embed_photos,
+    embed_products,
+    in_folders,
+    listing,
+    only_paths,
+    quality,
+    used_photos,
+    variations,
+)
 from pricewright.plans.inputs import read_network, read_photos
 from pricewright.settings import SEED
 from pricewright.sources.image_codec import decode_any
@@ -38,7 +47,7 @@ from pricewright.sources.tables import (
 
 def image_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one file that is used for each id in the image folders, and how many it has."""
-    return images.listing(read_images(spark, data_dir))
+    return listing(read_images(spark, data_dir))
 
 
 def image_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +66,9 @@ def image_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file is skipped for its name, is of no product, duplicates another, is unreadable or is used.
     """
-    files = across_cores(images.in_folders(read_images(spark, data_dir)), "file_path")
+    files = across_cores(in_folders(read_images(spark, data_dir)), "file_path")
     n_bytes = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
-    readable = images.quality(F.col("content")).isNotNull()
+    readable = quality(F.col("content")).isNotNull()
     per_id = (
         files.withColumns({"n_bytes": n_bytes, "readable": readable})
         .groupBy(PRODUCT_KEY)
@@ -96,7 +105,7 @@ def image_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's size in pixels, brightness and contrast, to find small, dark and broken ones."""
     files = across_cores(read_images(spark, data_dir), "file_path")
-    measured = files.withColumn("quality", images.quality(F.col("content")))
+    measured = files.withColumn("quality", quality(F.col("content")))
     return measured.select("file_path", F.col("quality").isNotNull().alias("readable"), "quality.*")
 
 
@@ -111,7 +120,7 @@ def image_embed(
 
     The default network is the one in encoder_weights. Saves ``image_embeddings`` per dataset.
     """
-    embedded = images.embed_products(
+    embedded = embed_products(
         read_catalogs(spark, data_dir),
         read_photos(spark, data_dir),
         network or read_network(spark, data_dir),
@@ -155,17 +164,17 @@ def image_embed_quality_weighted(
     input, darker than ``dark_below`` or flatter than ``flat_below``. Without a photo it is 0.
     """
     network = network or read_network(spark, data_dir)
-    quality = images.quality(F.col("content"))
+    measured = quality(F.col("content"))
     size, light, contrast = (
         F.when(share > 1, 1.0).otherwise(share)
         for share in (
-            F.least(quality.width, quality.height) / network.side,
-            quality.brightness / dark_below,
-            quality.contrast / flat_below,
+            F.least(measured.width, measured.height) / network.side,
+            measured.brightness / dark_below,
+            measured.contrast / flat_below,
         )
     )
     weighed = read_photos(spark, data_dir).withColumn("weight", size * light * contrast)
-    embedded = images.used_photos(images.embed_photos(weighed, network, "weight"))
+    embedded = used_photos(embed_photos(weighed, network, "weight"))
     products = read_catalogs(spark, data_dir).select(PRODUCT_KEY)
     products = materialize(products.join(embedded, PRODUCT_KEY, "left")).fillna({"weight": 0.0})
 
@@ -211,7 +220,7 @@ def image_augment(
     Each copy has its own seeded angle, and factors for brightness and contrast around 1.
     """
     photos, train = read_photos(spark, data_dir, TRAIN), read_catalog(spark, data_dir, TRAIN)
-    used = images.listing(photos).join(train, "sample_id", "left_semi")
+    used = listing(photos).join(train, "sample_id", "left_semi")
 
     def around(centre: float, reach: float, name: str, copy: Column) -> Column:
         chance = uniform(shuffle_key(name, seed, "sample_id", copy))
@@ -225,10 +234,10 @@ def image_augment(
         )
 
     return (
-        images.only_paths(photos, materialize(used))
+        only_paths(photos, materialize(used))
         .withColumn("copy_no", F.sequence(F.lit(1), F.lit(copies), F.lit(1)))
         .withColumn("change", F.transform("copy_no", change))
-        .withColumn("content", images.variations(F.col("content"), F.col("change")))
+        .withColumn("content", variations(F.col("content"), F.col("change")))
         .select("sample_id", "file_path", F.inline(F.arrays_zip("copy_no", "change", "content")))
         .select("sample_id", "copy_no", "file_path", "change.*", "content")
     )

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.hashing import id_bucket
-from pricewright.operators.features import FeatureModel, modelling_rows
-from pricewright.operators.images import product_photos
-from pricewright.operators.networks import ImageNetwork, convolution_network
-from pricewright.operators.parsing import with_fields
-from pricewright.operators.price_model import PriceModel
-from pricewright.operators.scores import blended_scores, out_of_fold_scores
-from pricewright.operators.terms import TermRules
-from pricewright.operators.tfidf import Vocabulary
+from pricewright.operators.catalog.parsing import with_fields
+from pricewright.operators.features.matrix import FeatureModel, modelling_rows
+from pricewright.operators.images.networks import ImageNetwork, convolution_network
+from pricewright.operators.images.photos import product_photos
+from pricewright.operators.learning.price_model import PriceModel
+from pricewright.operators.predictions.scores import blended_scores, out_of_fold_scores
+from pricewright.operators.text.terms import TermRules
+from pricewright.operators.text.tfidf import Vocabulary
 from pricewright.settings import FOLDS, STANDING_WEIGHT, Settings, TextSettings
 from pricewright.sources.image_folders import read_images
 from pricewright.sources.scratch import materialize

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from pricewright.functions import vectors
 from pricewright.functions.prices import blend
-from pricewright.operators.blending import TIE_DECIMALS
-from pricewright.operators.parsing import labelled
-from pricewright.operators.pseudo_labels import label_counts, steadiest, with_band, with_selection
-from pricewright.operators.sampling import share_of
-from pricewright.operators.scores import fold_averages, has_all_folds
+from pricewright.operators.catalog.parsing import labelled
+from pricewright.operators.common.sampling import share_of
+from pricewright.operators.learning.pseudo_labels import (
+    label_counts,
+    steadiest,
+    with_band,
+    with_selection,
+)
+from pricewright.operators.predictions.blending import TIE_DECIMALS
+from pricewright.operators.predictions.scores import fold_averages, has_all_folds
 from pricewright.plans.inputs import logged_test_blend
 from pricewright.settings import PSEUDO_SHARE, QUICK, STANDING_WEIGHT, Settings
 from pricewright.sources.outputs import Output

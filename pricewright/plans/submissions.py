@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from pricewright.functions.hashing import id_bucket
 from pricewright.functions.predictors import Predictor, random_predictor
 from pricewright.functions.prices import blend, is_usable_price, smape, to_clipped_price
-from pricewright.operators.blending import best_weight
-from pricewright.operators.concurrency import side_by_side
-from pricewright.operators.parsing import labelled
-from pricewright.operators.submissions import (
+from pricewright.operators.catalog.parsing import labelled
+from pricewright.operators.common.concurrency import side_by_side
+from pricewright.operators.predictions.blending import best_weight
+from pricewright.operators.predictions.submissions import (
     FAULTS,
     check_uploads,
     deliver,

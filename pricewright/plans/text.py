@@ -5,10 +5,10 @@ from itertools import accumulate, count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.sentence_models import WordVectors, with_onnx_embedding
-from pricewright.operators.terms import n_words
-from pricewright.operators.text_components import TextModel
-from pricewright.operators.tfidf import most_frequent
+from pricewright.operators.text.components import TextModel
+from pricewright.operators.text.sentence_models import WordVectors, with_onnx_embedding
+from pricewright.operators.text.terms import n_words
+from pricewright.operators.text.tfidf import most_frequent
 from pricewright.plans.inputs import fit_vocabulary, parsed_for_text, per_dataset, term_rules
 from pricewright.settings import TEXT, TextSettings
 from pricewright.sources.outputs import Output

@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.concurrency import side_by_side
-from pricewright.operators.imputation import (
+from pricewright.operators.common.concurrency import side_by_side
+from pricewright.operators.images.imputation import (
     VECTOR_WIDTH,
     fill_with_means,
     mean_vectors,

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pricewright.functions.numbers import is_finite
 from pricewright.functions.paths import link_host
 from pricewright.functions.prices import percentage_error, to_price
-from pricewright.operators.downloads import is_good_reply
-from pricewright.operators.joins import Lookup
-from pricewright.operators.parsing import labelled
+from pricewright.operators.catalog.parsing import labelled
+from pricewright.operators.common.joins import Lookup
+from pricewright.operators.images.downloads import is_good_reply
 from pricewright.settings import LEARNERS
 from pricewright.sources.merged_table import MergedTable
 from pricewright.sources.outputs import Output

@@ -2,13 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.operators.deliveries import accepted, latest_versions, rejected, split_records
-from pricewright.operators.embedding_store import embedding_store
-from pricewright.operators.images import embed_photos, product_photos, used_photos
-from pricewright.operators.networks import ImageNetwork
-from pricewright.operators.ordering import greatest_per_key
-from pricewright.operators.parsing import labelled, with_fields
-from pricewright.operators.target_encoding import CATEGORIES, LABEL_SUMS, TargetEncoding, label_sums
+from pricewright.operators.catalog.deliveries import (
+    accepted,
+    latest_versions,
+    rejected,
+    split_records,
+)
+from pricewright.operators.catalog.parsing import labelled, with_fields
+from pricewright.operators.common.ordering import greatest_per_key
+from pricewright.operators.features.target_encoding import (
+    CATEGORIES,
+    LABEL_SUMS,
+    TargetEncoding,
+    label_sums,
+)
+from pricewright.operators.images.embedding_store import embedding_store
+from pricewright.operators.images.networks import ImageNetwork
+from pricewright.operators.images.photos import embed_photos, product_photos, used_photos
 from pricewright.plans.inputs import read_network
 from pricewright.sources.merged_table import MergedTable
 from pricewright.sources.outputs import Output

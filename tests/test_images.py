@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricewright.operators.networks import ImageNetwork, onnx_network
+from pricewright.operators.images.networks import ImageNetwork, onnx_network
 from pricewright.plans import images
 from pricewright.plans.catalog import catalog_prepare
 from pricewright.plans.inputs import read_network

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.operators.joins import Lookup
-from pricewright.operators.ordering import exact_quantiles, lowest, running_totals
-from pricewright.operators.sampling import ShuffledOrder, share_of
+from pricewright.operators.common.joins import Lookup
+from pricewright.operators.common.ordering import exact_quantiles, lowest, running_totals
+from pricewright.operators.common.sampling import ShuffledOrder, share_of
 from pricewright.plans.catalog import debug_sample, kfold_assign, numeric_features
 from pricewright.plans.distributions import robust_scale_approx
 from pricewright.sources.tables import small_table

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions import catalog, csv_records
 from pricewright.functions.prices import smape
-from pricewright.operators.parsing import with_fields, with_numeric_features
+from pricewright.operators.catalog.parsing import with_fields, with_numeric_features
 from pricewright.plans.deliveries import catalog_csv_ingest, catalog_upsert
 from pricewright.sources.catalog_csv import read_catalog_at
 from pricewright.sources.outputs import Output

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from pricewright.jobs import all_jobs
-from pricewright.operators.joins import Lookup
+from pricewright.operators.common.joins import Lookup
 from pricewright.sources.tables import across_cores
 
 JOBS = all_jobs()

@@ -7,7 +7,11 @@ import numpy as np
 import pytest
 
 from pricewright.functions.predictors import python_predictor
-from pricewright.operators.submissions import InvalidSubmission, deliver, read_submission
+from pricewright.operators.predictions.submissions import (
+    InvalidSubmission,
+    deliver,
+    read_submission,
+)
 from pricewright.plans.evaluation import stacked_blend
 from pricewright.plans.evaluation_sql import FOLD_AVERAGE
 from pricewright.plans.pseudo_labels import confidence_band_approx, pseudo_label_select

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from pricewright.operators.sentence_models import WORDS, WordVectors
-from pricewright.operators.text_components import TextModel
+from pricewright.operators.text.components import TextModel
+from pricewright.operators.text.sentence_models import WORDS, WordVectors
 from pricewright.plans.categories import category_cardinality_approx
 from pricewright.plans.inputs import parsed_for_text, per_dataset, term_rules
 from pricewright.plans.text import (

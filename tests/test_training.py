@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.operators.features import SCALED_FEATURES
-from pricewright.operators.price_model import IncompleteModel, PriceModel
+from pricewright.operators.features.matrix import SCALED_FEATURES
+from pricewright.operators.learning.price_model import IncompleteModel, PriceModel
 from pricewright.plans import catalog_sql, categories_sql, training, vectors_sql
 from pricewright.plans.inputs import fit_features
 from pricewright.plans.pseudo_labels import pseudo_label_select

@@ -18,7 +18,7 @@ from pricewright.operators.common.ordering import greatest_per_key
 from pricewright.operators.images.imputation import fill_with_means
 from pricewright.operators.images.networks import ImageNetwork
 from pricewright.sources.image_codec import decode, encode_png
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import checkpoint
 from pricewright.sources.tables import DATASETS, PRODUCT_KEY
 
 _QUALITY = pa.struct(
@@ -110,10 +110,18 @@ def embed_photos(photos: DataFrame, network: ImageNetwork, *keep: str) -> DataFr
     return photos.select("dataset", "sample_id", "file_path", *keep, vector)
 
 
+def embeddings_to_join(photos: DataFrame, network: ImageNetwork, *keep: str) -> DataFrame:
+    """``embed_photos`` for each id's used photo, marked so that a join will not broadcast it.
+
+    Spark would estimate its size from the compressed photos, which can be far smaller.
+    """
+    return used_photos(embed_photos(photos, network, *keep)).drop("file_path").hint("merge")
+
+
 def embed_products(products: DataFrame, photos: DataFrame, network: ImageNetwork) -> DataFrame:
     """Every product's embedding and ``imputed``, true where it is its dataset's mean instead."""
-    embedded = used_photos(embed_photos(photos, network)).drop("file_path")
-    found = materialize(products.select(PRODUCT_KEY).join(embedded, PRODUCT_KEY, "left"))
+    embedded = embeddings_to_join(photos, network)
+    found = checkpoint(products.select(PRODUCT_KEY).join(embedded, PRODUCT_KEY, "left"))
     return fill_with_means(found, network.width)
 
 

@@ -17,6 +17,8 @@ from pricewright.operators.common.arrays import Batches, sum_over_partitions, to
 
 # The penalty on standardized features that suits a model explaining about 2/3 of the variance.
 _PENALTY_PER_FEATURE = 0.5
+# Features are stored in single precision, where an absurd quantity overflows to infinity.
+_LARGEST_FEATURE = 1e30
 
 
 def tempered(features: np.ndarray) -> np.ndarray:
@@ -24,7 +26,7 @@ def tempered(features: np.ndarray) -> np.ndarray:
     result = features.astype(np.float64)
     is_large = np.abs(result) > 1
     large = result[is_large]
-    result[is_large] = np.copysign(1 + np.log(np.abs(large)), large)
+    result[is_large] = np.copysign(1 + np.log(np.abs(large).clip(max=_LARGEST_FEATURE)), large)
     return result
 
 

@@ -76,7 +76,8 @@ def has_all_folds() -> Column:
 
 def fold_averages(products: DataFrame, log: DataFrame) -> DataFrame:
     """Every product with its scores by fold and their means, which are null if it has none."""
-    return with_fold_means(products.join(scores_by_fold(log), "sample_id", "left"))
+    # The scores are sorted by id already, and larger than Spark estimates from the log's files.
+    return with_fold_means(products.join(scores_by_fold(log).hint("merge"), "sample_id", "left"))
 
 
 def blended_scores(products: DataFrame, log: DataFrame, weight_a: float) -> DataFrame:

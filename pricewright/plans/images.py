@@ -19,13 +19,12 @@ from pricewright.operators.images.networks import (
     onnx_network,
 )
 from pricewright.operators.images.photos import (
-    embed_photos,
     embed_products,
+    embeddings_to_join,
     in_folders,
     listing,
     only_paths,
     quality,
-    used_photos,
     variations,
 )
 from pricewright.plans.inputs import read_network, read_photos
@@ -33,7 +32,7 @@ from pricewright.settings import SEED
 from pricewright.sources.image_codec import decode_any
 from pricewright.sources.image_folders import read_images
 from pricewright.sources.outputs import Output
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import checkpoint, materialize
 from pricewright.sources.tables import (
     DATASETS,
     PRODUCT_KEY,
@@ -174,9 +173,9 @@ def image_embed_quality_weighted(
         )
     )
     weighed = read_photos(spark, data_dir).withColumn("weight", size * light * contrast)
-    embedded = used_photos(embed_photos(weighed, network, "weight"))
+    embedded = embeddings_to_join(weighed, network, "weight")
     products = read_catalogs(spark, data_dir).select(PRODUCT_KEY)
-    products = materialize(products.join(embedded, PRODUCT_KEY, "left")).fillna({"weight": 0.0})
+    products = checkpoint(products.join(embedded, PRODUCT_KEY, "left")).fillna({"weight": 0.0})
 
     usual, weight = stand_in(mean_values(products, network.width)), F.col("weight")
     drawn = F.zip_with("embedding", usual, lambda own, mean: weight * own + (1 - weight) * mean)
@@ -203,7 +202,7 @@ def image_embed_refresh(
         is_old = F.col("modified_at") < F.lit(backfill_until).cast("timestamp_ntz")
         refresh(store, photos.where(is_old), network)
     outcomes = refresh(store, photos, network)
-    return outcomes.join(store.read(), ["dataset", "sample_id", "file_path"])
+    return outcomes.join(store.read().hint("merge"), ["dataset", "sample_id", "file_path"])
 
 
 def image_augment(

@@ -54,7 +54,7 @@ def stream_smape_monitor(
 
     log = stream_table(spark, data_dir, "model_scores", pace)
     counted = log.where(F.col("learner").isin(*LEARNERS) & is_finite(F.col("pred")))
-    run(first_sightings(counted), apply_batch, report, pace)
+    run(first_sightings(Lookup(train, "sample_id").narrow(counted)), apply_batch, report, pace)
     smape = (F.col("error_sum") / F.col("n_scores")).alias("smape")
     return report.read().select("score_date", "learner", "n_scores", smape)
 

@@ -34,7 +34,8 @@ _CONTENTS = [
     listing("Abcdefghijklmnopqrstuvwxyz tea", "1e3", "unknown", "Nutritional Value: 5 g"),
     listing("A 🌿🌿 茶葉 ٣", "-2", "Count", "snake_case x y cafe\u0301 dry tea"),
     listing("Unknown brand", "inf") + listing("Second name", "9"),
-    *[listing("Generic tea", "3", "oz", "dry tea")] * 12,
+    *[listing("Generic tea", "3", "oz", "dry tea")] * 11,
+    listing("Generic sand", "1e99"),
     *(listing(f"Brand{n % 7} cup {n}", f"{n}.5", "oz" if n % 5 else "g") for n in range(38)),
 ]
 _LINKS = [

@@ -1,5 +1,7 @@
 """The command line reaches every job and its options."""
 
+from pathlib import Path
+
 import pytest
 
 from pricewright.cli import build_parser, main, with_changes
@@ -10,7 +12,8 @@ from pricewright.sources.outputs import Output
 
 def test_every_job_is_a_documented_command():
     usage = build_parser().format_help()
-    assert all(name in usage and job.__doc__ for name, job in all_jobs().items())
+    listed = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    assert all(name in usage and f"| `{name}` |" in listed for name in all_jobs())
 
 
 def test_settings_change_by_dotted_name():

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from pricewright.jobs import all_jobs
 from pricewright.operators.common.joins import Lookup
-from pricewright.sources.tables import across_cores
+from pricewright.operators.images.photos import embeddings_to_join
+from pricewright.plans.inputs import read_network, read_photos
+from pricewright.sources.tables import PRODUCT_KEY, across_cores, read_catalogs
 
 JOBS = all_jobs()
 
@@ -56,6 +58,12 @@ def test_a_large_lookup_never_shuffles_on_its_unsalted_key(spark, as_on_a_cluste
     assert len(shuffles) == 2 and all("_salt" in shuffle for shuffle in shuffles)
 
 
+def test_embeddings_are_not_broadcast_because_their_photos_are_small(spark, tiny_dir):
+    embedded = embeddings_to_join(read_photos(spark, tiny_dir), read_network(spark, tiny_dir))
+    joined = read_catalogs(spark, tiny_dir).join(embedded, PRODUCT_KEY, "left")
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_a_scan_with_enough_splits_is_left_alone(spark):
     scan = spark.range(0, 1_000, 1, spark.sparkContext.defaultParallelism)
     assert across_cores(scan, "id") is scan

@@ -54,7 +54,7 @@ def test_a_fingerprint_follows_the_files(spark, tmp_path):
 
 def test_a_merged_table_skips_repeated_batches_and_reads_from_its_snapshot(spark, tmp_path):
     schema = "key string, amount bigint"
-    table = MergedTable(spark, str(tmp_path), schema, summed_by("key"), snapshot_every=2)
+    table = MergedTable(spark, str(tmp_path), schema, summed_by("key"), snapshot_every=3)
     assert table.read().count() == 0
     for number in (0, 1, 1, 2, 0, 3):
         table.upsert(small_table(spark, [("all", 1), (f"only {number}", 5)], schema), number)
@@ -62,6 +62,15 @@ def test_a_merged_table_skips_repeated_batches_and_reads_from_its_snapshot(spark
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id bigint, amount bigint", summed_by("id"), 2)
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("id", "1L AS amount")
+    table.upsert(rows)
+    table.upsert(rows.limit(1))
+    assert table.read().groupBy().sum("amount").first()[0] == 100_001
+    assert not (tmp_path / "snapshots").exists()
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     (path, *_) = materialize(spark.range(3)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training repeats far more distinct plans than the default hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column slows the building of plans a great deal.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The monitors remember every row that they have seen, which is too much for the heap.

@@ -16,10 +16,12 @@ from tests.support.comparing import smape
 
 
 def add_file(folder: Path | str, name: str, rows: pa.Table) -> None:
-    """Add one more Parquet file to a table."""
+    """Add one more Parquet file to a table, which a running stream sees whole or not at all."""
     table_folder = Path(folder, f"{name}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table_folder / f"part-{len(list(table_folder.iterdir())):04}.parquet")
+    target = table_folder / f"part-{len(list(table_folder.iterdir())):04}.parquet"
+    pq.write_table(rows, table_folder / ".draft")
+    (table_folder / ".draft").rename(target)
 
 
 def write_tables(folder: Path | str, **tables: Iterable[Sequence] | pa.Table) -> str:

@@ -22,10 +22,10 @@ from pricewright.operators.common.arrays import (
 from pricewright.sources.tables import task_count
 
 # Extra directions that are carried along, so that the wanted ones converge in few passes.
-_SPARE_SHARE = 1 / 3
+_SPARE_SHARE = 0.4
 _FEWEST_SPARE = 10
-# The iteration ends with the first pass that adds less than this share to the captured weight.
-_SETTLED_GAIN = 0.06
+# The iteration ends with the first pass that lengthens no wanted singular value by this share.
+_SETTLED_GAIN = 0.09
 _MOST_PASSES = 8
 # Every task sends a whole column-by-direction matrix, which only pays for enough rows.
 _ROWS_PER_TASK = (8_000, 2_000_000)
@@ -101,6 +101,14 @@ def _measure(vectors: DataFrame, basis: np.ndarray) -> tuple[np.ndarray, np.ndar
     return sums[: width**2].reshape(width, width), sums[width**2 : -1], sums[-1]
 
 
+def _has_settled(gram_before: np.ndarray, gram: np.ndarray, wanted: int) -> bool:
+    """Compares value by value, since a crowd of equal rows would outweigh all else in a sum."""
+    count = min(wanted, len(gram))
+    before, after = (np.linalg.eigvalsh(one)[::-1][:count] for one in (gram_before, gram))
+    rounding = after[0] * np.finfo(np.float32).resolution
+    return bool(np.all(after <= before * (1 + _SETTLED_GAIN) ** 2 + rounding))
+
+
 def decompose(
     vectors: DataFrame, n_rows: int, column_weights: np.ndarray, components: int, seed: int
 ) -> Decomposition:
@@ -123,10 +131,10 @@ def decompose(
         return nothing
     for _ in range(_MOST_PASSES):
         stretched = _iterate(bundled, basis)
-        captured_before = np.einsum("ij,ij->", basis, stretched, dtype=np.float64)
+        gram_before = basis.T @ stretched
         basis = _orthonormal(stretched)
         gram, column_sums, squares = _measure(vectors, basis)
-        if np.trace(gram) <= captured_before * (1 + _SETTLED_GAIN):
+        if _has_settled(gram_before, gram, wanted):
             break
 
     energies, rotation = np.linalg.eigh(gram)

@@ -142,6 +142,18 @@ def test_a_catalog_survives_a_round_trip_through_csv(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == rows
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_exported_catalog_parses_like_its_table(spark, small_dir, tmp_path, line_end):
+    products = load_table(small_dir, "train_products").to_pandas()
+    products.to_csv(tmp_path / "train.csv", index=False, lineterminator=line_end)
+    exported, stored = (
+        with_fields(read_catalog_at(spark, path, "train").where("catalog_content <> ''"))
+        for path in (f"{tmp_path}/train.csv", f"{small_dir}/train_products.parquet")
+    )
+    fields = ["sample_id", "full_text", "unit", "value"]
+    assert_same_rows(exported.select(fields), stored.select(fields))
+
+
 @pytest.mark.parametrize(
     ("pairs", "expected"),
     [

@@ -5,7 +5,7 @@ from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import small_table
@@ -23,12 +23,14 @@ def _variable_bytes(field: StructField) -> Column | None:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.octet_length(field.name)
     if isinstance(field.dataType, ArrayType):
-        return 8 * F.array_size(field.name)
+        element = field.dataType.elementType
+        each = _FIELD_BYTES * (len(element) + 1) if isinstance(element, StructType) else 8
+        return each * F.array_size(field.name).cast("bigint")
     return None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of scalars and numeric arrays measures small enough to broadcast."""
+    """Whether a table of scalars and arrays of numbers or short records is small enough."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     sizes = [F.sum(size) for size in map(_variable_bytes, table.schema) if size is not None]
     measured = table.agg(F.count("*") * _FIELD_BYTES * len(table.columns), *sizes).first()

@@ -31,13 +31,24 @@ def unused_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+class ScratchTable:
+    """Rows computed once into a new folder, kept until ``discard`` or the application's end."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        self._folder = unused_path(spark, "scratch")
+        storage.make_session_folder(spark, self._folder)
+        rows.write.mode("append").parquet(self._folder)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+
+    def discard(self) -> None:
+        """Free the space. Nothing that reads ``rows`` may run afterwards."""
+        storage.remove_session_folder(self.rows.sparkSession, self._folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return a scan of the result, valid until the application ends."""
-    spark = rows.sparkSession
-    folder = unused_path(spark, "scratch")
-    storage.make_session_folder(spark, folder)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return ScratchTable(rows).rows
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

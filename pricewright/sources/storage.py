@@ -46,6 +46,13 @@ def make_session_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_session_folder(spark: SparkSession, path: str) -> None:
+    """Remove ahead of time a folder that ``make_session_folder`` made. Any other path is left."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)

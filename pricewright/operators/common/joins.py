@@ -26,11 +26,13 @@ def _variable_bytes(field: StructField) -> Column | None:
         element = field.dataType.elementType
         each = _FIELD_BYTES * (len(element) + 1) if isinstance(element, StructType) else 8
         return each * F.array_size(field.name).cast("bigint")
+    if isinstance(field.dataType, StructType):
+        return F.lit(_FIELD_BYTES * len(field.dataType))
     return None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of scalars and arrays of numbers or short records is small enough."""
+    """Whether a table of scalars, short records and arrays of either is small enough."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     sizes = [F.sum(size) for size in map(_variable_bytes, table.schema) if size is not None]
     measured = table.agg(F.count("*") * _FIELD_BYTES * len(table.columns), *sizes).first()

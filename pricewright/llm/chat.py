@@ -125,8 +125,8 @@ def format_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
     """From rows of conv_id, turn, role and text to conv_id, segment, formatted and loss_spans.
 
     The spans (code points from 0, end exclusive) cover the assistant's texts. A conversation is one
-    row, segment 0. One with over ``segment_turns`` turns is sorted across tasks and comes as several
-    self-contained rows of at most that many, in the order of ``segment``.
+    row, segment 0. One with over ``segment_turns`` turns is sorted across tasks and comes as
+    several self-contained rows of at most that many, in the order of ``segment``.
 
     A null text or role is empty, null turns come last, and ties are ordered by role and text. A
     repeated row is a turn of its own, and the rows without conv_id are one conversation. Other

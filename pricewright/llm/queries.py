@@ -1,10 +1,14 @@
 """The corpus jobs: each applies one operator to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm import packing, records, sharding
-from pricewright.llm.corpus import read_corpus_table, read_documents, whole_text
+from pricewright.llm import decontamination, packing, records, sanitisation, sharding, simhash
+from pricewright.llm.corpus import is_held_out, read_corpus_table, read_documents, whole_text
+from pricewright.llm.identifiers import KINDS
+from pricewright.llm.language_id import LanguageIdentifier
+from pricewright.llm.nearest import TreeIndex
+from pricewright.llm.pitman_yor import PitmanYorModel
 from pricewright.sources import storage
 from pricewright.sources.scratch import materialize, unused_path
 
@@ -12,6 +16,73 @@ PACKING_END_ID = 1
 RECORD_END_ID = 2
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language. A third of them is held out of training, to measure it on."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(folds=3, fold=1)
+    identifier = LanguageIdentifier.fit(docs.where(~held_out))
+    predicted = identifier.transform(docs.select("doc_id", "text"))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and the group of near copies that it belongs to."""
+    return simhash.near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and where."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.contamination_report(read_documents(spark, data_dir), benchmark)
+
+
+def _listed(spans: Column) -> Column:
+    described = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+    return F.array_join(described, ",")
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its identifiers counted and digested, and all spans that sanitising changes."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return sanitisation.sanitise(docs).select(
+        "doc_id",
+        *(F.size(_of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(_of_kinds(*KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability and perplexity. A seventh of them is held out of training."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(folds=7, fold=2)
+    model = PitmanYorModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100
+) -> DataFrame:
+    """The k nearest of all embeddings for those whose id is divisible by ``query_every``."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    index = TreeIndex.build(embeddings)
+    visits, recall = index.calibrate(queries, k)
+    found = index.search(queries, k, visits)
+    return found.withColumns({"leaf_visits": F.lit(visits), "calibrated_recall": F.lit(recall)})
+
+
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     docs = read_documents(spark, data_dir)

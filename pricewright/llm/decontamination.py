@@ -75,12 +75,18 @@ def _grams(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _information(docs: DataFrame, splitter: WorkerValue[TermSplitter]) -> np.ndarray:
-    """The bits of information in a term, by its slot in a table of counts over all documents."""
+    """The bits of information in a term, by its slot in a table of counts over all documents.
+
+    Within a run of text, a term counts once for each term that it follows. So a passage cannot
+    make its own terms common, however often it is copied.
+    """
 
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(_COUNT_SLOTS, np.int64)
         for run in text_runs(batches, RUN_BYTES):
-            np.add.at(counts, _count_slots(splitter.get().split(run["text"]).keys), 1)
+            keys = splitter.get().split(run["text"]).keys
+            pairs = np.sort(np.roll(keys, 1) * _COUNT_SLOTS + keys % _COUNT_SLOTS)
+            np.add.at(counts, _count_slots(pairs[pairs != np.roll(pairs, 1)]), 1)
         return counts
 
     counts = sum_over_partitions(docs.select(whole_text()), count, (_COUNT_SLOTS,), np.int64) + 1

@@ -48,6 +48,15 @@ _LONGEST_EXCERPT_WORDS = 6
 # With this many, the model that goes to every executor has 256 MB.
 _MOST_MACHINES = 2_048
 _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
+# The first byte of a UTF-8 character stands for its script. All ASCII letters are one script.
+_SCRIPTS = bytes(byte if byte > 0x7F else ord("a") for byte in range(256))
+_NO_SCRIPT = bytes(byte for byte in range(0xC0) if not bytes([byte]).isalpha())
+_RAREST_KNOWN_SCRIPT = 1e-4
+
+
+def _scripts(text: str) -> bytes:
+    """One byte per letter, or other character beyond ASCII."""
+    return text.encode().translate(_SCRIPTS, _NO_SCRIPT)
 
 
 def _features(text: str) -> SparseVector:
@@ -103,7 +112,11 @@ def _train_machine(rows: pa.Table) -> pa.Table:
     ordered = rows.sort_by([("draw", "ascending"), ("sign", "ascending")])
     examples, signs = zip(*_examples(ordered))
     weights = fit_svm(examples, np.array(signs), _WIDTH).astype(np.float32)
-    return pa.table({"machine": rows["machine"][:1], "weights": [weights.tobytes()]})
+    scripts = (np.frombuffer(_scripts(text.as_py()), np.uint8) for text in rows["text"])
+    seen = sum(np.bincount(some, minlength=256) for some in scripts)
+    known = bytes(np.flatnonzero(seen >= _RAREST_KNOWN_SCRIPT * seen.sum()).tolist())
+    columns = {"machine": rows["machine"][:1], "weights": [weights.tobytes()], "scripts": [known]}
+    return pa.table(columns)
 
 
 def _sample(labelled: DataFrame, counts: Mapping[str, int], each: int) -> DataFrame:
@@ -118,10 +131,11 @@ def _sample(labelled: DataFrame, counts: Mapping[str, int], each: int) -> DataFr
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A column of weights per family, and the machines within each family."""
+    """A column of weights per family, the machines within each, and the scripts that they saw."""
 
     family_weights: np.ndarray
     families: Sequence[_Family]
+    scripts: bytes
 
     @classmethod
     def fit(
@@ -160,24 +174,31 @@ class LanguageIdentifier:
             .select("machine", "sign", "draw", "text")
             .repartition(4 * len(machines) + 1, "machine")
             .groupBy("machine")
-            .applyInArrow(_train_machine, "machine int, weights binary")
+            .applyInArrow(_train_machine, "machine int, weights binary, scripts binary")
         )
-        weights = np.zeros((_WIDTH, len(machines)), np.float32)
-        for machine, column in trained.collect():
+        weights, known_scripts = np.zeros((_WIDTH, len(machines)), np.float32), set()
+        for machine, column, scripts in trained.collect():
             weights[:, machine] = np.frombuffer(column, np.float32)
+            known_scripts.update(scripts)
 
         sizes = [len(groups), *(len(group) * (len(group) - 1) // 2 for group in groups)]
         between, *within = (part.copy() for part in np.hsplit(weights, np.cumsum(sizes)[:-1]))
-        return cls(between, list(map(_Family, groups, within)))
+        return cls(between, list(map(_Family, groups, within)), bytes(sorted(known_scripts)))
 
     def identify(self, text: str) -> tuple[str, float]:
-        """A text's language, and the probability of its family times that of it in the family."""
+        """A text's language, and the probability of its family times that of it in the family.
+
+        The machines can only choose among what they know, so that score is also multiplied by the
+        share of the text that is in a known script.
+        """
         if not self.families or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         slots, values = _features(text)
         by_family = _probability(values @ self.family_weights.take(slots, axis=0))
         language, within = self.families[by_family.argmax()].vote(slots, values)
-        return language, float(by_family.max() / by_family.sum() * within)
+        scripts = _scripts(text)
+        familiar = 1 - len(scripts.translate(None, self.scripts)) / len(scripts)
+        return language, float(by_family.max() / by_family.sum() * within * familiar)
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add lang_pred and score, replacing columns of these names. Only the text is read.

@@ -7,7 +7,7 @@
 
 A seed's rarity comes from its words, not from how often the n-gram occurs, so an item that leaked
 into a million documents is found in all of them. Only tables of fixed or measured size are
-broadcast, and only passages are shuffled.
+broadcast, only passages are shuffled, and a much-leaked item is spread over many tasks.
 """
 
 import math
@@ -25,7 +25,7 @@ from pricewright.llm.key_filter import SLOT_BITS, KeyFilter
 from pricewright.llm.tasks import WorkerValue, store, text_runs
 from pricewright.llm.terms import RUN_BYTES, Terms, TermSplitter, mixed, shared_splitter
 from pricewright.operators.common.arrays import Batches, pack, sum_over_partitions
-from pricewright.operators.common.joins import Lookup, broadcast_if_small
+from pricewright.operators.common.joins import Lookup
 
 _COUNT_SLOTS = 2**17
 _LONGEST_SEED = 5
@@ -35,7 +35,9 @@ _PASSAGES = (
     "text_key binary, terms binary, starts binary, ends binary,"
     " seeds array<bigint>, positions array<bigint>"
 )
-_ALIGNMENTS = "text_key binary, item bigint, score bigint, start bigint, end bigint"
+_ALIGNMENTS = (
+    "text_key binary, item bigint, n_terms bigint, score bigint, start bigint, end bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -193,6 +195,7 @@ def _alignments_of(passage: dict) -> Iterator[dict]:
             yield {
                 "text_key": passage["text_key"],
                 "item": candidate["item"],
+                "n_terms": len(item),
                 "score": found.score,
                 "start": int(starts[first + found.start]),
                 "end": int(ends[first + found.end - 1]),
@@ -216,29 +219,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
     items = store(_distinct_items(benchmark, splitter)).rows
     seeds = store(_seeds(items, _information(docs, splitter), rule)).rows
     passages = store(_passages(docs, seeds, splitter, rule)).rows
-    items = broadcast_if_small(items)
+    by_item = Lookup(items, "item")
 
-    hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "positions")))
+    pairs = F.inline(F.arrays_zip("seeds", "positions")).alias("seed", "position")
+    hits = Lookup(seeds, "seed").attach(passages.select("passage", pairs), ["passage"]).dropna()
+    anchors = hits.select("passage", "item", F.expr("position div n_terms").alias("anchor"))
     candidates = (
-        hits.join(broadcast_if_small(seeds), F.col("seeds") == F.col("seed"))
-        .select("passage", "item", F.expr("positions div n_terms").alias("anchor"))
-        .distinct()
-        .join(items, "item")
+        by_item.attach(anchors.distinct(), ["passage"])
         .groupBy("passage")
         .agg(F.collect_list(F.struct("item", "anchor", "terms")).alias("candidates"))
     )
-    pairs = passages.drop("seeds", "positions").join(candidates, "passage")
-    aligned = pairs.mapInArrow(_align_candidates, _ALIGNMENTS).join(items, "item")
+    to_align = passages.drop("seeds", "positions").join(candidates, "passage")
 
     by_share = F.greatest(F.col("n_terms") * rule.share, F.lit(rule.fewest_terms))
     needed = MATCH * F.least(by_share, F.lit(rule.sure_terms), F.col("n_terms"))
     similarity = F.col("best.score") / (MATCH * F.col("n_terms"))
-    return (
-        aligned.where(F.col("score") >= needed)
-        .groupBy("text_key", "item", "item_id", "n_terms")
+    leaks = store(
+        to_align.mapInArrow(_align_candidates, _ALIGNMENTS)
+        .where(F.col("score") >= needed)
+        .groupBy("text_key", "item", "n_terms")
         .agg(F.max(F.struct("score", "start", "end")).alias("best"))
-        .select("text_key", "item_id", similarity.alias("similarity"), "best.*")
+        .select("text_key", "item", similarity.alias("similarity"), "best.*")
     )
+    named = by_item.attach(leaks.rows, ["text_key"])
+    return named.select("text_key", "item_id", "similarity", "score", "start", "end")
 
 
 def _closest_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Lookup:

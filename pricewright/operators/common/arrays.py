@@ -1,17 +1,20 @@
 """Matrices in tasks: numpy views of Arrow columns, and sums of fixed-size arrays across tasks."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 _SLICES = "start bigint, values binary"
 _SLICE_LENGTH = 2**16
+_SLICES_PER_SUM = 64
 _ROWS_IN_CPU_CACHE = 512
 
 
@@ -130,8 +133,8 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Add up the arrays of one fixed shape that ``summarize`` makes of each partition.
 
-    The arrays are shuffled in slices and added by many tasks, so exactly one array is collected
-    however many partitions there are.
+    The arrays are shuffled in slices and added in a tree, each of whose sums takes about 64 of
+    them. So exactly one array is collected, and no task reads more as the partitions multiply.
     """
 
     def summarize_in_slices(batches: Batches) -> Batches:
@@ -145,6 +148,12 @@ def sum_over_partitions(
             yield _slice(start, values)
 
     partial = rows.mapInArrow(summarize_in_slices, _SLICES)
+    arrays, slices = rows.rdd.getNumPartitions(), math.ceil(math.prod(shape) / _SLICE_LENGTH) or 1
+    while arrays > _SLICES_PER_SUM:
+        arrays = math.ceil(arrays / _SLICES_PER_SUM)
+        grouped = partial.withColumn("group", F.spark_partition_id() % arrays)
+        dealt = grouped.repartition(arrays * slices, "start", "group")
+        partial = dealt.mapInArrow(add_slices, _SLICES)
     sums = partial.repartition("start").mapInArrow(add_slices, _SLICES)
     return _piece_together(sums, shape, dtype)
 

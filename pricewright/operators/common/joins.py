@@ -50,7 +50,7 @@ def _rows_per_group(rows: DataFrame) -> int:
 
 
 class Lookup:
-    """A stored table with one row per key, to be attached to rows that may share keys heavily."""
+    """A stored table with few rows per key, to be attached to rows that may share keys heavily."""
 
     def __init__(self, table: DataFrame, *keys: str) -> None:
         self.table = table

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.jobs import all_jobs
 from pricewright.operators.images.networks import onnx_network
 from pricewright.session import start_session
-from pricewright.settings import FULL
+from pricewright.settings import QUICK
 from pricewright.sources.outputs import Output
 
 _SHOWN_ROWS = 20
@@ -31,7 +31,7 @@ def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag, default = f"--{option.name.replace('_', '-')}", option.default
     if option.name == "settings":
-        parser.add_argument("--full", action="store_true", help="start from the full settings")
+        parser.add_argument("--quick", action="store_true", help="grow only a few shallow trees")
     if option.name == "network":
         parser.add_argument(flag, metavar="ONNX_FILE", help="a pretrained image network")
     elif is_dataclass(default):
@@ -83,8 +83,8 @@ def _keywords(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, A
     for option in _options_of(arguments.job):
         value = getattr(arguments, option.name)
         if is_dataclass(option.default):
-            is_full = option.name == "settings" and arguments.full
-            value = with_changes(FULL if is_full else option.default, value)
+            is_quick = option.name == "settings" and arguments.quick
+            value = with_changes(QUICK if is_quick else option.default, value)
         elif option.name == "network" and value:
             value = onnx_network(spark, value)
         keywords[option.name] = value

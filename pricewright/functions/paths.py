@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "gif", "bmp", "webp")
 
 _IMAGE_PATH = rf"^(?:train|test)/([+-]?[0-9]++)\.(?i:{'|'.join(IMAGE_EXTENSIONS)})\z"
-_PLAIN_FILE_NAME = r"^[^._\p{Cntrl}/\\:][^\p{Cntrl}/\\:]*+\z"
+_PLAIN_FILE_NAME = r"^(?!\.\.?\z)[^/\x00]++\z"
 _LONGEST_FILE_NAME_BYTES = 255
 
 
@@ -22,7 +22,7 @@ def link_host(link: Column) -> Column:
 
 
 def storable_name(file_name: Column) -> Column:
-    """The name itself, or a digest of it if it could leave its folder, hide or be too long."""
+    """The name itself, or a digest of it if no file in a folder can have that name."""
     plain = file_name.rlike(_PLAIN_FILE_NAME)
     short = F.octet_length(file_name) <= _LONGEST_FILE_NAME_BYTES
     digest = F.concat(F.lit("escaped-"), F.sha2(file_name, 256))

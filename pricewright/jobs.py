@@ -14,6 +14,7 @@ from pricewright.plans import (
     evaluation,
     experiments,
     images,
+    photo_experiments,
     pricing,
     pseudo_labels,
     restart_drill,
@@ -42,6 +43,7 @@ _MODULES = (
     similarity,
     training,
     experiments,
+    photo_experiments,
     evaluation,
     pseudo_labels,
     products,

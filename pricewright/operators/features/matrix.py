@@ -2,19 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions.catalog import UNKNOWN
 from pricewright.functions.hashing import id_bucket
 from pricewright.functions.prices import to_label
 from pricewright.operators.catalog.parsing import with_fields, with_numeric_features
 from pricewright.operators.catalog.preparation import takes_part
 from pricewright.operators.common.concurrency import side_by_side
+from pricewright.operators.common.joins import Lookup
 from pricewright.operators.features.one_hot import OneHotSlots
 from pricewright.operators.features.scaling import RobustScaler
-from pricewright.operators.features.target_encoding import FoldEncodings, TargetEncoding
+from pricewright.operators.features.target_encoding import CATEGORIES, FoldEncodings, TargetEncoding
 from pricewright.operators.images.imputation import (
     VECTOR_WIDTH,
     fill_vectors,
@@ -111,9 +114,25 @@ class TabularModel:
         """Whether the features hold an image vector and the flag has_image."""
         return "has_image" in self.scaler.columns
 
+    @cached_property
+    def _lookups(self) -> dict[str, Lookup]:
+        """A table of slot and encoding per feature, each measured for broadcast by itself."""
+        encodings = self.encoding.table().select("feature", "category", "encoding")
+        both = materialize(self.slots.slots.join(encodings, ["feature", "category"], "full"))
+        own = {name: both.where(F.col("feature") == name).drop("feature") for name in CATEGORIES}
+        return {name: Lookup(table, "category") for name, table in own.items()}
+
     def transform(self, products: DataFrame) -> DataFrame:
-        """Add the slots and encodings that ``assemble`` needs."""
-        return _encoded(self.slots.transform(products), self.encoding, self.by_fold)
+        """Add the slots and encodings that ``assemble`` needs, with one join per feature."""
+        if self.by_fold and "label" in products.columns:
+            return _encoded(self.slots.transform(products), self.encoding, self.by_fold)
+        overall = F.lit(self.encoding.global_mean).cast("double")
+        for name, lookup in self._lookups.items():
+            found = lookup.attach(products.withColumn("category", F.coalesce(name, F.lit(UNKNOWN))))
+            encoding = F.coalesce(F.when(F.col(name).isNotNull(), F.col("encoding")), overall)
+            added = {f"{name}_slot": F.col("slot"), f"{name}_enc": encoding}
+            products = found.withColumns(added).drop("category", "slot", "encoding")
+        return products
 
     def assemble(self, products: DataFrame) -> DataFrame:
         """Add ``features`` to transformed products that have components and any embedding."""

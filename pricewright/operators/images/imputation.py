@@ -62,6 +62,13 @@ def stand_in(by_dataset: Mapping[str, Sequence[float]]) -> Column:
     return F.coalesce(*own)
 
 
+def drawn_to_mean(weight: Column, means: Mapping[str, Sequence[float]]) -> Column:
+    """A row's embedding at a weight, filled up with its dataset's mean; that mean if it is null."""
+    usual = stand_in(means)
+    drawn = F.zip_with("embedding", usual, lambda own, mean: weight * own + (1 - weight) * mean)
+    return F.coalesce(drawn, usual)
+
+
 def fill_vectors(products: DataFrame, by_dataset: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace null embeddings with their dataset's stand-in, and add the flag ``imputed``."""
     filled = F.coalesce("embedding", stand_in(by_dataset))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.hashing import shuffle_key, uniform
 from pricewright.functions.paths import image_id, top_folder
 from pricewright.operators.common.arrays import to_vectors
 from pricewright.operators.common.joins import broadcast_if_small
@@ -21,6 +22,11 @@ from pricewright.sources.image_codec import decode, encode_png
 from pricewright.sources.scratch import checkpoint
 from pricewright.sources.tables import DATASETS, PRODUCT_KEY
 
+# The grey levels below which a photo counts as dark, and as flat.
+DARK_BELOW, FLAT_BELOW = 64.0, 8.0
+# How far a varied copy is turned, and by what share its brightness and contrast change.
+MOST_DEGREES, MOST_CHANGE = 20.0, 0.3
+
 _QUALITY = pa.struct(
     {
         "width": pa.int32(),
@@ -145,6 +151,38 @@ def quality(content: Column) -> Column:
     return measure(content)
 
 
+def trust(
+    content: Column, side: int, dark_below: float = DARK_BELOW, flat_below: float = FLAT_BELOW
+) -> Column:
+    """1 for a good photo, less as it gets smaller than ``side``, dark or flat; 0 if unreadable."""
+    measured = quality(content)
+    size, light, contrast = (
+        F.when(share > 1, 1.0).otherwise(share)
+        for share in (
+            F.least(measured.width, measured.height) / side,
+            measured.brightness / dark_below,
+            measured.contrast / flat_below,
+        )
+    )
+    return F.coalesce(size * light * contrast, F.lit(0.0))
+
+
+def random_change(
+    copy: Column, seed: int, most_degrees: float = MOST_DEGREES, most_change: float = MOST_CHANGE
+) -> Column:
+    """For one copy of a product's photo, a seeded angle and two factors around 1."""
+
+    def around(centre: float, reach: float, name: str) -> Column:
+        chance = uniform(shuffle_key(name, seed, "sample_id", copy))
+        return (centre + reach * (2 * chance - 1)).alias(name)
+
+    return F.struct(
+        around(0.0, most_degrees, "angle"),
+        around(1.0, most_change, "brightness"),
+        around(1.0, most_change, "contrast"),
+    )
+
+
 def _vary(pixels: np.ndarray, angle: float, brightness: float, contrast: float) -> np.ndarray:
     """Turn anticlockwise by degrees, repeating the edge in the corners, then relight."""
     height, width, _ = pixels.shape

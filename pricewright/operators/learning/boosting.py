@@ -1,10 +1,11 @@
 """Boosting with Spark ML's trees, and early stopping that waits out a run of bad rounds."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple, Self
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.ml.util import JavaMLWritable
 from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pricewright.settings import Learner
 from pricewright.sources import storage
 from pricewright.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 _ROUNDS_PER_CHECKPOINT = 100
 
 
@@ -25,7 +28,12 @@ class _Step(NamedTuple):
 
 
 class TreeSum(JavaModel, JavaMLWritable):
-    """A GBTRegressionModel without PySpark's wrapper per tree, which is slow to make."""
+    """A fitted ensemble without PySpark's wrapper per tree, which is slow to make."""
+
+    @property
+    def numFeatures(self) -> int:
+        """The length of the vectors that it was fitted on, under the name that Spark ML uses."""
+        return self._java_obj.numFeatures()
 
     def steps(self) -> list[_Step]:
         """The trees in the order in which they were added."""
@@ -36,9 +44,12 @@ class TreeSum(JavaModel, JavaMLWritable):
         return list(self._call_java("evaluateEachIteration", rows, "absolute"))
 
 
-class _Regressor(GBTRegressor):
-    """Spark's boosted-tree estimator, returning a ``TreeSum``."""
+class _Booster(GBTRegressor):
+    def _create_model(self, java_model: Any) -> TreeSum:
+        return TreeSum(java_model)
+
 
+class _Forest(RandomForestRegressor):
     def _create_model(self, java_model: Any) -> TreeSum:
         return TreeSum(java_model)
 
@@ -54,69 +65,51 @@ def rounds_to_keep(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(errors)
 
 
-def _fit(rows: DataFrame, learner: Learner, rounds: int, seed: int) -> TreeSum:
-    return _Regressor(
-        weightCol="weight",
-        lossType="squared",
-        maxIter=rounds,
-        # Spark fits each further tree to twice the residual.
-        stepSize=learner.learning_rate / 2,
-        maxDepth=learner.max_depth,
-        minInstancesPerNode=learner.min_leaf_rows,
-        subsamplingRate=learner.row_share,
-        featureSubsetStrategy=str(float(learner.feature_share)),
-        maxBins=learner.bins,
-        seed=seed,
-    ).fit(rows)
+def _tree_shape(learner: Learner, seed: int) -> dict[str, Any]:
+    return {
+        "weightCol": "weight",
+        "maxDepth": learner.max_depth,
+        "minInstancesPerNode": learner.min_leaf_rows,
+        "subsamplingRate": learner.row_share,
+        "featureSubsetStrategy": str(float(learner.feature_share)),
+        "maxBins": learner.bins,
+        "seed": seed,
+    }
+
+
+def _in_sequence(rows: DataFrame, learner: Learner, count: int, seed: int) -> list[_Step]:
+    """Spark's own boosting: an unshrunk first tree, and further ones on twice the residual."""
+    step_size = learner.learning_rate / 2
+    booster = _Booster(maxIter=count, stepSize=step_size, **_tree_shape(learner, seed))
+    return booster.fit(rows).steps()
+
+
+def _side_by_side(rows: DataFrame, learner: Learner, count: int, seed: int) -> list[_Step]:
+    """Shrunk trees on the same residuals, each weighted for what those before it leave of them."""
+    forest = _Forest(numTrees=count, bootstrap=False, **_tree_shape(learner, seed)).fit(rows)
+    rate = learner.learning_rate
+    return [_Step(step.tree, rate * (1 - rate) ** at) for at, step in enumerate(forest.steps())]
 
 
 def _summed(spark: SparkSession, steps: Sequence[_Step]) -> TreeSum:
-    """The model that adds up some trees. PySpark does not expose this public constructor."""
+    """The model that adds up some trees. PySpark does not expose this constructor."""
     gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
     trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(steps))
     weights = gateway.new_array(gateway.jvm.double, len(steps))
     for place, step in enumerate(steps):
         trees[place], weights[place] = step
-    return TreeSum(regression.GBTRegressionModel("boosted_trees", trees, weights))
+    width = steps[0].tree.numFeatures()
+    return TreeSum(regression.GBTRegressionModel("boosted_trees", trees, weights, width))
 
 
-def _residuals(rows: DataFrame, steps: Sequence[_Step]) -> DataFrame:
+def _residuals(rows: DataFrame | None, steps: Sequence[_Step]) -> DataFrame | None:
     """The rows with what these trees leave unexplained as their label."""
-    if not steps:
+    if rows is None or not steps:
         return rows
     predicted = _summed(rows.sparkSession, steps).transform(rows)
     return predicted.withColumn("label", F.col("label") - F.col("prediction")).drop("prediction")
 
 
-def _grow_at_once(
-    rows: DataFrame, validation: DataFrame | None, learner: Learner, seed: int
-) -> tuple[list[_Step], list[float]]:
-    """Spend the whole budget in one fit, which bins the features once and is therefore cheap."""
-    model = _fit(rows, learner, learner.max_rounds, seed)
-    return model.steps(), [] if validation is None else model.errors(validation)
-
-
-def _grow_from_mean(
-    rows: DataFrame, validation: DataFrame | None, learner: Learner, seed: int
-) -> tuple[list[_Step], list[float]]:
-    """Start at the mean label and add one shrunk tree at a time, until the stop."""
-    steps, errors = _fit(rows, replace(learner, max_depth=0), 1, seed).steps(), []
-    settled = 0
-    for number in range(1, learner.max_rounds + 1):
-        (step,) = _fit(_residuals(rows, steps[settled:]), learner, 1, seed + number).steps()
-        steps.append(step._replace(weight=learner.learning_rate))
-        if validation is not None:
-            left_over = _residuals(validation, steps[settled:])
-            errors.append(left_over.agg(F.avg(F.abs("label"))).first()[0])
-            if number == rounds_to_keep(errors, learner.patience)[0] + learner.patience:
-                break
-        if number % _ROUNDS_PER_CHECKPOINT == 0:
-            rows = checkpoint(_residuals(rows, steps[settled:]))
-            validation = None if validation is None else checkpoint(left_over)
-            settled = len(steps)
-    return steps, errors
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
     """A model as of its best round, and the validation error of every round up to the stop."""
@@ -127,27 +120,63 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, validation: DataFrame | None, learner: Learner, seed: int
+        cls,
+        rows: DataFrame,
+        validation: DataFrame | None,
+        learner: Learner,
+        seed: int,
+        name: str = "model",
     ) -> Self:
-        """Fit rows of features, label and weight by squared error.
+        """Fit rows of features, label and weight by squared error, and log under ``name``.
 
         With validation rows, the learner stops once their mean absolute error has not fallen for
-        ``patience`` rounds; Spark's own stopping would give up at the first such round.
+        ``patience`` rounds; Spark's own stopping would give up at the first such round. Trees are
+        grown in batches, none of which reaches past the earliest round at which the stop can come.
         """
-        grow = _grow_at_once if learner.full_first_step else _grow_from_mean
-        steps, errors = grow(rows, validation, learner, seed)
-        best, last = rounds_to_keep(errors, learner.patience) if errors else (learner.max_rounds, 0)
-        kept = steps[: best if learner.full_first_step else best + 1]
-        return cls(_summed(rows.sparkSession, kept), best, errors[:last])
+        spark, start = rows.sparkSession, []
+        if not learner.full_first_step:
+            mean_only = replace(learner, max_depth=0, row_share=1.0, learning_rate=1.0)
+            start = _side_by_side(rows, mean_only, 1, seed)
+        grown, unsettled, errors = [], list(start), []
+        end = min(learner.max_rounds, 1 + learner.patience) if validation else learner.max_rounds
+        while room := end - len(grown):
+            if len(unsettled) >= _ROUNDS_PER_CHECKPOINT:
+                rows = checkpoint(_residuals(rows, unsettled))
+                validation = validation and checkpoint(_residuals(validation, unsettled))
+                unsettled = []
+            if start or grown:
+                count, own_seed = min(room, learner.trees_per_batch), seed + len(grown) + 1
+                batch = _side_by_side(_residuals(rows, unsettled), learner, count, own_seed)
+            else:
+                batch = _in_sequence(rows, learner, room, seed)
+            if validation:
+                for error in _summed(spark, batch).errors(_residuals(validation, unsettled)):
+                    errors.append(error)
+                    if len(errors) % learner.log_every == 0:
+                        log.info("%s, round %d: validation MAE %.6f", name, len(errors), error)
+                best, _ = rounds_to_keep(errors, learner.patience)
+                end = min(learner.max_rounds, best + learner.patience)
+            grown += batch
+            unsettled += batch
+
+        best = rounds_to_keep(errors, learner.patience)[0] if validation else len(grown)
+        trees = cls(_summed(spark, [*start, *grown[:best]]), best, errors)
+        log.info("%s: best round %d, validation MAE %s", name, best, trees.best_error)
+        return trees
+
+    @property
+    def best_error(self) -> float | None:
+        """The validation error of the kept model, if it was validated."""
+        return self.errors[self.best_round - 1] if self.errors else None
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees in Spark ML's format and the learning curve as JSON."""
         self.model.save(f"{path}/trees")
-        curve = {"best_round": self.best_round, "errors": self.errors}
-        storage.write_json(spark, f"{path}/curve.json", curve)
+        best = {"best_round": self.best_round, "best_error": self.best_error}
+        storage.write_json(spark, f"{path}/curve.json", best | {"errors": self.errors})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``save`` wrote."""
         curve = storage.read_json(spark, f"{path}/curve.json")
-        return cls(GBTRegressionModel.load(f"{path}/trees"), **curve)
+        return cls(GBTRegressionModel.load(f"{path}/trees"), curve["best_round"], curve["errors"])

@@ -6,29 +6,29 @@ training, ablations and searches differ only in their splits and learners.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import batched
 from typing import Any, NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.common.arrays import to_matrix, to_vectors
 from pricewright.operators.common.concurrency import side_by_side
 from pricewright.operators.learning.boosting import BoostedTrees
-from pricewright.operators.learning.linear import moments_by_part, tempered
+from pricewright.operators.learning.linear import Ridge, moments_by_part
 from pricewright.operators.learning.tree_inputs import TreeInputs
 from pricewright.settings import Learner, Settings
 from pricewright.sources import storage
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import checkpoint
+from pricewright.sources.stage_cache import StageCache, cache_key
 
-# Trees start a task per partition for every level, which only pays for enough rows.
-_FEWEST_ROWS_PER_TASK = 50_000
+TASK_ROWS_SETTING = "spark.pricewright.rowsPerTreeTask"
+# Every task sends a histogram per feature and tree node, which only pays for enough rows.
+_DEFAULT_TASK_ROWS = 20_000
+_LARGEST_FLOAT = float(np.finfo(np.float32).max)
 
 
 class Split(NamedTuple):
@@ -39,45 +39,81 @@ class Split(NamedTuple):
     columns: Sequence[int] | None = None
 
 
-def _choose_inputs(
-    by_part: np.ndarray, splits: Sequence[Split], count: int | None
-) -> list[TreeInputs]:
-    """Each split's inputs, chosen on the moments of the rows that it fits and of no others."""
-    chosen = []
-    for weights, _, columns in splits:
-        moments = sum(weight * by_part[part] for part, weight in weights.items())
-        if moments[0, 0] == 0:
-            raise ValueError("There are too few labelled products to train on")
-        chosen.append(TreeInputs.choose(moments, columns, count))
-    return chosen
+class ModelKey(NamedTuple):
+    """Which model of a set this is, a digest of its rows, and everything else that shapes it."""
+
+    learner: str
+    split: int
+    rows: str
+    settings: Mapping[str, Any]
+
+    @property
+    def name(self) -> str:
+        """The model's name in logs and paths."""
+        return f"learner={self.learner}/split={self.split}"
+
+
+class ModelStore:
+    """A folder to which each model is saved as soon as it is trained, and from which it is reused.
+
+    A model is found again only if it was saved whole, for the same rows, split and settings.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.cache = StageCache(spark, folder)
 
+    def save(self, key: ModelKey, trees: BoostedTrees, path: str) -> None:
+        """Write a model and the settings behind it."""
+        trees.save(self.cache.spark, path)
+        storage.write_json(self.cache.spark, f"{path}/settings.json", key.settings)
 
-def _with_inputs(rows: DataFrame, inputs: Sequence[TreeInputs]) -> DataFrame:
-    """Replace ``features`` with the inputs of each split, as _inputs0, _inputs1 and so on."""
-    names = [f"_inputs{number}" for number in range(len(inputs))]
+    def fetch(self, key: ModelKey, train: Callable[[], BoostedTrees]) -> BoostedTrees:
+        """The saved model, or else a newly trained and saved one."""
+        spark, trained = self.cache.spark, []
 
-    @F.arrow_udf(", ".join(f"{name} array<tinyint>" for name in names))
-    def condense(vectors: pa.Array) -> pa.Array:
-        features = tempered(to_matrix(vectors, len(vectors[0])))
-        return pa.StructArray.from_arrays([to_vectors(one.of(features)) for one in inputs], names)
+        def train_and_save(path: str) -> None:
+            trained.append(train())
+            self.save(key, trained[0], path)
 
-    condensed = rows.withColumn("_condensed", condense("features"))
-    return condensed.select("*", "_condensed.*").drop("features", "_condensed")
+        entry = self.cache.fetch(f"rows-{key.rows}/{key.name}", key.settings, train_and_save)
+        return trained[0] if trained else BoostedTrees.load(spark, entry.path)
 
 
-def _inputs_of(number: int) -> Column:
-    return array_to_vector(F.col(f"_inputs{number}")).alias("features")
+def _in_single_precision(rows: DataFrame) -> DataFrame:
+    """Features are stored so, and a tree must see the same values when it scores.
 
+    An absurd quantity that overflows becomes the largest such number, since trees refuse infinity.
+    """
+    features, largest = F.col("features").cast("array<float>"), F.lit(_LARGEST_FLOAT).cast("float")
+    overflows = F.greatest(F.array_max(features), -F.array_min(features)) > largest
+    finite = F.transform(features, lambda value: F.greatest(-largest, F.least(value, largest)))
+    return rows.withColumn("features", F.when(overflows, finite).otherwise(features))
 
-def _training_rows(
-    rows: DataFrame, number: int, weights: Mapping[int, float], size: int
-) -> DataFrame:
-    part = F.col("part")
+
+def _with_summaries(rows: DataFrame, width: int, splits: Sequence[Split]) -> list[TreeInputs]:
+    """Each split's inputs, with a linear model of the rows that it fits and of no others."""
+    parts = max(part for split in splits for part in split.weights) + 1
+    by_part = moments_by_part(rows.where(F.col("part") < parts), parts, width)
+    inputs = []
+    for weights, _, columns in splits:
+        moments = sum(weight * by_part[part] for part, weight in weights.items())
+        inputs.append(TreeInputs(columns, Ridge.solve(moments, columns)))
+    return inputs
+
+
+def _subset(
+    rows: DataFrame, inputs: TreeInputs, weights: Mapping[int, float], sizes: Counter
+) -> DataFrame | None:
+    """The features, label and weight of the rows in some parts, if there are any."""
+    size, part = sum(sizes[at] for at in weights), F.col("part")
+    if not size:
+        return None
     weight = F.coalesce(*(F.when(part == at, float(value)) for at, value in weights.items()))
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
     return (
         rows.where(part.isin(list(weights)))
-        .select(_inputs_of(number), "label", weight.alias("weight"))
-        .coalesce(math.ceil(size / _FEWEST_ROWS_PER_TASK))
+        .select(inputs.vector().alias("features"), "label", weight.alias("weight"))
+        .coalesce(math.ceil(size / task_rows))
     )
 
 
@@ -96,41 +132,42 @@ class ModelSet:
         splits: Sequence[Split],
         learners: Mapping[str, Learner],
         settings: Settings,
+        store: ModelStore | None = None,
     ) -> tuple[Self, DataFrame]:
-        """Fit on stored rows of features, label and part, and ``transform`` all of those rows.
+        """Fit on rows of features, label and part, and ``transform`` all of those rows.
 
         A row whose part is null is only predicted. Every fit is a distributed job of its own.
         """
-        named = {part for split in splits for part in (*split.weights, split.validation or 0)}
-        in_use = rows.where(F.col("part").isin(sorted(named)))
-        by_part = moments_by_part(in_use, max(named) + 1, width)
-        inputs = _choose_inputs(by_part, splits, settings.tree_inputs)
-        rows = materialize(_with_inputs(rows, inputs))
-
-        def subset(number: int, weights: Mapping[int, float]) -> DataFrame | None:
-            size = sum(by_part[part, 0, 0] for part in weights)
-            return _training_rows(rows, number, weights, size) if size else None
-
-        def fit(learner: Learner, number: int) -> BoostedTrees:
-            weights, held_out, _ = splits[number]
-            validation = None if held_out is None else subset(number, {held_out: 1.0})
-            return BoostedTrees.fit(subset(number, weights), validation, learner, settings.seed)
-
-        trees = _for_every_model(
-            rows.sparkSession, learners, len(splits), lambda name, at: fit(learners[name], at)
-        )
-        models = cls(inputs, trees)
-        return models, models._predict(rows)
+        rows = checkpoint(_in_single_precision(rows))
+        digest = F.sum(F.xxhash64("features", "label").cast("decimal(38)")).cast("string")
+        parts = rows.dropna(subset="part").groupBy("part").agg(F.count("*"), digest).collect()
+        sizes = Counter({part: size for part, size, _ in parts})
+        if not all(sizes.keys() & split.weights.keys() for split in splits):
+            raise ValueError("There are too few labelled products to train on")
+        inputs = [TreeInputs(split.columns) for split in splits]
+        if settings.linear_summary:
+            inputs = _with_summaries(rows, width, splits)
+
+        def fit(name: str, number: int) -> BoostedTrees:
+            learner, split = learners[name], splits[number]
+            setup = {"split": split, "seed": settings.seed, "summary": settings.linear_summary}
+            key = ModelKey(name, number, cache_key(sorted(parts)), setup | asdict(learner))
+            fitted = _subset(rows, inputs[number], split.weights, sizes)
+            held = _subset(rows, inputs[number], {split.validation: 1.0}, sizes)
+            train = partial(BoostedTrees.fit, fitted, held, learner, settings.seed, key.name)
+            return store.fetch(key, train) if store else train()
+
+        models = cls(inputs, _for_every_model(rows.sparkSession, learners, len(splits), fit))
+        return models, models.transform(rows)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` with by_split_<learner>: the predicted labels, one per split."""
-        return self._predict(_with_inputs(rows, self.inputs))
-
-    def _predict(self, rows: DataFrame) -> DataFrame:
-        numbers = range(len(self.inputs))
-        kept = rows.drop(*(f"_inputs{number}" for number in numbers)).columns
+        kept, numbers = rows.drop("features").columns, range(len(self.inputs))
+        names = [f"_inputs{self.inputs.index(one)}" for one in self.inputs]
+        vectors = {name: one.vector() for name, one in dict(zip(names, self.inputs)).items()}
+        rows = _in_single_precision(rows).withColumns(vectors)
         for number in numbers:
-            rows = rows.withColumn("features", _inputs_of(number))
+            rows = rows.withColumn("features", F.col(names[number]))
             for name, trees in self.trees.items():
                 predicted = trees[number].model.transform(rows)
                 rows = predicted.withColumnRenamed("prediction", f"_{name}_{number}")
@@ -171,5 +208,6 @@ def _for_every_model(
 ) -> dict[str, list]:
     """The results of a step that is run for all learners and splits side by side."""
     names = list(learners)
-    steps = [partial(step, name, number) for name in names for number in range(splits)]
-    return dict(zip(names, map(list, batched(side_by_side(spark, steps), splits))))
+    steps = [partial(step, name, number) for number in range(splits) for name in names]
+    results = side_by_side(spark, steps)
+    return {name: results[first :: len(names)] for first, name in enumerate(names)}

@@ -1,50 +1,35 @@
-"""What trees are given in place of the raw feature vector."""
+"""What the trees of one split are given: every feature that it may use, as it is."""
 
 from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple, Self
 
-import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from pricewright.operators.learning.linear import Ridge, Standardized
-
-# Spark bins every input, after counting its distinct values. Steps much finer than the bins lose
-# nothing, make that count cheap, and fit an input into one byte.
-_STEPS_PER_DEVIATION = 20
+from pricewright.operators.learning.linear import Ridge, estimates
 
 
 class TreeInputs(NamedTuple):
-    """Some positions of the features and perhaps a linear summary, each in steps from its mean."""
-
-    columns: Sequence[int]
-    means: Sequence[float]
-    scales: Sequence[float]
-    summary: Ridge | None
+    """Positions in the feature vector, None for all, and perhaps a linear estimate as one more."""
 
-    @classmethod
-    def choose(cls, moments: np.ndarray, columns: Sequence[int] | None, count: int | None) -> Self:
-        """The allowed columns or, for a ``count``, the most telling ones and a summary of all."""
-        allowed = np.arange(len(moments) - 2) if columns is None else np.array(columns, int)
-        found = Standardized.of(moments, allowed)
-        if count is None:
-            return cls(allowed.tolist(), found.means.tolist(), found.scales.tolist(), None)
-        kept = np.argsort(-np.abs(found.with_label), kind="stable")[: count - 1]
-        return cls(
-            allowed[kept].tolist(),
-            [*found.means[kept].tolist(), found.label_mean],
-            [*found.scales[kept].tolist(), found.label_scale],
-            Ridge.solve(moments, allowed),
-        )
+    columns: Sequence[int] | None = None
+    summary: Ridge | None = None
 
     @classmethod
     def from_json(cls, fields: Sequence) -> Self:
         """The inputs whose fields were written as a JSON list."""
-        *plain, summary = fields
-        return cls(*plain, summary and Ridge(*summary))
-
-    def of(self, features: np.ndarray) -> np.ndarray:
-        """The inputs for a batch of tempered features."""
-        values = features[:, self.columns]
+        columns, summary = fields
+        return cls(columns, summary and Ridge(*summary))
+
+    def vector(self) -> Column:
+        """The inputs of a row with the array ``features``."""
+        parts = [F.col("features")]
+        if self.columns is not None:
+            stretches = groupby(enumerate(self.columns), lambda pair: pair[1] - pair[0])
+            runs = [[column for _, column in own] for _, own in stretches]
+            parts = [F.slice("features", run[0] + 1, len(run)) for run in runs]
         if self.summary:
-            values = np.column_stack([values, self.summary.of(features)])
-        steps = (values - self.means) * self.scales * _STEPS_PER_DEVIATION
-        return np.rint(steps).clip(-128, 127).astype(np.int8)
+            parts.append(estimates([self.summary]))
+        return array_to_vector(F.concat(*parts or [F.array(F.lit(0.0))]))

@@ -7,6 +7,7 @@ from typing import Any, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright.operators.common.arrays import load_array, save_array
 from pricewright.operators.text.decomposition import decompose, projection
@@ -14,6 +15,7 @@ from pricewright.operators.text.tfidf import Vocabulary
 from pricewright.settings import SEED, TextSettings
 from pricewright.sources import storage
 from pricewright.sources.scratch import checkpoint
+from pricewright.sources.tables import PRODUCT_KEY, TRAIN
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,39 @@ class TextModel:
         cls, parsed: DataFrame, stop_words: Sequence[str], settings: TextSettings, seed: int = SEED
     ) -> Self:
         """Fit on the full_text of train products."""
+        return cls._with_vectors(parsed, stop_words, settings, seed)[0]
+
+    @classmethod
+    def fit_and_project(
+        cls, parsed: DataFrame, stop_words: Sequence[str], settings: TextSettings, seed: int = SEED
+    ) -> tuple[Self, DataFrame]:
+        """Fit on the train products among these, and give dataset, sample_id and components of all.
+
+        Train products are projected from the vectors that the fit stored, not from their text.
+        """
+        is_train = F.col("dataset") == TRAIN
+        train = parsed.where(is_train)
+        model, vectors = cls._with_vectors(train, stop_words, settings, seed, *PRODUCT_KEY)
+        others = parsed.where(~is_train).select(*PRODUCT_KEY, model.vocabulary.term_vector)
+        components = projection(F.col("term_vector"), model.directions).alias("components")
+        train, others = (rows.select(*PRODUCT_KEY, components) for rows in (vectors, others))
+        return model, train.union(others)
+
+    @classmethod
+    def _with_vectors(
+        cls,
+        parsed: DataFrame,
+        stop_words: Sequence[str],
+        settings: TextSettings,
+        seed: int,
+        *keep: str,
+    ) -> tuple[Self, DataFrame]:
         vocabulary = Vocabulary.fit(parsed, stop_words, settings)
-        vectors = checkpoint(parsed.select(vocabulary.term_vector))
+        vectors = checkpoint(parsed.select(*keep, vocabulary.term_vector))
         found = decompose(
             vectors, vocabulary.n_products, vocabulary.term_weights(), settings.components, seed
         )
-        return cls(vocabulary, *found)
+        return cls(vocabulary, *found), vectors
 
     @cached_property
     def _components(self) -> Column:

@@ -5,6 +5,7 @@ times; Spark's own solver would read them once for each of its hundreds of steps
 and collected has one row per column of the matrix, however many rows the matrix has.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from pricewright.operators.common.arrays import (
 )
 from pricewright.sources.tables import task_count
 
+log = logging.getLogger(__name__)
+
 # Extra directions that are carried along, so that the wanted ones converge in few passes.
 _SPARE_SHARE = 0.4
 _FEWEST_SPARE = 10
@@ -136,6 +139,8 @@ def decompose(
         gram, column_sums, squares = _measure(vectors, basis)
         if _has_settled(gram_before, gram, wanted):
             break
+    else:
+        log.warning("The singular values were still growing after %d passes", _MOST_PASSES)
 
     energies, rotation = np.linalg.eigh(gram)
     missing = max(wanted - len(energies), 0)

@@ -23,7 +23,7 @@ from pricewright.operators.learning.pseudo_labels import (
 )
 from pricewright.operators.learning.quantile_model import predict_quantiles
 from pricewright.plans.inputs import fit_features, is_held_out
-from pricewright.settings import FOLDS, QUICK, Settings
+from pricewright.settings import FOLDS, FULL, Settings
 from pricewright.sources.outputs import Output
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import TEST, TRAIN, small_table
@@ -74,7 +74,7 @@ def _compare(scored: DataFrame, labels: Sequence[Column]) -> tuple[DataFrame, li
 
 
 def boosted_early_stopping(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = QUICK
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = FULL
 ) -> DataFrame:
     """Both learners' held-out error after each tree. Saves ``stopped_models`` as of their best."""
     rows, features = _split_rows(spark, data_dir, settings, TRAIN)
@@ -93,7 +93,7 @@ def boosted_early_stopping(
     )
 
 
-def ablation_report(spark: SparkSession, data_dir: str, *, settings: Settings = QUICK) -> DataFrame:
+def ablation_report(spark: SparkSession, data_dir: str, *, settings: Settings = FULL) -> DataFrame:
     """What each group of features adds: one learner, cross-validated on growing sets of them."""
     products, features = fit_features(spark, data_dir, settings, TRAIN)
     rows = features.table(products.withColumn("part", id_bucket(F.col("sample_id"), FOLDS)), "part")
@@ -114,7 +114,7 @@ def ablation_report(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 
 def hyperparameter_search(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = QUICK
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = FULL
 ) -> DataFrame:
     """Try learner a one level shallower and deeper, at its learning rate and at half of it.
 
@@ -150,7 +150,7 @@ def weighted_expensive_model(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: Settings = QUICK,
+    settings: Settings = FULL,
     expensive_above: float = 100.0,
     weight: float = 5.0,
 ) -> DataFrame:
@@ -173,7 +173,7 @@ def pseudo_share_sweep(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: Settings = QUICK,
+    settings: Settings = FULL,
     percents: Sequence[int] = (10, 20, 30, 50),
 ) -> DataFrame:
     """Held-out prices and SMAPE without pseudo-labels and with growing shares of them."""
@@ -205,7 +205,7 @@ def pseudo_share_sweep(
 
 
 def per_category_models(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = QUICK
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = FULL
 ) -> DataFrame:
     """Held-out and test prices from a model of the product's unit, if it is a large one.
 
@@ -221,19 +221,14 @@ def per_category_models(
 
 
 def quantile_price_model(
-    spark: SparkSession, data_dir: str, *, settings: Settings = QUICK
+    spark: SparkSession, data_dir: str, *, settings: Settings = FULL
 ) -> DataFrame:
     """A low, middle and high price for held-out and test products: quantiles 0.1, 0.5 and 0.9."""
-    rows, features = _split_rows(spark, data_dir, settings)
-    # The encodings are left off: they hold each fitted product's own price, and would make the
-    # errors that the quantiles are read from look smaller than those of new products.
-    width = features.layout["encodings"].start
-    known = rows.withColumns(
-        {
-            "features": F.slice("features", 1, width),
-            "label": F.when(F.col("part") == _FITTED, F.col("label")),
-        }
-    )
+    # Encodings that held each fitted product's own price would make the errors that the quantiles
+    # are read from look smaller than those of new products.
+    rows, features = _split_rows(spark, data_dir, replace(settings, out_of_fold_encodings=True))
+    width = features.width
+    known = rows.withColumn("label", F.when(F.col("part") == _FITTED, F.col("label")))
     shares = {"price_low": 0.1, "price_mid": 0.5, "price_high": 0.9}
     unseen = predict_quantiles(known, width, shares, settings).where(F.col("label").isNull())
     prices = (to_clipped_price(F.col(name)).alias(name) for name in shares)

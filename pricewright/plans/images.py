@@ -1,35 +1,30 @@
 """Jobs on the image folders: listing, auditing, measuring, embedding and varying the photos."""
 
-from dataclasses import replace
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.hashing import shuffle_key, uniform
 from pricewright.operators.catalog.preparation import with_photo_path
 from pricewright.operators.common.joins import with_every_key
 from pricewright.operators.images.embedding_store import embedding_store, refresh
-from pricewright.operators.images.imputation import mean_values, stand_in
-from pricewright.operators.images.networks import (
-    PRETRAINED_SIDE,
-    PRETRAINED_WIDTH,
-    ImageNetwork,
-    convolution_network,
-    onnx_network,
-)
+from pricewright.operators.images.imputation import drawn_to_mean, mean_values
+from pricewright.operators.images.networks import ImageNetwork
 from pricewright.operators.images.photos import (
+    DARK_BELOW,
+    FLAT_BELOW,
+    MOST_CHANGE,
+    MOST_DEGREES,
     embed_products,
     embeddings_to_join,
     in_folders,
     listing,
     only_paths,
     quality,
+    random_change,
+    trust,
     variations,
 )
 from pricewright.plans.inputs import read_network, read_photos
 from pricewright.settings import SEED
-from pricewright.sources.image_codec import decode_any
 from pricewright.sources.image_folders import read_images
 from pricewright.sources.outputs import Output
 from pricewright.sources.scratch import checkpoint, materialize
@@ -40,7 +35,6 @@ from pricewright.sources.tables import (
     across_cores,
     read_catalog,
     read_catalogs,
-    read_parameters,
 )
 
 
@@ -117,7 +111,8 @@ def image_embed(
 ) -> DataFrame:
     """Every product's photo as a vector, or its catalog's mean vector if it has no readable one.
 
-    The default network is the one in encoder_weights. Saves ``image_embeddings`` per dataset.
+    The default network is the one in encoder_weights; ``onnx_network`` loads a pretrained one.
+    Saves ``image_embeddings`` per dataset.
     """
     embedded = embed_products(
         read_catalogs(spark, data_dir),
@@ -127,35 +122,13 @@ def image_embed(
     return Output.at(spark, output_dir).save_table("image_embeddings", embedded, by_dataset=True)
 
 
-def image_embed_pretrained(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    model_path: str | None = None,
-) -> DataFrame:
-    """``image_embed`` at 224x224 with 1,280 numbers per product, from a pretrained ONNX network.
-
-    No weights come with the library. Without ``model_path``, the filters of encoder_weights stand
-    in at the same sizes: they are averaged over as many bands of the photo as fill the vector.
-    """
-    if model_path:
-        network = onnx_network(spark, model_path)
-    else:
-        filters = read_parameters(spark, data_dir, "encoder_weights")
-        bands = min(max(PRETRAINED_WIDTH // max(len(filters), 1), 1), PRETRAINED_SIDE - 2)
-        stand_in = convolution_network(filters, PRETRAINED_SIDE, bands, np.float32)
-        network = replace(stand_in, read_pixels=decode_any)
-    return image_embed(spark, data_dir, output_dir=output_dir, network=network)
-
-
 def image_embed_quality_weighted(
     spark: SparkSession,
     data_dir: str,
     *,
     network: ImageNetwork | None = None,
-    dark_below: float = 64.0,
-    flat_below: float = 8.0,
+    dark_below: float = DARK_BELOW,
+    flat_below: float = FLAT_BELOW,
 ) -> DataFrame:
     """``image_embed``, with the vectors of poor photos drawn towards their catalog's mean.
 
@@ -163,23 +136,13 @@ def image_embed_quality_weighted(
     input, darker than ``dark_below`` or flatter than ``flat_below``. Without a photo it is 0.
     """
     network = network or read_network(spark, data_dir)
-    measured = quality(F.col("content"))
-    size, light, contrast = (
-        F.when(share > 1, 1.0).otherwise(share)
-        for share in (
-            F.least(measured.width, measured.height) / network.side,
-            measured.brightness / dark_below,
-            measured.contrast / flat_below,
-        )
-    )
-    weighed = read_photos(spark, data_dir).withColumn("weight", size * light * contrast)
+    weight = trust(F.col("content"), network.side, dark_below, flat_below)
+    weighed = read_photos(spark, data_dir).withColumn("weight", weight)
     embedded = embeddings_to_join(weighed, network, "weight")
     products = read_catalogs(spark, data_dir).select(PRODUCT_KEY)
     products = checkpoint(products.join(embedded, PRODUCT_KEY, "left")).fillna({"weight": 0.0})
-
-    usual, weight = stand_in(mean_values(products, network.width)), F.col("weight")
-    drawn = F.zip_with("embedding", usual, lambda own, mean: weight * own + (1 - weight) * mean)
-    return products.select(*PRODUCT_KEY, weight, F.coalesce(drawn, usual).alias("embedding"))
+    drawn = drawn_to_mean(F.col("weight"), mean_values(products, network.width))
+    return products.select(*PRODUCT_KEY, "weight", drawn.alias("embedding"))
 
 
 def image_embed_refresh(
@@ -209,34 +172,33 @@ def image_augment(
     spark: SparkSession,
     data_dir: str,
     *,
+    output_dir: str | None = None,
     copies: int = 2,
-    most_degrees: float = 20.0,
-    most_change: float = 0.3,
+    most_degrees: float = MOST_DEGREES,
+    most_change: float = MOST_CHANGE,
     seed: int = SEED,
 ) -> DataFrame:
     """Turned and relit PNG copies of every train product's photo, so models cope with lighting.
 
-    Each copy has its own seeded angle, and factors for brightness and contrast around 1.
+    Each copy has its own seeded angle, and factors for brightness and contrast around 1. Photos
+    that cannot be read get no copies; they are counted, and saved as ``unreadable_photos``.
     """
     photos, train = read_photos(spark, data_dir, TRAIN), read_catalog(spark, data_dir, TRAIN)
     used = listing(photos).join(train, "sample_id", "left_semi")
 
-    def around(centre: float, reach: float, name: str, copy: Column) -> Column:
-        chance = uniform(shuffle_key(name, seed, "sample_id", copy))
-        return (centre + reach * (2 * chance - 1)).alias(name)
-
     def change(copy: Column) -> Column:
-        return F.struct(
-            around(0.0, most_degrees, "angle", copy),
-            around(1.0, most_change, "brightness", copy),
-            around(1.0, most_change, "contrast", copy),
-        )
+        return random_change(copy, seed, most_degrees, most_change)
 
-    return (
+    varied = materialize(
         only_paths(photos, materialize(used))
         .withColumn("copy_no", F.sequence(F.lit(1), F.lit(copies), F.lit(1)))
         .withColumn("change", F.transform("copy_no", change))
         .withColumn("content", variations(F.col("content"), F.col("change")))
-        .select("sample_id", "file_path", F.inline(F.arrays_zip("copy_no", "change", "content")))
-        .select("sample_id", "copy_no", "file_path", "change.*", "content")
+    )
+    output, lost = Output.at(spark, output_dir), varied.where(F.col("content").isNull())
+    unreadable = output.save_table("unreadable_photos", lost.select("sample_id", "file_path"))
+    output.report("augmented", photos=varied.count(), unreadable=unreadable.count())
+    each = F.inline(F.arrays_zip("copy_no", "change", "content"))
+    return varied.select("sample_id", "file_path", each).select(
+        "sample_id", "copy_no", "file_path", "change.*", "content"
     )

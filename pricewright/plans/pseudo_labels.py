@@ -16,14 +16,14 @@ from pricewright.operators.learning.pseudo_labels import (
 from pricewright.operators.predictions.blending import TIE_DECIMALS
 from pricewright.operators.predictions.scores import fold_averages, has_all_folds
 from pricewright.plans.inputs import logged_test_blend
-from pricewright.settings import PSEUDO_SHARE, QUICK, STANDING_WEIGHT, Settings
+from pricewright.settings import PSEUDO_SHARE, FULL, STANDING_WEIGHT, Settings
 from pricewright.sources.outputs import Output
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import TEST, TRAIN, read_catalog, read_table
 
 
 def pseudo_label_select(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = QUICK
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = FULL
 ) -> DataFrame:
     """Draw a share of the test products from the middle half of their predicted prices.
 

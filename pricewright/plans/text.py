@@ -5,6 +5,8 @@ from itertools import accumulate, count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.operators.catalog.parsing import labelled
+from pricewright.operators.learning.sparse_ridge import fit_sparse_ridge
 from pricewright.operators.text.components import TextModel
 from pricewright.operators.text.sentence_models import WordVectors, with_onnx_embedding
 from pricewright.operators.text.terms import n_words
@@ -12,15 +14,10 @@ from pricewright.operators.text.tfidf import most_frequent
 from pricewright.plans.inputs import fit_vocabulary, parsed_for_text, per_dataset, term_rules
 from pricewright.settings import TEXT, TextSettings
 from pricewright.sources.outputs import Output
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import checkpoint, materialize
 from pricewright.sources.tables import TEST, TRAIN, read_stop_words, small_table
 
 
-def _fit_text_model(spark: SparkSession, data_dir: str, text: TextSettings) -> TextModel:
-    train = parsed_for_text(spark, data_dir, TRAIN)
-    return TextModel.fit(train, read_stop_words(spark, data_dir), text)
-
-
 def _weights(spark: SparkSession, data_dir: str, text: TextSettings, dataset: str) -> DataFrame:
     vocabulary = fit_vocabulary(spark, data_dir, text)
     pairs = F.arrays_zip("term_vector.indices", "term_vector.weights")
@@ -90,11 +87,10 @@ def text_svd_features(
 
     Saves ``text_model`` and the table ``text_components``, and reports the explained variance.
     """
-    output, model = Output.at(spark, output_dir), _fit_text_model(spark, data_dir, text)
+    output, parsed = Output.at(spark, output_dir), parsed_for_text(spark, data_dir)
+    model, components = TextModel.fit_and_project(parsed, read_stop_words(spark, data_dir), text)
     output.save("text_model", lambda path: model.save(spark, path))
     output.report("text_model", **model.summary())
-    projected = model.transform(parsed_for_text(spark, data_dir))
-    components = projected.select("dataset", "sample_id", "components")
     return output.save_table("text_components", components)
 
 
@@ -102,7 +98,8 @@ def svd_explained_variance(
     spark: SparkSession, data_dir: str, *, text: TextSettings = TEXT
 ) -> DataFrame:
     """Each text component's singular value and share of the variance, for choosing their number."""
-    model = _fit_text_model(spark, data_dir, text)
+    train = parsed_for_text(spark, data_dir, TRAIN)
+    model = TextModel.fit(train, read_stop_words(spark, data_dir), text)
     running = (min(total, 1.0) for total in accumulate(model.variance_ratios))
     return small_table(
         spark,
@@ -111,18 +108,40 @@ def svd_explained_variance(
     )
 
 
-def sentence_embed(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+def term_price_effects(
+    spark: SparkSession, data_dir: str, *, text: TextSettings = TEXT
 ) -> DataFrame:
-    """Each product's name and bullets as one unit vector, in which related words lie close.
+    """How each term moves the label, in one ridge regression on the whole vocabulary's weights.
+
+    Terms are ranked from the one that raises prices most to the one that lowers them most.
+    """
+    vocabulary = fit_vocabulary(spark, data_dir, text)
+    train = labelled(parsed_for_text(spark, data_dir, TRAIN))
+    rows = checkpoint(train.select(vocabulary.term_vector, "label"))
+    schema = "term string, n_products bigint, effect double, effect_rank int, intercept double"
+    if not (model := fit_sparse_ridge(rows, len(vocabulary))):
+        return small_table(spark, [], schema)
+    terms = vocabulary.entries["term"].to_pylist()
+    effects = zip(terms, model.row_counts.astype(int).tolist(), model.effects.tolist())
+    ranked = enumerate(sorted(effects, key=lambda row: (-row[2], row[0])), 1)
+    return small_table(spark, ((*row, rank, model.intercept) for rank, row in ranked), schema)
+
+
+def word_vector_embed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's name and bullets as a unit vector, from word vectors of the train catalog.
+
+    Words that keep the same company lie close, so products can be alike without sharing a word.
+    """
+    train = parsed_for_text(spark, data_dir, TRAIN)
+    vectors = WordVectors.fit(train, read_stop_words(spark, data_dir))
+    embedded = vectors.transform(parsed_for_text(spark, data_dir))
+    return embedded.select("dataset", "sample_id", "embedding")
+
+
+def sentence_embed(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
+    """Each product's name and bullets as a unit vector, from the caller's sentence model.
 
-    ``model_dir`` holds a pretrained sentence model as ``model.onnx`` and ``tokenizer.json``. None
-    comes with the library, so by default word vectors are first trained on the train catalog.
+    ``model_dir`` holds it as ``model.onnx`` and ``tokenizer.json``. None comes with the library.
     """
-    parsed = parsed_for_text(spark, data_dir)
-    if model_dir:
-        embedded = with_onnx_embedding(parsed, model_dir)
-    else:
-        train = parsed_for_text(spark, data_dir, TRAIN)
-        embedded = WordVectors.fit(train, read_stop_words(spark, data_dir)).transform(parsed)
+    embedded = with_onnx_embedding(parsed_for_text(spark, data_dir), model_dir)
     return embedded.select("dataset", "sample_id", "embedding")

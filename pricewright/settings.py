@@ -34,6 +34,10 @@ class Learner:
 
     It starts from the mean label and shrinks every tree by the learning rate. ``full_first_step``
     leaves the first tree unshrunk: a head start for a few shallow trees, but deep ones overfit.
+
+    Trees whose learning rates add up to at most ``batch_step`` would see nearly the same residuals,
+    so they are grown on the same ones, in the same passes over the rows. Set it to 0 to grow them
+    strictly one by one. The validation error is logged every ``log_every`` rounds.
     """
 
     max_rounds: int
@@ -45,6 +49,13 @@ class Learner:
     patience: int = 150
     bins: int = 32
     full_first_step: bool = False
+    batch_step: float = 0.15
+    log_every: int = 500
+
+    @property
+    def trees_per_batch(self) -> int:
+        """How many trees are grown on the same residuals."""
+        return max(1, int(round(self.batch_step / self.learning_rate, 6)))
 
 
 @dataclass(frozen=True)
@@ -54,8 +65,8 @@ class Settings:
     With ``out_of_fold_encodings``, a train product's own price is kept out of its brand and unit
     encodings, where it would otherwise flatter the cross-validation.
 
-    With ``tree_inputs`` set, the trees see that many inputs instead of every feature: a linear
-    summary of all features, and the single features that say most about the label.
+    The trees always see every feature. ``linear_summary`` gives them one input more, a ridge
+    regression's estimate, which does in one pass much of what hundreds of small steps would.
     """
 
     seed: int = SEED
@@ -70,15 +81,13 @@ class Settings:
     text: TextSettings = TEXT
     learner_a: Learner = Learner(max_rounds=3_000, learning_rate=0.015, min_leaf_rows=25)
     learner_b: Learner = Learner(max_rounds=2_500, learning_rate=0.02, min_leaf_rows=3)
-    tree_inputs: int | None = None
+    linear_summary: bool = False
 
     def __post_init__(self) -> None:
         if self.folds < 2:
             raise ValueError("Cross-validation needs at least two folds")
         if not 0 <= self.pseudo_share <= 1:
             raise ValueError("pseudo_share must lie between 0 and 1")
-        if self.tree_inputs is not None and self.tree_inputs < 1:
-            raise ValueError("Trees need at least one input")
 
     @property
     def learners(self) -> dict[str, Learner]:
@@ -88,14 +97,12 @@ class Settings:
 
 FULL = Settings()
 
-# Every level of every tree is a pass over the products. The linear summary does in one pass most
-# of what thousands of small steps would, so a few trees on top of it are enough for everyday runs.
+# Every level of every tree is a pass over the products, so a trial takes a few long steps.
 QUICK = Settings(
     learner_a=Learner(
-        max_rounds=6, learning_rate=0.3, min_leaf_rows=25, max_depth=4, full_first_step=True
+        max_rounds=16, learning_rate=0.4, min_leaf_rows=25, max_depth=3, full_first_step=True
     ),
     learner_b=Learner(
-        max_rounds=8, learning_rate=0.4, min_leaf_rows=3, max_depth=3, full_first_step=True
+        max_rounds=16, learning_rate=0.5, min_leaf_rows=3, max_depth=3, full_first_step=True
     ),
-    tree_inputs=24,
 )

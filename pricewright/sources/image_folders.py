@@ -1,32 +1,36 @@
 """Photos that lie as ordinary files in ``train`` and ``test`` folders."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricewright.sources import storage
+from pricewright.sources.folders import content_in, list_files
+from pricewright.sources.stage_cache import fingerprint, listing_digest
 from pricewright.sources.tables import DATASETS, SCHEMAS, small_table
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_images_at(spark: SparkSession, path: str | None) -> DataFrame:
     """The image_files table if the path ends in ``.parquet``, otherwise the folders under it.
 
     Either way the columns are file_path, modified_at and content. What is missing has no files.
     """
     schema = SCHEMAS["image_files"]
-    if path and path.rstrip("/").endswith(".parquet") and storage.exists(spark, path):
+    if not path or not storage.exists(spark, path):
+        return small_table(spark, [], schema)
+    if _is_table(path):
         return spark.read.schema(schema).parquet(path)
-    images = small_table(spark, [], schema)
-    for dataset in DATASETS:
-        if path and storage.exists(spark, f"{path}/{dataset}"):
-            files = spark.read.format("binaryFile").load(f"{path}/{dataset}")
-            images = images.unionByName(
-                files.select(
-                    F.substring_index("path", "/", -2).alias("file_path"),
-                    F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-                    "content",
-                )
-            )
-    return images
+    files = list_files(spark, path, DATASETS)
+    return files.select("file_path", "modified_at", content_in(spark, path))
+
+
+def images_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest that changes whenever what ``read_images_at`` returns may have changed."""
+    if _is_table(path) or not storage.exists(spark, path):
+        return fingerprint(spark, path)
+    return listing_digest(list_files(spark, path, DATASETS))
 
 
 def read_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.sources import storage
@@ -16,18 +16,21 @@ from pricewright.sources.outputs import newest, publish
 log = logging.getLogger(__name__)
 
 
+def listing_digest(files: DataFrame) -> str:
+    """A digest of the rows of a file listing, whatever their order."""
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{count}:{digest}"
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files at a path. No content is read."""
     if not storage.exists(spark, path):
         return "missing"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    count, digest = files.agg(
-        F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    ).first()
-    return f"{count}:{digest}"
+    return listing_digest(files.select("path", "length", "modificationTime"))
 
 
-def cache_key(depends_on: Mapping[str, Any]) -> str:
+def cache_key(depends_on: Mapping[str, Any] | Sequence) -> str:
     """A digest of everything that a stage depends on, whatever the order of the entries."""
     return hashlib.sha256(json.dumps(depends_on, sort_keys=True).encode()).hexdigest()[:20]
 

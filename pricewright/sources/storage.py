@@ -1,11 +1,13 @@
 """Folder listings and small files on any file system that the session can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_LARGEST_FILE_BYTES = 512 * 2**20
+FILE_BYTES_SETTING = "spark.pricewright.largestModelBytes"
+_DEFAULT_FILE_BYTES = 512 * 2**20
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -68,6 +70,19 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def copy_over(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a draft beside the target, and put that in the target's place at a stroke."""
+    if exists(spark, target) and not is_file(spark, target):
+        raise IsADirectoryError(target)
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    final = hadoop.Path(qualified(spark, target))
+    draft = hadoop.Path(final.getParent(), f".draft-{uuid.uuid4().hex}")
+    hadoop.FileUtil.copy(*_locate(spark, source), final.getFileSystem(conf), draft, False, conf)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(final.toUri(), conf).rename(draft, final, options)
+
+
 def folder_size(spark: SparkSession, folder: str) -> dict[str, int]:
     """The number of files under a folder and their total length."""
     file_system, location = _locate(spark, folder)
@@ -88,8 +103,9 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a file that is small enough to hand to every executor, which is checked."""
     file_system, location = _locate(spark, path)
-    if file_system.getFileStatus(location).getLen() > _LARGEST_FILE_BYTES:
-        raise ValueError(f"{path} is larger than {_LARGEST_FILE_BYTES} bytes")
+    limit = int(spark.conf.get(FILE_BYTES_SETTING, str(_DEFAULT_FILE_BYTES)))
+    if file_system.getFileStatus(location).getLen() > limit:
+        raise ValueError(f"{path} has over {limit} bytes; raise {FILE_BYTES_SETTING} to allow it")
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())

@@ -40,7 +40,8 @@ SCHEMAS = {
     "encoder_weights": "filter_id bigint, bias double, weights array<double>",
 }
 
-_MOST_PARAMETER_ROWS = 20_000
+PARAMETER_ROWS_SETTING = "spark.pricewright.mostParameterRows"
+_DEFAULT_PARAMETER_ROWS = 20_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,9 +74,10 @@ def read_catalogs(spark: SparkSession, data_dir: str, *datasets: str) -> DataFra
 
 def read_parameters(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
     """All rows of a table that configures a job and is therefore small, which is checked."""
-    rows = read_table(spark, data_dir, name).take(_MOST_PARAMETER_ROWS + 1)
-    if len(rows) > _MOST_PARAMETER_ROWS:
-        raise ValueError(f"{name} has more than {_MOST_PARAMETER_ROWS} rows")
+    limit = int(spark.conf.get(PARAMETER_ROWS_SETTING, str(_DEFAULT_PARAMETER_ROWS)))
+    rows = read_table(spark, data_dir, name).take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"{name} has over {limit} rows; see {PARAMETER_ROWS_SETTING}")
     return rows
 
 

@@ -13,12 +13,12 @@ from pricewright.settings import LEARNERS
 from pricewright.sources.merged_table import MergedTable
 from pricewright.sources.outputs import Output
 from pricewright.sources.tables import read_table
+from pricewright.streaming.product_table import ProductTable
 from pricewright.streaming.runner import (
     CATCH_UP,
     Pace,
     first_sightings,
     held,
-    rows_for,
     run,
     stream_table,
     summed_by,
@@ -33,6 +33,7 @@ def stream_smape_monitor(
 ) -> DataFrame:
     """Each learner's SMAPE per day as its out-of-fold scores are logged; repeats count once."""
     train = labelled(read_table(spark, data_dir, "train_products")).select("sample_id", "price")
+    catalog = ProductTable(train)
     report = MergedTable(
         spark,
         Output.at(spark, output_dir).path("daily_error"),
@@ -42,7 +43,7 @@ def stream_smape_monitor(
     error = percentage_error(to_price(F.col("pred")), F.col("price"))
 
     def apply_batch(scores: DataFrame, number: int) -> None:
-        with held(scores), held(rows_for(train, scores)) as prices:
+        with held(scores), held(catalog.rows_for(scores)) as prices:
             additions = (
                 Lookup(prices, "sample_id")
                 .attach(scores, scores.columns)

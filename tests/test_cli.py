@@ -1,12 +1,13 @@
 """The command line reaches every job and its options."""
 
+import inspect
 from pathlib import Path
 
 import pytest
 
 from pricewright.cli import build_parser, main, with_changes
 from pricewright.jobs import all_jobs
-from pricewright.settings import QUICK
+from pricewright.settings import FULL, QUICK
 from pricewright.sources.outputs import Output
 
 
@@ -16,9 +17,14 @@ def test_every_job_is_a_documented_command():
     assert all(name in usage and f"| `{name}` |" in listed for name in all_jobs())
 
 
+def test_every_job_defaults_to_the_full_settings():
+    options = (inspect.signature(job).parameters.get("settings") for job in all_jobs().values())
+    assert {option.default for option in options if option} == {FULL}
+
+
 def test_settings_change_by_dotted_name():
-    changed = with_changes(QUICK, ["debug=true", "learner_a.max_depth=2", "tree_inputs=null"])
-    assert (changed.debug, changed.learner_a.max_depth, changed.tree_inputs) == (True, 2, None)
+    changed = with_changes(QUICK, ["debug=true", "learner_a.max_depth=2", "text.components=9"])
+    assert (changed.debug, changed.learner_a.max_depth, changed.text.components) == (True, 2, 9)
     assert changed.learner_b == QUICK.learner_b
 
 

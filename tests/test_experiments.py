@@ -5,15 +5,19 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from pricewright.plans import experiments
-from pricewright.settings import QUICK, TextSettings
+from pricewright.plans import experiments, quick
+from pricewright.plans.images import image_embed
+from pricewright.settings import TextSettings
 from pricewright.sources.outputs import Output
 from tests.support.comparing import smape
+from tests.support.profiles import SUMMARIZED
 from tests.support.tables import error_against_median, hash_fold, true_prices
 
 # Fewer text components and trees than usual make these jobs quicker, and their task harder.
 LEAN = replace(
-    QUICK, text=TextSettings(components=100), learner_a=replace(QUICK.learner_a, max_rounds=2)
+    SUMMARIZED,
+    text=TextSettings(components=100),
+    learner_a=replace(SUMMARIZED.learner_a, max_rounds=2),
 )
 
 
@@ -27,10 +31,12 @@ def check_variants(found, by, folder):
 
 
 def test_learning_curves_mark_their_lowest_point(spark, small_dir, tmp_path):
-    found = experiments.boosted_early_stopping(spark, small_dir, output_dir=str(tmp_path))
+    found = experiments.boosted_early_stopping(
+        spark, small_dir, output_dir=str(tmp_path), settings=SUMMARIZED
+    )
     labels = np.log1p(list(true_prices(small_dir).values()))
     for name, curve in found.toPandas().sort_values("round_no").groupby("learner"):
-        assert curve.round_no.tolist() == list(range(1, QUICK.learners[name].max_rounds + 1))
+        assert curve.round_no.tolist() == list(range(1, SUMMARIZED.learners[name].max_rounds + 1))
         assert curve.index[curve.is_best].tolist() == [curve.validation_mae.idxmin()]
         assert curve.validation_mae.min() < 0.7 * np.abs(labels - np.median(labels)).mean()
     assert len(list(tmp_path.glob("stopped_models/*/learner=*"))) == 2
@@ -77,6 +83,25 @@ def test_the_sweep_adds_the_stated_shares(spark, small_dir):
     assert sizes == {percent: 14 * percent for percent in (0, 10, 20, 30, 50)}
 
 
+def test_photo_setups_change_what_they_say_and_trees_alone_beat_the_median(spark, small_dir):
+    found = quick.augmented_photo_training(spark, small_dir).toPandas()
+    check_variants(found[found.held_out], "setup", small_dir)
+    parts = dict(list(found.set_index("sample_id").sort_index().groupby(["setup", "is_copy"])))
+    originals, copies, plain, weighted = parts.values()
+    assert list(parts)[1] == ("augmented", True)
+
+    usual = image_embed(spark, small_dir).where("dataset = 'train'").toPandas()
+    usual = usual.set_index("sample_id").loc[plain.index]
+    vectors, quality = np.stack(usual.embedding), weighted[["quality"]].to_numpy()
+    for unchanged in (plain, originals):
+        np.testing.assert_allclose(np.stack(unchanged.embedding), vectors, atol=1e-12)
+    drawn = quality * vectors + (1 - quality) * vectors.mean(axis=0)
+    np.testing.assert_allclose(np.stack(weighted.embedding), drawn, atol=1e-12)
+    assert weighted.quality.between(0, 1).all() and not weighted.quality[usual.imputed].any()
+    assert copies.index.equals(plain.index[~plain.held_out & ~usual.imputed])
+    assert (np.stack(copies.embedding) != np.stack(plain.embedding[copies.index])).any(axis=1).all()
+
+
 def test_large_units_have_models_of_their_own(spark, small_dir):
     found = experiments.per_category_models(spark, small_dir, settings=LEAN).toPandas()
     unseen = found[found.dataset == "train"]

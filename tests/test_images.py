@@ -1,6 +1,8 @@
 """Decoding, measuring, embedding and varying photos, against pixel-by-pixel versions."""
 
 import logging
+import struct
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -56,6 +58,26 @@ def test_a_damaged_byte_never_stops_the_job(encode):
             assert pixels is None or pixels.size > 0
 
 
+@pytest.mark.parametrize("filters", [(1, 2, 0), (2, 2, 1, 4, 3, 4, 2, 2, 2)])
+def test_a_tall_picture_is_restored_band_by_band(monkeypatch, filters):
+    monkeypatch.setattr("pricewright.sources.image_codec._ROWS_PER_BAND", 3)
+    pixels = random_pixels(0, 20, 5)
+    np.testing.assert_array_equal(decode(as_png(pixels, filters)), pixels)
+
+
+def test_a_large_paeth_picture_is_not_restored_byte_by_byte():
+    pixels = random_pixels(0, 600, 600)
+    content, started = as_png(pixels, [4]), time.thread_time()
+    np.testing.assert_array_equal(decode(content), pixels)
+    assert time.thread_time() - started < 0.5
+
+
+def test_a_whole_picture_is_readable_however_large():
+    side, header = 11_588, bytearray(as_bmp(random_pixels(0))[:54])
+    struct.pack_into("<ii", header, 18, side, side)
+    assert decode(bytes(header).ljust(54 + 3 * side**2, b"\0")).shape == (side, side, 3)
+
+
 def test_quality_is_measured_on_the_grey_level(spark, odd_dir):
     found = by_key(images.image_quality_report(spark, odd_dir), "file_path")
     assert len(found) == len(ODD_TABLES["image_files"])
@@ -126,15 +148,6 @@ def test_an_onnx_network_sees_the_resized_photo(spark, odd_dir, tmp_path):
     np.testing.assert_allclose(found["train", BIG_ID]["embedding"], expected, rtol=1e-5)
 
 
-def test_the_large_embedding_has_the_usual_width(spark, tiny_dir):
-    large = by_key(images.image_embed_pretrained(spark, tiny_dir), "dataset", "sample_id")
-    small = by_key(images.image_embed(spark, tiny_dir), "dataset", "sample_id")
-    assert {len(row["embedding"]) for row in large.values()} == {1280}
-    assert all(large[key]["imputed"] == row["imputed"] for key, row in small.items())
-    distinct = [len({tuple(row["embedding"]) for row in one.values()}) for one in (large, small)]
-    assert distinct[0] == distinct[1]
-
-
 def test_a_refresh_embeds_only_what_changed(spark, odd_dir, tmp_path):
     read = spark.sparkContext.accumulator(0)
 
@@ -166,8 +179,13 @@ def test_a_refresh_embeds_only_what_changed(spark, odd_dir, tmp_path):
     assert read.value == 13
 
 
-def test_copies_without_any_change_equal_the_photo(spark, odd_dir):
-    copies = images.image_augment(spark, odd_dir, most_degrees=0.0, most_change=0.0)
+def test_copies_without_any_change_equal_the_photo(spark, odd_dir, tmp_path):
+    options = {"output_dir": str(tmp_path), "most_degrees": 0.0, "most_change": 0.0}
+    copies = images.image_augment(spark, odd_dir, **options)
+    output = Output.at(spark, str(tmp_path))
+    unreadable = output.load_table("unreadable_photos").count()
+    assert output.load_report("augmented") == {"photos": 5 + unreadable, "unreadable": unreadable}
+    assert unreadable > 0
     found = by_key(copies, "file_path", "copy_no")
     train_paths = [path for (dataset, _), path in USED.items() if dataset == "train"]
     assert set(found) == {(path, number) for path in train_paths for number in (1, 2)}

@@ -4,11 +4,16 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
 from pricewright.jobs import all_jobs
-from pricewright.operators.common.joins import Lookup
+from pricewright.operators.common import arrays
+from pricewright.operators.common.joins import BROADCAST_SETTING, Lookup
+from pricewright.operators.features.matrix import TabularModel
+from pricewright.operators.features.one_hot import OneHotSlots
+from pricewright.operators.features.target_encoding import TargetEncoding
 from pricewright.operators.images.photos import embeddings_to_join
 from pricewright.plans.inputs import read_network, read_photos
 from pricewright.sources.tables import PRODUCT_KEY, across_cores, read_catalogs
@@ -58,6 +63,30 @@ def test_a_large_lookup_never_shuffles_on_its_unsalted_key(spark, as_on_a_cluste
     assert len(shuffles) == 2 and all("_salt" in shuffle for shuffle in shuffles)
 
 
+def test_too_many_brands_cost_one_shuffle_and_units_none(spark, as_on_a_cluster):
+    columns = ["id AS sample_id", "string(id) AS brand", "string(id % 3) AS unit", "1D AS label"]
+    rows = spark.range(500).selectExpr(*columns)
+    model = TabularModel(OneHotSlots.fit(rows), TargetEncoding.fit(rows), scaler=None)
+    spark.conf.set(BROADCAST_SETTING, "1000")
+    assert len(re.findall(r"hashpartitioning\(.*", plan_of(model.transform(rows)))) == 2
+
+
+def test_no_sum_of_arrays_takes_more_as_partitions_multiply(spark, monkeypatch):
+    read_slices = arrays._read_slices
+
+    def refusing_many(batches, dtype):
+        for number, piece in enumerate(read_slices(batches, dtype)):
+            if number == 70:
+                raise OverflowError("one task was given too many arrays")
+            yield piece
+
+    monkeypatch.setattr(arrays, "_SLICES_PER_SUM", 10)
+    monkeypatch.setattr(arrays, "_read_slices", refusing_many)
+    rows = spark.range(0, 200, 1, 200)
+    total = arrays.sum_over_partitions(rows, lambda some: np.full(3, sum(map(len, some))), (3,))
+    assert total.tolist() == [200] * 3
+
+
 def test_embeddings_are_not_broadcast_because_their_photos_are_small(spark, tiny_dir):
     embedded = embeddings_to_join(read_photos(spark, tiny_dir), read_network(spark, tiny_dir))
     joined = read_catalogs(spark, tiny_dir).join(embedded, PRODUCT_KEY, "left")

@@ -8,10 +8,11 @@ import pytest
 from pricewright.sources import storage
 from pricewright.sources.merged_table import MergedTable
 from pricewright.sources.outputs import Output
-from pricewright.sources.scratch import materialize, shared_folder
+from pricewright.sources.scratch import ScratchTable, materialize, shared_folder
 from pricewright.sources.stage_cache import StageCache, cache_key, fingerprint
 from pricewright.sources.tables import small_table
 from pricewright.sources.task_files import SharedFolder
+from pricewright.streaming.product_table import ProductTable
 from pricewright.streaming.runner import summed_by
 
 
@@ -71,6 +72,38 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     assert not (tmp_path / "snapshots").exists()
 
 
+def test_appended_change_sets_are_compacted_and_not_listed_again(spark, tmp_path, monkeypatch):
+    table = MergedTable(spark, str(tmp_path), "id bigint", snapshot_every=3)
+    for number in range(7):
+        table.upsert(spark.range(number, number + 1, 1, 1))
+    listed, child_names = [], storage.child_names
+
+    def noting(spark, folder):
+        listed.append(Path(folder).name)
+        return child_names(spark, folder)
+
+    monkeypatch.setattr(storage, "child_names", noting)
+    rows = table.read()
+    assert sorted(row.id for row in rows.collect()) == list(range(7))
+    assert len(rows.inputFiles()) == 2
+    assert [name for name in listed if name.startswith("changes")] == ["changes-from-6"]
+
+
+def test_a_batch_reads_only_its_buckets_of_a_product_table(spark):
+    table = ProductTable(spark.range(200).selectExpr("id AS sample_id", "-id AS other"), 20)
+    found = table.rows_for(spark.range(7, 8).toDF("sample_id"))
+    assert found.collect() == [(7, -7)]
+    assert "PartitionFilters: [isnotnull(_bucket" in found._jdf.queryExecution().toString()
+
+
+def test_only_scratch_folders_can_be_removed(spark, tmp_path):
+    table = ScratchTable(spark.range(3))
+    (file, *_) = table.rows.inputFiles()
+    table.discard()
+    storage.remove_session_folder(spark, str(tmp_path))
+    assert not storage.exists(spark, file) and tmp_path.exists()
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     (path, *_) = materialize(spark.range(3)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

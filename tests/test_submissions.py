@@ -47,13 +47,14 @@ def test_a_rerun_replaces_the_submission(spark, odd_dir, tmp_path):
     (file,) = Path(current_path(spark, f"{tmp_path}/submission")).glob("*.csv")
     assert file.name == "prices.csv"
     assert file.read_text().splitlines()[0] == "sample_id,price"
-    assert price_file_check(spark, odd_dir, price_file=str(file)).first().accepted
+    assert price_file_check(spark, odd_dir, price_file=str(file)).isEmpty()
 
 
 def test_a_faulty_price_file_is_explained(spark, odd_dir, tmp_path):
     (tmp_path / "prices.csv").write_text("sample_id,price\n101,1\n101,free\n5,2\n")
-    found = price_file_check(spark, odd_dir, price_file=f"{tmp_path}/prices.csv").first()
-    assert tuple(found) == (3, 19, 1, 1, 1, False)
+    found = price_file_check(spark, odd_dir, price_file=f"{tmp_path}/prices.csv")
+    counts = dict(found.groupBy("problem").count().collect())
+    assert counts == {"missing": 19, "unknown_id": 1, "repeated": 1, "bad_price": 1}
 
 
 @pytest.mark.parametrize(

@@ -14,8 +14,11 @@ from pricewright.plans.text import (
     ngram_counts,
     sentence_embed,
     svd_explained_variance,
+    term_price_effects,
     text_svd_features,
+    tfidf_train_weights,
     tfidf_vocabulary,
+    word_vector_embed,
 )
 from pricewright.settings import TEXT
 from pricewright.sources.outputs import Output, current_path
@@ -23,7 +26,7 @@ from pricewright.sources.tables import small_table
 from tests.support.comparing import by_key, rows_of
 from tests.support.odd_tables import listing
 from tests.support.onnx_models import token_lookup_model
-from tests.support.tables import write_tables
+from tests.support.tables import true_prices, write_tables
 from tests.support.term_weights import dense_weights
 
 
@@ -113,8 +116,31 @@ def test_words_that_keep_the_same_company_lie_close(spark):
     assert not found["unseen"].any() and not found[None].any()
 
 
+def test_an_unsettled_decomposition_says_so(spark, tiny_dir, monkeypatch, caplog):
+    monkeypatch.setattr("pricewright.operators.text.decomposition._MOST_PASSES", 1)
+    monkeypatch.setattr("pricewright.operators.text.decomposition._SETTLED_GAIN", 0.0)
+    svd_explained_variance(spark, tiny_dir, text=replace(TEXT, components=20))
+    assert "still growing after 1 passes" in caplog.text
+
+
+def test_term_effects_reach_the_least_ridge_loss(spark, tiny_dir, empty_dir):
+    found = term_price_effects(spark, tiny_dir).toPandas().sort_values("effect_rank")
+    prices, weights = true_prices(tiny_dir), tfidf_train_weights(spark, tiny_dir).toPandas()
+    matrix = weights.pivot(index="sample_id", columns="term", values="weight")
+    matrix = matrix.reindex(index=list(prices), columns=found.term).fillna(0).to_numpy()
+    labels = np.log1p(list(prices.values()))
+    centred, target = matrix - matrix.mean(axis=0), labels - labels.mean()
+    least = target @ np.linalg.solve(centred @ centred.T + np.eye(len(labels)), target)
+
+    (intercept,), effects = found.intercept.unique(), found.effect.to_numpy()
+    loss = np.square(intercept + matrix @ effects - labels).sum() + effects @ effects
+    assert loss == pytest.approx(least, rel=1e-3) and found.effect.is_monotonic_decreasing
+    assert found.n_products.tolist() == np.count_nonzero(matrix, axis=0).tolist()
+    assert term_price_effects(spark, empty_dir).isEmpty()
+
+
 def test_every_product_gets_a_sentence_embedding(spark, odd_dir):
-    found = by_key(sentence_embed(spark, odd_dir), "dataset", "sample_id")
+    found = by_key(word_vector_embed(spark, odd_dir), "dataset", "sample_id")
     assert len(found) == parsed_for_text(spark, odd_dir).count()
     lengths = np.linalg.norm([row["embedding"] for row in found.values()], axis=1)
     assert set(lengths.round(6)) == {0, 1}

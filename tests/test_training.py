@@ -20,6 +20,7 @@ from pricewright.sources.outputs import Output
 from pricewright.streaming.prices import stream_price_scoring
 from tests.support.comparing import assert_same_rows, smape, sql_rows
 from tests.support.odd_tables import ODD_TABLES
+from tests.support.profiles import SUMMARIZED
 from tests.support.streams import fed_in_pieces
 from tests.support.tables import (
     error_against_median,
@@ -88,7 +89,9 @@ def test_out_of_fold_encodings_replace_only_those_of_labelled_products(spark, od
 
 
 def test_cross_validated_learners_beat_the_median(spark, small_dir, tmp_path):
-    found = training.cv_ensemble_train(spark, small_dir, output_dir=str(tmp_path)).toPandas()
+    found = training.cv_ensemble_train(
+        spark, small_dir, output_dir=str(tmp_path), settings=SUMMARIZED
+    ).toPandas()
     assert np.isfinite(found.pred).all()
     assert (found.fold.isna() == (found.dataset == "test")).all()
     assert len(list(tmp_path.glob("fold_models/*/learner=*/split=*"))) == 10
@@ -104,7 +107,9 @@ def test_cross_validated_learners_beat_the_median(spark, small_dir, tmp_path):
 
 
 def test_retraining_keeps_pseudo_rows_apart(spark, odd_dir, tmp_path):
-    retrained = training.pseudo_label_retrain(spark, odd_dir, output_dir=str(tmp_path))
+    retrained = training.pseudo_label_retrain(
+        spark, odd_dir, output_dir=str(tmp_path), settings=SUMMARIZED
+    )
     found = by_product(retrained.toArrow())
     selected = pseudo_label_select(spark, odd_dir).where("selected")
     chosen = dict(selected.select("sample_id", "pred").collect())
@@ -117,7 +122,7 @@ def test_retraining_keeps_pseudo_rows_apart(spark, odd_dir, tmp_path):
 
 
 def test_self_training_labels_the_steadiest_products_for_good(spark, tiny_dir):
-    found = training.pseudo_label_rounds(spark, tiny_dir).toPandas()
+    found = training.pseudo_label_rounds(spark, tiny_dir, settings=SUMMARIZED).toPandas()
     by_id = found[found.dataset == "test"].set_index("sample_id")
     test = [own for _, own in by_id.groupby("round_no")]
     assert len(test) == 3 and test[0].label.isna().all()
@@ -132,7 +137,9 @@ def test_self_training_labels_the_steadiest_products_for_good(spark, tiny_dir):
 def saved(spark, small_dir, tmp_path_factory) -> tuple[Path, pd.DataFrame]:
     """A folder with a saved model, and the prices that it gave."""
     folder = tmp_path_factory.mktemp("saved")
-    prices = training.saved_model_scoring(spark, small_dir, output_dir=str(folder))
+    prices = training.saved_model_scoring(
+        spark, small_dir, output_dir=str(folder), settings=SUMMARIZED
+    )
     return folder, by_product(prices.toArrow())
 
 
@@ -150,7 +157,8 @@ def test_a_price_needs_no_training_data_and_no_other_product(spark, small_dir, s
     few = load_table(small_dir, "test_products")[:7]
     vectors = load_table(small_dir, "image_vectors")
     folder = write_tables(tmp_path, test_products=few, image_vectors=vectors)
-    found = dict(price_catalog(spark, folder, model_dir=str(model_dir)).collect())
+    priced = price_catalog(spark, folder, model_dir=str(model_dir))
+    found = dict(priced.select("sample_id", "price").collect())
     assert found == pytest.approx(prices.price.loc["test"][few["sample_id"].to_pylist()].to_dict())
 
 

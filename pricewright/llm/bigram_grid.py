@@ -16,7 +16,7 @@ import xxhash
 
 from pricewright.llm.integer_codec import decode, encode
 
-RUN_BYTES = 10 * 2**20
+RUN_BYTES = 12 * 2**20
 
 # The hash of the token that ends every text, and is the context of every first word.
 _BOUNDARY = bytes(8)
@@ -89,7 +89,7 @@ class Bigrams(NamedTuple):
         for block in blocks:
             waiting.append(cls(*decode(block)))
             n_waiting += len(waiting[-1].pairs)
-            if n_waiting > max(len(total.pairs) // 2, 2**20):
+            if n_waiting > max(len(total.pairs) // 3, 2**19):
                 total, waiting, n_waiting = cls._sum([total, *waiting]), [], 0
         return cls._sum([total, *waiting]) if waiting else total
 
@@ -110,8 +110,8 @@ class Bigrams(NamedTuple):
     def pairs_within(self, contexts: np.ndarray, words: np.ndarray, stride: int) -> np.ndarray:
         """The pairs, still sorted, as positions in larger dictionaries."""
         context_at, word_at = self.positions()
-        rows = np.searchsorted(contexts, self.contexts) * stride
-        return rows[context_at] + np.searchsorted(words, self.words)[word_at]
+        context_at = (np.searchsorted(contexts, self.contexts) * stride)[context_at]
+        return np.add(context_at, np.searchsorted(words, self.words)[word_at], out=context_at)
 
     def encoded(self) -> bytes:
         """The block that ``merged`` reads."""

@@ -61,6 +61,10 @@ class Sampling:
     seed: int = SEED
     cell_bytes: int = 32 * 2**20
 
+    def __post_init__(self) -> None:
+        if self.burn_in < 0 or self.samples < 1:
+            raise ValueError("A chain needs at least one sample, after any burn-in")
+
     def random(self, stream: int, sweep: int, part: int) -> np.random.Generator:
         """Random numbers that are the same in every task, and every attempt, that asks for them."""
         return np.random.default_rng([self.seed, stream, sweep, part])
@@ -105,9 +109,17 @@ def _root_probabilities(
     seatings: Sequence[np.ndarray], totals: Totals, root: Restaurant
 ) -> list[np.ndarray]:
     """Per kept seating, each word's probability at the root, and last that of an unknown word."""
-    customers, tables = np.split(np.pad(seatings, ((0, 0), (0, 1))), 2)
-    per_seating = zip(customers, tables, totals.customers, totals.tables)
-    return [root.predictive(*counts, 1 / (totals.words + 1)) for counts in per_seating]
+    per_seating = zip(seatings, seatings[len(seatings) // 2 :], totals.customers, totals.tables)
+    uniform = 1 / (totals.words + 1)
+    return [
+        root.predictive(np.append(customers, 0), np.append(tables, 0), *overall, uniform)
+        for customers, tables, *overall in per_seating
+    ]
+
+
+def _with_unseen(counts: np.ndarray) -> np.ndarray:
+    """Counts in the narrowest type that holds them, followed by a zero."""
+    return np.pad(counts.astype(np.min_scalar_type(counts.max(initial=0))), (0, 1))
 
 
 def _seated(cell: int, bigrams: Bigrams, seatings: Sequence[np.ndarray]) -> dict[str, list]:
@@ -200,22 +212,28 @@ class _CellScorer:
     """
 
     def __init__(self, group: pa.Table, totals: Totals, sampling: Sampling) -> None:
-        kept = len(totals.tables)
-        self._restaurant = sampling.context
-        self._contexts, *by_context = _arrays(group, "as_context", 2 + kept)
-        self._words, word_counts, *root_seatings = _arrays(group, "as_word", 2 + 2 * kept)
-        self._all_customers, *self._all_tables = (np.append(sums, 0) for sums in by_context)
-        self._parents = _root_probabilities(root_seatings, totals, sampling.root)
-        self._base = np.log10((np.append(word_counts, 0) + 1) / (totals.tokens + totals.words + 1))
+        self._restaurant, self._kept = sampling.context, len(totals.tables)
+        self._read_words(group, totals, sampling.root)
+        self._read_contexts(group)
+        self._read_bigrams(group)
+
+    def _read_words(self, group: pa.Table, totals: Totals, root: Restaurant) -> None:
+        self._words, counts, *seatings = _arrays(group, "as_word", 2 + 2 * self._kept)
+        self._parents = _root_probabilities(seatings, totals, root)
+        self._base = np.log10((np.append(counts, 0) + 1) / (totals.tokens + totals.words + 1))
+        self._stride = len(self._words) + 1
 
+    def _read_contexts(self, group: pa.Table) -> None:
+        self._contexts, *sums = _arrays(group, "as_context", 2 + self._kept)
+        self._all_customers, *self._all_tables = map(_with_unseen, sums)
+
+    def _read_bigrams(self, group: pa.Table) -> None:
         bigrams = Bigrams(*_arrays(group, "bigrams", 4))
-        self._stride = len(self._words) + 1
         self._pairs = bigrams.pairs_within(self._contexts, self._words, self._stride)
-        self._customers = np.append(bigrams.counts, 0)
-        self._tables = []
-        for of_repeated in _arrays(group, "tables", kept):
-            tables = (self._customers > 0).astype(np.min_scalar_type(of_repeated.max(initial=1)))
-            tables[self._customers > 1] = of_repeated
+        self._customers, self._tables = _with_unseen(bigrams.counts), []
+        for of_repeated in _arrays(group, "tables", self._kept):
+            tables = self._customers.copy()
+            tables[tables > 1] = of_repeated
             self._tables.append(tables)
 
     def sums(self, tokens: Occurrences) -> dict[str, np.ndarray]:
@@ -224,7 +242,7 @@ class _CellScorer:
         words = positions_in(self._words, tokens.words)[tokens.word_at]
         pairs, pair_at = np.unique(contexts * self._stride + words, return_inverse=True)
         (context, word), dish = np.divmod(pairs, self._stride), positions_in(self._pairs, pairs)
-        customers, all_customers = self._customers[dish], self._all_customers[context]
+        customers, all_customers = self._customers[dish], self._all_customers[context].astype(float)
         predictions = [
             self._restaurant.predictive(
                 customers, tables[dish], all_customers, all_tables[context], parent[word]
@@ -295,10 +313,10 @@ class PitmanYorModel:
                 yield pa.record_batch({"cell": cells, "data": data})
 
         blocks = docs.select(whole_text().cast("binary").alias("text")).mapInArrow(count, _BLOCKS)
-        counted = store(blocks.groupBy("cell").applyInArrow(_count_cell, _COUNTED)).rows
-        bigrams = _in_role(counted, "cell", "bigrams")
+        counted = store(blocks.groupBy("cell").applyInArrow(_count_cell, _COUNTED))
+        bigrams = _in_role(counted.rows, "cell", "bigrams")
 
-        totals, seated, superseded = Totals(0, 0, [0], [0]), counted, []
+        totals, seated, superseded = Totals(0, 0, [0], [0]), counted.rows, []
         for number in range(sampling.burn_in + sampling.samples + 1):
             sweep, written = _Sweep(number, side, sampling, totals), []
             if number:
@@ -306,13 +324,19 @@ class PitmanYorModel:
                 seated = written[0].rows
             written.append(shards := sweep.over_shards(seated))
             totals = _totals(shards.rows, kept=max(1, number - sampling.burn_in))
-            blocks = bigrams.union(_to_cells(shards.rows, side))
-            if number > sampling.burn_in:
-                blocks = blocks.union(_in_role(seated, "cell", "tables"))
+            is_kept = number > sampling.burn_in
+            cells = bigrams.union(_in_role(seated, "cell", "tables")) if is_kept else bigrams
+            blocks = cells.union(_to_cells(shards.rows, side))
             for table in superseded:
                 table.discard()
             superseded = written
-        return cls(blocks, counted.select("cell", "tokens"), side, totals, sampling)
+
+        # The cells' tables also hold their messages to the shards, which the model does not need.
+        final, sizes = store(cells), store(counted.rows.select("cell", "tokens"))
+        for table in (counted, written[0]):
+            table.discard()
+        blocks = final.rows.union(_to_cells(shards.rows, side))
+        return cls(blocks, sizes.rows, side, totals, sampling)
 
     def _parts_per_cell(self, text_bytes: int) -> DataFrame:
         """Into how many parts each cell's work is cut, by its share of the training tokens."""

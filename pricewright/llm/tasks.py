@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.operators.common.arrays import Batches
 from pricewright.sources.scratch import ScratchTable
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # The table replaces the shuffle files behind it, so they can go as soon as it is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An executor holds several copies of each batch for Python, all outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "10m",
+}
 
 
 class WorkerValue[T]:
@@ -41,11 +46,13 @@ def text_runs(batches: Iterable[pa.RecordBatch], run_bytes: int) -> Batches:
 
 
 def store(rows: DataFrame) -> ScratchTable:
-    """Write a scratch table and at once free the shuffle files behind it, which it replaces."""
+    """Write a scratch table, sparing disk and memory. The session's settings are put back."""
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: conf.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            conf.set(name, value)
         return ScratchTable(rows)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            conf.set(name, value)

@@ -3,21 +3,34 @@
 Words are dealt into ``side`` shards by their 63-bit hash, which stands for them throughout. Cell
 (i, j) of the grid holds the bigrams whose context is in shard i and whose word is in shard j. So a
 frequent word is spread over a whole row and column, and a cell needs to know just two shards.
-Bigrams travel in compressed blocks, one per cell and run of documents, not in a row each.
+
+Bigrams travel in compressed blocks, not in a row each. To keep blocks large in a grid of any size,
+a task parts its bigrams into at most 8 x 8 regions, and further shuffles part those again.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
 from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.llm.integer_codec import decode, encode
+from pricewright.llm.tasks import text_runs
+from pricewright.operators.common.arrays import Batches
 
-RUN_BYTES = 12 * 2**20
+# Arrays of one length: the hashes of contexts and of words, then whatever travels with them.
+Columns = Sequence[np.ndarray]
 
+_BLOCKS = "cell bigint, data binary"
+_RUN_BYTES = 12 * 2**20
+_RUN_BIGRAMS = 2**20
+_REGIONS_ACROSS = 8
 # The hash of the token that ends every text, and is the context of every first word.
 _BOUNDARY = bytes(8)
 
@@ -36,60 +49,71 @@ def positions_in(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return positions
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Contexts, words and each text's number of them: A to Z lowered, cut at ASCII white space."""
+    hashed = [
+        b"".join(map(xxhash.xxh3_64_digest, text.as_py().lower().split())) + _BOUNDARY
+        for text in texts
+    ]
+    words = np.frombuffer(b"".join(hashed), "<i8") & 2**63 - 1
+    return np.roll(words, 1), words, [len(one) // len(_BOUNDARY) for one in hashed]
+
+
 class Occurrences(NamedTuple):
-    """The tokens of some texts that fall into one cell, as positions in two sorted dictionaries."""
+    """A block of tokens to score, as positions in two sorted dictionaries, and whose they are."""
 
     contexts: np.ndarray
-    words: np.ndarray
     context_at: np.ndarray
+    words: np.ndarray
     word_at: np.ndarray
-    rows: np.ndarray
+    doc_ids: np.ndarray
+    lacks_id: np.ndarray
 
-    def counted(self) -> "Bigrams":
-        """The distinct bigrams with their counts."""
-        pairs = self.context_at * len(self.words) + self.word_at
-        return Bigrams(self.contexts, self.words, *np.unique(pairs, return_counts=True))
+    @staticmethod
+    def read(docs: pa.RecordBatch) -> Columns:
+        """The columns for rows of doc_id and UTF-8 text."""
+        contexts, words, lengths = _tokens(docs["text"])
+        owners = docs["doc_id"].fill_null(0), docs["doc_id"].is_null()
+        return contexts, words, *(np.repeat(one.to_numpy(False), lengths) for one in owners)
 
+    @classmethod
+    def of(cls, contexts: np.ndarray, words: np.ndarray, *owners: np.ndarray) -> Self:
+        """The block of some columns."""
+        return cls(*_numbered(contexts), *_numbered(words), *owners)
 
-def occurrences_by_cell(texts: pa.Array, side: int) -> Iterator[tuple[int, Occurrences]]:
-    """Cut UTF-8 texts at ASCII white space, with A to Z lowered and one end token each."""
-    hashed = [
-        b"".join(map(xxhash.xxh3_64_digest, text.as_py().lower().split())) + _BOUNDARY
-        for text in texts
-    ]
-    rows = np.repeat(np.arange(len(hashed), dtype=np.int32), [len(one) // 8 for one in hashed])
-    vocabulary, words = _numbered(np.frombuffer(b"".join(hashed), "<i8") & 2**63 - 1)
-    contexts, shards = np.roll(words, 1), (vocabulary % side).astype(np.min_scalar_type(side**2))
-    cells = shards[contexts] * side + shards[words]
-    order = np.argsort(cells, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
-        own_contexts, context_at = _numbered(contexts[own])
-        own_words, word_at = _numbered(words[own])
-        found = vocabulary[own_contexts], vocabulary[own_words], context_at, word_at, rows[own]
-        yield int(cells[own[0]]), Occurrences(*found)
+    def columns(self) -> Columns:
+        """The inverse of ``of``."""
+        return self.contexts[self.context_at], self.words[self.word_at], self.doc_ids, self.lacks_id
 
 
 class Bigrams(NamedTuple):
-    """Distinct bigrams, sorted, each as context position * number of words + word position."""
+    """A block of distinct, sorted bigrams: context position * number of words + word position."""
 
     contexts: np.ndarray
     words: np.ndarray
     pairs: np.ndarray
     counts: np.ndarray
 
+    @staticmethod
+    def read(docs: pa.RecordBatch) -> Columns:
+        """The columns for rows of UTF-8 text."""
+        contexts, words, _ = _tokens(docs["text"])
+        return contexts, words, np.ones(len(words), np.int8)
+
     @classmethod
-    def none(cls) -> Self:
-        """No bigrams at all."""
-        return cls(*np.zeros((4, 0), np.int64))
+    def of(cls, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> Self:
+        """The block of some columns, with the counts of equal bigrams added up."""
+        (contexts, context_at), (words, word_at) = _numbered(contexts), _numbered(words)
+        return cls._added_up(contexts, words, context_at * len(words) + word_at, counts)
 
     @classmethod
     def merged(cls, blocks: Iterable[bytes]) -> Self:
         """The sum of encoded blocks. Few are unpacked at a time, so memory follows the result."""
-        total, waiting, n_waiting = cls.none(), [], 0
+        total, waiting, n_waiting = cls(*np.zeros((4, 0), np.int64)), [], 0
         for block in blocks:
             waiting.append(cls(*decode(block)))
             n_waiting += len(waiting[-1].pairs)
-            if n_waiting > max(len(total.pairs) // 3, 2**19):
+            if n_waiting > max(len(total.pairs) // 3, _RUN_BIGRAMS // 2):
                 total, waiting, n_waiting = cls._sum([total, *waiting]), [], 0
         return cls._sum([total, *waiting]) if waiting else total
 
@@ -97,11 +121,26 @@ class Bigrams(NamedTuple):
     def _sum(cls, parts: Sequence[Self]) -> Self:
         contexts = np.sort(pd.unique(np.concatenate([part.contexts for part in parts])))
         words = np.sort(pd.unique(np.concatenate([part.words for part in parts])))
-        pairs = np.concatenate([part.pairs_within(contexts, words, len(words)) for part in parts])
+        return cls._added_up(
+            contexts,
+            words,
+            np.concatenate([part.pairs_within(contexts, words, len(words)) for part in parts]),
+            np.concatenate([part.counts for part in parts]),
+        )
+
+    @classmethod
+    def _added_up(
+        cls, contexts: np.ndarray, words: np.ndarray, pairs: np.ndarray, counts: np.ndarray
+    ) -> Self:
         order = np.argsort(pairs, kind="stable")
-        pairs, counts = pairs[order], np.concatenate([part.counts for part in parts])[order]
+        pairs, counts = pairs[order], counts[order]
         firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
-        return cls(contexts, words, pairs[firsts], np.add.reduceat(counts, firsts))
+        return cls(contexts, words, pairs[firsts], np.add.reduceat(counts, firsts, dtype=np.int64))
+
+    def columns(self) -> Columns:
+        """Columns that ``of`` turns into this block again."""
+        context_at, word_at = self.positions()
+        return self.contexts[context_at], self.words[word_at], self.counts
 
     def positions(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each bigram's context and word stand in the dictionaries."""
@@ -113,6 +152,53 @@ class Bigrams(NamedTuple):
         context_at = (np.searchsorted(contexts, self.contexts) * stride)[context_at]
         return np.add(context_at, np.searchsorted(words, self.words)[word_at], out=context_at)
 
-    def encoded(self) -> bytes:
-        """The block that ``merged`` reads."""
-        return encode(*self)
+
+BlockForm = type[Occurrences] | type[Bigrams]
+
+
+def _gathered(batches: Batches, form: BlockForm) -> Iterator[Columns]:
+    """Sorted blocks joined into runs of bounded length, each within one region."""
+    blocks = (block for batch in batches for block in zip(batch["cell"].to_pylist(), batch["data"]))
+    for _, own in groupby(blocks, lambda block: block[0]):
+        unpacked = (form(*decode(data.as_py())).columns() for _, data in own)
+        for first in unpacked:
+            run, length = [first], len(first[0])
+            while length < _RUN_BIGRAMS and (more := next(unpacked, None)):
+                run.append(more)
+                length += len(more[0])
+            yield list(map(np.concatenate, zip(*run)))
+
+
+def _parting(
+    runs_of: Callable[[Batches], Iterator[Columns]], form: BlockForm, side: int, span: int
+) -> Callable[[Batches], Batches]:
+    """The task that parts each run into a block per region of ``span`` x ``span`` cells."""
+
+    def part(batches: Batches) -> Batches:
+        for run in runs_of(batches):
+            regions = run[0] % side // span * side + run[1] % side // span
+            regions = regions.astype(np.min_scalar_type(side**2))
+            order = np.argsort(regions, kind="stable")
+            parts = np.split(order, np.flatnonzero(np.diff(regions[order])) + 1)
+            data = [encode(*form.of(*(column[own] for column in run))) for own in parts]
+            yield pa.record_batch({"cell": [int(regions[own[0]]) for own in parts], "data": data})
+
+    return part
+
+
+def blocks_by_cell(docs: DataFrame, form: BlockForm, side: int) -> DataFrame:
+    """The bigrams of documents, whose text is binary, as rows of a cell and an encoded block."""
+    span = 1
+    while span * _REGIONS_ACROSS < side:
+        span *= _REGIONS_ACROSS
+
+    def from_texts(batches: Batches) -> Iterator[Columns]:
+        return map(form.read, text_runs(batches, _RUN_BYTES))
+
+    from_blocks = partial(_gathered, form=form)
+    blocks = docs.mapInArrow(_parting(from_texts, form, side, span), _BLOCKS)
+    while span := span // _REGIONS_ACROSS:
+        # Rebalancing splits a large region by its bytes. Sorting lets a retry make the same blocks.
+        dealt = blocks.hint("rebalance", "cell").sortWithinPartitions("cell", F.xxhash64("data"))
+        blocks = dealt.mapInArrow(_parting(from_blocks, form, side, span), _BLOCKS)
+    return blocks

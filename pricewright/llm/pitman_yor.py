@@ -19,27 +19,19 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.bigram_grid import (
-    RUN_BYTES,
-    Bigrams,
-    Occurrences,
-    occurrences_by_cell,
-    positions_in,
-)
+from pricewright.llm.bigram_grid import Bigrams, Occurrences, blocks_by_cell, positions_in
 from pricewright.llm.corpus import doc_id, whole_text
 from pricewright.llm.integer_codec import decode, encode
 from pricewright.llm.seating import Restaurant, TableSampler
-from pricewright.llm.tasks import store, text_runs
+from pricewright.llm.tasks import store
 from pricewright.operators.common.arrays import Batches
 from pricewright.operators.common.joins import broadcast_if_small
 from pricewright.settings import SEED
 from pricewright.sources.scratch import ScratchTable
 
-_BLOCKS = "cell bigint, data binary"
 _SEATED = "cell bigint, tables binary, by_context binary, by_word binary"
 _COUNTED = f"{_SEATED}, tokens bigint, bigrams binary"
 _SHARDS = (
@@ -92,17 +84,33 @@ def _arrays(group: pa.Table, role: str, count: int) -> list[np.ndarray]:
     return decode(data) if data else list(np.zeros((count, 0), np.int64))
 
 
-def _added_up(blocks: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of blocks of sorted keys and amounts, and a row of sums per amount."""
-    keys, *amounts = decode(next(blocks))
-    sums = np.array(amounts)
-    for block in blocks:
-        more_keys, *more = decode(block)
-        unseen = more_keys[positions_in(keys, more_keys) == len(keys)]
-        places = np.searchsorted(keys, unseen)
-        keys, sums = np.insert(keys, places, unseen), np.insert(sums, places, 0, axis=1)
-        sums[:, np.searchsorted(keys, more_keys)] += more
-    return keys, sums
+class _WordSums:
+    """Distinct sorted words, and a row of sums for each amount that blocks bring for them."""
+
+    def __init__(self, block: bytes) -> None:
+        self.words, *amounts = decode(block)
+        self.sums = np.array(amounts)
+
+    def add(self, block: bytes) -> None:
+        """Add one more block."""
+        words, *amounts = decode(block)
+        unseen = words[positions_in(self.words, words) == len(self.words)]
+        places = np.searchsorted(self.words, unseen)
+        self.words = np.insert(self.words, places, unseen)
+        self.sums = np.insert(self.sums, places, 0, axis=1)
+        self.sums[:, np.searchsorted(self.words, words)] += amounts
+
+
+def _shard_sums(batches: Batches) -> tuple[int, _WordSums, _WordSums]:
+    """A shard's number and its sums by context and by word, added up as its blocks stream in."""
+    by_role: dict[str, _WordSums] = {}
+    for batch in batches:
+        for shard, role, data in zip(*batch.to_pydict().values()):
+            if role in by_role:
+                by_role[role].add(data)
+            else:
+                by_role[role] = _WordSums(data)
+    return shard, by_role["by_context"], by_role["by_word"]
 
 
 def _root_probabilities(
@@ -138,7 +146,7 @@ def _count_cell(blocks: pa.Table) -> pa.Table:
     bigrams = Bigrams.merged(data.as_py() for data in blocks["data"])
     one_table_each = np.ones(np.count_nonzero(bigrams.counts > 1), np.int64)
     row = _seated(blocks["cell"][0].as_py(), bigrams, [one_table_each])
-    return pa.table(row | {"tokens": [bigrams.counts.sum()], "bigrams": [bigrams.encoded()]})
+    return pa.table(row | {"tokens": [bigrams.counts.sum()], "bigrams": [encode(*bigrams)]})
 
 
 @dataclass(frozen=True)
@@ -157,8 +165,11 @@ class _Sweep:
 
     def over_shards(self, seated: DataFrame) -> ScratchTable:
         """Their totals by context and by word, and a new seating of the root."""
-        shards = _to_shards(seated, self.side).groupBy("shard")
-        return store(shards.applyInArrow(lambda group: self._reseat_root(group), _SHARDS))
+
+        def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield self._reseat_root(*_shard_sums(batches))
+
+        return store(_to_shards(seated, self.side).groupBy("shard").applyInArrow(reseat, _SHARDS))
 
     def _reseat_cell(self, group: pa.Table) -> pa.Table:
         cell, sampling = group["cell"][0].as_py(), self.sampling
@@ -180,10 +191,8 @@ class _Sweep:
         tables = sampler.draw(bigrams.counts[is_repeated], pull, random)
         return pa.table(_seated(cell, bigrams, [*_arrays(group, "tables", 0), tables]))
 
-    def _reseat_root(self, group: pa.Table) -> pa.Table:
-        shard, sampling = group["shard"][0].as_py(), self.sampling
-        contexts, by_context = _added_up(_blocks(group, "by_context"))
-        words, (counts, *customers) = _added_up(_blocks(group, "by_word"))
+    def _reseat_root(self, shard: int, by_context: _WordSums, by_word: _WordSums) -> pa.RecordBatch:
+        sampling, words, (counts, *customers) = self.sampling, by_word.words, by_word.sums
         same_everywhere = sampling.random(_ROOT_OPENNESS_STREAM, self.number, 0)
         random = sampling.random(_ROOT_SEATING_STREAM, self.number, shard)
         sampler, tables = TableSampler(sampling.root.discount), []
@@ -192,14 +201,14 @@ class _Sweep:
             pull = np.full(len(words), openness / (self.before.words + 1))
             drawn = sampler.draw(seated, pull, random) if self.number else np.ones_like(seated)
             tables.append(drawn)
-        return pa.table(
+        return pa.record_batch(
             {
                 "shard": [shard],
                 "words": [len(words)],
                 "tokens": [counts.sum()],
                 "customers": [np.sum(customers, axis=1)],
                 "tables": [np.sum(tables, axis=1)],
-                "as_context": [encode(contexts, *by_context)],
+                "as_context": [encode(by_context.words, *by_context.sums)],
                 "as_word": [encode(words, counts, *customers, *tables)],
             }
         )
@@ -236,7 +245,7 @@ class _CellScorer:
             tables[tables > 1] = of_repeated
             self._tables.append(tables)
 
-    def sums(self, tokens: Occurrences) -> dict[str, np.ndarray]:
+    def sums(self, tokens: Occurrences) -> pa.Table:
         """Per text: its tokens here, the known ones, and their base and model log10 probability."""
         contexts = positions_in(self._contexts, tokens.contexts)[tokens.context_at]
         words = positions_in(self._words, tokens.words)[tokens.word_at]
@@ -249,12 +258,16 @@ class _CellScorer:
             )
             for tables, all_tables, parent in zip(self._tables, self._all_tables, self._parents)
         ]
-        return {
-            "n_tokens": np.bincount(tokens.rows),
-            "n_known": np.bincount(tokens.rows, words < len(self._words)).astype(np.int64),
-            "base_score": np.bincount(tokens.rows, self._base[words]),
-            "score": np.bincount(tokens.rows, np.log10(np.mean(predictions, axis=0))[pair_at]),
+        per_token = {
+            "n_tokens": np.ones_like(words),
+            "n_known": (words < len(self._words)).astype(np.int64),
+            "base_score": self._base[words],
+            "score": np.log10(np.mean(predictions, axis=0))[pair_at],
         }
+        firsts = np.flatnonzero(np.append(1, np.diff(tokens.doc_ids) | np.diff(tokens.lacks_id)))
+        sums = {name: np.add.reduceat(values, firsts) for name, values in per_token.items()}
+        ids = pa.array(tokens.doc_ids[firsts], mask=tokens.lacks_id[firsts] > 0)
+        return pa.table({"doc_id": ids, **sums})
 
 
 def _in_role(rows: DataFrame, key: str, role: str) -> DataFrame:
@@ -305,14 +318,8 @@ class PitmanYorModel:
         depends on the texts and the seed, not on their order or partitioning.
         """
         side = math.isqrt(_text_bytes(docs) // sampling.cell_bytes) + 1
-
-        def count(batches: Batches) -> Batches:
-            for run in text_runs(batches, RUN_BYTES):
-                found = occurrences_by_cell(run["text"], side)
-                cells, data = zip(*((cell, tokens.counted().encoded()) for cell, tokens in found))
-                yield pa.record_batch({"cell": cells, "data": data})
-
-        blocks = docs.select(whole_text().cast("binary").alias("text")).mapInArrow(count, _BLOCKS)
+        texts = docs.select(whole_text().cast("binary").alias("text"))
+        blocks = blocks_by_cell(texts, Bigrams, side)
         counted = store(blocks.groupBy("cell").applyInArrow(_count_cell, _COUNTED))
         bigrams = _in_role(counted.rows, "cell", "bigrams")
 
@@ -354,30 +361,16 @@ class PitmanYorModel:
         text is empty. Rows that share an id, or have none, are scored one by one and added up.
         Other columns are ignored.
         """
-        side, totals, sampling = self.side, self.totals, self.sampling
-
-        def scatter(batches: Batches) -> Batches:
-            for run in text_runs(batches, RUN_BYTES):
-                ids = pc.fill_null(run["doc_id"], 0).to_numpy()
-                lacks_id, cells, data = run["doc_id"].is_null().to_numpy(False), [], []
-                for cell, tokens in occurrences_by_cell(run["text"], side):
-                    is_first = np.diff(tokens.rows, prepend=-1) > 0
-                    own, rows = tokens.rows[is_first], is_first.cumsum() - 1
-                    cells.append(cell)
-                    data.append(encode(ids[own], lacks_id[own], *tokens._replace(rows=rows)))
-                yield pa.record_batch({"cell": cells, "data": data})
+        totals, sampling = self.totals, self.sampling
 
         def score_cell(group: pa.Table) -> pa.Table:
-            scorer, scored = _CellScorer(group, totals, sampling), []
-            for block in _blocks(group, "tokens"):
-                ids, lacks_id, *tokens = decode(block)
-                sums = scorer.sums(Occurrences(*tokens))
-                scored.append(pa.table({"doc_id": pa.array(ids, mask=lacks_id > 0), **sums}))
+            scorer = _CellScorer(group, totals, sampling)
+            scored = [scorer.sums(Occurrences(*decode(one))) for one in _blocks(group, "tokens")]
             return pa.concat_tables(scored) if scored else pa.table({})
 
         parts = self._parts_per_cell(_text_bytes(docs))
         texts = docs.select(doc_id(), whole_text().cast("binary").alias("text"))
-        tokens = texts.mapInArrow(scatter, _BLOCKS).withColumn("role", F.lit("tokens"))
+        tokens = blocks_by_cell(texts, Occurrences, self.side).withColumn("role", F.lit("tokens"))
         split = tokens.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("data"), "parts"))
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         copied = self.blocks.join(parts, "cell").withColumn("part", every_part)

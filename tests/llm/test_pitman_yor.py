@@ -19,7 +19,7 @@ from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support.tables import load_table
 
 END = None
-SHORT_CHAIN = Sampling(burn_in=0, samples=2, cell_bytes=150_000)
+SHORT_CHAIN = Sampling(burn_in=0, samples=2, cell_bytes=80_000)
 
 
 def tokens_of(text):
@@ -93,18 +93,21 @@ def test_a_forced_seating_gives_the_textbook_probabilities(spark):
     assert found.perplexity.tolist() == pytest.approx(perplexities)
 
 
-def test_odd_rows_are_scored_alike_however_they_are_partitioned(odd_docs):
+def test_odd_rows_are_scored_alike_however_they_are_partitioned(odd_docs, monkeypatch):
     counts = Counter(token for _, text in ODD_ROWS for token in tokens_of(text))
     model = PitmanYorModel.fit(odd_docs, SHORT_CHAIN)
-    assert model.totals[:2] == (len(counts), counts.total())
+    assert model.totals[:2] == (len(counts), counts.total()) and model.side == 3
     found = {row.doc_id: row for row in model.score(odd_docs).collect()}
     assert found.keys() == dict(ODD_ROWS).keys()
     for number, row in found.items():
         expected = sum(base_figures(text, counts) for own, text in ODD_ROWS if own == number)
         assert row[1:4] == pytest.approx(expected) and row.score < 0
 
+    # The grid is three cells across, so now every bigram takes two shuffles to its cell.
+    monkeypatch.setattr("pricewright.llm.bigram_grid._REGIONS_ACROSS", 2)
+    monkeypatch.setattr("pricewright.llm.bigram_grid._RUN_BIGRAMS", 20)
     refitted = PitmanYorModel.fit(odd_docs.coalesce(1), SHORT_CHAIN)
-    in_many_parts = replace(refitted, sampling=replace(SHORT_CHAIN, cell_bytes=15_000))
+    in_many_parts = replace(refitted, sampling=replace(SHORT_CHAIN, cell_bytes=8_000))
     again = dict(in_many_parts.score(odd_docs).select("doc_id", "score").collect())
     assert again == pytest.approx({number: row.score for number, row in found.items()})
 

@@ -116,7 +116,7 @@ def _with_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
     cut = (
         turns.join(long_ids, is_long, "left_semi")
         .orderBy("conv_id", "entry")
-        .withColumn("segment", F.expr(f"monotonically_increasing_id() div {segment_turns}"))
+        .withColumn("segment", F.expr(f"1 + monotonically_increasing_id() div {segment_turns}"))
     )
     return whole.join(long_ids, is_long, "left_anti").union(materialize(cut))
 
@@ -192,8 +192,11 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
         F.struct("segment", lines.alias("lines"), learned.alias("learned")).alias("part"),
         F.length("formatted").alias("chars"),
     )
-    whole = read_back.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list("part")).alias("parts"), F.sum("chars").alias("formatted_chars")
+    is_cut = F.col("part.segment") > 0
+    parts = F.sort_array(F.collect_list("part")).alias("parts")
+    cut = read_back.where(is_cut).groupBy("conv_id")
+    whole = cut.agg(parts, F.sum("chars").alias("formatted_chars")).union(
+        read_back.where(~is_cut).select("conv_id", F.array("part"), "chars")
     )
     all_lines, all_learned = F.flatten("parts.lines"), F.array_join("parts.learned", "")
     return whole.select(

@@ -172,7 +172,7 @@ class LanguageIdentifier:
         trained = (
             sample.join(F.broadcast(roles), "lang")
             .select("machine", "sign", "draw", "text")
-            .repartition(4 * len(machines) + 1, "machine")
+            .repartitionById(max(len(machines), 1), "machine")
             .groupBy("machine")
             .applyInArrow(_train_machine, "machine int, weights binary, scripts binary")
         )

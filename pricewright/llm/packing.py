@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from pricewright.llm.corpus import doc_id, unwrapped, whole_row, whole_text
 from pricewright.llm.ranking import with_rank
-from pricewright.llm.tasks import text_runs
+from pricewright.llm.tasks import store, text_runs
 from pricewright.llm.tokenizing import ID_TYPE, RUN_BYTES, shared_encoder
 from pricewright.operators.common.arrays import Batches, pack
-from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import small_table
 
 CAPACITY = 2048
@@ -119,7 +118,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length are ranked by a hash of doc_id and start, and a repeated row gets a place of its own.
     No pieces give no rows; a length outside 1 to ``capacity`` is an error.
     """
-    stored = materialize(pieces.select(whole_row(), F.col("length").cast("bigint")))
+    stored = store(pieces.select(whole_row(), F.col("length").cast("bigint"))).rows
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(length).count().collect())
     if None in histogram:

@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm.corpus import doc_id, whole_text
-from pricewright.llm.tasks import text_runs
+from pricewright.llm.tasks import store, text_runs
 from pricewright.llm.tokenizing import ID_TYPE, RUN_BYTES, Encoder, shared_encoder
 from pricewright.operators.common.arrays import Batches
 from pricewright.operators.common.ordering import running_totals
 from pricewright.sources import storage
-from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import task_count
 from pricewright.sources.task_files import SharedFolder
 
@@ -137,7 +136,7 @@ def write_records(
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(doc_id(), whole_text())
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    parts = materialize(ordered.mapInArrow(write, _PARTS))
+    parts = store(ordered.mapInArrow(write, _PARTS)).rows
     summed = running_totals(parts, [], ["part"], ["n_tokens"])
     first_token = (F.col("n_tokens_through") - F.col("n_tokens")).alias("first_token")
     summed.select(*parts.columns, first_token).write.parquet(f"{folder}/manifest")

@@ -3,11 +3,11 @@
 import json
 import os
 from functools import cached_property
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,11 +16,10 @@ from pricewright.operators.common.arrays import pack, unpack
 from pricewright.sources import storage
 
 ID_TYPE = np.dtype("<u4")
-RUN_BYTES = 4 * 2**20
+RUN_BYTES = 2 * 2**20
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED_WORD = 48
+_REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 256
 _SPACE = 0x20
 # Whether a UTF-8 byte surely begins a character that is no white space. The four exceptions are
@@ -62,7 +61,7 @@ class Encoder:
         self._definition = definition
         self._end_id = end_id
         self._by_word = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -108,38 +107,31 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(raw, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.binary())
-        ids, counts = unpack(encoded.take(words.indices), ID_TYPE)
+        ids, counts = unpack(self._look_up(words.dictionary).take(words.indices), ID_TYPE)
         return ids, _offsets(counts)[np.searchsorted(cuts, text_offsets)]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        """The ids of distinct words, each as little-endian bytes."""
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            self._known.clear()
-        chainable = []
-        for place in missing:
-            word = words[place]
-            if word[0] == _SPACE and len(word) > 1 and _BEGINS_WORD[word[1]]:
-                chainable.append(place)
-            else:
-                found[place] = self._ids(word.decode(errors="replace")).tobytes()
-        for places in batched(chainable, _WORDS_PER_CALL):
-            chain = [words[place] for place in places]
-            for place, word, ids in zip(places, chain, self._encode_chain(chain)):
-                found[place] = ids
-                if len(word) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[word] = ids
-        return found
-
-    def _encode_chain(self, words: list[bytes]) -> list[bytes]:
-        """Encode space-led words as one text, and part the ids again by the bytes they cover."""
-        ids = self._ids(b"".join(words).decode())
-        covered = _offsets(self._token_bytes[ids])
-        cuts = np.searchsorted(covered, _offsets(list(map(len, words)))) * ID_TYPE.itemsize
-        data = ids.tobytes()
-        return [data[start:end] for start, end in pairwise(cuts.tolist())]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full memory keeps only the words that are asked for now."""
+        places = pc.index_in(self._known["word"], words)
+        known, known_at = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(words)), known_at)
+        new_words = words.take(new_at)
+        new = pa.table({"word": new_words, "ids": self._encode_words(new_words)})
+        kept = known if self._known.get_total_buffer_size() > _REMEMBERED_BYTES else self._known
+        self._known = pa.concat_tables([kept, new])
+        found = pa.concat_tables([known, new])["ids"].combine_chunks()
+        return found.take(np.argsort(np.concatenate([known_at, new_at])))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode chains of space-led words as one text, and part the ids by their bytes."""
+        raw, lengths = unpack(words, np.uint8)
+        offsets = _offsets(lengths)
+        first, second = raw[offsets[:-1]], raw.take(offsets[:-1] + 1, mode="clip")
+        may_follow = (first == _SPACE) & (lengths > 1) & _BEGINS_WORD[second]
+        may_follow[::_WORDS_PER_CALL] = False
+        chains = np.split(raw, offsets[:-1][~may_follow])
+        ids = np.concatenate([self._ids(chain.tobytes().decode()) for chain in chains])
+        return pack(ids, np.searchsorted(_offsets(self._token_bytes[ids]), offsets))
 
 
 def shared_encoder(spark: SparkSession, path: str | None, end_id: int) -> WorkerValue[Encoder]:

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,11 @@ _SHARDS = (
     " as_context binary, as_word binary"
 )
 _SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_SUM_TYPES = pa.schema(
+    dict.fromkeys(["doc_id", "n_tokens", "n_known"], pa.int64())
+    | dict.fromkeys(["base_score", "score"], pa.float64())
+)
+_DOCUMENT_BUCKETS_PER_SHARD = 8
 _OPENNESS_STREAM, _SEATING_STREAM, _ROOT_OPENNESS_STREAM, _ROOT_SEATING_STREAM = range(4)
 
 
@@ -270,6 +276,27 @@ class _CellScorer:
         return pa.table({"doc_id": ids, **sums})
 
 
+def _by_document_bucket(sums: pa.Table, buckets: int) -> pa.Table:
+    """A cell's sums as one block per bucket of documents, so that they too travel in bulk."""
+    bucket = pd.util.hash_array(sums["doc_id"].fill_null(0).to_numpy()) % buckets
+    order = np.argsort(bucket, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+    (whole,) = sums.combine_chunks().to_batches()
+    data = [whole.take(own).serialize().to_pybytes() for own in parts]
+    return pa.table({"bucket": [int(bucket[own[0]]) for own in parts], "data": data})
+
+
+def _document_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up one bucket's blocks by document as they stream in."""
+    totals, sums = _SUM_TYPES.empty_table(), [(name, "sum") for name in _SUM_TYPES.names[1:]]
+    for batch in batches:
+        blocks = (pa.ipc.read_record_batch(data.as_py(), _SUM_TYPES) for data in batch["data"])
+        so_far = pa.concat_tables([totals, pa.Table.from_batches(blocks, _SUM_TYPES)])
+        summed = so_far.group_by("doc_id", use_threads=False).aggregate(sums)
+        totals = summed.rename_columns(_SUM_TYPES.names)
+    yield from totals.to_batches()
+
+
 def _in_role(rows: DataFrame, key: str, role: str) -> DataFrame:
     """One binary column of a table as blocks that can be told apart in a group."""
     return rows.select(key, F.lit(role).alias("role"), F.col(role).alias("data"))
@@ -362,11 +389,14 @@ class PitmanYorModel:
         Other columns are ignored.
         """
         totals, sampling = self.totals, self.sampling
+        buckets = self.side * _DOCUMENT_BUCKETS_PER_SHARD
 
         def score_cell(group: pa.Table) -> pa.Table:
             scorer = _CellScorer(group, totals, sampling)
             scored = [scorer.sums(Occurrences(*decode(one))) for one in _blocks(group, "tokens")]
-            return pa.concat_tables(scored) if scored else pa.table({})
+            if not scored:
+                return pa.table({})
+            return _by_document_bucket(pa.concat_tables(scored), buckets)
 
         parts = self._parts_per_cell(_text_bytes(docs))
         texts = docs.select(doc_id(), whole_text().cast("binary").alias("text"))
@@ -374,7 +404,7 @@ class PitmanYorModel:
         split = tokens.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("data"), "parts"))
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         copied = self.blocks.join(parts, "cell").withColumn("part", every_part)
-        partial = split.unionByName(copied).groupBy("cell", "part").applyInArrow(score_cell, _SUMS)
-        sums = (F.sum(name).alias(name) for name in partial.drop("doc_id").columns)
-        scores = partial.groupBy("doc_id").agg(*sums)
+        cells = split.unionByName(copied).groupBy("cell", "part")
+        partial = store(cells.applyInArrow(score_cell, "bucket bigint, data binary"))
+        scores = partial.rows.groupBy("bucket").applyInArrow(_document_totals, _SUMS)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

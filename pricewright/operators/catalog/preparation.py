@@ -1,16 +1,16 @@
 """The first stage of training: which products take part, and with which photo."""
 
 import logging
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.functions.prices import is_usable_price, to_label
 from pricewright.operators.images.photos import listing
-from pricewright.sources.scratch import materialize
-from pricewright.sources.tables import TRAIN
+from pricewright.sources.tables import DATASETS, TRAIN
 
 log = logging.getLogger(__name__)
 
@@ -35,24 +35,36 @@ def takes_part(needs_image: bool = True) -> Column:
     return (F.col("dataset") != TRAIN) | is_fit
 
 
-def prepare(
-    catalogs: DataFrame, files: DataFrame, needs_image: bool = True
-) -> tuple[DataFrame, dict[str, Any]]:
-    """The products that take part, in the ``PREPARED`` shape, and each dataset's row counts."""
-    products = with_photo_path(catalogs, materialize(listing(files)))
-    counts = products.groupBy("dataset").agg(
-        F.count("*"), F.sum("has_image"), F.count_if(takes_part(needs_image))
+def _counts_of(dataset: str, needs_image: bool) -> Column:
+    is_own = F.col("dataset") == dataset
+    counted = (is_own, is_own & (F.col("has_image") == 1), is_own & takes_part(needs_image))
+    return F.array(*map(F.count_if, counted)).alias(dataset)
+
+
+def prepare[Saved](
+    catalogs: DataFrame,
+    files: DataFrame,
+    save: Callable[[DataFrame], Saved],
+    needs_image: bool = True,
+) -> tuple[Saved, dict[str, Any]]:
+    """Save the products that take part, in the ``PREPARED`` shape, and count rows on the way."""
+    counts = Observation()
+    products = with_photo_path(catalogs, listing(files)).observe(
+        counts, *(_counts_of(dataset, needs_image) for dataset in DATASETS)
     )
+    kept = products.where(takes_part(needs_image)).withColumn("label", to_label(F.col("price")))
+    saved = save(kept.select(StructType.fromDDL(PREPARED).names))
+
     figures = {}
-    for dataset, read, with_image, kept in counts.collect():
+    for dataset, (n_read, with_image, n_kept) in counts.get.items():
+        if not n_read:
+            continue
         figures[dataset] = {
-            "rows_read": read,
+            "rows_read": n_read,
             "rows_with_image": with_image,
-            "image_percent": 100 * with_image / read,
-            "rows_kept": kept,
+            "image_percent": 100 * with_image / n_read,
+            "rows_kept": n_kept,
         }
         if needs_image and not with_image:
             log.warning("The %s image folder is missing or has no product's photo", dataset)
-
-    kept = products.where(takes_part(needs_image)).withColumn("label", to_label(F.col("price")))
-    return kept.select(StructType.fromDDL(PREPARED).names), figures
+    return saved, figures

@@ -81,9 +81,10 @@ def catalog_prepare(
     Saves the table ``prepared`` and reports how many rows were read, had a photo and were kept.
     """
     output = Output.at(spark, output_dir)
-    prepared, figures = prepare(read_catalogs(spark, data_dir), read_images(spark, data_dir))
+    catalogs, files = read_catalogs(spark, data_dir), read_images(spark, data_dir)
+    prepared, figures = prepare(catalogs, files, lambda rows: output.save_table("prepared", rows))
     output.report("prepared", **figures)
-    return output.save_table("prepared", prepared)
+    return prepared
 
 
 def debug_sample(

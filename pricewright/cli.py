@@ -7,7 +7,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from typing import Any
 
@@ -19,6 +19,8 @@ from pricewright.session import start_session
 from pricewright.settings import QUICK
 from pricewright.sources.outputs import Output
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _SHOWN_ROWS = 20
 
 
@@ -46,11 +48,11 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         parser.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for every job."""
-    parser = argparse.ArgumentParser(prog="pricewright", description="Catalog price prediction.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of some jobs, by default the catalog jobs."""
+    parser = argparse.ArgumentParser(prog="pricewright", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -91,9 +93,9 @@ def _keywords(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, A
     return keywords
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and show or save the rows that it returns."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricewright").setLevel(logging.INFO)
     name = arguments.job.__name__

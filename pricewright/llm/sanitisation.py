@@ -7,11 +7,11 @@ nearby term, such as a rare surname, hardly occurs without it. Following Sanchez
     PMI(c; t) = log(N n(c, t) / (n(c) n(t)))   reaches   IC(c) / alpha = log(N / n(c)) / alpha.
 
 Here n(t) and n(c) count the documents, of all N, that hold t and c, and n(c, t) those with t near
-c. In a document that holds c, a disclosing term is generalised to its first letters if that stem
-passes the same test, and removed if not. Documents without identifiers are left alone.
+c. Anywhere in a document that holds c, a disclosing term is generalised to its first letters if
+that stem passes the same test, and removed if not. Documents without identifiers are left alone.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,9 +34,12 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 _STEM_LETTERS = 3
 _COUNTED_BYTES = 2**20
-_MENTIONS = "text_key binary, entity bigint, near array<bigint>"
+_MENTIONS = "text_key binary, entity bigint, terms array<bigint>"
 _FINDINGS = "spans array<struct<kind:string,start:int,end:int>>, rewritten string"
 
+# From a text and its identifiers to the keys of some of its terms and stems for each entity.
+_Pairing = Callable[[str, Sequence[Span]], dict[int, set[int]]]
+
 
 @dataclass(frozen=True)
 class DisclosureRule:
@@ -75,31 +78,52 @@ def _is_free(terms: Terms, covered: Sequence[slice]) -> np.ndarray:
     return free
 
 
-def _neighbourhoods(
-    text: str, spans: Sequence[Span], splitter: TermSplitter, window: int
-) -> dict[str, set[int]]:
-    """For each entity of a text, the keys of the terms and stems near it."""
-    terms, keys = _terms_and_stems(splitter, pa.array([text]))
-    covered = _covered(terms, spans)
-    free, found = _is_free(terms, covered), {}
-    for span, own in zip(spans, covered):
-        near = slice(max(0, own.start - window), own.stop + window)
-        near_keys = keys[:, near][:, free[near]]
-        found.setdefault(entity_of(text, span), set()).update(near_keys.ravel().tolist())
-    return found
+def _entity_key(text: str, span: Span) -> int:
+    return xxhash.xxh3_64_intdigest(entity_of(text, span).encode()) >> 1
+
+
+def _nearby(splitter: WorkerValue[TermSplitter], window: int) -> _Pairing:
+    """Pairs each entity with the terms and stems near it."""
+
+    def pair_up(text: str, spans: Sequence[Span]) -> dict[int, set[int]]:
+        terms, keys = _terms_and_stems(splitter.get(), pa.array([text]))
+        covered = _covered(terms, spans)
+        free, found = _is_free(terms, covered), {}
+        for span, own in zip(spans, covered):
+            near = slice(max(0, own.start - window), own.stop + window)
+            near_keys = keys[:, near][:, free[near]]
+            found.setdefault(_entity_key(text, span), set()).update(near_keys.ravel().tolist())
+        return found
+
+    return pair_up
+
+
+def _suspected(splitter: WorkerValue[TermSplitter], disclosures: DataFrame, bits: int) -> _Pairing:
+    """Pairs each entity with the terms and stems, anywhere in the text, that may disclose it."""
+    pairs = disclosures.select(F.col("entity").bitwiseXOR(F.col("term")).alias("pair"))
+    known = WorkerValue(disclosures.sparkSession, KeyFilter.of(pairs, "pair", F.lit(1), bits))
+
+    def pair_up(text: str, spans: Sequence[Span]) -> dict[int, set[int]]:
+        keys, found = np.unique(_terms_and_stems(splitter.get(), pa.array([text]))[1]), {}
+        for entity in {_entity_key(text, span) for span in spans}:
+            passing, _ = known.get().find((keys ^ entity).view(np.uint64))
+            found[entity] = set(keys[passing].tolist())
+        return found
+
+    return pair_up
 
 
-def _mentions(docs: DataFrame, splitter: WorkerValue[TermSplitter], window: int) -> DataFrame:
-    """Per distinct text and entity: text_key, entity, near, and the text's number of copies."""
+def _mentions(docs: DataFrame, pair_up: _Pairing) -> DataFrame:
+    """Per distinct text and entity: text_key, entity, terms, and the text's number of copies."""
 
     def mentions_in(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, list[int]]]:
         for key, text in zip(batch["text_key"], batch["text"]):
             if spans := find_identifiers(text := text.as_py()):
-                for entity, near in _neighbourhoods(text, spans, splitter.get(), window).items():
-                    yield key.as_py(), xxhash.xxh3_64_intdigest(entity.encode()) >> 1, sorted(near)
+                for entity, terms in pair_up(text, spans).items():
+                    yield key.as_py(), entity, sorted(terms)
 
     def scan(batches: Batches) -> Batches:
-        types = {"text_key": pa.binary(), "entity": pa.int64(), "near": pa.list_(pa.int64())}
+        types = {"text_key": pa.binary(), "entity": pa.int64(), "terms": pa.list_(pa.int64())}
         for run in text_runs(batches, _COUNTED_BYTES):
             yield pa.RecordBatch.from_struct_array(pa.array(mentions_in(run), pa.struct(types)))
 
@@ -133,7 +157,7 @@ def _disclosures(
 ) -> DataFrame:
     """The pairs of an entity and a term or stem that discloses it."""
     together = store(
-        mentions.select("entity", F.explode("near").alias("term"), "copies")
+        mentions.select("entity", F.explode("terms").alias("term"), "copies")
         .groupBy("entity", "term")
         .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
         .where(F.col("n_texts") >= rule.support)
@@ -153,12 +177,14 @@ def _disclosures(
 def _risky_terms(
     docs: DataFrame, splitter: WorkerValue[TermSplitter], rule: DisclosureRule
 ) -> Lookup:
-    """For each text with identifiers, the terms and stems near them that disclose them."""
-    mentions = store(_mentions(docs, splitter, rule.window)).rows
-    disclosures = store(_disclosures(docs, mentions, splitter, rule)).rows
+    """For each text with identifiers, those of its terms and stems that disclose one of them."""
+    mentions = store(_mentions(docs, _nearby(splitter, rule.window)))
+    disclosures = store(_disclosures(docs, mentions.rows, splitter, rule)).rows
+    mentions.discard()
+    suspects = store(_mentions(docs, _suspected(splitter, disclosures, rule.filter_bits))).rows
     known = Lookup(disclosures.withColumn("risky", F.col("term")), "entity", "term")
-    near = mentions.select("text_key", "entity", F.explode_outer("near").alias("term"))
-    per_text = known.attach(near, ["text_key"]).groupBy("text_key")
+    pairs = suspects.select("text_key", "entity", F.explode_outer("terms").alias("term"))
+    per_text = known.attach(pairs, ["text_key"]).groupBy("text_key")
     return Lookup(store(per_text.agg(F.collect_set("risky").alias("risky"))).rows, "text_key")
 
 

@@ -4,12 +4,13 @@ import hashlib
 import re
 import time
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from pricewright.llm.identifiers import KINDS, find_identifiers
 from pricewright.llm.queries import personal_data
-from pricewright.llm.sanitisation import sanitise, with_sanitised_text
+from pricewright.llm.sanitisation import DisclosureRule, sanitise, with_sanitised_text
 from tests.llm.support import documents, in_any_order, prose, with_clashing_columns
 from tests.support.tables import load_table
 
@@ -72,6 +73,23 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert found[101].spans == [("email", 0, 13), ("generalised", 30, 39), ("removed", 25, 29)]
 
 
+@pytest.mark.parametrize("rule", [DisclosureRule(), DisclosureRule(filter_bits=0)])
+def test_a_disclosing_term_goes_however_far_it_stands_from_its_own_entity(spark, rule):
+    filler = "and so on " * 20
+    common = [(n, f"{filler} Marble {n}") for n in range(100)]
+    personal = [
+        (100, "Marchetti m@example.org"),
+        (101, "m@example.org Marchetti"),
+        (102, f"Marchetti {filler} m@example.org"),
+        (103, f"Marchetti {filler} other@example.org"),
+    ]
+    found = sanitise(documents(spark, common + personal), rule).where("doc_id >= 102")
+    assert dict(found.select("doc_id", "sanitised").collect()) == {
+        102: f"Mar* {filler} [EMAIL]",
+        103: f"Marchetti {filler} [EMAIL]",
+    }
+
+
 def test_only_texts_with_identifiers_change_among_odd_rows(spark, odd_docs, as_on_a_cluster):
     def rows(*pairs):
         return odd_docs.union(with_clashing_columns(documents(spark, pairs)))

@@ -13,12 +13,15 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.corpus import unwrapped, whole_row, whole_text
 from pricewright.llm.svm import SparseVector, fit_svm
 from pricewright.llm.tasks import WorkerValue
+from pricewright.operators.common.arrays import load_array, save_array
+from pricewright.sources import storage
+from pricewright.sources.outputs import current_path, publish
 from pricewright.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -180,10 +183,37 @@ class LanguageIdentifier:
         for machine, column, scripts in trained.collect():
             weights[:, machine] = np.frombuffer(column, np.float32)
             known_scripts.update(scripts)
+        return cls._of(weights, groups, bytes(sorted(known_scripts)))
 
+    @classmethod
+    def _of(cls, weights: np.ndarray, groups: Sequence[Sequence[str]], scripts: bytes) -> Self:
+        """From a column per machine: first those of the families, then each family's pairs."""
         sizes = [len(groups), *(len(group) * (len(group) - 1) // 2 for group in groups)]
         between, *within = (part.copy() for part in np.hsplit(weights, np.cumsum(sizes)[:-1]))
-        return cls(between, list(map(_Family, groups, within)), bytes(sorted(known_scripts)))
+        return cls(between, list(map(_Family, groups, within)), scripts)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the machines as a new version, which replaces any earlier one once it is whole."""
+        weights = np.hstack([self.family_weights, *(one.pair_weights for one in self.families)])
+        contents = {
+            "shape": weights.shape,
+            "families": [one.languages for one in self.families],
+            "scripts": list(self.scripts),
+        }
+
+        def write(path: str) -> None:
+            save_array(spark, weights, f"{path}/weights")
+            storage.write_json(spark, f"{path}/contents.json", contents)
+
+        publish(spark, folder, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the last version that ``save`` finished."""
+        path = current_path(spark, folder)
+        contents = storage.read_json(spark, f"{path}/contents.json")
+        weights = load_array(spark, f"{path}/weights", contents["shape"], np.float32)
+        return cls._of(weights, contents["families"], bytes(contents["scripts"]))
 
     def identify(self, text: str) -> tuple[str, float]:
         """A text's language, and the probability of its family times that of it in the family.

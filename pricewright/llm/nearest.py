@@ -14,13 +14,15 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.kmeans_tree import KMeansTree
 from pricewright.llm.tasks import WorkerValue, store
-from pricewright.operators.common.arrays import Batches, to_matrix
+from pricewright.operators.common.arrays import Batches, load_array, save_array, to_matrix
 from pricewright.settings import SEED
+from pricewright.sources import storage
+from pricewright.sources.outputs import current_path, publish
 
 log = logging.getLogger(__name__)
 
@@ -126,6 +128,27 @@ class TreeIndex:
         usable.discard()
         return cls(tree, filed.rows)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the index as a new version, which replaces any earlier one once it is whole."""
+        children = [(own.start, own.stop) for own in self.tree.children]
+        contents = {"shape": self.tree.centres.shape, "children": children}
+
+        def write(path: str) -> None:
+            self.rows.write.parquet(f"{path}/rows")
+            save_array(spark, self.tree.centres, f"{path}/centres")
+            storage.write_json(spark, f"{path}/contents.json", contents)
+
+        publish(spark, folder, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the last version that ``save`` finished."""
+        path = current_path(spark, folder)
+        contents = storage.read_json(spark, f"{path}/contents.json")
+        centres = load_array(spark, f"{path}/centres", contents["shape"], np.float64)
+        tree = KMeansTree(centres, [range(*own) for own in contents["children"]])
+        return cls(tree, spark.read.parquet(f"{path}/rows"))
+
     @property
     def _width(self) -> int:
         return self.tree.centres.shape[1]

@@ -14,13 +14,13 @@ Nothing is pruned, and nothing but a few totals is collected or broadcast.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm.bigram_grid import Bigrams, Occurrences, blocks_by_cell, positions_in
@@ -31,6 +31,8 @@ from pricewright.llm.tasks import store
 from pricewright.operators.common.arrays import Batches
 from pricewright.operators.common.joins import broadcast_if_small
 from pricewright.settings import SEED
+from pricewright.sources import storage
+from pricewright.sources.outputs import current_path, publish
 from pricewright.sources.scratch import ScratchTable
 
 _SEATED = "cell bigint, tables binary, by_context binary, by_word binary"
@@ -44,6 +46,7 @@ _SUM_TYPES = pa.schema(
     dict.fromkeys(["doc_id", "n_tokens", "n_known"], pa.int64())
     | dict.fromkeys(["base_score", "score"], pa.float64())
 )
+_MODEL_TABLES = ("cells", "shards", "cell_tokens")
 _DOCUMENT_BUCKETS_PER_SHARD = 8
 _OPENNESS_STREAM, _SEATING_STREAM, _ROOT_OPENNESS_STREAM, _ROOT_SEATING_STREAM = range(4)
 
@@ -329,9 +332,10 @@ def _text_bytes(docs: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """The seatings kept from a Gibbs chain, as stored blocks (cell, role, data) of a grid."""
+    """The seatings kept from a Gibbs chain, as stored tables of a grid's cells and word shards."""
 
-    blocks: DataFrame
+    cells: DataFrame
+    shards: DataFrame
     cell_tokens: DataFrame
     side: int
     totals: Totals
@@ -369,12 +373,32 @@ class PitmanYorModel:
         final, sizes = store(cells), store(counted.rows.select("cell", "tokens"))
         for table in (counted, written[0]):
             table.discard()
-        blocks = final.rows.union(_to_cells(shards.rows, side))
-        return cls(blocks, sizes.rows, side, totals, sampling)
+        return cls(final.rows, shards.rows, sizes.rows, side, totals, sampling)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as a new version, which replaces any earlier one once it is whole."""
+        contents = {"side": self.side, "totals": self.totals, "sampling": asdict(self.sampling)}
+
+        def write(path: str) -> None:
+            for name in _MODEL_TABLES:
+                getattr(self, name).write.parquet(f"{path}/{name}")
+            storage.write_json(spark, f"{path}/contents.json", contents)
+
+        publish(spark, folder, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the last version that ``save`` finished."""
+        path = current_path(spark, folder)
+        contents = storage.read_json(spark, f"{path}/contents.json")
+        priors = {level: Restaurant(**contents["sampling"][level]) for level in ("context", "root")}
+        sampling = Sampling(**contents["sampling"] | priors)
+        tables = (spark.read.parquet(f"{path}/{name}") for name in _MODEL_TABLES)
+        return cls(*tables, contents["side"], Totals(*contents["totals"]), sampling)
 
     def _parts_per_cell(self, text_bytes: int) -> DataFrame:
         """Into how many parts each cell's work is cut, by its share of the training tokens."""
-        cells = self.blocks.sparkSession.range(self.side**2).toDF("cell")
+        cells = self.cells.sparkSession.range(self.side**2).toDF("cell")
         share = F.greatest(F.col("tokens") / max(self.totals.tokens, 1), F.lit(self.side**-2))
         parts = F.floor(share * text_bytes / (2 * self.sampling.cell_bytes)) + 1
         sized = cells.join(self.cell_tokens, "cell", "left").select("cell", parts.alias("parts"))
@@ -403,7 +427,8 @@ class PitmanYorModel:
         tokens = blocks_by_cell(texts, Occurrences, self.side).withColumn("role", F.lit("tokens"))
         split = tokens.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("data"), "parts"))
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        copied = self.blocks.join(parts, "cell").withColumn("part", every_part)
+        model = self.cells.union(_to_cells(self.shards, self.side))
+        copied = model.join(parts, "cell").withColumn("part", every_part)
         cells = split.unionByName(copied).groupBy("cell", "part")
         partial = store(cells.applyInArrow(score_cell, "bucket bigint, data binary"))
         scores = partial.rows.groupBy("bucket").applyInArrow(_document_totals, _SUMS)

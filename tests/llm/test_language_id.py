@@ -62,6 +62,14 @@ def test_nothing_learned_leaves_texts_undetermined_and_one_language_takes_all(sp
     assert alone.identify("autre chose") == ("en", 1)
 
 
+def test_a_saved_identifier_judges_alike_until_it_is_replaced(spark, identifier, no_docs, tmp_path):
+    values = [text for _, text, _ in labelled(2_000, 2, 10)] + ["字句 til"]
+    for saved in (identifier, LanguageIdentifier.fit(no_docs)):
+        saved.save(spark, str(tmp_path))
+        loaded = LanguageIdentifier.load(spark, str(tmp_path))
+        assert list(map(loaded.identify, values)) == list(map(saved.identify, values))
+
+
 def test_the_job_is_right_on_held_out_documents(spark, small_dir):
     truth = load_table(small_dir, "documents").to_pandas()
     found = language_predictions(spark, small_dir).toPandas().merge(truth, on="doc_id")

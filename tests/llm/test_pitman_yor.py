@@ -127,6 +127,16 @@ def test_word_order_is_learned(spark):
     assert fluent.perplexity < 4 and garbled.perplexity > 40
 
 
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n % 7, 30, "ab")) for n in range(20)])
+    model = PitmanYorModel.fit(docs, replace(SHORT_CHAIN, cell_bytes=2_000))
+    model.save(spark, str(tmp_path))
+    loaded = PitmanYorModel.load(spark, str(tmp_path))
+    assert (loaded.side, loaded.totals, loaded.sampling) == (2, model.totals, model.sampling)
+    before, after = (one.score(docs).select("doc_id", "score").collect() for one in (model, loaded))
+    assert dict(after) == pytest.approx(dict(before))
+
+
 def test_the_job_beats_token_counts_on_held_out_documents(spark, small_dir):
     table = load_table(small_dir, "documents").sort_by("doc_id")
     held_out = [zlib.crc32(str(number).encode()) % 7 == 2 for number in table["doc_id"].to_pylist()]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm import decontamination, packing, records, sanitisation, sharding, simhash
+from pricewright.llm.chat import format_conversations
 from pricewright.llm.corpus import is_held_out, read_corpus_table, read_documents, whole_text
 from pricewright.llm.identifiers import KINDS
 from pricewright.llm.language_id import LanguageIdentifier
@@ -72,7 +73,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(
-    spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100
+    spark: SparkSession, data_dir: str, *, k: int = 10, query_every: int = 100
 ) -> DataFrame:
     """The k nearest of all embeddings for those whose id is divisible by ``query_every``."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -83,7 +84,12 @@ def nearest_embeddings(
     return found.withColumns({"leaf_visits": F.lit(visits), "calibrated_recall": F.lit(recall)})
 
 
-def packing_plan(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans that the loss covers."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def packing_plan(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     docs = read_documents(spark, data_dir)
     pieces = packing.cut_into_pieces(docs, PACKING_END_ID, tokenizer=tokenizer)
@@ -92,7 +98,11 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
 
 
 def token_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tokenizer: str | None = None,
 ) -> DataFrame:
     """Write the documents' token ids as record files, and checksum what reading them gives.
 

@@ -1,6 +1,7 @@
 """Helpers for the code that runs inside tasks, and for the tables that lie between jobs."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -45,14 +46,20 @@ def text_runs(batches: Iterable[pa.RecordBatch], run_bytes: int) -> Batches:
                 yield batch.slice(first, last - first)
 
 
-def store(rows: DataFrame) -> ScratchTable:
-    """Write a scratch table, sparing disk and memory. The session's settings are put back."""
-    conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in _WHILE_STORING}
+@contextmanager
+def sparing_writes(spark: SparkSession) -> Iterator[None]:
+    """Spare disk and memory while tables are written. The session's settings are put back."""
+    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
     try:
         for name, value in _WHILE_STORING.items():
-            conf.set(name, value)
-        return ScratchTable(rows)
+            spark.conf.set(name, value)
+        yield
     finally:
         for name, value in before.items():
-            conf.set(name, value)
+            spark.conf.set(name, value)
+
+
+def store(rows: DataFrame) -> ScratchTable:
+    """Write a scratch table, sparing disk and memory."""
+    with sparing_writes(rows.sparkSession):
+        return ScratchTable(rows)

@@ -134,11 +134,15 @@ class Encoder:
         return pack(ids, np.searchsorted(_offsets(self._token_bytes[ids]), offsets))
 
 
-def shared_encoder(spark: SparkSession, path: str | None, end_id: int) -> WorkerValue[Encoder]:
-    """An encoder for the executors, which need no copy of the tokenizer's file.
+def read_definition(spark: SparkSession, path: str | None = None) -> str:
+    """The content of a tokenizer's file.
 
     The path is local or has a scheme; the default is ``$TOKENIZER_DIR/byte_bpe_50k.json``.
     """
     path = path or f"{os.environ['TOKENIZER_DIR']}/{_DEFAULT_FILE}"
-    definition = storage.read_bytes(spark, path) if ":/" in path else Path(path).read_bytes()
-    return WorkerValue(spark, Encoder(definition.decode(), end_id))
+    return (storage.read_bytes(spark, path) if ":/" in path else Path(path).read_bytes()).decode()
+
+
+def shared_encoder(spark: SparkSession, path: str | None, end_id: int) -> WorkerValue[Encoder]:
+    """An encoder for the executors, which need no copy of the tokenizer's file."""
+    return WorkerValue(spark, Encoder(read_definition(spark, path), end_id))

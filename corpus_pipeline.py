@@ -2,16 +2,25 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return documents, with the columns that they were given.
+
+    python corpus_pipeline.py prepare_corpus DATA_DIR --output-dir FOLDER
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.cli import main
 from pricewright.llm import decontamination, packing, sanitisation, simhash
 from pricewright.llm.corpus import read_corpus_table, read_documents
 from pricewright.llm.language_id import LanguageIdentifier
 from pricewright.llm.queries import PACKING_END_ID
-from pricewright.llm.tasks import store
+from pricewright.llm.tasks import sparing_writes, store
+from pricewright.llm.tokenizing import read_definition
+from pricewright.sources.outputs import Output
+from pricewright.sources.stage_cache import StageCache, fingerprint
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +74,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
+    """Clean and pack the documents, keeping every stage's result so that a restart can resume.
+
+    A finished stage is loaded unless the documents, or the benchmark or tokenizer that it or an
+    earlier stage reads, have changed. The report ``stages`` has each one's rows, path and outcome.
+    """
+
+    def write(stage: Callable[..., DataFrame], docs: DataFrame, path: str) -> None:
+        with sparing_writes(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
+
+    output = Output.at(spark, output_dir)
+    cache, report = StageCache(spark, output.path("stages")), {}
+    also_read = {
+        drop_benchmark_leaks: fingerprint(spark, f"{data_dir}/benchmark.parquet"),
+        pack_sequences: read_definition(spark),
+    }
+    docs = read_documents(spark, data_dir)
+    origin = fingerprint(spark, f"{data_dir}/documents.parquet")
+    for name, stage in STAGES:
+        depends_on = {"docs": origin, "other": also_read.get(stage)}
+        entry = cache.fetch(name, depends_on, partial(write, stage, docs))
+        docs, origin = spark.read.parquet(entry.path), entry.key
+        report[name] = {"rows": docs.count(), "path": entry.path, "outcome": entry.outcome}
+    output.report("stages", **report)
+    return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"prepare_corpus": prepare_corpus})

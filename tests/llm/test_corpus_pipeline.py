@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from pricewright.sources.outputs import Output
 from pricewright.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, documents, in_any_order, prose
 
@@ -56,6 +57,23 @@ def test_only_clean_text_is_packed(spark, folder):
     assert found == {number: text for number, text, _ in clean} | {56: f"{english(56)} [EMAIL]"}
 
 
+def test_a_rerun_computes_only_the_stages_that_a_new_benchmark_item_outdates(spark, folder):
+    def prepare():
+        pieces = corpus_pipeline.prepare_corpus(spark, folder, output_dir=f"{folder}/out")
+        report = Output.at(spark, f"{folder}/out").load_report("stages")
+        stages = [report[name] for name, _ in corpus_pipeline.STAGES]
+        return {row.doc_id for row in pieces.collect()}, [(s["outcome"], s["rows"]) for s in stages]
+
+    rows = [(1, english(1)), (2, english(1)), (3, english(3)), (4, "12 34")]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    assert prepare() == ({1, 3}, [("computed", 3), *[("computed", 2)] * 4])
+    assert prepare() == ({1, 3}, [("loaded", 3), *[("loaded", 2)] * 4])
+
+    added = small_table(spark, [(2, english(3))], "item_id bigint, text string")
+    added.write.mode("append").parquet(f"{folder}/benchmark.parquet")
+    assert prepare() == ({1}, [("loaded", 3), ("loaded", 2), *[("computed", 1)] * 3])
+
+
 def test_odd_rows_pass_every_stage_with_their_columns(spark, odd_docs, folder):
     kept, pieces = through_the_stages(spark, odd_docs, folder)
     staying = {ODD_ROWS[at] for at in (0, 4, 5, 7, 8, 10, 11)}

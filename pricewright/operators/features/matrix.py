@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from pricewright.operators.images.imputation import (
 from pricewright.operators.text.components import TextModel
 from pricewright.settings import FOLDS, Settings
 from pricewright.sources import storage
-from pricewright.sources.scratch import checkpoint, materialize
+from pricewright.sources.scratch import checkpoint, lasting_property, materialize
 from pricewright.sources.tables import TRAIN
 
 # The scaled numbers, in the order in which they end the feature vector.
@@ -114,7 +113,7 @@ class TabularModel:
         """Whether the features hold an image vector and the flag has_image."""
         return "has_image" in self.scaler.columns
 
-    @cached_property
+    @lasting_property
     def _lookups(self) -> dict[str, Lookup]:
         """A table of slot and encoding per feature, each measured for broadcast by itself."""
         encodings = self.encoding.table().select("feature", "category", "encoding")

@@ -5,6 +5,11 @@ A table stored here outlives any executor, so losing one never repeats the work
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import Context, ContextVar
+from functools import cached_property, wraps
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +17,8 @@ from pricewright.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_working: ContextVar[set["ScratchTable"]] = ContextVar("working tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -39,15 +46,37 @@ class ScratchTable:
     """Rows computed once into a new folder, kept until ``discard`` or the application's end."""
 
     def __init__(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        self._folder = unused_path(spark, "scratch")
-        storage.make_session_folder(spark, self._folder)
+        self._spark = rows.sparkSession
+        self._folder = unused_path(self._spark, "scratch")
+        storage.make_session_folder(self._spark, self._folder)
+        _working.get(set()).add(self)
         rows.write.mode("append").parquet(self._folder)
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
     def discard(self) -> None:
         """Free the space. Nothing that reads ``rows`` may run afterwards."""
-        storage.remove_session_folder(self.rows.sparkSession, self._folder)
+        storage.remove_session_folder(self._spark, self._folder)
+
+
+@contextmanager
+def working_tables() -> Iterator[set[ScratchTable]]:
+    """Discard the scratch tables that this thread makes within the block, however it ends.
+
+    A table that is taken out of the yielded set stays.
+    """
+    made: set[ScratchTable] = set()
+    outer = _working.set(made)
+    try:
+        yield made
+    finally:
+        _working.reset(outer)
+        for table in made:
+            table.discard()
+
+
+def lasting_property[T](compute: Callable[[Any], T]) -> cached_property[T]:
+    """A cached property whose tables outlive the ``working_tables`` block that first reads it."""
+    return cached_property(wraps(compute)(lambda self: Context().run(compute, self)))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ import pytest
 from pricewright.sources import storage
 from pricewright.sources.merged_table import MergedTable
 from pricewright.sources.outputs import Output
-from pricewright.sources.scratch import ScratchTable, materialize, shared_folder
+from pricewright.sources.scratch import (
+    ScratchTable,
+    lasting_property,
+    materialize,
+    shared_folder,
+    working_tables,
+)
 from pricewright.sources.stage_cache import StageCache, cache_key, fingerprint
 from pricewright.sources.tables import small_table
 from pricewright.sources.task_files import SharedFolder
@@ -104,6 +110,21 @@ def test_only_scratch_folders_can_be_removed(spark, tmp_path):
     assert not storage.exists(spark, file) and tmp_path.exists()
 
 
+def test_working_tables_go_after_an_error_unless_they_are_kept(spark):
+    class Model:
+        @lasting_property
+        def table(self):
+            return materialize(spark.range(2))
+
+    model, earlier = Model(), materialize(spark.range(1))
+    with pytest.raises(InterruptedError), working_tables() as made:
+        (file, *_) = materialize(model.table).inputFiles()
+        made.remove(kept := ScratchTable(spark.range(3)))
+        raise InterruptedError
+    assert not storage.exists(spark, file)
+    assert [rows.count() for rows in (earlier, model.table, kept.rows)] == [1, 2, 3]
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     (path, *_) = materialize(spark.range(3)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

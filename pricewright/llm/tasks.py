@@ -1,6 +1,6 @@
 """Helpers for the code that runs inside tasks, and for the tables that lie between jobs."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
 
@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.operators.common.arrays import Batches
-from pricewright.sources.scratch import ScratchTable
+from pricewright.sources.scratch import ScratchTable, working_tables
 
 _WHILE_STORING = {
     # The table replaces the shuffle files behind it, so they can go as soon as it is written.
@@ -63,3 +63,10 @@ def store(rows: DataFrame) -> ScratchTable:
     """Write a scratch table, sparing disk and memory."""
     with sparing_writes(rows.sparkSession):
         return ScratchTable(rows)
+
+
+def store_result(step: Callable[[], DataFrame]) -> ScratchTable:
+    """Store the rows that a step returns, and free every table that it wrote on the way."""
+    with working_tables() as made:
+        made.remove(result := store(step()))
+    return result

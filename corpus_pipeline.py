@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return documents, with the columns that they were given.
+but the last return documents, with the columns that they were given, whatever their names. No
+documents give no rows, and texts of any length are read whole.
 
     python corpus_pipeline.py prepare_corpus DATA_DIR --output-dir FOLDER
 """
@@ -17,9 +18,10 @@ from pricewright.llm import decontamination, packing, sanitisation, simhash
 from pricewright.llm.corpus import read_corpus_table, read_documents
 from pricewright.llm.language_id import LanguageIdentifier
 from pricewright.llm.queries import PACKING_END_ID
-from pricewright.llm.tasks import sparing_writes, store
+from pricewright.llm.tasks import sparing_writes, store_result
 from pricewright.llm.tokenizing import read_definition
 from pricewright.sources.outputs import Output
+from pricewright.sources.scratch import working_tables
 from pricewright.sources.stage_cache import StageCache, fingerprint
 
 
@@ -27,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without letters, and those whose predicted language is probably wrong.
 
     Languages are learned from the documents' own labels. If none has one, there is nothing to
-    judge by, and only texts without letters go.
+    judge by, and only texts without letters go. Null and empty texts have no letters. A row with
+    a null id or label is judged by its text like any other, and repeated rows fare alike.
     """
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.families:
@@ -36,22 +39,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash fingerprints within three bits."""
+    """Keep the first document of each group of SimHash fingerprints within three bits.
+
+    The first has the least doc_id; a null id comes last. Null and blank texts are one group, and
+    of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a copy, edited or not, of an item of the benchmark table."""
+    """Drop documents that hold a copy, edited or not, of an item of the benchmark table.
+
+    Only the text decides, so equal texts go or stay together. Null and empty ones stay, and an
+    empty benchmark drops nothing.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers, and generalise or remove the terms that would give them away."""
+    """Mask identifiers, and generalise or remove the terms that would give them away.
+
+    Every row stays, with n_chars kept in step. Null and empty texts are left as they are, and
+    equal texts are changed alike.
+    """
     return sanitisation.with_sanitised_text(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece, the end id. Rows with a null or repeated id are packed each
+    by itself, and columns other than doc_id and text are left behind.
+    """
     pieces = packing.cut_into_pieces(docs, PACKING_END_ID)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
@@ -66,10 +85,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
+    """Apply the stages to the folder's documents, writing each result as Parquet for the next.
+
+    The shared folder never holds more than one stage's input, working tables and result.
+    """
     docs, previous = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir))
+        written = store_result(partial(stage, spark, docs, sf_dir))
         if previous:
             previous.discard()
         docs, previous = written.rows, written
@@ -84,7 +106,7 @@ def prepare_corpus(spark: SparkSession, data_dir: str, *, output_dir: str) -> Da
     """
 
     def write(stage: Callable[..., DataFrame], docs: DataFrame, path: str) -> None:
-        with sparing_writes(spark):
+        with sparing_writes(spark), working_tables():
             stage(spark, docs, data_dir).write.parquet(path)
 
     output = Output.at(spark, output_dir)

@@ -7,7 +7,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from pricewright.sources import storage
 from pricewright.sources.outputs import Output
+from pricewright.sources.scratch import shared_folder
 from pricewright.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, documents, in_any_order, prose
 
@@ -36,7 +38,12 @@ def through_the_stages(spark, docs, folder):
     return docs, pack(spark, docs, folder)
 
 
-def test_only_clean_text_is_packed(spark, folder):
+def scratch_tables(spark):
+    names = storage.child_names(spark, shared_folder(spark))
+    return {name for name in names if name.startswith("scratch-")}
+
+
+def test_only_clean_text_is_packed_and_only_the_result_is_left_stored(spark, folder):
     languages = list(SYLLABLES) * 20
     clean = [(n, prose(n, 80, SYLLABLES[lang]), lang) for n, lang in enumerate(languages)]
     clean.append((40, english(40, 3_000), "en"))
@@ -49,12 +56,13 @@ def test_only_clean_text_is_packed(spark, folder):
         (56, f"{english(56)} someone@example.org", "en"),
     ]
     documents(spark, clean + dirty).write.parquet(f"{folder}/documents.parquet")
-    ids = {}
+    ids, earlier = {}, scratch_tables(spark)
     for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     found = {number: tokenizer.decode(own[:-1]) for number, own in ids.items()}
     assert found == {number: text for number, text, _ in clean} | {56: f"{english(56)} [EMAIL]"}
+    assert len(scratch_tables(spark) - earlier) == 1
 
 
 def test_a_rerun_computes_only_the_stages_that_a_new_benchmark_item_outdates(spark, folder):

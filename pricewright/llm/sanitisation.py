@@ -1,14 +1,14 @@
 """Removing personal data, and the terms from which it could be inferred again.
 
-The protected entities are the direct identifiers in the corpus. Masking one is not enough if a
-nearby term, such as a rare surname, hardly occurs without it. Following Sanchez and Batet
-("C-sanitized", 2016), term t discloses entity c when
+The protected entities are the direct identifiers in the corpus, and any names that the caller
+lists. Masking one is not enough if a nearby term, such as a rare surname, hardly occurs without it.
+Following Sanchez and Batet ("C-sanitized", 2016), term t discloses entity c when
 
     PMI(c; t) = log(N n(c, t) / (n(c) n(t)))   reaches   IC(c) / alpha = log(N / n(c)) / alpha.
 
 Here n(t) and n(c) count the documents, of all N, that hold t and c, and n(c, t) those with t near
 c. Anywhere in a document that holds c, a disclosing term is generalised to its first letters if
-that stem passes the same test, and removed if not. Documents without identifiers are left alone.
+that stem passes the same test, and removed if not. Documents without an entity are left alone.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,17 +16,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricewright.llm.corpus import doc_id, text_key, unwrapped, whole_row, whole_text
-from pricewright.llm.identifiers import Span, entity_of, find_identifiers
+from pricewright.llm.entities import EntityFinder, entity_key
+from pricewright.llm.identifiers import Span
 from pricewright.llm.key_filter import SLOT_BITS, KeyFilter
 from pricewright.llm.tasks import WorkerValue, store, text_runs
-from pricewright.llm.terms import RUN_BYTES, Terms, TermSplitter, shared_splitter
+from pricewright.llm.terms import RUN_BYTES, Terms
 from pricewright.operators.common.arrays import Batches
 from pricewright.operators.common.joins import Lookup
 
@@ -37,7 +37,7 @@ _COUNTED_BYTES = 2**20
 _MENTIONS = "text_key binary, entity bigint, terms array<bigint>"
 _FINDINGS = "spans array<struct<kind:string,start:int,end:int>>, rewritten string"
 
-# From a text and its identifiers to the keys of some of its terms and stems for each entity.
+# From a text and its entities to the keys of some of its terms and stems for each entity.
 _Pairing = Callable[[str, Sequence[Span]], dict[int, set[int]]]
 
 
@@ -48,20 +48,24 @@ class DisclosureRule:
     A term is near within ``window`` terms on either side. It may reveal less than 1 / ``alpha`` of
     an entity's information. It takes ``support`` different texts to show a link, because within one
     text, or its exact copies, every rare term seems to identify everything.
+
+    ``names`` are protected besides the identifiers: people, say, or diagnoses. Every executor gets
+    the whole list.
     """
 
     alpha: float = 1.5
     window: int = 10
     support: int = 2
     filter_bits: int = SLOT_BITS
+    names: tuple[str, ...] = ()
 
 
 DEFAULT_RULE = DisclosureRule()
 
 
-def _terms_and_stems(splitter: TermSplitter, texts: pa.Array) -> tuple[Terms, np.ndarray]:
+def _terms_and_stems(finder: EntityFinder, texts: pa.Array) -> tuple[Terms, np.ndarray]:
     """The terms, and a row each of their keys and of their stems' keys, which never coincide."""
-    terms = splitter.split(texts, _STEM_LETTERS)
+    terms = finder.splitter.split(texts, _STEM_LETTERS)
     return terms, np.stack([terms.keys, ~terms.stems]).view(np.int64)
 
 
@@ -78,34 +82,30 @@ def _is_free(terms: Terms, covered: Sequence[slice]) -> np.ndarray:
     return free
 
 
-def _entity_key(text: str, span: Span) -> int:
-    return xxhash.xxh3_64_intdigest(entity_of(text, span).encode()) >> 1
-
-
-def _nearby(splitter: WorkerValue[TermSplitter], window: int) -> _Pairing:
+def _nearby(finder: WorkerValue[EntityFinder], window: int) -> _Pairing:
     """Pairs each entity with the terms and stems near it."""
 
     def pair_up(text: str, spans: Sequence[Span]) -> dict[int, set[int]]:
-        terms, keys = _terms_and_stems(splitter.get(), pa.array([text]))
+        terms, keys = _terms_and_stems(finder.get(), pa.array([text]))
         covered = _covered(terms, spans)
         free, found = _is_free(terms, covered), {}
         for span, own in zip(spans, covered):
             near = slice(max(0, own.start - window), own.stop + window)
             near_keys = keys[:, near][:, free[near]]
-            found.setdefault(_entity_key(text, span), set()).update(near_keys.ravel().tolist())
+            found.setdefault(entity_key(text, span), set()).update(near_keys.ravel().tolist())
         return found
 
     return pair_up
 
 
-def _suspected(splitter: WorkerValue[TermSplitter], disclosures: DataFrame, bits: int) -> _Pairing:
+def _suspected(finder: WorkerValue[EntityFinder], disclosures: DataFrame, bits: int) -> _Pairing:
     """Pairs each entity with the terms and stems, anywhere in the text, that may disclose it."""
     pairs = disclosures.select(F.col("entity").bitwiseXOR(F.col("term")).alias("pair"))
     known = WorkerValue(disclosures.sparkSession, KeyFilter.of(pairs, "pair", F.lit(1), bits))
 
     def pair_up(text: str, spans: Sequence[Span]) -> dict[int, set[int]]:
-        keys, found = np.unique(_terms_and_stems(splitter.get(), pa.array([text]))[1]), {}
-        for entity in {_entity_key(text, span) for span in spans}:
+        keys, found = np.unique(_terms_and_stems(finder.get(), pa.array([text]))[1]), {}
+        for entity in {entity_key(text, span) for span in spans}:
             passing, _ = known.get().find((keys ^ entity).view(np.uint64))
             found[entity] = set(keys[passing].tolist())
         return found
@@ -113,12 +113,12 @@ def _suspected(splitter: WorkerValue[TermSplitter], disclosures: DataFrame, bits
     return pair_up
 
 
-def _mentions(docs: DataFrame, pair_up: _Pairing) -> DataFrame:
+def _mentions(docs: DataFrame, finder: WorkerValue[EntityFinder], pair_up: _Pairing) -> DataFrame:
     """Per distinct text and entity: text_key, entity, terms, and the text's number of copies."""
 
     def mentions_in(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, list[int]]]:
         for key, text in zip(batch["text_key"], batch["text"]):
-            if spans := find_identifiers(text := text.as_py()):
+            if spans := finder.get().find(text := text.as_py()):
                 for entity, terms in pair_up(text, spans).items():
                     yield key.as_py(), entity, sorted(terms)
 
@@ -132,13 +132,13 @@ def _mentions(docs: DataFrame, pair_up: _Pairing) -> DataFrame:
 
 
 def _document_counts(
-    docs: DataFrame, wanted: KeyFilter, splitter: WorkerValue[TermSplitter]
+    docs: DataFrame, wanted: KeyFilter, finder: WorkerValue[EntityFinder]
 ) -> DataFrame:
     """In how many of all documents each wanted term or stem occurs: term and n_term."""
     shared = WorkerValue(docs.sparkSession, wanted)
 
     def count_run(texts: pa.Array) -> pa.Table:
-        terms, keys = _terms_and_stems(splitter.get(), texts)
+        terms, keys = _terms_and_stems(finder.get(), texts)
         found, _ = shared.get().find(keys.ravel().view(np.uint64))
         seen = pa.table({"term": keys.ravel()[found], "row": np.tile(terms.rows, 2)[found]})
         return seen.group_by(["term", "row"], use_threads=False).aggregate([]).select(["term"])
@@ -153,7 +153,7 @@ def _document_counts(
 
 
 def _disclosures(
-    docs: DataFrame, mentions: DataFrame, splitter: WorkerValue[TermSplitter], rule: DisclosureRule
+    docs: DataFrame, mentions: DataFrame, finder: WorkerValue[EntityFinder], rule: DisclosureRule
 ) -> DataFrame:
     """The pairs of an entity and a term or stem that discloses it."""
     together = store(
@@ -163,7 +163,7 @@ def _disclosures(
         .where(F.col("n_texts") >= rule.support)
     ).rows
     wanted = KeyFilter.of(together, "term", F.lit(1), rule.filter_bits)
-    by_term = Lookup(store(_document_counts(docs, wanted, splitter)).rows, "term")
+    by_term = Lookup(store(_document_counts(docs, wanted, finder)).rows, "term")
     entity_counts = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
     by_entity = Lookup(store(entity_counts).rows, "entity")
     counted = by_entity.attach(by_term.attach(together, ["entity"]), ["term"])
@@ -175,25 +175,26 @@ def _disclosures(
 
 
 def _risky_terms(
-    docs: DataFrame, splitter: WorkerValue[TermSplitter], rule: DisclosureRule
+    docs: DataFrame, finder: WorkerValue[EntityFinder], rule: DisclosureRule
 ) -> Lookup:
-    """For each text with identifiers, those of its terms and stems that disclose one of them."""
-    mentions = store(_mentions(docs, _nearby(splitter, rule.window)))
-    disclosures = store(_disclosures(docs, mentions.rows, splitter, rule)).rows
+    """For each text with entities, those of its terms and stems that disclose one of them."""
+    mentions = store(_mentions(docs, finder, _nearby(finder, rule.window)))
+    disclosures = store(_disclosures(docs, mentions.rows, finder, rule)).rows
     mentions.discard()
-    suspects = store(_mentions(docs, _suspected(splitter, disclosures, rule.filter_bits))).rows
+    suspected = _suspected(finder, disclosures, rule.filter_bits)
+    suspects = store(_mentions(docs, finder, suspected)).rows
     known = Lookup(disclosures.withColumn("risky", F.col("term")), "entity", "term")
     pairs = suspects.select("text_key", "entity", F.explode_outer("terms").alias("term"))
     per_text = known.attach(pairs, ["text_key"]).groupBy("text_key")
     return Lookup(store(per_text.agg(F.collect_set("risky").alias("risky"))).rows, "text_key")
 
 
-def _all_spans(text: str, risky: list[int], splitter: TermSplitter) -> list[Span]:
-    """The identifiers, then every occurrence of a term to generalise, then of one to remove."""
-    spans = find_identifiers(text)
+def _all_spans(text: str, risky: list[int], finder: EntityFinder) -> list[Span]:
+    """The entities, then every occurrence of a term to generalise, then of one to remove."""
+    spans = finder.find(text)
     if not risky:
         return spans
-    terms, keys = _terms_and_stems(splitter, pa.array([text]))
+    terms, keys = _terms_and_stems(finder, pa.array([text]))
     term_is_risky, stem_is_risky = np.isin(keys, risky)
     exposed = term_is_risky & _is_free(terms, _covered(terms, spans))
     has_safe_stem = ~stem_is_risky & (terms.ends - terms.starts > _STEM_LETTERS)
@@ -215,14 +216,14 @@ def _rewritten(text: str, spans: Sequence[Span]) -> str:
     return "".join([*pieces, text[position:]])
 
 
-def _findings(splitter: WorkerValue[TermSplitter]) -> Column:
+def _findings(finder: WorkerValue[EntityFinder]) -> Column:
     """The spans and new text of a row with ``risky``. Other rows' texts stay in the JVM."""
     result_type = pa.struct(to_arrow_schema(StructType.fromDDL(_FINDINGS)))
 
     def examine(text: str | None, risky: list[int]) -> tuple[list[Span], str | None]:
         if text is None:
             return [], None
-        spans = _all_spans(text, risky, splitter.get())
+        spans = _all_spans(text, risky, finder.get())
         return spans, _rewritten(text, spans)
 
     @F.arrow_udf(_FINDINGS)
@@ -236,16 +237,16 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DEFAULT_RULE) -> DataFrame:
     """Add ``spans`` and ``sanitised`` to rows of doc_id and text, replacing such columns.
 
     Spans have a kind, and a start and an end in code points of the original text. Identifiers come
-    first and become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. Then come the disclosing
-    terms, which become ``Abc*`` or ``[REMOVED]``.
+    first and become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. The rule's names follow as
+    ``[PROTECTED]``. Then come the disclosing terms, which become ``Abc*`` or ``[REMOVED]``.
 
     Every row is kept, and equal texts get equal results whatever their ids. A null or empty text
     has no spans and stays as it is. A tie with the threshold counts as a disclosure.
     """
-    splitter = shared_splitter(docs.sparkSession)
+    finder = WorkerValue(docs.sparkSession, EntityFinder(rule.names))
     keyed = docs.select(whole_row(), doc_id(), text_key())
-    marked = _risky_terms(docs, splitter, rule).attach(keyed, ["doc_id"])
-    examined = marked.withColumn("found", _findings(splitter))
+    marked = _risky_terms(docs, finder, rule).attach(keyed, ["doc_id"])
+    examined = marked.withColumn("found", _findings(finder))
     return unwrapped(
         examined, spans=F.col("found.spans"), sanitised=F.coalesce("found.rewritten", "row.text")
     )

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from pricewright.llm.entities import EntityFinder
 from pricewright.llm.identifiers import KINDS, find_identifiers
 from pricewright.llm.queries import personal_data
 from pricewright.llm.sanitisation import DisclosureRule, sanitise, with_sanitised_text
@@ -90,6 +91,36 @@ def test_a_disclosing_term_goes_however_far_it_stands_from_its_own_entity(spark,
     }
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("", []),
+        ("Adamant lovelace", []),
+        ("🙂 ADA-Quill, ada", ["ADA-Quill", "ada"]),
+        ("Ada Quill Fever", ["Ada Quill"]),
+        ("字句 ada@example.org", ["ada@example.org", "字句", "ada"]),
+    ],
+)
+def test_names_match_as_whole_terms_leftmost_and_longest(text, expected):
+    finder = EntityFinder(["Ada", "Ada Quill", "quill fever", "字句", "ada", "", "?!"])
+    assert [text[start:end] for _, start, end in finder.find(text)] == expected
+
+
+def test_a_listed_name_is_masked_with_the_terms_that_disclose_it(spark):
+    common = [(n, f"Anyone takes Zorro for {prose(n, 9)}") for n in range(100)]
+    personal = [
+        (100, "Anyone takes Zorbitol for marsh fever"),
+        (101, "MARSH-FEVER: zorbitol, 192.0.2.7"),
+        (102, None),
+    ]
+    rule = DisclosureRule(names=("Marsh Fever",))
+    found = sanitise(documents(spark, common + personal), rule).where("size(spans) > 0")
+    assert dict(found.select("doc_id", "sanitised").collect()) == {
+        100: "Anyone takes Zor* for [PROTECTED]",
+        101: "[PROTECTED]: zor*, [IP]",
+    }
+
+
 def test_only_texts_with_identifiers_change_among_odd_rows(spark, odd_docs, as_on_a_cluster):
     def rows(*pairs):
         return odd_docs.union(with_clashing_columns(documents(spark, pairs)))

@@ -124,7 +124,7 @@ def _rare_grams(keys: np.ndarray, information: np.ndarray, seed_bits: float) ->
 
 
 def _seeds(items: DataFrame, information: np.ndarray, rule: LeakRule) -> DataFrame:
-    """Rows of seed, item and n_terms."""
+    """Rows of seed, item and n_terms. A seed that all items share is never gathered in a task."""
 
     @F.arrow_udf("array<bigint>")
     def rare_grams(terms: pa.Array) -> pa.Array:
@@ -134,7 +134,8 @@ def _seeds(items: DataFrame, information: np.ndarray, rule: LeakRule) -> DataFra
 
     each = F.explode(rare_grams("terms")).alias("seed")
     seeds = store(items.select(each, "item", "n_terms")).rows
-    counted = seeds.join(seeds.groupBy("seed").count(), "seed")
+    templates = store(seeds.groupBy("seed").count().where(F.col("count") > rule.template_items))
+    counted = Lookup(templates.rows, "seed").attach(seeds, ["item"]).fillna(0, ["count"])
     ranked = counted.withColumn("least", F.min("count").over(Window.partitionBy("item")))
     is_telling = F.col("count") <= F.greatest("least", F.lit(rule.template_items))
     return ranked.where(is_telling).select(seeds.columns)

@@ -8,7 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricewright.llm.alignment import align
-from pricewright.llm.decontamination import contamination_report, drop_contaminated
+from pricewright.llm.decontamination import (
+    LeakRule,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+)
 from pricewright.llm.queries import benchmark_contamination
 from pricewright.llm.terms import TermSplitter
 from pricewright.sources.tables import small_table
@@ -66,6 +71,14 @@ def test_edited_copies_are_found_and_lookalikes_are_not(spark):
     assert [row.similarity for row in found[:3]] == pytest.approx([1, 1, (60 - 14) / 90])
 
 
+def test_an_item_that_is_only_the_shared_template_keeps_its_seeds(spark, as_on_a_cluster):
+    template = prose(101, 15)
+    items = [(0, template), *((n, f"{template} {prose(n, 10)}") for n in range(1, 60))]
+    docs = documents(spark, [(1, f"{prose(200, 300)} {template}")])
+    found = find_leaks(docs, small_table(spark, items, ITEMS), LeakRule(template_items=4))
+    assert [(row.item_id, row.similarity) for row in found.collect()] == [(0, 1.0)]
+
+
 def test_odd_rows_go_only_if_they_leak(spark, odd_docs, as_on_a_cluster):
     far_inside = " ".join(prose(5, 70_000).split()[-30:])
     items = [(None, far_inside), (1, prose(6, 40)), (1, None), (2, ""), (3, "two words")]

@@ -4,10 +4,10 @@ A table stored here outlives any executor, so losing one never repeats the work
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import Context, ContextVar
 from functools import cached_property, wraps
 from typing import Any
 
@@ -17,7 +17,33 @@ from pricewright.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_working: ContextVar[set["ScratchTable"]] = ContextVar("working tables")
+
+class _Recorder(threading.local):
+    """The sets in which a thread notes its new tables, the innermost last."""
+
+    def __init__(self) -> None:
+        self._open: list[set[ScratchTable]] = []
+
+    def __reduce__(self) -> tuple[type, tuple]:
+        # Code that travels to the tasks may refer to this module. Its tables stay behind.
+        return type(self), ()
+
+    def note(self, table: "ScratchTable") -> None:
+        """Add a table to the innermost set, if one is open."""
+        if self._open:
+            self._open[-1].add(table)
+
+    @contextmanager
+    def recording(self) -> Iterator[set["ScratchTable"]]:
+        """Open a set for the length of the block."""
+        self._open.append(set())
+        try:
+            yield self._open[-1]
+        finally:
+            self._open.pop()
+
+
+_recorder = _Recorder()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,7 +75,7 @@ class ScratchTable:
         self._spark = rows.sparkSession
         self._folder = unused_path(self._spark, "scratch")
         storage.make_session_folder(self._spark, self._folder)
-        _working.get(set()).add(self)
+        _recorder.note(self)
         rows.write.mode("append").parquet(self._folder)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
@@ -64,19 +90,23 @@ def working_tables() -> Iterator[set[ScratchTable]]:
 
     A table that is taken out of the yielded set stays.
     """
-    made: set[ScratchTable] = set()
-    outer = _working.set(made)
-    try:
-        yield made
-    finally:
-        _working.reset(outer)
-        for table in made:
-            table.discard()
+    with _recorder.recording() as made:
+        try:
+            yield made
+        finally:
+            for table in made:
+                table.discard()
 
 
 def lasting_property[T](compute: Callable[[Any], T]) -> cached_property[T]:
     """A cached property whose tables outlive the ``working_tables`` block that first reads it."""
-    return cached_property(wraps(compute)(lambda self: Context().run(compute, self)))
+
+    @wraps(compute)
+    def apart(self: Any) -> T:
+        with _recorder.recording():
+            return compute(self)
+
+    return cached_property(apart)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -125,6 +125,15 @@ def test_working_tables_go_after_an_error_unless_they_are_kept(spark):
     assert [rows.count() for rows in (earlier, model.table, kept.rows)] == [1, 2, 3]
 
 
+def test_task_code_may_refer_to_scratch_tables_while_some_are_in_use(spark):
+    def refer(batches):
+        assert callable(materialize)
+        yield from batches
+
+    with working_tables():
+        assert len(materialize(spark.range(3)).mapInArrow(refer, "id bigint").collect()) == 3
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     (path, *_) = materialize(spark.range(3)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -3,7 +3,7 @@
 1. Term frequencies are counted over the whole corpus.
 2. From every position of an item, the shortest n-gram that is rare by these counts is a seed.
 3. The passages around possible seeds are cut out of the documents, and joined to items by seed.
-4. Smith-Waterman alignment scores each joined pair.
+4. Smith-Waterman alignment scores each joined pair. Only then is boilerplate discounted.
 
 A seed's rarity comes from its words, not from how often the n-gram occurs, so an item that leaked
 into a million documents is found in all of them. Only tables of fixed or measured size are
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.alignment import MATCH, align
@@ -28,7 +28,9 @@ from pricewright.operators.common.arrays import Batches, pack, sum_over_partitio
 from pricewright.operators.common.joins import Lookup
 
 _COUNT_SLOTS = 2**17
-_LONGEST_SEED = 5
+_SHORTEST_SEED, _LONGEST_SEED = 2, 5
+# The items that share a seed meet a passage in parts of about this many.
+_ITEMS_PER_PART = 64
 # How far from a seed a copy may extend, in lengths of the item.
 _REACH = 1.5
 _PASSAGES = (
@@ -44,13 +46,16 @@ _ALIGNMENTS = (
 class LeakRule:
     """What makes a seed, and what makes a leak.
 
-    A seed has 2 to 5 terms, and is rare once they hold ``seed_bits`` of information. One that over
-    ``template_items`` distinct items share is their template, and serves only an item that has no
-    less common seed.
+    A seed has 2 to 5 terms, and is rare once they hold ``seed_bits`` of information.
 
     An alignment is a leak if it scores ``share`` of the item's perfect score, though never less
     than ``fewest_terms`` matches would and always if as much as ``sure_terms`` would. An item
     below ``fewest_terms`` must be there whole, and one under five terms cannot be told from chance.
+
+    Text that over ``template_items`` distinct items share is boilerplate in an item if it is under
+    ``share`` of the item or under ``template_terms`` long, and leaves it ``fewest_terms`` of its
+    own. An alignment of boilerplate alone is no leak. Other shared text, such as a reading passage
+    or a problem with many variants, counts in full for every item that has it.
     """
 
     seed_bits: float = 28.0
@@ -59,6 +64,7 @@ class LeakRule:
     fewest_terms: int = 8
     sure_terms: int = 13
     filter_bits: int = SLOT_BITS
+    template_terms: int = 26
 
 
 DEFAULT_RULE = LeakRule()
@@ -71,7 +77,7 @@ def _count_slots(keys: np.ndarray) -> np.ndarray:
 def _grams(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """For each seed length, the key of the n-gram that starts at each position."""
     grams = keys
-    for length in range(2, _LONGEST_SEED + 1):
+    for length in range(_SHORTEST_SEED, _LONGEST_SEED + 1):
         grams = mixed(grams[:-1]) + keys[length - 1 :]
         yield length, grams
 
@@ -113,32 +119,49 @@ def _distinct_items(benchmark: DataFrame, splitter: WorkerValue[TermSplitter]) -
     )
 
 
-def _rare_grams(keys: np.ndarray, information: np.ndarray, seed_bits: float) -> np.ndarray:
+def _marked_grams(keys: np.ndarray, information: np.ndarray, seed_bits: float) -> Iterator[dict]:
+    """An item's seeds, and all its longest n-grams, which show how far a shared text extends."""
     bits = np.cumulative_sum(information[_count_slots(keys)], include_initial=True)
-    has_seed, seeds = np.zeros(len(keys), bool), []
+    has_seed = np.zeros(len(keys), bool)
     for length, grams in _grams(keys):
-        is_rare = (bits[length:] - bits[:-length] >= seed_bits) | (length == _LONGEST_SEED)
-        seeds.append(grams[is_rare & ~has_seed[: len(grams)]])
+        is_longest = length == _LONGEST_SEED
+        is_rare = (bits[length:] - bits[:-length] >= seed_bits) | is_longest
+        is_seed = is_rare & ~has_seed[: len(grams)]
         has_seed[: len(grams)] |= is_rare
-    return np.unique(np.concatenate(seeds)).view(np.int64)
+        for first in np.flatnonzero(is_seed | is_longest).tolist():
+            gram = int(grams[first].view(np.int64))
+            yield {"gram": gram, "first": first, "length": length, "is_seed": bool(is_seed[first])}
 
 
-def _seeds(items: DataFrame, information: np.ndarray, rule: LeakRule) -> DataFrame:
-    """Rows of seed, item and n_terms. A seed that all items share is never gathered in a task."""
+def _item_grams(items: DataFrame, information: np.ndarray, rule: LeakRule) -> DataFrame:
+    """The items' marked n-grams. One of a template has ``n_sharing``, its number of items."""
+    fields = dict.fromkeys(["gram", "first", "length"], pa.int64()) | {"is_seed": pa.bool_()}
 
-    @F.arrow_udf("array<bigint>")
-    def rare_grams(terms: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<gram:bigint,first:bigint,length:bigint,is_seed:boolean>>")
+    def marked(terms: pa.Array) -> pa.Array:
         keys = (np.frombuffer(item.as_buffer(), np.uint64) for item in terms)
-        seeds = [_rare_grams(some, information, rule.seed_bits) for some in keys]
-        return pa.array(seeds, pa.list_(pa.int64()))
-
-    each = F.explode(rare_grams("terms")).alias("seed")
-    seeds = store(items.select(each, "item", "n_terms")).rows
-    templates = store(seeds.groupBy("seed").count().where(F.col("count") > rule.template_items))
-    counted = Lookup(templates.rows, "seed").attach(seeds, ["item"]).fillna(0, ["count"])
-    ranked = counted.withColumn("least", F.min("count").over(Window.partitionBy("item")))
-    is_telling = F.col("count") <= F.greatest("least", F.lit(rule.template_items))
-    return ranked.where(is_telling).select(seeds.columns)
+        grams = [list(_marked_grams(some, information, rule.seed_bits)) for some in keys]
+        return pa.array(grams, pa.list_(pa.struct(fields)))
+
+    grams = store(items.select("item", "n_terms", F.inline(marked("terms")))).rows
+    sharing = grams.groupBy("gram").agg(F.count_distinct("item").alias("n_sharing"))
+    templates = store(sharing.where(F.col("n_sharing") > rule.template_items))
+    return Lookup(templates.rows, "gram").attach(grams, ["item"])
+
+
+def _with_boilerplate(items: DataFrame, grams: DataFrame, rule: LeakRule) -> DataFrame:
+    """Add ``boilerplate``: the places of such terms in an item, or null if it has none."""
+    place = F.explode(F.sequence("first", F.col("first") + F.col("length") - 1)).alias("place")
+    n_shared = F.size("boilerplate")
+    is_minor = n_shared < F.greatest(F.col("n_terms") * rule.share, F.lit(rule.template_terms))
+    boilerplate = (
+        grams.where(F.col("n_sharing").isNotNull())
+        .select("item", "n_terms", place)
+        .groupBy("item", "n_terms")
+        .agg(F.collect_set("place").alias("boilerplate"))
+        .where(is_minor & (F.col("n_terms") - n_shared >= rule.fewest_terms))
+    )
+    return items.join(boilerplate.drop("n_terms"), "item", "left")
 
 
 def _passages_in(terms: Terms, text_keys: pa.Array, seeds: KeyFilter) -> Iterator[dict]:
@@ -184,6 +207,17 @@ def _passages(
     return named.dropDuplicates(["passage"])
 
 
+def _is_boilerplate(candidate: dict, stretch: np.ndarray, score: int) -> bool:
+    """Whether an item's own text adds no seed, and less than a seed's score, to an alignment."""
+    if candidate["has_own_seed"] or not (places := candidate["boilerplate"]):
+        return False
+    item = np.frombuffer(candidate["terms"], np.uint64)
+    shared = np.zeros_like(item)
+    shared[places] = item[places]
+    alone = align(shared[min(places) : max(places) + 1], stretch)
+    return score - alone.score < MATCH * _SHORTEST_SEED
+
+
 def _alignments_of(passage: dict) -> Iterator[dict]:
     terms = np.frombuffer(passage["terms"], np.uint64)
     starts, ends = (np.frombuffer(passage[name], np.int32) for name in ("starts", "ends"))
@@ -192,7 +226,7 @@ def _alignments_of(passage: dict) -> Iterator[dict]:
         first = max(0, math.floor((candidate["anchor"] - _REACH) * len(item)))
         end = math.ceil((candidate["anchor"] + 1 + _REACH) * len(item))
         found = align(item, terms[first:end])
-        if found.score:
+        if found.score and not _is_boilerplate(candidate, terms[first:end], found.score):
             yield {
                 "text_key": passage["text_key"],
                 "item": candidate["item"],
@@ -218,19 +252,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
     """
     splitter = shared_splitter(docs.sparkSession)
     items = store(_distinct_items(benchmark, splitter)).rows
-    seeds = store(_seeds(items, _information(docs, splitter), rule)).rows
+    grams = _item_grams(items, _information(docs, splitter), rule)
+    of_seeds = grams.where("is_seed").withColumnRenamed("gram", "seed")
+    seeds = store(of_seeds.select("seed", "item", "n_terms", "n_sharing").distinct()).rows
     passages = store(_passages(docs, seeds, splitter, rule)).rows
-    by_item = Lookup(items, "item")
+    by_item = Lookup(store(_with_boilerplate(items, grams, rule)).rows, "item")
 
     pairs = F.inline(F.arrays_zip("seeds", "positions")).alias("seed", "position")
-    hits = Lookup(seeds, "seed").attach(passages.select("passage", pairs), ["passage"]).dropna()
-    anchors = hits.select("passage", "item", F.expr("position div n_terms").alias("anchor"))
+    hits = Lookup(seeds, "seed").attach(passages.select("passage", pairs), ["passage"])
+    n_parts = F.ceil(F.coalesce(F.max("n_sharing"), F.lit(1)) / _ITEMS_PER_PART)
+    anchors = (
+        hits.dropna(subset="item")
+        .groupBy("passage", "item", F.expr("position div n_terms").alias("anchor"))
+        .agg(F.bool_or(F.isnull("n_sharing")).alias("has_own_seed"), n_parts.alias("n_parts"))
+    )
+    candidate = F.struct("item", "anchor", "terms", "has_own_seed", "boilerplate")
     candidates = (
-        by_item.attach(anchors.distinct(), ["passage"])
-        .groupBy("passage")
-        .agg(F.collect_list(F.struct("item", "anchor", "terms")).alias("candidates"))
+        by_item.attach(anchors, ["passage"])
+        .groupBy("passage", F.pmod("item", "n_parts").alias("part"))
+        .agg(F.collect_list(candidate).alias("candidates"))
     )
-    to_align = passages.drop("seeds", "positions").join(candidates, "passage")
+    joined = passages.drop("seeds", "positions").join(candidates, "passage")
+    to_align = joined.repartition("passage", "part")
 
     by_share = F.greatest(F.col("n_terms") * rule.share, F.lit(rule.fewest_terms))
     needed = MATCH * F.least(by_share, F.lit(rule.sure_terms), F.col("n_terms"))

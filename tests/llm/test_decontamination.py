@@ -79,6 +79,24 @@ def test_an_item_that_is_only_the_shared_template_keeps_its_seeds(spark, as_on_a
     assert [(row.item_id, row.similarity) for row in found.collect()] == [(0, 1.0)]
 
 
+def test_shared_text_leaks_every_item_unless_it_is_boilerplate(spark, as_on_a_cluster):
+    passage, template, question = prose(300, 200), prose(301, 15), prose(3000, 12).split()
+    problem = f"{prose(302, 9)} {{}} {prose(303, 9)}"
+    items = [(n, f"{passage} {prose(n, 10)}") for n in range(1000, 1070)]
+    items += [(n, problem.format(n)) for n in range(2000, 2017)]
+    items += [(n, f"{template} {prose(n, 12)}") for n in range(3000, 3017)]
+    without_seed = " ".join(word if at % 2 else "other" for at, word in enumerate(question))
+    excerpt = " ".join(passage.split()[50:70])
+    copies = [passage, excerpt, problem.format(7), f"{template} {without_seed}", template]
+    rows = [(n, f"{prose(n, 50)} {one} {prose(n + 10, 50)}") for n, one in enumerate(copies)]
+    report = contamination_report(documents(spark, rows), small_table(spark, items, ITEMS))
+    found = report.orderBy("doc_id").collect()
+    assert [row.n_items for row in found] == [70, 70, 17, 1, 0]
+    assert [row.item_id for row in found] == [1000, 1000, 2000, 3000, None]
+    assert rows[0][1][found[0].start : found[0].end] == passage
+    assert found[0].similarity == pytest.approx(200 / 210)
+
+
 def test_odd_rows_go_only_if_they_leak(spark, odd_docs, as_on_a_cluster):
     far_inside = " ".join(prose(5, 70_000).split()[-30:])
     items = [(None, far_inside), (1, prose(6, 40)), (1, None), (2, ""), (3, "two words")]

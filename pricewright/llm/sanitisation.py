@@ -1,17 +1,17 @@
 """Removing personal data, and the terms from which it could be inferred again.
 
 The protected entities are the direct identifiers in the corpus, and any names that the caller
-lists. Masking one is not enough if a nearby term, such as a rare surname, hardly occurs without it.
+lists. Masking one is not enough if another term, such as a rare surname, hardly occurs without it.
 Following Sanchez and Batet ("C-sanitized", 2016), term t discloses entity c when
 
     PMI(c; t) = log(N n(c, t) / (n(c) n(t)))   reaches   IC(c) / alpha = log(N / n(c)) / alpha.
 
-Here n(t) and n(c) count the documents, of all N, that hold t and c, and n(c, t) those with t near
-c. Anywhere in a document that holds c, a disclosing term is generalised to its first letters if
+Here n(t) and n(c) count the documents, of all N, that hold t and c, and n(c, t) those that hold
+both. Anywhere in a document that holds c, a disclosing term is generalised to its first letters if
 that stem passes the same test, and removed if not. Documents without an entity are left alone.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,28 +34,24 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 _STEM_LETTERS = 3
 _COUNTED_BYTES = 2**20
-_MENTIONS = "text_key binary, entity bigint, terms array<bigint>"
+_MENTIONS = "text_key binary, entities array<bigint>, terms array<bigint>"
 _FINDINGS = "spans array<struct<kind:string,start:int,end:int>>, rewritten string"
 
-# From a text and its entities to the keys of some of its terms and stems for each entity.
-_Pairing = Callable[[str, Sequence[Span]], dict[int, set[int]]]
-
 
 @dataclass(frozen=True)
 class DisclosureRule:
     """When a term gives an entity away.
 
-    A term is near within ``window`` terms on either side. It may reveal less than 1 / ``alpha`` of
-    an entity's information. It takes ``support`` different texts to show a link, because within one
-    text, or its exact copies, every rare term seems to identify everything.
+    A term may reveal less than 1 / ``alpha`` of an entity's information. For an entity that occurs
+    once, that rules out every rare term of its text. To spare those, at the price of leaving such
+    an entity open to inference, ask for more ``support``: different texts that show a link.
 
     ``names`` are protected besides the identifiers: people, say, or diagnoses. Every executor gets
     the whole list.
     """
 
     alpha: float = 1.5
-    window: int = 10
-    support: int = 2
+    support: int = 1
     filter_bits: int = SLOT_BITS
     names: tuple[str, ...] = ()
 
@@ -82,48 +78,18 @@ def _is_free(terms: Terms, covered: Sequence[slice]) -> np.ndarray:
     return free
 
 
-def _nearby(finder: WorkerValue[EntityFinder], window: int) -> _Pairing:
-    """Pairs each entity with the terms and stems near it."""
-
-    def pair_up(text: str, spans: Sequence[Span]) -> dict[int, set[int]]:
-        terms, keys = _terms_and_stems(finder.get(), pa.array([text]))
-        covered = _covered(terms, spans)
-        free, found = _is_free(terms, covered), {}
-        for span, own in zip(spans, covered):
-            near = slice(max(0, own.start - window), own.stop + window)
-            near_keys = keys[:, near][:, free[near]]
-            found.setdefault(entity_key(text, span), set()).update(near_keys.ravel().tolist())
-        return found
-
-    return pair_up
-
-
-def _suspected(finder: WorkerValue[EntityFinder], disclosures: DataFrame, bits: int) -> _Pairing:
-    """Pairs each entity with the terms and stems, anywhere in the text, that may disclose it."""
-    pairs = disclosures.select(F.col("entity").bitwiseXOR(F.col("term")).alias("pair"))
-    known = WorkerValue(disclosures.sparkSession, KeyFilter.of(pairs, "pair", F.lit(1), bits))
-
-    def pair_up(text: str, spans: Sequence[Span]) -> dict[int, set[int]]:
-        keys, found = np.unique(_terms_and_stems(finder.get(), pa.array([text]))[1]), {}
-        for entity in {entity_key(text, span) for span in spans}:
-            passing, _ = known.get().find((keys ^ entity).view(np.uint64))
-            found[entity] = set(keys[passing].tolist())
-        return found
-
-    return pair_up
-
+def _mentions(docs: DataFrame, finder: WorkerValue[EntityFinder]) -> DataFrame:
+    """Per distinct text with entities: text_key, entities, all terms and stems, and copies."""
 
-def _mentions(docs: DataFrame, finder: WorkerValue[EntityFinder], pair_up: _Pairing) -> DataFrame:
-    """Per distinct text and entity: text_key, entity, terms, and the text's number of copies."""
-
-    def mentions_in(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, list[int]]]:
+    def mentions_in(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[int], np.ndarray]]:
         for key, text in zip(batch["text_key"], batch["text"]):
             if spans := finder.get().find(text := text.as_py()):
-                for entity, terms in pair_up(text, spans).items():
-                    yield key.as_py(), entity, sorted(terms)
+                terms = np.unique(_terms_and_stems(finder.get(), pa.array([text]))[1])
+                yield key.as_py(), sorted({entity_key(text, span) for span in spans}), terms
 
     def scan(batches: Batches) -> Batches:
-        types = {"text_key": pa.binary(), "entity": pa.int64(), "terms": pa.list_(pa.int64())}
+        keys = pa.list_(pa.int64())
+        types = {"text_key": pa.binary(), "entities": keys, "terms": keys}
         for run in text_runs(batches, _COUNTED_BYTES):
             yield pa.RecordBatch.from_struct_array(pa.array(mentions_in(run), pa.struct(types)))
 
@@ -152,40 +118,48 @@ def _document_counts(
     return partial.groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
-def _disclosures(
-    docs: DataFrame, mentions: DataFrame, finder: WorkerValue[EntityFinder], rule: DisclosureRule
+def _discloses(n_both: Column, n_docs: int, rule: DisclosureRule) -> Column:
+    """Whether so many documents in common link a row's term to its entity."""
+    information = F.log(n_docs / F.col("n_entity"))
+    mutual = information + F.log(n_both / F.col("n_term"))
+    is_linked = n_both * float(n_docs) > F.col("n_entity").cast("double") * F.col("n_term")
+    return is_linked & (mutual >= information / rule.alpha)
+
+
+def _suspects(
+    docs: DataFrame,
+    mentions: DataFrame,
+    n_docs: int,
+    finder: WorkerValue[EntityFinder],
+    rule: DisclosureRule,
 ) -> DataFrame:
-    """The pairs of an entity and a term or stem that discloses it."""
-    together = store(
-        mentions.select("entity", F.explode("terms").alias("term"), "copies")
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= rule.support)
-    ).rows
-    wanted = KeyFilter.of(together, "term", F.lit(1), rule.filter_bits)
+    """Each text's pairs of an entity and a term, unless their counts rule a disclosure out."""
+    terms = mentions.select("text_key", F.explode("terms").alias("term"))
+    wanted = KeyFilter.of(terms, "term", F.lit(1), rule.filter_bits)
     by_term = Lookup(store(_document_counts(docs, wanted, finder)).rows, "term")
-    entity_counts = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
+    entities = mentions.select("text_key", F.explode("entities").alias("entity"), "copies")
+    entity_counts = entities.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
     by_entity = Lookup(store(entity_counts).rows, "entity")
-    counted = by_entity.attach(by_term.attach(together, ["entity"]), ["term"])
-
-    information = F.log(docs.count() / F.col("n_entity"))
-    mutual = information + F.log(F.col("n_both") / F.col("n_term"))
-    discloses = (mutual > 0) & (mutual >= information / rule.alpha)
-    return counted.where(discloses).select("entity", "term")
+    by_text = Lookup(store(by_entity.attach(entities, ["text_key"])).rows, "text_key")
+    pairs = by_text.attach(by_term.attach(terms, ["text_key"]), ["term"])
+    return pairs.where(_discloses(F.least("n_entity", "n_term"), n_docs, rule))
 
 
 def _risky_terms(
     docs: DataFrame, finder: WorkerValue[EntityFinder], rule: DisclosureRule
 ) -> Lookup:
     """For each text with entities, those of its terms and stems that disclose one of them."""
-    mentions = store(_mentions(docs, finder, _nearby(finder, rule.window)))
-    disclosures = store(_disclosures(docs, mentions.rows, finder, rule)).rows
-    mentions.discard()
-    suspected = _suspected(finder, disclosures, rule.filter_bits)
-    suspects = store(_mentions(docs, finder, suspected)).rows
-    known = Lookup(disclosures.withColumn("risky", F.col("term")), "entity", "term")
-    pairs = suspects.select("text_key", "entity", F.explode_outer("terms").alias("term"))
-    per_text = known.attach(pairs, ["text_key"]).groupBy("text_key")
+    mentions, n_docs = store(_mentions(docs, finder)).rows, docs.count()
+    suspects = store(_suspects(docs, mentions, n_docs, finder, rule)).rows
+    disclosures = store(
+        suspects.groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+        .where(_discloses(F.col("n_both"), n_docs, rule) & (F.col("n_texts") >= rule.support))
+        .select("entity", "term", F.col("term").alias("risky"))
+    )
+    judged = Lookup(disclosures.rows, "entity", "term").attach(suspects, ["text_key"])
+    every_text = mentions.select("text_key", F.lit(None).cast("bigint"))
+    per_text = judged.select("text_key", "risky").union(every_text).groupBy("text_key")
     return Lookup(store(per_text.agg(F.collect_set("risky").alias("risky"))).rows, "text_key")
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import time
+from collections import Counter
 
 import pytest
 from hypothesis import example, given, settings
@@ -65,13 +66,15 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     found = sanitise(documents(spark, common + personal)).orderBy("doc_id").collect()
     assert all(row.sanitised == row.text and row.spans == [] for row in found[:100])
     assert [row.sanitised for row in found[100:]] == [
-        "Please write to Mar* [REMOVED] at [EMAIL]. Thank Mar*.",
-        "[EMAIL] belongs to [REMOVED] mar*",
-        "Solo Quill, [IP]",
-        "Solo Quill, [IP]",
+        # In this corpus, "at", "Thank" and "belongs" never occur without the address either.
+        "Please write to Mar* [REMOVED] [REMOVED] [EMAIL]. [REMOVED] Mar*.",
+        "[EMAIL] [REMOVED] to [REMOVED] mar*",
+        "[REMOVED] [REMOVED], [IP]",
+        "[REMOVED] [REMOVED], [IP]",
         "Marchetti has no address here",
     ]
-    assert found[101].spans == [("email", 0, 13), ("generalised", 30, 39), ("removed", 25, 29)]
+    removed = [("removed", 14, 21), ("removed", 25, 29)]
+    assert found[101].spans == [("email", 0, 13), ("generalised", 30, 39), *removed]
 
 
 @pytest.mark.parametrize("rule", [DisclosureRule(), DisclosureRule(filter_bits=0)])
@@ -87,10 +90,31 @@ def test_a_disclosing_term_goes_however_far_it_stands_from_its_own_entity(spark,
     found = sanitise(documents(spark, common + personal), rule).where("doc_id >= 102")
     assert dict(found.select("doc_id", "sanitised").collect()) == {
         102: f"Mar* {filler} [EMAIL]",
-        103: f"Marchetti {filler} [EMAIL]",
+        103: f"Mar* {filler} [EMAIL]",
     }
 
 
+def test_a_term_that_is_never_near_its_entity_goes_only_from_that_entitys_texts(spark):
+    filler = "and so on " * 20
+    common = [(n, f"{filler} Marble {n}") for n in range(100)]
+    letters = [(100 + n, f"Marchetti {filler * n} m@example.org") for n in range(1, 7)]
+    unrelated = [(107, "Marchetti other@example.org")]
+    found = sanitise(documents(spark, common + letters + unrelated)).where("doc_id > 100")
+    assert dict(found.select("doc_id", "sanitised").collect()) == {
+        **{100 + n: f"Mar* {filler * n} [EMAIL]" for n in range(1, 7)},
+        107: "Marchetti [EMAIL]",
+    }
+
+
+@pytest.mark.parametrize(
+    "rule, expected", [(DisclosureRule(), "Mar*"), (DisclosureRule(support=2), "Marchetti")]
+)
+def test_one_text_shows_a_link_unless_more_support_is_asked_for(spark, rule, expected):
+    rows = [*((n, f"Marble {n}") for n in range(100)), *[(100, "Marchetti m@example.org")] * 2]
+    found = sanitise(documents(spark, rows), rule).where("doc_id = 100")
+    assert [row.sanitised for row in found.collect()] == [f"{expected} [EMAIL]"] * 2
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
@@ -127,7 +151,19 @@ def test_only_texts_with_identifiers_change_among_odd_rows(spark, odd_docs, as_o
 
     long = prose(9, 70_000)
     before = rows((None, "🙂 +4222222222222 é"), (6, f"{long} a@example.org"))
-    after = rows((None, "🙂 [PHONE] é"), (6, f"{long} [EMAIL]"))
+    words = [set(re.findall(r"[^\W_]+", (row.text or "").lower())) for row in before.collect()]
+    n_word = Counter(word for own in words for word in own)
+    n_stem = Counter(stem for own in words for stem in {word[:3] for word in own})
+
+    def sanitised(word):
+        # For an entity in one of N documents, the threshold comes to n(t) ** 3 <= N.
+        if n_word[word] ** 3 > len(words):
+            return word
+        has_safe_stem = len(word) > 3 and n_stem[word[:3]] ** 3 > len(words)
+        return f"{word[:3]}*" if has_safe_stem else "[REMOVED]"
+
+    rewritten = " ".join(map(sanitised, long.split()))
+    after = rows((None, "🙂 [PHONE] [REMOVED]"), (6, f"{rewritten} [EMAIL]"))
     assert in_any_order(with_sanitised_text(before)) == in_any_order(after)
 
 

@@ -11,7 +11,7 @@ forge a turn, and the turns can be read back exactly.
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.corpus import whole_text
@@ -76,21 +76,23 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
 
-def _pieces(block: Column) -> Column:
-    """Each text of a block, with the markers around it and whether the loss covers it."""
+def _pieces(block: Column, number: Column) -> Column:
+    """Each text of one of a row's blocks, with its markers and whether the loss covers it."""
     role, last = block["role"], F.size(block["texts"]) - 1
+    opens = (number > 0) | ~role.eqNullSafe(F.col("role_before"))
+    closes = (number < F.size("blocks") - 1) | ~role.eqNullSafe(F.col("role_after"))
     return F.transform(
         block["texts"],
         lambda text, place: F.struct(
-            F.when(place == 0, _opener(role)).otherwise(_MORE).alias("before"),
+            F.when((place == 0) & opens, _opener(role)).otherwise(_MORE).alias("before"),
             text.alias("text"),
-            F.when(place == last, _closer(role)).otherwise("").alias("after"),
+            F.when((place == last) & closes, _closer(role)).otherwise("").alias("after"),
             (role == _LEARNED_ROLE).alias("is_learned"),
         ),
     )
 
 
-def _loss_spans(pieces: Column) -> Column:
+def _loss_spans(pieces: Column, offset: Column) -> Column:
     def state(position: Column, spans: Column) -> Column:
         return F.struct(position.alias("position"), spans.alias("spans"))
 
@@ -101,24 +103,49 @@ def _loss_spans(pieces: Column) -> Column:
         spans = F.when(piece["is_learned"], more).otherwise(so_far["spans"])
         return state(end + F.length(piece["after"]), spans)
 
-    nothing = state(F.lit(len(_BEGIN)), F.array().cast("array<struct<start:int,end:int>>"))
+    nothing = state(offset, F.array().cast("array<struct<start:int,end:int>>"))
     return F.aggregate(pieces, nothing, advance, lambda so_far: so_far["spans"])
 
 
+def _ranked(turns: DataFrame) -> DataFrame:
+    """Add ``rank``, which counts a conversation's turns from 0, however many tasks sort them."""
+    numbers = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(turns.orderBy("conv_id", "entry").withColumns(numbers))
+    ranges = placed.groupBy(F.col("conv_id").alias("own_id"), F.col("range").alias("own_range"))
+    before = F.sum("size").over(Window.partitionBy("own_id").orderBy("own_range")) - F.col("size")
+    sizes = ranges.agg(F.count("*").alias("size"), F.min("place").alias("first"))
+    shifts = sizes.select("own_id", "own_range", (before - F.col("first")).alias("shift"))
+    is_own = F.col("conv_id").eqNullSafe(F.col("own_id")) & (F.col("range") == F.col("own_range"))
+    shifted = placed.join(broadcast_if_small(materialize(shifts)), is_own)
+    return shifted.select(*turns.columns, (F.col("place") + F.col("shift")).alias("rank"))
+
+
 def _with_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Add ``segment``: 0, or for an overlong conversation a number that rises along its turns."""
+    """Add ``segment``: 0, or for an overlong conversation a number from 1 along its turns.
+
+    Extra rows without an entry tell a segment the ``role_before`` and the ``role_after`` it.
+    """
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ids = materialize(sizes.where(F.col("count") > segment_turns).select("long_id"))
-    whole = turns.withColumn("segment", F.lit(0).cast("bigint"))
+    no_neighbours = dict.fromkeys(["role_before", "role_after"], F.lit(None).cast("string"))
+    whole = turns.withColumns({"segment": F.lit(0).cast("bigint"), **no_neighbours})
     if long_ids.isEmpty():
         return whole
     long_ids, is_long = broadcast_if_small(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
-    cut = (
-        turns.join(long_ids, is_long, "left_semi")
-        .orderBy("conv_id", "entry")
-        .withColumn("segment", F.expr(f"1 + monotonically_increasing_id() div {segment_turns}"))
+    ranked = _ranked(turns.join(long_ids, is_long, "left_semi"))
+    cut = ranked.withColumn("segment", F.expr(f"1 + rank div {segment_turns}"))
+
+    def neighbours(place: int, step: int, name: str) -> DataFrame:
+        return cut.where(F.col("rank") % segment_turns == place).select(
+            "conv_id", (F.col("segment") + step).alias("segment"), F.col("entry.role").alias(name)
+        )
+
+    return (
+        whole.join(long_ids, is_long, "left_anti")
+        .unionByName(cut.drop("rank"), allowMissingColumns=True)
+        .unionByName(neighbours(segment_turns - 1, 1, "role_before"), allowMissingColumns=True)
+        .unionByName(neighbours(0, -1, "role_after"), allowMissingColumns=True)
     )
-    return whole.join(long_ids, is_long, "left_anti").union(materialize(cut))
 
 
 def format_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
@@ -126,7 +153,8 @@ def format_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
 
     The spans (code points from 0, end exclusive) cover the assistant's texts. A conversation is one
     row, segment 0. One with over ``segment_turns`` turns is sorted across tasks and comes as
-    several self-contained rows of at most that many, in the order of ``segment``.
+    rows of that many and a last one with the rest, numbered from 1. Joined in that order, they are
+    exactly the uncut text. Each row's spans count from its own start.
 
     A null text or role is empty, null turns come last, and ties are ordered by role and text. A
     repeated row is a turn of its own, and the rows without conv_id are one conversation. Other
@@ -136,15 +164,20 @@ def format_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
     entry = F.struct(F.col("turn").isNull().alias("is_last"), "turn", role, whole_text())
     segments = _with_segments(turns.select("conv_id", entry.alias("entry")), segment_turns)
     blocks = _merged(F.sort_array(F.collect_list("entry")))
-    gathered = segments.groupBy("conv_id", "segment").agg(
-        F.flatten(F.transform(blocks, _pieces)).alias("pieces")
+    roles = (F.max(name).alias(name) for name in ("role_before", "role_after"))
+    gathered = (
+        segments.groupBy("conv_id", "segment")
+        .agg(blocks.alias("blocks"), *roles)
+        .where(F.size("blocks") > 0)
+        .withColumn("pieces", F.flatten(F.transform("blocks", _pieces)))
     )
+    begin = F.when(F.col("segment") <= 1, _BEGIN).otherwise("")
     written = F.transform("pieces", lambda one: F.concat(one["before"], one["text"], one["after"]))
     return gathered.select(
         "conv_id",
         "segment",
-        F.concat(F.lit(_BEGIN), F.array_join(written, "")).alias("formatted"),
-        _loss_spans(F.col("pieces")).alias("loss_spans"),
+        F.concat(begin, F.array_join(written, "")).alias("formatted"),
+        _loss_spans(F.col("pieces"), F.length(begin)).alias("loss_spans"),
     )
 
 
@@ -152,8 +185,8 @@ def _turns_of(block: Column) -> Column:
     """The turns in a block that has lost its closing marker."""
     known = (F.when(block.startswith(opener), name) for name, (opener, _) in _BLOCKS.items())
     other = F.substr(F.substring_index(block, _OTHER_TEXT, 1), F.lit(len(_OTHER_NAME) + 1))
-    role = F.coalesce(*known, unescaped(other))
-    body = F.split(block, _any_of([*_OPENERS, _OTHER_TEXT]), 2)[1]
+    role = F.when(~block.startswith(_MORE), F.coalesce(*known, unescaped(other)))
+    body = F.split(block, _any_of([*_OPENERS, _OTHER_TEXT, _MORE]), 2)[1]
     return F.transform(
         F.split(body, re.escape(_MORE)),
         lambda text: F.struct(role.alias("role"), unescaped(text).alias("text")),
@@ -161,8 +194,11 @@ def _turns_of(block: Column) -> Column:
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The role and text of every turn that went into a formatted text."""
-    blocks = F.split(F.substr(formatted, F.lit(len(_BEGIN) + 1)), _any_of(_CLOSERS))
+    """The role and text of every turn that went into a formatted text.
+
+    In a single segment, the turns that continue a block of the one before have a null role.
+    """
+    blocks = F.split(F.regexp_replace(formatted, f"^{_BEGIN}", ""), _any_of(_CLOSERS))
     return F.flatten(F.transform(F.array_remove(blocks, ""), _turns_of))
 
 
@@ -187,18 +223,16 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
     learned = text_under_loss(F.col("formatted"), F.col("loss_spans"))
-    read_back = segments.select(
-        "conv_id",
-        F.struct("segment", lines.alias("lines"), learned.alias("learned")).alias("part"),
-        F.length("formatted").alias("chars"),
-    )
-    is_cut = F.col("part.segment") > 0
+    part = F.struct("segment", "formatted", learned.alias("learned")).alias("part")
+    read_back, is_cut = segments.select("conv_id", part), F.col("part.segment") > 0
     parts = F.sort_array(F.collect_list("part")).alias("parts")
-    cut = read_back.where(is_cut).groupBy("conv_id")
-    whole = cut.agg(parts, F.sum("chars").alias("formatted_chars")).union(
-        read_back.where(~is_cut).select("conv_id", F.array("part"), "chars")
+    cut = read_back.where(is_cut).groupBy("conv_id").agg(parts)
+    whole = (
+        cut.union(read_back.where(~is_cut).select("conv_id", F.array("part")))
+        .withColumn("formatted", F.array_join("parts.formatted", ""))
+        .withColumns({"lines": lines, "formatted_chars": F.length("formatted").cast("bigint")})
     )
-    all_lines, all_learned = F.flatten("parts.lines"), F.array_join("parts.learned", "")
+    all_lines, all_learned = F.col("lines"), F.array_join("parts.learned", "")
     return whole.select(
         "conv_id",
         F.size(all_lines).cast("bigint").alias("n_turns"),

@@ -65,5 +65,20 @@ def test_hostile_and_odd_turns_come_back_unchanged(spark, as_on_a_cluster, segme
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("segment_turns", [1, 6])
+def test_segments_join_to_exactly_the_uncut_text(spark, as_on_a_cluster, segment_turns):
+    chance, roles = random.Random(1), ["user", "assistant", "assistant", "assistant", None]
+    sizes = {None: 25, 1: 60}
+    turns = [(key, n, chance.choice(roles), str(n)) for key in sizes for n in range(sizes[key])]
+    rows = small_table(spark, turns, TURNS)
+    uncut, cut = format_conversations(rows), format_conversations(rows, segment_turns)
+    segments = sorted(cut.collect(), key=lambda row: row.segment)
+    for whole in uncut.collect():
+        own = [row for row in segments if row.conv_id == whole.conv_id]
+        assert "".join(row.formatted for row in own) == whole.formatted
+        assert len(own) == own[-1].segment == -(-sizes[whole.conv_id] // segment_turns)
+    assert in_any_order(audit_conversations(cut)) == in_any_order(audit_conversations(uncut))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_conversations(format_conversations(small_table(spark, [], TURNS))).isEmpty()

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -63,11 +64,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name, which must be free."""
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
-        raise OSError(f"Could not rename {path} to {new_path}")
+def join_parts(spark: SparkSession, folder: str, target: str, header: str = "") -> None:
+    """Stream a header, then the part files that Spark wrote to a folder, into one new file."""
+    names = [name for name in child_names(spark, folder) if name.startswith("part-")]
+    file_system, location = _locate(spark, target)
+    with closing(file_system.create(location, False)) as joined:
+        joined.write(header.encode())
+        for name in sorted(names, key=lambda name: (int(name.split("-")[1]), len(name), name)):
+            own_system, part = _locate(spark, f"{folder}/{name}")
+            with closing(own_system.open(part)) as stream:
+                stream.transferTo(joined)
 
 
 def copy_over(spark: SparkSession, source: str, target: str) -> None:

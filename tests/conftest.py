@@ -78,3 +78,11 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_a_large_catalog(spark: SparkSession) -> Iterator[None]:
+    """Makes the models of a few rows share their passes, as those of very many rows do."""
+    spark.conf.set("spark.pricewright.rowsPerTreeTask", "1")
+    yield
+    spark.conf.unset("spark.pricewright.rowsPerTreeTask")

@@ -127,3 +127,10 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, as_on_a_clust
     assert len(joined) == len(rows)
     assert joined.dropna().groupby("key").found.sum().to_dict() == {"hot": 3000, "lone": 2}
     assert joined.task.value_counts().max() < len(rows) / 4
+
+
+def test_columns_that_only_serve_the_order_are_not_stored(spark, as_on_a_cluster):
+    rows = spark.range(50).selectExpr("id", "0 AS kind", "-id AS place", "1 AS n")
+    counted = running_totals(rows, ["kind"], ["place"], ["n"], drop=["place"])
+    assert dict(counted.select("id", "n_through").collect()) == {n: 50 - n for n in range(50)}
+    assert "place" not in spark.read.parquet(*counted.inputFiles()).columns

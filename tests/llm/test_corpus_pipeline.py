@@ -1,5 +1,6 @@
 """Each stage's decisions reach the packed sequences. The corpus is made up for the tests."""
 
+import math
 import os
 
 import numpy as np
@@ -43,6 +44,22 @@ def scratch_tables(spark):
     return {name for name in names if name.startswith("scratch-")}
 
 
+def beside_a_unique_entity(text, other_texts):
+    """The text without the words that would reveal two thirds of an entity that only it holds."""
+    corpus = [set(one.split()) for one in (text, *other_texts)]
+
+    def discloses(holders):
+        return math.log(len(corpus) / sum(holders)) >= math.log(len(corpus)) / 1.5
+
+    def made_safe(word):
+        if not discloses(word in words for words in corpus):
+            return word
+        stem_holders = (word[:3] in {other[:3] for other in words} for words in corpus)
+        return "[REMOVED]" if len(word) <= 3 or discloses(stem_holders) else f"{word[:3]}*"
+
+    return " ".join(map(made_safe, text.split()))
+
+
 def test_only_clean_text_is_packed_and_only_the_result_is_left_stored(spark, folder):
     languages = list(SYLLABLES) * 20
     clean = [(n, prose(n, 80, SYLLABLES[lang]), lang) for n, lang in enumerate(languages)]
@@ -61,7 +78,8 @@ def test_only_clean_text_is_packed_and_only_the_result_is_left_stored(spark, fol
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     found = {number: tokenizer.decode(own[:-1]) for number, own in ids.items()}
-    assert found == {number: text for number, text, _ in clean} | {56: f"{english(56)} [EMAIL]"}
+    sanitised = beside_a_unique_entity(english(56), [text for _, text, _ in clean])
+    assert found == {number: text for number, text, _ in clean} | {56: f"{sanitised} [EMAIL]"}
     assert len(scratch_tables(spark) - earlier) == 1
 
 

@@ -1,8 +1,18 @@
-"""The feature table is built in tasks of bounded size."""
+"""The feature table is built in tasks of bounded size, and no work for it is done twice."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from pricewright.operators.features.matrix import in_feature_tasks
+from pricewright.operators.features.matrix import FeatureModel, in_feature_tasks
+from pricewright.plans.inputs import fit_features, fit_without_held_out, parsed_for_text
+from pricewright.plans.photo_experiments import augmented_photo_training
+from pricewright.settings import QUICK
+from pricewright.sources.tables import PRODUCT_KEY
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, odd_dir):
+    return fit_features(spark, odd_dir, QUICK)
 
 
 def test_more_products_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
@@ -12,3 +22,44 @@ def test_more_products_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
         tasks = in_feature_tasks(products, size).groupBy(F.spark_partition_id()).count()
         counts = [count for _, count in tasks.collect()]
         assert sum(counts) == size and max(counts) < 1_200
+
+
+def test_fitted_products_are_not_cut_into_terms_again(spark, odd_dir, fitted, capsys):
+    products, features = fitted
+    found = features.transform(products).select(*PRODUCT_KEY, "components")
+    found.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+    texts = parsed_for_text(spark, odd_dir).join(products, PRODUCT_KEY, "left_semi")
+    expected = features.text.transform(texts).select(found.columns)
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_features_built_in_single_precision_equal_rounded_ones(fitted):
+    products, features = fitted
+    single = features.transform(products, "float").select(*PRODUCT_KEY, "features")
+    rounded = F.col("features").cast("array<float>")
+    expected = features.transform(products).select(*PRODUCT_KEY, rounded)
+    assert single.dtypes == expected.dtypes
+    assert sorted(single.collect()) == sorted(expected.collect())
+
+
+def test_photo_setups_share_the_terms_of_their_products(spark, odd_dir, monkeypatch):
+    def inspect(_, rows, *keep):
+        assert "full_text" not in rows.columns
+        bags = rows.groupBy("sample_id", "term_bag").agg(F.count_distinct("number").alias("setups"))
+        assert {row.setups for row in bags.collect()} == {3}
+        raise InterruptedError
+
+    monkeypatch.setattr(FeatureModel, "table", inspect)
+    with pytest.raises(InterruptedError):
+        augmented_photo_training(spark, odd_dir, settings=QUICK)
+
+
+def test_a_price_model_trains_on_the_terms_that_its_fit_stored(spark, odd_dir, monkeypatch):
+    def inspect(_, rows):
+        assert "term_bag" in rows.columns and "full_text" not in rows.columns
+        raise InterruptedError
+
+    monkeypatch.setattr(FeatureModel, "table", inspect)
+    with pytest.raises(InterruptedError):
+        fit_without_held_out(spark, odd_dir, QUICK)

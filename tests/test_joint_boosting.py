@@ -80,3 +80,36 @@ def test_a_large_split_sees_only_its_own_features_and_summary(rows, as_a_large_c
     errors = scored.selectExpr(*(f"avg(abs(label - by_split_a[{at}]))" for at in (0, 1)))
     informed, blind = errors.first()
     assert informed < 0.35 and blind > 0.9
+
+
+@pytest.mark.parametrize("n_bins", [32, 256])
+def test_indicators_are_counted_together_and_lose_nothing(spark, monkeypatch, n_bins):
+    random, sizes = np.random.default_rng(1), [2] * 8 + [1, 30, 3, 5, 1] + [2] * 40
+    bins, labels = random.integers(0, sizes, (SIZE, len(sizes))), random.normal(size=SIZE)
+    parts, lengths, add_up = np.arange(SIZE) % 2, [], binned_rows.sum_over_partitions
+    records = zip(parts.tolist(), bins.astype(float).tolist(), labels.tolist())
+    rows = small_table(spark, records, "part int, features array<float>, label double")
+
+    def measuring(blocks, summarize, shape):
+        lengths.extend(shape)
+        return add_up(blocks, summarize, shape)
+
+    monkeypatch.setattr(binned_rows, "sum_over_partitions", measuring)
+    root = (binned_rows.Tree((0,), 1.0, 1.0, [], {}), 0)
+    request = binned_rows.Request({0: 1.0, 1: 5.0}, [], [], [root], range(len(sizes)))
+    (found,) = BinnedRows(rows, {0: 300, 1: 300}, [0, 1], n_bins).answer({0: request})[0]
+    for sums, amounts in zip(found, (None, 1 + 4 * parts, (1 + 4 * parts) * labels), strict=True):
+        np.testing.assert_allclose(sums, [np.bincount(own, amounts, n_bins) for own in bins.T])
+    assert sum(lengths) < found.size / 4
+
+
+def test_scoring_needs_no_search_for_overflows(spark, rows, as_a_large_catalog, capsys):
+    models, _ = ModelSet.fit_and_predict(rows, WIDTH, [Split({0: 1.0})], {"a": UNSAMPLED}, QUICK)
+    values = [3e38, 1e300, np.inf, np.nan, -3e38, -1e300, -np.inf]
+    records = [(at, [value] * WIDTH) for at, value in enumerate(values)]
+    absurd = small_table(spark, records, "sample_id bigint, features array<double>").checkpoint()
+    scored = models.transform(absurd)
+    scored.explain()
+    assert "array_max" not in capsys.readouterr().out
+    found = predictions(scored, "a").ravel().tolist()
+    assert found == [found[0]] * 4 + [found[4]] * 3 and found[0] > found[4]

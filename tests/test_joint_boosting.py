@@ -113,3 +113,15 @@ def test_scoring_needs_no_search_for_overflows(spark, rows, as_a_large_catalog,
     assert "array_max" not in capsys.readouterr().out
     found = predictions(scored, "a").ravel().tolist()
     assert found == [found[0]] * 4 + [found[4]] * 3 and found[0] > found[4]
+
+
+def test_binning_takes_overflows_for_the_largest_number(spark):
+    def binned(values):
+        records = [(0, [value], float(at)) for at, value in enumerate([1.0, 2.0, *values])]
+        rows = small_table(spark, records, "part int, features array<float>, label double")
+        table, root = BinnedRows(rows, {0: 5}, [0], 32), binned_rows.Tree((0,), 1.0, 1.0, [], {})
+        sums = table.answer({0: binned_rows.Request({0: 1.0}, [], [], [(root, 0)], [0])})
+        return table.edges[0].tolist(), sums[0].tolist()
+
+    largest = float(np.finfo(np.float32).max)
+    assert binned([np.inf, np.nan, -np.inf]) == binned([largest, largest, -largest])

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricewright.operators.learning import binned_rows, joint_boosting
 from pricewright.operators.learning.binned_rows import BinnedRows
@@ -125,3 +126,9 @@ def test_binning_takes_overflows_for_the_largest_number(spark):
 
     largest = float(np.finfo(np.float32).max)
     assert binned([np.inf, np.nan, -np.inf]) == binned([largest, largest, -largest])
+
+
+def test_parts_are_counted_without_their_features_unless_models_are_stored(rows):
+    unreadable = rows.withColumn("features", F.array(F.raise_error("read").cast("double")))
+    with pytest.raises(ValueError, match="too few labelled products"):
+        ModelSet.fit_and_predict(unreadable, 1, [Split({7: 1.0})], {"a": UNSAMPLED}, QUICK)

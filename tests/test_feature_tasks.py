@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.operators.features.matrix import FeatureModel, in_feature_tasks
-from pricewright.plans.inputs import fit_features, fit_without_held_out, parsed_for_text
+from pricewright.plans import experiments
+from pricewright.plans.inputs import (
+    fit_features,
+    fit_without_held_out,
+    is_held_out,
+    parsed_for_text,
+)
 from pricewright.plans.photo_experiments import augmented_photo_training
 from pricewright.settings import QUICK
 from pricewright.sources.tables import PRODUCT_KEY
@@ -63,3 +69,15 @@ def test_a_price_model_trains_on_the_terms_that_its_fit_stored(spark, odd_dir, m
     monkeypatch.setattr(FeatureModel, "table", inspect)
     with pytest.raises(InterruptedError):
         fit_without_held_out(spark, odd_dir, QUICK)
+
+
+def test_a_sweep_first_prices_only_the_products_it_did_not_fit(spark, odd_dir, fitted, monkeypatch):
+    def inspect(rows):
+        unseen = fitted[0].where((F.col("dataset") == "test") | is_held_out())
+        found, expected = (sorted(one.select(PRODUCT_KEY).collect()) for one in (rows, unseen))
+        assert found == expected
+        raise InterruptedError
+
+    monkeypatch.setattr(experiments, "materialize", inspect)
+    with pytest.raises(InterruptedError):
+        experiments.pseudo_share_sweep(spark, odd_dir, settings=QUICK)

@@ -150,3 +150,11 @@ def test_a_cluster_must_name_a_shared_folder(master):
 def test_tasks_cannot_write_outside_their_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="inside the folder"):
         SharedFolder(storage.qualified(spark, str(tmp_path))).write(name, b"x")
+
+
+def test_a_batch_finds_its_rows_without_grouping_its_ids(spark, capsys):
+    table = ProductTable(spark.range(50).selectExpr("id AS sample_id", "-id AS other"))
+    found = table.rows_for(spark.range(12).selectExpr("id % 3 AS sample_id"))
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(found.collect()) == [(0, 0), (1, -1), (2, -2)]

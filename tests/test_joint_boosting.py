@@ -132,3 +132,11 @@ def test_parts_are_counted_without_their_features_unless_models_are_stored(rows)
     unreadable = rows.withColumn("features", F.array(F.raise_error("read").cast("double")))
     with pytest.raises(ValueError, match="too few labelled products"):
         ModelSet.fit_and_predict(unreadable, 1, [Split({7: 1.0})], {"a": UNSAMPLED}, QUICK)
+
+
+def test_a_large_fit_scores_its_own_rows_without_that_search(rows, as_a_large_catalog, capsys):
+    splits = [Split({0: 1.0})]
+    models, scored = ModelSet.fit_and_predict(rows, WIDTH, splits, {"a": UNSAMPLED}, QUICK)
+    scored.explain()
+    assert "array_max" not in capsys.readouterr().out
+    assert predictions(scored, "a").tolist() == predictions(models.transform(rows), "a").tolist()

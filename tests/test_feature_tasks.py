@@ -81,3 +81,15 @@ def test_a_sweep_first_prices_only_the_products_it_did_not_fit(spark, odd_dir, f
     monkeypatch.setattr(experiments, "materialize", inspect)
     with pytest.raises(InterruptedError):
         experiments.pseudo_share_sweep(spark, odd_dir, settings=QUICK)
+
+
+def test_the_decomposition_scans_nothing_but_term_bags(spark, odd_dir, monkeypatch, capsys):
+    def inspect(vectors, *_):
+        vectors.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr("pricewright.operators.text.components.decompose", inspect)
+    with pytest.raises(InterruptedError):
+        fit_features(spark, odd_dir, QUICK)
+    plan = capsys.readouterr().out
+    assert "term_bag" in plan and "embedding" not in plan and "dataset" not in plan

@@ -140,3 +140,21 @@ def test_a_large_fit_scores_its_own_rows_without_that_search(rows, as_a_large_ca
     scored.explain()
     assert "array_max" not in capsys.readouterr().out
     assert predictions(scored, "a").tolist() == predictions(models.transform(rows), "a").tolist()
+
+
+def test_a_pass_of_over_one_wave_is_shared_by_all_cores(spark, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    add_up, size = binned_rows.sum_over_partitions, 10 * cores + 1
+
+    def measuring(blocks, summarize, shape):
+        tasks.append(blocks.rdd.getNumPartitions())
+        return add_up(blocks, summarize, shape)
+
+    monkeypatch.setattr(binned_rows, "sum_over_partitions", measuring)
+    monkeypatch.setattr(binned_rows, "_ROWS_PER_TASK", (1, 10))
+    numbers = spark.range(size, numPartitions=4 * cores)
+    rows = numbers.selectExpr("0 AS part", "array(float(id)) AS features", "1d AS label")
+    root = (binned_rows.Tree((0,), 1.0, 1.0, [], {}), 0)
+    request = binned_rows.Request({0: 1.0}, [], [], [root], [0])
+    (sums,) = BinnedRows(rows, {0: size}, [0], 32).answer({0: request})[0]
+    assert tasks == [2 * cores] and sums[binned_rows.ROWS].sum() == size

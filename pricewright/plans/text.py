@@ -86,12 +86,15 @@ def text_svd_features(
     """Every product's text as components along the leading directions of the train term weights.
 
     Saves ``text_model`` and the table ``text_components``, and reports the explained variance.
+    That table has single precision, in which the learners take it; the result has double precision.
     """
     output, parsed = Output.at(spark, output_dir), parsed_for_text(spark, data_dir)
     model, components = TextModel.fit_and_project(parsed, read_stop_words(spark, data_dir), text)
     output.save("text_model", lambda path: model.save(spark, path))
     output.report("text_model", **model.summary())
-    return output.save_table("text_components", components)
+    single = components.withColumn("components", F.col("components").cast("array<float>"))
+    output.save("text_components", single.write.option("compression", "zstd").parquet)
+    return components
 
 
 def svd_explained_variance(
